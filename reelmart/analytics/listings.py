@@ -74,11 +74,11 @@ def recent_directors_no_death_year(
     without one are found apart, because an outer join could not split the rows of a much-credited director.
     """
     films = movies.where(F.col("year") > after_year).drop("title_id", *_FILM_CREDITS)
-    named = directors.drop("title_id").withColumn("director", F.col("name"))
-    matched = films.join(named.where("death_year IS NULL"), "director")
+    named = directors.withColumn("director", F.col("name"))
+    matched = spread_join(named.where("death_year IS NULL"), films, "director", spread_by=["title_id"])
     unmatched = spread_join(films, named.select("director").distinct(), "director", "left_anti", spread_by=["title"])
     listed = matched.unionByName(unmatched, allowMissingColumns=True)
-    return preview(listed.select(*films.columns, *named.columns[:-1]), limit)
+    return preview(listed.select(*films.columns, *directors.drop("title_id").columns), limit)
 
 
 def writers_rated_abroad(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.analytics.rated import rating_samples, with_ratings
 from reelmart.functions import weighted
 from reelmart.modeling.films import performances
-from reelmart.operators.joins import hot_keys, spread_join
+from reelmart.operators.joins import spread_join
 
 DOLLAR = "$"
 
@@ -97,7 +97,7 @@ def actor_profit_and_rating(
     titles = profits.join(rating_samples(ratings, "mean_vote"), "title_id", "left")
     parts = actor_movie.select("title_id", "name_id").dropna()
     return (
-        spread_join(parts.distinct(), titles, "title_id", hot=hot_keys(parts, "title_id"))
+        spread_join(parts.distinct(), titles, "title_id", count_in=parts)
         .groupBy("name_id")
         .agg(
             F.count("*").alias("films"),
@@ -125,7 +125,7 @@ def star_effect_on_profit(
 def _title_bands(movies: DataFrame, parts: DataFrame, star_titles: int) -> DataFrame:
     """The `band` of each title that has a year and a performer. A title's year is the earliest it is listed under."""
     years = movies.where("year IS NOT NULL").groupBy("title_id").agg(F.min("year").alias("year"))
-    appearances = spread_join(parts.distinct(), years, "title_id", hot=hot_keys(parts, "title_id"))
+    appearances = spread_join(parts.distinct(), years, "title_id", count_in=parts)
 
     # The window sees one row per year of a career, however many titles that career has.
     titles_so_far = F.sum("count").over(Window.partitionBy("name_id").orderBy("year"))
@@ -143,5 +143,5 @@ def _title_bands(movies: DataFrame, parts: DataFrame, star_titles: int) -> DataF
         .when(F.bool_or(year > F.col("debut")), "known")
         .otherwise("newcomer")
     )
-    dated = spread_join(appearances, careers, "name_id", hot=hot_keys(parts, "name_id"))
+    dated = spread_join(appearances, careers, "name_id", count_in=parts)
     return dated.groupBy("title_id").agg(band.alias("band"))

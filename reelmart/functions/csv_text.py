@@ -13,8 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-BIGINT = r"[+-]?[0-9]{1,18}+"
-DOUBLE = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Each type can hold every value of the types before it.
+FIELD_TYPES = ("bigint", "double", "string")
+
+_BIGINT = r"[+-]?[0-9]{1,18}+"
+_DOUBLE = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # Doubles too short to overflow, which therefore need no parsing to be known as finite.
 _SHORT_DOUBLE = r"[+-]?[0-9]{1,200}+(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]{1,2}+)?+"
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a field is.
@@ -43,7 +46,8 @@ def is_soundly_quoted(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The fields of a soundly quoted line as an array, each still in its quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -52,6 +56,20 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def narrowest_type(field: Column) -> Column:
+    """The position in `FIELD_TYPES` of the first type that one of `raw_fields` fits, or null if it is empty."""
+
+    def matches(number: str) -> Column:
+        return field.rlike(rf'\A"?+{number}"?+\z')
+
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(matches(_BIGINT), 0)
+        .when(matches(_SHORT_DOUBLE) | (matches(_DOUBLE) & ~_is_infinite(field)), 1)
+        .otherwise(2)
+    )
+
+
 def column_name(heading: Column) -> Column:
     """The column name for a header field: `Country Name` gives `country_name`, and `1960` gives `year_1960`."""
     name = F.regexp_replace(F.lower(heading), "[^a-z0-9]", "_")
@@ -72,9 +90,9 @@ def parse_line(line: Column, layout: CsvLayout) -> Column:
 
 def line_defect(line: Column, layout: CsvLayout) -> Column:
     """The first of `quoting`, `field_count` and `number` that is wrong with a line, or null if it is valid."""
-    readable = line.rlike(_line_pattern(layout, bigint=BIGINT, double=DOUBLE))
+    readable = line.rlike(_line_pattern(layout, bigint=_BIGINT, double=_DOUBLE))
     return (
-        F.when(line.rlike(_line_pattern(layout, bigint=BIGINT, double=_SHORT_DOUBLE)), None)
+        F.when(line.rlike(_line_pattern(layout, bigint=_BIGINT, double=_SHORT_DOUBLE)), None)
         .when(~is_soundly_quoted(line), "quoting")
         .when(~line.rlike(_line_pattern(layout)), "field_count")
         .when(~readable | _overflows(line, layout), "number")
@@ -95,9 +113,13 @@ def _line_pattern(layout: CsvLayout, **number_patterns: str) -> str:
 
 def _overflows(line: Column, layout: CsvLayout) -> Column:
     """Whether a double of the line is too large to be finite."""
-    doubles = [field.name for field in layout.schema if field.dataType == DoubleType()]
+    doubles = [position for position, field in enumerate(layout.schema) if field.dataType == DoubleType()]
     if not doubles:
         return F.lit(False)
-    positions = ", ".join(str(layout.schema.names.index(name)) for name in doubles)
-    numbers = F.filter(raw_fields(line), lambda _, position: F.array_contains(F.expr(f"array({positions})"), position))
-    return F.exists(numbers, lambda field: F.abs(unquote(field).try_cast("double")) == float("inf"))
+    positions = F.expr(f"array({', '.join(map(str, doubles))})")
+    numbers = F.filter(raw_fields(line), lambda _, position: F.array_contains(positions, position))
+    return F.exists(numbers, _is_infinite)
+
+
+def _is_infinite(field: Column) -> Column:
+    return F.abs(unquote(field).try_cast("double")) == float("inf")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,14 +45,16 @@ def clean_movies(movies: DataFrame, *, strict: bool = False) -> DataFrame:
     return with_values(movies, INCOMES).withColumns(parsed).select(*schemas.MOVIES_CLEAN.names)
 
 
+def main_country(listed: Column, spellings: Mapping[str, str] = COUNTRY_SPELLINGS) -> Column:
+    """The first of a film's countries, which is the one it is set against."""
+    return recode(first_item(listed, LIST_SEPARATOR), spellings)
+
+
 def split_countries(movies_clean: DataFrame, spellings: Mapping[str, str] = COUNTRY_SPELLINGS) -> DataFrame:
     """Cleaned films with their first `country` apart from the `other_countries`, all spelt as in `spellings`."""
     listed = F.col("country")
     others = recode_items(later_items(split_list(listed, LIST_SEPARATOR)), spellings)
-    split = {
-        "country": recode(first_item(listed, LIST_SEPARATOR), spellings),
-        "other_countries": join_list(others, LIST_SEPARATOR),
-    }
+    split = {"country": main_country(listed, spellings), "other_countries": join_list(others, LIST_SEPARATOR)}
     return movies_clean.withColumns(split).select(*schemas.MOVIES_GEO.names)
 
 

@@ -14,7 +14,8 @@ PERFORMER_CATEGORIES = ("actor", "actress")
 
 def drop_copies(staged: DataFrame) -> DataFrame:
     """One of each set of rows that are equal in every column. Rows that only share an id all stay."""
-    return staged.distinct()
+    # With dozens of separate grouping columns, the generated code is too long for the JVM to compile.
+    return staged.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
 def role_table(people: DataFrame, credits: DataFrame, role: str, categories: Sequence[str] | None = None) -> DataFrame:

@@ -9,6 +9,9 @@ from reelmart.operators.graph.neighbours import Neighbours
 from reelmart.operators.joins import spread_join
 from reelmart.sources.scratch import Scratch, materialize
 
+# Most of the error lies along eigenvalues of the network below this. It sets only the speed, never the result.
+_TYPICAL_EIGENVALUE_BOUND = 0.8
+
 
 def page_rank(
     memberships: DataFrame, *, damping: float = 0.85, tolerance: float = 0.01, crowd_size: int = 256
@@ -22,32 +25,34 @@ def page_rank(
     if not (0 <= damping < 1 and 1e-9 <= tolerance < 1):
         raise ValueError("damping must be in [0, 1) and tolerance in [1e-9, 1)")
     with Scratch(memberships.sparkSession, "page-rank") as scratch:
-        members = scratch.save(memberships.select("member").distinct().withColumn("node", F.monotonically_increasing_id()))
-        seats = scratch.save(spread_join(memberships, members, "member").select("group", "node").distinct())
-
-        with Neighbours(seats, scratch, crowd_size) as neighbours:
-            degrees = neighbours.send(members.selectExpr("node", "1L AS amount")).groupBy("node").sum("amount")
-            start = degrees.toDF("node", "degree").where("degree > 0").selectExpr("*", "1d AS guess", "1d AS previous")
-            state = scratch.save(start)
-            for boost in _chebyshev_weights(damping):
-                step = _improve(state, neighbours, damping, boost)
-                state, accurate = scratch.save_and_measure(step, _is_accurate(damping, tolerance))
-                if accurate:
-                    break
+        # The steps shuffle a number for each member instead of its id.
+        numbered = memberships.select("member").distinct().withColumn("node", F.monotonically_increasing_id())
+        members = scratch.save(numbered)
+        seats = spread_join(memberships, members, "member").select("group", "node").distinct()
+        neighbours = Neighbours(seats, scratch, crowd_size)
+
+        degrees = neighbours.send(members.selectExpr("node", "1L AS amount")).groupBy("node").sum("amount")
+        linked = degrees.toDF("node", "degree").where("degree > 0")
+        state = scratch.save(linked.selectExpr("*", "1d AS guess", "1d AS previous"))
+        for boost in _chebyshev_weights(_TYPICAL_EIGENVALUE_BOUND * damping):
+            step = _improve(state, neighbours, damping, boost)
+            state, accurate = scratch.save_and_measure(step, _is_accurate(damping, tolerance))
+            if accurate:
+                break
 
         return materialize(members.join(state, "node").select("member", "degree", "score"))
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """The weights of Chebyshev's semi-iterative method (Golub and Varga, 1961).
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    """The weights of Chebyshev's semi-iterative method (Golub and Varga, 1961) for eigenvalues within `radius`.
 
-    An undirected network has real eigenvalues, so these shrink the error by 0.56 a step where plain iteration
-    manages 0.85.
+    An undirected network has real eigenvalues. The error along those beyond `radius` also shrinks, and still faster
+    than under plain iteration.
     """
     yield 1.0
     weight = 2.0
     while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
+        weight = 1 / (1 - radius**2 * weight / 4)
         yield weight
 
 

@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node joins the neighbour, or itself, that comes first in a fresh pseudo-random order, and the nodes
-that chose alike merge. The graph shrinks by a constant factor each time, so even a chain takes a logarithmic number
-of steps and the later steps are tiny.
+In each step every node picks as its leader the node within two edges that comes first in a fresh pseudo-random
+order, and the nodes that picked alike merge. The graph shrinks by a constant factor each time, so even a chain takes
+a logarithmic number of steps, and the later steps are tiny.
 """
 
 from functools import reduce
@@ -38,11 +38,12 @@ def _star_edges(memberships: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The `leader` of each `node`: the first among itself and its neighbours in the order that `seed` gives."""
-    first_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other) AS candidate"
-    candidates = edges.selectExpr("explode(array(node, other)) AS end", first_end)
-    leader = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader")
-    return candidates.groupBy(F.col("end").alias("node")).agg(leader)
+    """The `leader` of each `node`: the first of all nodes within two edges of it, in the order that `seed` gives."""
+    first = F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader")
+    both_ways = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+    nearby = both_ways.selectExpr("node", "explode(array(node, other)) AS leader").groupBy("node").agg(first)
+    passed_on = spread_join(both_ways, nearby, "node").selectExpr("other AS node", "leader")
+    return passed_on.groupBy("node").agg(first)
 
 
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import flag_matching, hot_keys, keep_matching
+from reelmart.operators.joins import flag_matching, keep_matching
 from reelmart.operators.rows import union_all
 from reelmart.sources.scratch import Scratch, materialize
 
@@ -14,19 +14,17 @@ def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     Each step drops the memberships of those it has reached, so the long tail of a search reads little.
     """
     with Scratch(memberships.sparkSession, "distances") as scratch:
-        hot_members = scratch.save(hot_keys(memberships, "member"))
-        hot_groups = scratch.save(hot_keys(memberships, "group"))
         waiting, arrivals = memberships, origins
         levels: list[DataFrame] = []
         while True:
-            marked = flag_matching(waiting, arrivals, "member", "reached", hot=hot_members)
+            marked = flag_matching(waiting, arrivals, "member", "reached")
             marked, reached = scratch.save_and_measure(marked, F.count_if("reached"))
             waiting = marked.where("NOT reached").drop("reached")
             if not reached:
                 break
             frontier = marked.where("reached")
             levels.append(frontier.selectExpr("member", f"{len(levels)}L AS distance"))
-            arrivals = keep_matching(waiting, frontier, "group", hot=hot_groups)
+            arrivals = keep_matching(waiting, frontier, "group")
 
         unreached = waiting.selectExpr("member", "CAST(NULL AS bigint) AS distance")
         return materialize(union_all([*levels, unreached]).distinct())

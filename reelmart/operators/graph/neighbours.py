@@ -1,82 +1,82 @@
 """Sums over each node's distinct neighbours, however many groups the two share and however large those are.
 
 A small group is spelt out as links, at most `crowd_size` per membership. A larger group is a *crowd*, and its members
-are never paired. Nodes that are in exactly the same crowds form a *bloc*; blocs that share a crowd are linked as
-wholes and exchange one total each. Links that a crowd already covers are left out, so every neighbour counts once.
+are never paired. Nodes that are in exactly the same crowds form a *bloc*; blocs that share a crowd *meet* as wholes
+and exchange one total each. Links that a crowd already covers are left out, so every neighbour counts exactly once.
 """
 
-from dataclasses import dataclass
-from typing import Self
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import PIECE, deal_pieces, flag_matching, hot_keys, repeat_per_piece, spread_join
+from reelmart.operators.joins import HotKeys, flag_matching, is_small, spread_join
 from reelmart.sources.scratch import Scratch
 
 
-@dataclass(frozen=True)
-class _Crowds:
-    """The `bloc` of each `node` that is in a crowd, and each `bloc` with every `other_bloc` it meets, itself too."""
-
-    blocs: DataFrame
-    meetings: DataFrame
+class Neighbours:
+    """The neighbours that distinct rows of `node` and `group` imply."""
 
-    @classmethod
-    def of(cls, seats: DataFrame, scratch: Scratch) -> Self:
-        # A 128-bit digest of the set of crowds, built without listing them.
-        bloc = F.expr("struct(bit_xor(xxhash64(1, group)) AS high, bit_xor(xxhash64(2, group)) AS low) AS bloc")
-        blocs = scratch.save(seats.groupBy("node").agg(bloc))
-        present = scratch.save(spread_join(seats, blocs, "node").select("group", "bloc").distinct())
-        meetings = spread_join(present, present.withColumnRenamed("bloc", "other_bloc"), "group")
-        return cls(blocs, scratch.save(meetings.select("bloc", "other_bloc").distinct()))
+    def __init__(self, seats: DataFrame, scratch: Scratch, crowd_size: int) -> None:
+        crowds = seats.groupBy("group").count().where(F.col("count") > crowd_size)
+        marked = flag_matching(seats, crowds, "group", "in_crowd")
+        marked, crowded = scratch.save_and_measure(marked, F.count_if("in_crowd"))
+        self._crowds = _Crowds(marked.where("in_crowd"), scratch) if crowded else None
 
-    def uncovered(self, links: DataFrame, scratch: Scratch) -> DataFrame:
-        """The links whose two ends share no crowd."""
-        links = scratch.save(links)
-        with_one = spread_join(links, self.blocs, "node", "left")
-        other_blocs = self.blocs.selectExpr("node AS other", "bloc AS other_bloc")
-        with_both = spread_join(with_one, other_blocs, "other", "left", hot=hot_keys(links, "other"))
-        meeting = "struct(bloc, other_bloc) AS meeting"
-        labelled = scratch.save(with_both.selectExpr("node", "other", meeting))
-        return spread_join(labelled, self.meetings.selectExpr(meeting), "meeting", "left_anti").drop("meeting")
+        small = marked.where("NOT in_crowd").select("group", "node")
+        pairs = small.join(small.toDF("group", "other"), "group").where("node != other")
+        links = scratch.save(pairs.drop("group").distinct())
+        self._links = _Links(scratch.save(self._crowds.uncovered(links)) if self._crowds else links, scratch)
 
     def send(self, amounts: DataFrame) -> DataFrame:
-        """What each node in a crowd receives: the totals of the blocs it meets, less its own amount."""
-        own = self.blocs.join(amounts, "node")
-        totals = own.groupBy("bloc").agg(F.sum("amount").alias("total"))
-        met = spread_join(self.meetings, totals, "bloc")
-        received = met.groupBy(F.col("other_bloc").alias("bloc")).agg(F.sum("total").alias("total"))
-        shared_out = spread_join(own, received, "bloc", hot=hot_keys(self.blocs, "bloc"))
-        return shared_out.selectExpr("node", "total - amount AS amount")
+        """Send each `node`'s `amount` to all its neighbours. A node's rows in the result add up to what it gets."""
+        sent = self._links.send(amounts)
+        return sent.unionByName(self._crowds.send(amounts)) if self._crowds else sent
 
 
-class Neighbours:
-    """The neighbours that distinct rows of `node` and `group` imply. Use it in a `with` block, which holds a cache."""
+class _Links:
+    """Stored rows of a `node` and an `other` one that it sends to.
 
-    def __init__(self, seats: DataFrame, scratch: Scratch, crowd_size: int) -> None:
-        crowds = seats.groupBy("group").count().where(F.col("count") > crowd_size)
-        seats, crowded = scratch.save_and_measure(
-            flag_matching(seats, crowds, "group", "in_crowd"), F.count_if("in_crowd")
-        )
-        self._crowds = _Crowds.of(seats.where("in_crowd"), scratch) if crowded else None
+    Many links are salted, partitioned and sorted once, so that a step moves only the amounts and never the links.
+    """
 
-        small = seats.where("NOT in_crowd").select("group", "node")
-        links = small.join(small.toDF("group", "other"), "group").where("node != other").drop("group").distinct()
-        links = scratch.save(self._crowds.uncovered(links, scratch) if self._crowds else links)
-        self._hot = scratch.save(hot_keys(links, "node"))
-        # Partitioned once and cached, so that a step moves only the nodes' amounts and never the links.
-        self._links = deal_pieces(links, "node", self._hot).repartition("node", PIECE).sortWithinPartitions("node", PIECE)
+    def __init__(self, links: DataFrame, scratch: Scratch) -> None:
+        self._hubs = None if is_small(links) else HotKeys("node", scratch.save(HotKeys.of(links, "node").table))
+        self._keys = ["node", "_piece"] if self._hubs else ["node"]
+        if self._hubs:
+            links = self._hubs.deal(links).repartition(*self._keys).sortWithinPartitions(*self._keys)
+        self._links = scratch.cache(links)
 
-    def __enter__(self) -> Self:
-        self._links.persist()
-        return self
+    def send(self, amounts: DataFrame) -> DataFrame:
+        senders = self._hubs.repeat(amounts) if self._hubs else amounts
+        return self._links.join(senders, self._keys).selectExpr("other AS node", "amount")
 
-    def __exit__(self, *exception: object) -> None:
-        self._links.unpersist()
+
+class _Crowds:
+    """The neighbours that nodes have through crowds, kept as blocs and their meetings. A bloc also meets itself."""
+
+    def __init__(self, seats: DataFrame, scratch: Scratch) -> None:
+        # A 128-bit digest of a node's set of crowds, built without listing them.
+        bloc = F.expr("concat_ws('/', bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group))) AS bloc")
+        self._blocs = scratch.save(seats.groupBy("node").agg(bloc))
+        present = scratch.save(spread_join(seats, self._blocs, "node").select("group", "bloc").distinct())
+        meetings = spread_join(present, present.toDF("group", "other_bloc"), "group").drop("group").distinct()
+        self._meetings = scratch.save(meetings)
+        self._between_blocs = _Links(self._meetings.toDF("node", "other"), scratch)
+        self._to_members = _Links(self._blocs.selectExpr("bloc AS node", "node AS other"), scratch)
+
+    def uncovered(self, links: DataFrame) -> DataFrame:
+        """The links whose two ends share no crowd."""
+        with_one = spread_join(links, self._blocs, "node", "left")
+        with_both = spread_join(with_one, self._blocs.toDF("other", "other_bloc"), "other", "left", count_in=links)
+        meeting = "concat(bloc, ' ', other_bloc) AS meeting"
+        labelled = with_both.selectExpr("node", "other", meeting)
+        return spread_join(labelled, self._meetings.selectExpr(meeting), "meeting", "left_anti").drop("meeting")
 
     def send(self, amounts: DataFrame) -> DataFrame:
-        """Send each `node`'s `amount` to all its neighbours. A node's rows in the result add up to what it gets."""
-        linked = self._links.join(repeat_per_piece(amounts, "node", self._hot), ["node", PIECE])
-        sent = linked.selectExpr("other AS node", "amount")
-        return sent.unionByName(self._crowds.send(amounts)) if self._crowds else sent
+        """What each node in a crowd gets: the totals of the blocs that its own meets, less its own amount."""
+        own = self._blocs.join(amounts, "node")
+        received = _add_up(self._between_blocs.send(_add_up(own.selectExpr("bloc AS node", "amount"))))
+        return self._to_members.send(received).unionByName(own.selectExpr("node", "-amount AS amount"))
+
+
+def _add_up(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("node").agg(F.sum("amount").alias("amount"))

@@ -22,17 +22,18 @@ class Key(NamedTuple):
 
 
 def profile_keys(keys: Sequence[Key]) -> DataFrame:
-    """Per key: `table_name`, `column_name`, `row_count` and the number of non-null `distinct_values`."""
-    values = union_all(_numbered_values(check, key) for check, key in enumerate(keys))
-    per_value = values.groupBy("check", "value").count()
-    return _per_check(
-        per_value,
-        len(keys),
-        _label([key.table for key in keys]).alias("table_name"),
-        _label([key.column for key in keys]).alias("column_name"),
-        _total(F.col("count")).alias("row_count"),
+    """Per key, in order: `table_name`, `column_name`, `row_count` and the number of non-null `distinct_values`."""
+    per_value = _stacked_values(keys).groupBy("key", "value").count()
+    # A blank row for each key keeps empty tables in the report.
+    blanks = per_value.sparkSession.range(0, len(keys), numPartitions=1).toDF("key")
+    report = (
+        F.lit([key.table for key in keys])[F.col("key")].alias("table_name"),
+        F.lit([key.column for key in keys])[F.col("key")].alias("column_name"),
+        F.zeroifnull(F.sum("count")).alias("row_count"),
         F.count("value").alias("distinct_values"),
     )
+    per_key = union_all([per_value, blanks]).groupBy("key").agg(*report)
+    return per_key.orderBy("key").drop("key")
 
 
 def check_primary_keys(keys: Sequence[Key]) -> DataFrame:
@@ -44,42 +45,27 @@ def check_primary_keys(keys: Sequence[Key]) -> DataFrame:
 def check_links(links: Sequence[tuple[Key, Key]]) -> DataFrame:
     """Per pair of a child and a parent key: `child`, `parent`, `child_rows`, `null_keys`, `dangling` and `passed`.
 
-    `dangling` counts the child rows whose key is not null and equals no key of the parent.
+    `dangling` counts the child rows whose key is not null and equals no key of the parent. A key that several links
+    name, by the same table and column, is read once.
     """
-    values = union_all(
-        _numbered_values(check, key).withColumn("in_child", F.lit(in_child))
-        for check, (child, parent) in enumerate(links)
-        for key, in_child in ((child, True), (parent, False))
+    keys = {(key.table, key.column): key for link in links for key in link}
+    numbers = {name: number for number, name in enumerate(keys)}
+    occurrences = [F.expr(f"count_if(key = {number}) AS in_{number}") for number in numbers.values()]
+    per_value = _stacked_values(list(keys.values())).groupBy("value").agg(*occurrences)
+
+    def report(child: Key, parent: Key) -> Column:
+        children, parents = (f"in_{numbers[key.table, key.column]}" for key in (child, parent))
+        tests = {"child_rows": "true", "null_keys": "value IS NULL", "dangling": f"value IS NOT NULL AND {parents} = 0"}
+        counts = [F.expr(f"zeroifnull(sum(if({test}, {children}, 0))) AS {name}") for name, test in tests.items()]
+        return F.struct(F.lit(child.table).alias("child"), F.lit(parent.table).alias("parent"), *counts)
+
+    reports = per_value.agg(F.array(*(report(*link) for link in links)).alias("reports"))
+    return reports.select(F.inline("reports")).withColumn("passed", F.expr("null_keys + dangling = 0"))
+
+
+def _stacked_values(keys: Sequence[Key]) -> DataFrame:
+    """The `value` of every row of every key as text, after the position of its `key` in the list."""
+    return union_all(
+        key.rows.selectExpr(f"{number}L AS key", f"CAST(`{key.column}` AS string) AS value")
+        for number, key in enumerate(keys)
     )
-    per_value = values.groupBy("check", "value").agg(
-        F.count_if("in_child").alias("children"), F.bool_and("in_child").alias("parentless")
-    )
-    children, is_null = F.col("children"), F.col("value").isNull()
-    counts = _per_check(
-        per_value,
-        len(links),
-        _label([child.table for child, _ in links]).alias("child"),
-        _label([parent.table for _, parent in links]).alias("parent"),
-        _total(children).alias("child_rows"),
-        _total(F.when(is_null, children)).alias("null_keys"),
-        _total(F.when(~is_null & F.col("parentless"), children)).alias("dangling"),
-    )
-    return counts.withColumn("passed", F.expr("null_keys + dangling = 0"))
-
-
-def _numbered_values(check: int, key: Key) -> DataFrame:
-    return key.rows.selectExpr(f"{check}L AS check", f"CAST(`{key.column}` AS string) AS value")
-
-
-def _per_check(per_value: DataFrame, checks: int, *columns: Column) -> DataFrame:
-    """One row per check. A blank row for each keeps the checks of empty tables in the report."""
-    blanks = per_value.sparkSession.range(0, checks, numPartitions=1).toDF("check")
-    return per_value.unionByName(blanks, allowMissingColumns=True).groupBy("check").agg(*columns).drop("check")
-
-
-def _label(labels: list[str]) -> Column:
-    return F.lit(labels)[F.col("check")]
-
-
-def _total(count: Column) -> Column:
-    return F.zeroifnull(F.sum(count))

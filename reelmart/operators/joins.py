@@ -6,12 +6,18 @@ and the other side's rows for that key are repeated once per piece. Other keys j
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PIECE = 20_000
-PIECE = "_piece"
+from reelmart.operators.sizes import input_bytes, is_broadcast
+
+# Session settings. A key with more rows than one piece takes is hot; smaller inputs are not searched for hot keys.
+ROWS_PER_PIECE = "spark.reelmart.skew.rowsPerPiece"
+MIN_INPUT_BYTES = "spark.reelmart.skew.minInputBytes"
+_DEFAULTS = {ROWS_PER_PIECE: 20_000, MIN_INPUT_BYTES: 8 * 2**20}
 
 # The bound on what is broadcast. A key that misses this list holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -19,34 +25,48 @@ _MAX_PIECES = 100_000
 _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_piece: int | None = None) -> DataFrame:
-    """The keys with more than `rows_per_piece` rows as `_hot_key`, and the `_pieces` that each is to be dealt into."""
-    pieces = F.ceil(F.count("*") / (rows_per_piece or ROWS_PER_PIECE))
-    return (
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(pieces.alias("_pieces"))
-        .where("_pieces > 1 AND _hot_key IS NOT NULL")
-        .orderBy(F.desc("_pieces"), "_hot_key")
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"least(_pieces, {_MAX_PIECES}) AS _pieces")
-    )
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `key` that are too frequent for one task. `table` holds each with its number of pieces."""
 
+    key: str
+    table: DataFrame
 
-def deal_pieces(rows: DataFrame, key: str, hot: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
-    """Add the column `PIECE`: 0 for an ordinary key, and one of the key's pieces for a hot or null one.
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Self:
+        """Count the keys of `rows`. The count is exact, so both sides of a join always see the same hot keys."""
+        table = (
+            rows.groupBy(F.col(key).alias("_hot_key"))
+            .agg(F.ceil(F.count("*") / _setting(rows, ROWS_PER_PIECE)).alias("_pieces"))
+            .where("_pieces > 1 AND _hot_key IS NOT NULL")
+            .orderBy(F.desc("_pieces"), "_hot_key")
+            .limit(_MAX_HOT_KEYS)
+            .selectExpr("_hot_key", f"least(_pieces, {_MAX_PIECES}) AS _pieces")
+        )
+        return cls(key, table)
 
-    The piece follows from a row's `spread_by` columns (all by default) and from the partition it is in. That parts
-    even exact copies and, unlike a random salt, comes out the same when a lost task runs again.
-    """
-    pieces = F.when(F.col(key).isNull(), _MAX_PIECES).otherwise(F.col("_pieces"))
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), pieces)
-    return _with_piece_count(rows, key, hot).withColumn(PIECE, F.zeroifnull(piece)).drop("_hot_key", "_pieces")
+    def deal(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+        """Add the column `_piece`: 0 for an ordinary key, and one of the key's pieces for a hot or null one.
+
+        The piece follows from a row's `spread_by` columns (all by default) and from the partition it is in. That
+        parts even exact copies and, unlike a random salt, comes out the same when a lost task runs again.
+        """
+        pieces = F.when(F.col(self.key).isNull(), _MAX_PIECES).otherwise(F.col("_pieces"))
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), pieces)
+        return self._look_up(rows).withColumn("_piece", F.zeroifnull(piece)).drop("_hot_key", "_pieces")
 
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Add the column `_piece`, repeating the rows of a hot key so that every piece of it finds them."""
+        every_piece = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _piece")
+        return self._look_up(rows).select("*", every_piece).drop("_hot_key", "_pieces")
 
-def repeat_per_piece(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add the column `PIECE`, repeating the rows of a hot key so that every piece of it finds them."""
-    every_piece = F.expr(f"explode(sequence(0, coalesce(_pieces, 1) - 1)) AS {PIECE}")
-    return _with_piece_count(rows, key, hot).select("*", every_piece).drop("_hot_key", "_pieces")
+    def _look_up(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.table), F.col(self.key) == F.col("_hot_key"), "left")
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so little input that it does not matter how they are shared between tasks."""
+    return input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES)
 
 
 def spread_join(
@@ -56,29 +76,33 @@ def spread_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str] | None = None,
-    hot: DataFrame | None = None,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `left.join(right, key, how)`, with the hot keys of `left` shared between tasks.
 
-    Pass `hot` if `hot_keys` is already known, or is cheaper to take from a table that `left` derives from.
+    Finding the hot keys takes a pass over the key column of `left`, or of `count_in` if the table that `left` derives
+    from is cheaper to read. The pass is skipped if `left` is small, or if `right` is and `left` is not shuffled at all.
     """
     if how not in _LEFT_JOINS:
         raise ValueError(f"cannot spread a {how!r} join; use one of {_LEFT_JOINS}")
-    hot = hot_keys(left, key) if hot is None else hot
-    dealt = deal_pieces(left, key, hot, spread_by)
-    return dealt.join(repeat_per_piece(right, key, hot), [key, PIECE], how).drop(PIECE)
+    if is_small(left) or is_broadcast(right):
+        return left.join(right, key, how)
+    hot = HotKeys.of(left if count_in is None else count_in, key)
+    return hot.deal(left, spread_by).join(hot.repeat(right), [key, "_piece"], how).drop("_piece")
 
 
-def keep_matching(rows: DataFrame, others: DataFrame, key: str, *, hot: DataFrame | None = None) -> DataFrame:
+def keep_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `others`."""
-    return spread_join(rows, others.select(key).distinct(), key, "left_semi", hot=hot)
+    return spread_join(rows, others.select(key).distinct(), key, "left_semi")
 
 
-def flag_matching(rows: DataFrame, others: DataFrame, key: str, flag: str, *, hot: DataFrame | None = None) -> DataFrame:
+def flag_matching(
+    rows: DataFrame, others: DataFrame, key: str, flag: str, *, count_in: DataFrame | None = None
+) -> DataFrame:
     """All rows, with a column `flag` that says whether their key occurs in `others`. A null key never does."""
     known = others.select(key).distinct().withColumn(flag, F.lit(True))
-    return spread_join(rows, known, key, "left", hot=hot).withColumn(flag, F.col(flag).isNotNull())
+    return spread_join(rows, known, key, "left", count_in=count_in).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _with_piece_count(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import checkpoint
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,13 +39,14 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     Each row's place in its partition is written down once, so the numbers cannot change if a task runs again. The
     partition sizes then give each partition the number it starts at.
     """
-    placed = materialize(
+    placed = checkpoint(
         rows.withColumns({"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    # One row per partition, which bounds both the window and the broadcast.
-    partitions = placed.groupBy("_partition").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
-    offsets = partitions.select(
-        "_partition", (F.sum("size").over(Window.orderBy("_partition")) - F.col("last")).alias("_offset")
-    )
-    number = (F.col("_place") + F.col("_offset")).alias(name)
-    return placed.join(F.broadcast(offsets), "_partition").select(*rows.columns, number)
+    # One small row per partition is all that is collected.
+    partitions = placed.groupBy("_partition").agg(F.count("*"), F.max("_place")).collect()
+    offsets, total = {0: 0}, 0
+    for partition, size, last_place in sorted(partitions):
+        total += size
+        offsets[partition] = total - last_place
+    listed = ", ".join(f"{offsets.get(partition, 0)}L" for partition in range(max(offsets) + 1))
+    return placed.select(*rows.columns, F.expr(f"_place + array({listed})[_partition]").alias(name))

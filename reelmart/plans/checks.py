@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.modeling.cleaning import film_money
+from reelmart.modeling.indicators import FACT_KEYS
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.rows import stack
 from reelmart.operators.statistics import estimate_distinct, estimate_quantiles, frequent_values
 from reelmart.plans.loading import INDICATOR_DELIVERY
-from reelmart.quality import keys, values
+from reelmart.quality import coverage, keys, values
 from reelmart.sources.deliveries import LAYOUTS, locate_delivery, valid_rows
 from reelmart.workflows.loading import indicator_files
 
@@ -50,6 +51,18 @@ def list_orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_credits(tables.staged("title_principals"), tables.staged("movies"), tables.staged("people"))
 
 
+def list_conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the staged films, people and ratings whose rows disagree, and the columns that they disagree in."""
+    tables = Tables(spark, data_dir)
+    conflicts = {table: keys.conflicting_values(tables.staged(table), key) for table, key in keys.STAGED_KEYS.items()}
+    return stack(conflicts, "table_name")
+
+
+def list_malformed_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the budgets and incomes of all modeled films that cannot be read as a currency and an amount."""
+    return values.malformed_money(Tables(spark, data_dir).modeled("movies"))
+
+
 def audit_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged dates, amounts and years that cannot take their intended type."""
     tables = Tables(spark, data_dir)
@@ -60,7 +73,19 @@ def audit_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_film_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the film countries that the GDP data lacks or spells otherwise, and the films that each affects."""
     tables = Tables(spark, data_dir)
-    return values.unmatched_film_countries(tables.modeled("movies_clean"), tables.staged("gdp_long"))
+    return coverage.unmatched_film_countries(tables.modeled("movies_clean"), tables.staged("gdp_long"))
+
+
+def film_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the films that can be set against a GDP figure, and those lost on the way by the reason."""
+    tables = Tables(spark, data_dir)
+    return coverage.film_attrition(tables.modeled("movies"), tables.staged("gdp_long"))
+
+
+def list_indicator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of years in which a country has no GDP or no population figure."""
+    tables = Tables(spark, data_dir)
+    return stack({name: coverage.indicator_gaps(tables.staged(f"{name}_long"), name) for name in FACT_KEYS}, "measure")
 
 
 def reconcile_gdp_releases(spark: SparkSession, data_dir: str) -> DataFrame:

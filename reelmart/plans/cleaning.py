@@ -1,47 +1,68 @@
 """Plans that clean and repair rows. A cleaning job's source table is stored first if the warehouse lacks it."""
 
 from collections.abc import Iterator
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.modeling.cleaning import CLEANINGS, parse_date_texts, repair_death_reasons, worldwide_income_or_fallback
 from reelmart.modeling.lineage import Tables
+from reelmart.operators.integrity import Key, check_primary_keys
 from reelmart.operators.row_mapping import map_rows
+from reelmart.quality.keys import MODELED_KEYS
 from reelmart.sources.warehouse import Warehouse
 from reelmart.workflows.cleaning import TRIAL_ROWS, run_cleaning
+from reelmart.workflows.concurrency import run_together
 
 
-def clean_actors(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def clean_actors(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace `actors_clean`: the actor rows with known birth and death years, as integers."""
-    return _clean(spark, data_dir, "actors_clean", **options)
+    return _clean(spark, data_dir, "actors_clean", warehouse)
 
 
-def clean_directors(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def clean_directors(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace `directors_clean`: the director rows with known birth and death years, as integers."""
-    return _clean(spark, data_dir, "directors_clean", **options)
+    return _clean(spark, data_dir, "directors_clean", warehouse)
 
 
-def clean_writers(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def clean_writers(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace `writers_clean`: the writer rows with known birth and death years, as integers."""
-    return _clean(spark, data_dir, "writers_clean", **options)
+    return _clean(spark, data_dir, "writers_clean", warehouse)
 
 
-def clean_movies(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def clean_movies(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace `movies_clean`: the films with both incomes, their money split into currencies and amounts."""
-    return _clean(spark, data_dir, "movies_clean", **options)
+    return _clean(spark, data_dir, "movies_clean", warehouse)
 
 
-def clean_movie_countries(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def clean_movie_countries(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace `movies_geo`: the cleaned films with their first country apart, spelt as in the indicator data."""
-    return _clean(spark, data_dir, "movies_geo", **options)
+    return _clean(spark, data_dir, "movies_geo", warehouse)
 
 
 def clean_trial_run(
-    spark: SparkSession, data_dir: str, *, table: str = "movies_clean", trial_rows: int = TRIAL_ROWS, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "movies_clean",
+    trial_rows: int = TRIAL_ROWS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Try one of the five cleaning jobs on a few rows, leaving its real table alone."""
-    return _clean(spark, data_dir, table, trial_rows=trial_rows, **options)
+    """Try any of the five cleaning jobs on a few rows, leaving its real table alone."""
+    return _clean(spark, data_dir, table, warehouse, trial_rows)
+
+
+def check_trial_keys(
+    spark: SparkSession, data_dir: str, *, trial_rows: int = TRIAL_ROWS, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Try all five cleaning jobs and check the primary key of each trial table."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+
+    def trial_key(table: str) -> Key:
+        return Key(f"{table}_trial", _clean(spark, data_dir, table, warehouse, trial_rows), MODELED_KEYS[table])
+
+    return check_primary_keys(run_together(spark, [partial(trial_key, table) for table in CLEANINGS]))
 
 
 def split_money_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +95,9 @@ def list_known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(
-    spark: SparkSession, data_dir: str, table: str, *, warehouse: Warehouse | None = None, **options: Any
+    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None, trial_rows: int | None = None
 ) -> DataFrame:
     warehouse, source = warehouse or Warehouse.temporary(spark), CLEANINGS[table].source
     if not warehouse.modeled.has(source):
         Tables(spark, data_dir).store(source, warehouse)
-    return run_cleaning(warehouse, table, **options)
+    return run_cleaning(warehouse, table, trial_rows=trial_rows)

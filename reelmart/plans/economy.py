@@ -26,9 +26,7 @@ def gdp_vs_duration_by_year(spark: SparkSession, data_dir: str, **options: Any)
 def population_vs_vote_by_year(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Set the population of one `country` (the United States) against the mean vote of its films, by year."""
     tables = Tables(spark, data_dir)
-    # As in the modeled table, population counts only for the countries that the GDP data knows.
-    population = tables.staged("population_long").join(tables.staged("gdp_long"), "country_name", "left_semi")
-    sources = {"population": population, **{name: tables.modeled(name) for name in ("movies_geo", "ratings")}}
+    sources = {"population": _population(tables), **{name: tables.modeled(name) for name in ("movies_geo", "ratings")}}
     return views.POPULATION_VS_VOTE.publish(sources, **options)
 
 
@@ -45,6 +43,13 @@ def gdp_vs_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return economy.indicator_vs_rating_gap(films, ratings, tables.staged("gdp_long"), "gdp")
 
 
+def population_vs_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the US and non-US ratings of films against their country's population, for every country and year."""
+    tables = Tables(spark, data_dir)
+    films, ratings = tables.modeled("movies_geo"), tables.modeled("ratings")
+    return economy.indicator_vs_rating_gap(films, ratings, _population(tables), "population")
+
+
 def gdp_correlations(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Correlate each country's GDP with the running time, rating, budget and income of its films."""
     tables = Tables(spark, data_dir)
@@ -64,3 +69,8 @@ def country_year_panel(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     gdp, population = tables.staged("gdp_long"), tables.staged("population_long")
     panel = economy.country_year_panel(gdp, population, tables.modeled("movies_geo"))
     return warehouse.reporting.write("country_year_panel", panel)
+
+
+def _population(tables: Tables) -> DataFrame:
+    """As in the modeled table, population counts only for the countries that the GDP data knows."""
+    return tables.staged("population_long").join(tables.staged("gdp_long"), "country_name", "left_semi")

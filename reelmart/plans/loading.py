@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.modeling.indicators import FACT_KEYS, pack_years, unpivot_years
 from reelmart.operators.rows import stack
 from reelmart.sources.deliveries import LAYOUTS, locate_delivery, read_delivery, rejected_lines, valid_rows
-from reelmart.sources.inference import infer_columns
+from reelmart.sources.inference import infer_columns, infer_layout
 from reelmart.sources.warehouse import Warehouse
 from reelmart.workflows.loading import indicator_files, load_deliveries, load_delivery
 
@@ -64,6 +64,14 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_columns(stack({name: _lines(spark, data_dir, name) for name in FILM_DELIVERIES.values()}, "source"))
 
 
+def load_inferred_csv(
+    spark: SparkSession, data_dir: str, *, delivery: str = "principals_csv", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load a delivery with no declared schema into the staging table of its name, under the detected types."""
+    lines = _lines(spark, data_dir, delivery)
+    return load_delivery(warehouse or Warehouse.temporary(spark), delivery, lines, infer_layout(lines))
+
+
 def list_rejected_lines(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """List each line of the film deliveries that cannot be loaded, in the quarantine table `rejected_lines`."""
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -78,7 +86,8 @@ def _lines(spark: SparkSession, data_dir: str, delivery: str) -> DataFrame:
 
 
 def _load_film_delivery(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> DataFrame:
-    return load_delivery(warehouse or Warehouse.temporary(spark), table, _lines(spark, data_dir, FILM_DELIVERIES[table]))
+    lines = _lines(spark, data_dir, FILM_DELIVERIES[table])
+    return load_delivery(warehouse or Warehouse.temporary(spark), table, lines)
 
 
 def _load_indicators(

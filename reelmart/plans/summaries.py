@@ -64,7 +64,8 @@ def income_vs_budget_by_genre(
     spark: SparkSession, data_dir: str, *, limit: int | None = None, **options: Any
 ) -> DataFrame:
     """Compare mean US income with mean budget for the genres that earn more than 60,000 on average."""
-    genres = views.INCOME_VS_BUDGET.publish({"movies_clean": Tables(spark, data_dir).modeled("movies_clean")}, **options)
+    sources = {"movies_clean": Tables(spark, data_dir).modeled("movies_clean")}
+    genres = views.INCOME_VS_BUDGET.publish(sources, **options)
     return preview(genres.withColumnRenamed("avg_gross_income", "avg_usa_gross_income"), limit)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.modeling.indicators import FACT_KEYS
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.integrity import Key, check_links, check_primary_keys, profile_keys
-from reelmart.operators.joins import flag_matching, hot_keys
+from reelmart.operators.joins import flag_matching, keep_matching
 from reelmart.schemas import ROLES, role_key
 
 STAGED_KEYS = {"movies": "title_id", "people": "name_id", "ratings": "title_id"}
@@ -88,12 +88,23 @@ def profile_cardinality(tables: Tables) -> DataFrame:
 def orphan_credits(credits: DataFrame, movies: DataFrame, people: DataFrame) -> DataFrame:
     """The credits whose film or person is null or unknown, flagged as `missing_film` and `missing_person`."""
     flagged = flag_matching(credits, movies, "title_id", "has_film")
-    flagged = flag_matching(flagged, people, "name_id", "has_person", hot=hot_keys(credits, "name_id"))
+    flagged = flag_matching(flagged, people, "name_id", "has_person", count_in=credits)
     return flagged.where("NOT (has_film AND has_person)").select(
         *credits.columns, (~F.col("has_film")).alias("missing_film"), (~F.col("has_person")).alias("missing_person")
     )
 
 
+def conflicting_values(rows: DataFrame, key: str) -> DataFrame:
+    """Per `id` whose rows disagree: each `column_name` they differ in, and its `versions`, null counting as one.
+
+    These are the repeats that removing exact copies leaves behind, and so the reason why a key check still fails.
+    """
+    repeated = keep_matching(rows, rows.groupBy(key).count().where("count > 1"), key)
+    texts = repeated.selectExpr(f"{key} AS id", *(f"string({name}) AS {name}" for name in rows.columns if name != key))
+    values = texts.unpivot("id", None, "column_name", "value").distinct()
+    return values.groupBy("id", "column_name").agg(F.count("*").alias("versions")).where("versions > 1")
+
+
 def _staged(tables: Tables, table: str, column: str) -> Key:
     return Key(table, tables.staged(table), column)
 

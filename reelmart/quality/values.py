@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.casts import strict_bigint, strict_date, truncate_to_bigint
-from reelmart.functions.lists import later_items, recode_items, split_list
-from reelmart.modeling.cleaning import COUNTRY_SPELLINGS, INCOMES, LIFE_YEARS, LIST_SEPARATOR, film_money
+from reelmart.modeling.cleaning import INCOMES, LIFE_YEARS, film_money
 from reelmart.modeling.indicators import unpivot_years, yearly_mean
 from reelmart.schemas import PUBLISHED_YEARS
 
@@ -47,22 +46,6 @@ def malformed_money(movies: DataFrame) -> DataFrame:
     return texts.where("raw_text IS NOT NULL")
 
 
-def unmatched_film_countries(movies_clean: DataFrame, gdp_long: DataFrame) -> DataFrame:
-    """The film countries that the GDP data lacks, with the number of films that list each first and later."""
-    listed, country, films = F.col("listed"), F.col("country"), F.col("count")
-    mentions = (
-        movies_clean.groupBy("country")
-        .count()
-        .select(recode_items(split_list(country, LIST_SEPARATOR), COUNTRY_SPELLINGS).alias("listed"), films)
-        .withColumn("country", F.explode(F.array_distinct(listed)))
-    )
-    counts = mentions.groupBy("country").agg(
-        F.sum(F.when(listed[0] == country, films).otherwise(0)).alias("as_main"),
-        F.sum(F.when(F.array_contains(later_items(listed), country), films).otherwise(0)).alias("as_other"),
-    )
-    return counts.join(gdp_long.selectExpr("country_name AS country").distinct(), "country", "left_anti")
-
-
 def reconcile_releases(long: DataFrame, wide: DataFrame, measure: str, *, tolerance: float = 1e-6) -> DataFrame:
     """The figures, by country code and year, that a wide release has `added`, `withdrawn` or `revised`.
 

@@ -45,7 +45,7 @@ RATING_TOTALS = {
     **{f"votes_{score}": "bigint" for score in range(10, 0, -1)},
 }
 RATING_AUDIENCES = {
-    f"{audience}_voters_{figure}": "double" for audience in ("top1000", "us", "non_us") for figure in ("rating", "votes")
+    f"{group}_voters_{figure}": "double" for group in ("top1000", "us", "non_us") for figure in ("rating", "votes")
 }
 RATINGS = schema_of(
     {

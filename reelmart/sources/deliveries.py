@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.csv_text import CsvLayout, is_header_of, line_defect, parse_line
+from reelmart.operators.rows import number_rows
 from reelmart.sources import folders
+from reelmart.sources.scratch import materialize
 
 LAYOUTS = {
     "movies": CsvLayout(schemas.MOVIES),
@@ -27,6 +29,8 @@ LAYOUTS = {
 # Of two lines about one id, the one from the later export wins, and within an export the one that arrived later.
 LINE_VERSION = ("exported_at", "line_id")
 
+_MAX_LINES_PER_SPLIT = 2**33
+
 
 def locate_delivery(spark: SparkSession, data_dir: str, name: str) -> str:
     """The folder `name` of CSV files if `data_dir` has one, else the archive `name.parquet`."""
@@ -44,30 +48,30 @@ def read_delivery(spark: SparkSession, location: str) -> DataFrame:
 def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     """The lines of CSV files, numbered without shuffling any of them.
 
-    A first scan counts the lines of each file split, which tells every split the number it starts at. A file's
-    modification time is its `exported_at`, and `line_id` counts through all files in that order.
+    A file's modification time is its `exported_at`, and `line_id` rises through all files in that order.
+
+    The size of each file split tells the later splits the line number they start at. Spark may cut files differently
+    on a second scan, for one after losing an executor, so the lines are first written down with their places.
     """
     split = ["exported_at", "file_path", "split_start"]
-    lines = spark.read.text(location).select(
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        "_metadata.file_path",
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_position"),
-        F.col("value").alias("line"),
-    )
-    # One row per input split: no larger than the list of splits that Spark already holds to plan the scan.
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("scan_position").alias("last"))
-    through_file = Window.partitionBy("file_path").orderBy("split_start")
-    offsets = splits.select(
-        *split,
-        (F.sum("lines").over(Window.orderBy(*split)) - F.col("last")).alias("id_offset"),
-        (F.sum("lines").over(through_file) - F.col("last")).alias("number_offset"),
+    lines = materialize(
+        spark.read.text(location).selectExpr(
+            "_metadata.file_modification_time AS exported_at",
+            "_metadata.file_path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS place",
+            "value AS line",
+        )
     )
-    return lines.join(F.broadcast(offsets), split).select(
-        (F.col("scan_position") + F.col("id_offset")).alias("line_id"),
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
+    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    splits = sizes.withColumns({"last_line_no": last_line_no, "file_name": file_name}).orderBy(*split)
+    # One row per split: no larger than the list of splits that Spark holds anyway to plan the scan.
+    return lines.join(F.broadcast(number_rows(splits, "split_number")), split).selectExpr(
+        f"split_number * {_MAX_LINES_PER_SPLIT} - (last_place - place) AS line_id",
         "file_name",
-        (F.col("scan_position") + F.col("number_offset")).alias("line_no"),
+        "last_line_no - (last_place - place) AS line_no",
         "exported_at",
         "line",
     )

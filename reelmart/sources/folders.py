@@ -28,3 +28,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(hadoop_path):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(hadoop_path) if entry.isDirectory())
+
+
+def first_file(spark: SparkSession, folder: str, suffix: str) -> str:
+    """Any one file in a folder whose name ends in `suffix`, found without listing the rest."""
+    system, hadoop_path = file_system(spark, folder)
+    entries = system.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        if (path := entries.next().getPath().toString()).endswith(suffix):
+            return path
+    raise FileNotFoundError(f"no {suffix} file in {folder}")

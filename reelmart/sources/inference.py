@@ -1,9 +1,9 @@
 """Detecting a delivery's column names and types from all of its text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.csv_text import BIGINT, DOUBLE, CsvLayout, column_name, is_soundly_quoted, raw_fields, unquote
+from reelmart.functions import csv_text
 from reelmart.schemas import schema_of
 from reelmart.sources.deliveries import data_lines
 
@@ -14,49 +14,42 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     The evidence is every soundly quoted data line with as many fields as the header. A column gets the narrowest of
     bigint, double and string that all of its values fit, and is a string if it has none.
     """
+    place = ["source", "width", "index"]
     headers = lines.where("line_no = 1").groupBy("source").agg(F.min_by("line", "line_id").alias("line"))
-    text = F.col("text")
     evidence = (
         _fields(data_lines(lines))
-        .where(text != "")
-        .groupBy("source", "width", "position")
-        .agg(F.count("*").alias("value_count"), F.max(_type_rank(text)).alias("type_rank"))
+        .withColumn("type", csv_text.narrowest_type(F.col("field")))
+        .groupBy(*place)
+        .agg(F.count("type").alias("value_count"), F.max("type").alias("type"))
     )
-    rank = F.col("type_rank")
-    return _fields(headers).join(evidence, ["source", "width", "position"], "left").select(
+    columns = _fields(headers).join(evidence, place, "left")
+    return columns.select(
         "source",
-        "position",
-        text.alias("column_name"),
-        F.when(rank == 0, "bigint").when(rank == 1, "double").otherwise("string").alias("inferred_type"),
+        F.expr("index + 1L AS position"),
+        csv_text.unquote(F.col("field")).alias("column_name"),
+        F.coalesce(F.get(F.lit(list(csv_text.FIELD_TYPES)), "type"), F.lit("string")).alias("inferred_type"),
         F.zeroifnull("value_count").alias("value_count"),
     )
 
 
-def infer_layout(lines: DataFrame) -> CsvLayout:
+def infer_layout(lines: DataFrame) -> csv_text.CsvLayout:
     """The layout to load a delivery with when no schema is declared for it."""
     columns = infer_columns(lines.withColumn("source", F.lit("delivery")))
-    found = sorted(columns.select("position", column_name(F.col("column_name")), "inferred_type").collect())
+    found = sorted(columns.select("position", csv_text.column_name(F.col("column_name")), "inferred_type").collect())
     trailing_comma = len(found) > 1 and not found[-1][1]
     named = found[:-1] if trailing_comma else found
     types = {name: inferred_type for _, name, inferred_type in named}
     if not types or "" in types or len(types) < len(named):
         raise ValueError("the delivery needs a soundly quoted header that gives each column a name of its own")
-    return CsvLayout(schema_of(types), trailing_comma=trailing_comma)
+    return csv_text.CsvLayout(schema_of(types), trailing_comma=trailing_comma)
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    """One row per field of each soundly quoted line, with the line's number of fields as `width`."""
+    """One row per `field` of each soundly quoted line, with its `index` and the line's number of fields as `width`."""
     line = F.col("line")
     return (
-        lines.where(is_soundly_quoted(line))
-        .select("source", raw_fields(line).alias("fields"))
+        lines.where(csv_text.is_soundly_quoted(line))
+        .select("source", csv_text.raw_fields(line).alias("fields"))
         .withColumn("width", F.array_size("fields"))
         .select("source", "width", F.posexplode_outer("fields").alias("index", "field"))
-        .select("source", "width", F.expr("index + 1L AS position"), unquote(F.col("field")).alias("text"))
     )
-
-
-def _type_rank(text: Column) -> Column:
-    """0 for a readable bigint, 1 for any other readable double, 2 for anything else."""
-    is_double = text.rlike(rf"\A{DOUBLE}\z") & (F.abs(text.try_cast("double")) < float("inf"))
-    return F.when(text.rlike(rf"\A{BIGINT}\z"), 0).when(is_double, 1).otherwise(2)

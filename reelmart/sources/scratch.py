@@ -25,6 +25,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelmart-{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Fix the rows and their partitions with a reliable checkpoint in the shared folder."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to a new folder and read them back.
 
@@ -42,11 +50,14 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._folder = new_folder(spark, purpose)
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
+        for rows in self._cached:
+            rows.unpersist()
         system, own_folder = file_system(self._spark, self._folder)
         system.delete(own_folder, True)
 
@@ -54,6 +65,11 @@ class Scratch:
         """Materialize one step."""
         return materialize(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that every step reads on the executors until the block ends. Lost partitions are recomputed."""
+        self._cached.append(rows.persist())
+        return rows
+
     def save_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Materialize one step, and compute one aggregate over its rows while they are written."""
         observation = Observation()

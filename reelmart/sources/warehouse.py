@@ -22,6 +22,8 @@ from reelmart.sources.scratch import new_folder
 LAYERS = ("staging", "quarantine", "modeled", "reporting")
 
 _VERSION_NAME = re.compile(r"v([0-9]{9})_[0-9a-f]+")
+# A version counts as complete by its `_SUCCESS` file, which some clusters turn off.
+_MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _log = logging.getLogger(__name__)
 
 
@@ -63,11 +65,14 @@ class Namespace:
         self.name = _identifier(name)
         self._spark = spark
         self._folder = folder
+        self._mark = f"A table of the reelmart layer at {folder}"
         self._own_versions: dict[str, list[str]] = defaultdict(list)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :folder", {"folder": folder})
         for table in folders.subfolders(spark, folder):
             if version := current_version(spark, f"{folder}/{table}"):
-                self._register(table, version, spark.read.parquet(version).schema)
+                self._require_own(table)
+                schema = spark.read.parquet(folders.first_file(spark, version, ".parquet")).schema
+                self._register(table, version, schema)
 
     def qualified(self, table: str) -> str:
         """The catalog name of a table or view."""
@@ -99,8 +104,9 @@ class Namespace:
         """
         if not replace:
             self.require_absent([table])
+        self._require_own(table)
         version = _next_version(self._spark, self._table_folder(table))
-        rows.write.options(**options).parquet(version)
+        rows.write.options(**options, **_MARK_COMPLETION).parquet(version)
         self._register(table, version, rows.schema)
         self._retire_own_versions(table, version)
         _log.info("wrote %s to %s", self.qualified(table), version)
@@ -118,17 +124,21 @@ class Namespace:
     def _table_folder(self, table: str) -> str:
         return f"{self._folder}/{_identifier(table)}"
 
+    def _require_own(self, table: str) -> None:
+        """Refuse a name that the catalog has given to someone else's table."""
+        name, catalog = self.qualified(table), self._spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).description != self._mark:
+            raise TableExistsError(f"{name} was not made by this warehouse; choose another namespace name")
+
     def _register(self, table: str, version: str, schema: StructType) -> None:
         """Point the catalog at a version. The entry is external, so dropping it never touches a file."""
         name, catalog = self.qualified(table), self._spark.catalog
         if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise TableExistsError(f"{name} was not made by this warehouse; choose another namespace name")
             if self._spark.table(name).schema.simpleString() == schema.simpleString():
                 self._spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": version})
                 return
             self._spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, path=version, source="parquet", schema=schema.toNullable())
+        catalog.createTable(name, path=version, source="parquet", schema=schema.toNullable(), description=self._mark)
 
     def _retire_own_versions(self, table: str, newest: str) -> None:
         """Keep the last two versions that this run wrote, so that a long stream does not fill the disk.
@@ -180,6 +190,12 @@ class Warehouse:
         """Views over the modeled tables."""
         return self._open("reporting")
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the warehouse, with its tables named as in `modeled.movies`."""
+        for layer in LAYERS:
+            self._open(layer)
+        return self.spark.sql(query)
+
     def _open(self, layer: str) -> Namespace:
         with self._opening:
             if layer not in self._layers:

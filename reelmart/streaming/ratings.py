@@ -22,7 +22,8 @@ def keep_latest_ratings(lines: DataFrame, warehouse: Warehouse, *, every: str |
     if not warehouse.modeled.has(TABLE):
         warehouse.modeled.create_empty(TABLE, ratings.schema)
 
-    merging = stream_writer(ratings, warehouse, TABLE, every).foreachBatch(lambda batch, _: merge_batch(batch, warehouse))
+    merging = stream_writer(ratings, warehouse, TABLE, every)
+    merging = merging.foreachBatch(lambda batch, _: merge_batch(batch, warehouse))
     rejecting = stream_writer(rejected, warehouse, f"{TABLE}_rejected", every)
     await_all(append_to_table(rejecting, warehouse.quarantine, TABLE, rejected.schema), merging.start())
     return warehouse.modeled.read(TABLE).drop("line_id")

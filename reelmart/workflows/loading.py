@@ -39,7 +39,9 @@ def load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -
     return dict(zip(deliveries, run_together(warehouse.spark, loads), strict=True))
 
 
-def indicator_files(spark: SparkSession, location: str, tables: Iterable[str] = INDICATOR_TABLES) -> dict[str, DataFrame]:
+def indicator_files(
+    spark: SparkSession, location: str, tables: Iterable[str] = INDICATOR_TABLES
+) -> dict[str, DataFrame]:
     """The lines of the file `<table>.csv` in an indicator delivery, for each table. Other files are ignored."""
     lines = read_delivery(spark, location)
     return {table: lines.where(F.col("file_name") == f"{table}.csv") for table in tables}

@@ -31,6 +31,11 @@ def store_view_sources(tables: Tables, warehouse: Warehouse) -> None:
     run_together(warehouse.spark, steps)
 
 
+def has_view_sources(warehouse: Warehouse) -> bool:
+    """Whether the warehouse holds every table that the views read."""
+    return all(map(warehouse.modeled.has, [*_FILM_SOURCES, *FACT_KEYS, "countries"]))
+
+
 def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the six persistent views. They hold no rows, so they show every later change of a table."""
     qualified = warehouse.modeled.qualified
