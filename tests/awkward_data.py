@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from reelmart import schemas
 from tests.support import Record, file_lines, write_data_folder
 
+SIZES = {"movies": 400, "people": 70, "ratings": 90, "title_principals": 400, "gdp_long": 160, "population_long": 90}
+
 TITLES = [f"t{number}" for number in range(40)] + ["T1", "t1 ", "", "é"]
 PERSONS = [f"p{number}" for number in range(25)] + ["P1", "", "😀", "￮"]
 NAMES = ["Ann Lee", "ann lee", "Ann Lee ", "Zoë", "Zoë", "Bo, Jr.", "😀", "￮", ""]
@@ -44,7 +46,7 @@ CHOICES: Mapping[str, Sequence[Any]] = {
     **dict.fromkeys(["avg_vote", "mean_vote", "us_voters_rating", "non_us_voters_rating"], VOTES),
     "year": [*YEARS, *YEARS, -5, 1959, 2019],
     "duration": [-1, 0, 70, 71, 80, 81, 95, 119, 120, 500],
-    "genre": ["Horror", "Horror", "horror", "Horror ", "Drama, Horror", "Drama", ""],
+    "genre": ["Horror", "Horror", "horror", "Horror ", "Drama, Horror", "Drama", "", *(f"Rare {n}" for n in range(9))],
     "language": ["None", "none", "Danish", "Danish, Dutch", ""],
     "country": COUNTRY_LISTS,
     "divorces": [-1, 0, 1, 3, 4],
@@ -71,8 +73,7 @@ NUMBER_TEXTS = [
 
 def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
-    sizes = {"movies": 400, "people": 70, "ratings": 90, "title_principals": 400, "gdp_long": 160, "population_long": 90}
-    staged = {table: _rows(rng, schemas.STAGED[table], size, table) for table, size in sizes.items()}
+    staged = {table: _rows(rng, schemas.STAGED[table], size, table) for table, size in SIZES.items()}
     deliveries = {
         "movies_csv": _delivery(rng, {"b.csv": schemas.MOVIES, "a.csv": schemas.MOVIES}),
         "people_csv": _delivery(rng, {"b.csv": schemas.PEOPLE, "a.csv": schemas.PEOPLE}),

@@ -1,11 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmart import schemas
+from reelmart.operators import joins
+from reelmart.sources.warehouse import LAYERS, Namespace, Warehouse
 
 DELIVERIES = ("movies_csv", "people_csv", "ratings_csv", "principals_csv", "indicators_csv")
 TABLES = {
@@ -22,6 +27,9 @@ TABLES = {
     **dict.fromkeys(DELIVERIES, schemas.DELIVERY_LINES),
 }
 
+# Settings under which small tables take the paths meant for large ones: nothing is broadcast and most keys are hot.
+AT_SCALE = {joins.MIN_INPUT_BYTES: "0", joins.ROWS_PER_PIECE: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 Record = Mapping[str, Any]
 
 
@@ -98,6 +106,39 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def local_path(location: str) -> Path:
+    return Path(urlparse(location).path)
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a later session without a metastore finds it: with nothing in the catalog."""
+    suffix = uuid.uuid4().hex
+    return Warehouse(warehouse.spark, warehouse.folder, **{layer: f"{layer}_{suffix}" for layer in LAYERS})
+
+
+class Stopped(Exception):
+    """Stands in for the end of a job's process."""
+
+
+@contextmanager
+def stop_at_write(table: str, *, number: int = 1, after_writing: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, its `number`th write to a table. Creating it empty does not count."""
+    write, tables = Namespace.write, []
+
+    def write_or_stop(namespace: Namespace, name: str, rows: DataFrame, **options: Any) -> DataFrame:
+        if not options.get("replace", True):
+            return write(namespace, name, rows, **options)
+        tables.append(name)
+        if name != table or tables.count(table) != number:
+            return write(namespace, name, rows, **options)
+        if after_writing:
+            write(namespace, name, rows, **options)
+        raise Stopped
+
+    with mock.patch.object(Namespace, "write", write_or_stop):
+        yield
+
+
 def _sort_key(row: Sequence[Any]) -> tuple[list[str], list[float]]:
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

@@ -7,8 +7,7 @@ import pytest
 
 from reelmart.plans.registry import PLANS
 from reelmart.plans.sql import crosscheck_names, crosscheck_sql
-from tests.awkward_data import write_awkward_folder
-from tests.support import assert_same_rows, run_sql, write_data_folder
+from tests.support import AT_SCALE, assert_same_rows, run_sql, settings
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 UUID_KEYS = {"actor_name_id", "director_name_id", "writer_name_id"}
@@ -31,18 +30,43 @@ SORTED_BY = {
     "gdp_vs_duration_by_year": "year",
     "population_vs_vote_by_year": "year",
 }
+SALTED_WHEN_LARGE = [
+    "actor_profit_and_rating",
+    "actors_using_birth_name_without_keys",
+    "avg_metascore_by_year",
+    "critic_reviews_above_user_avg",
+    "fit_profit_model",
+    "gdp_correlations",
+    "genres_rated_lower_in_us",
+    "list_conflicting_ids",
+    "list_orphan_credits",
+    "max_duration_by_genre",
+    "max_ratings_by_writer",
+    "model_actors_without_keys",
+    "recent_directors_no_death_year_without_keys",
+    "star_effect_on_profit",
+    "stream_latest_ratings",
+    "upsert_movie_deliveries",
+]
 
 
-@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
-def data_dir(request, medium_data, tmp_path_factory):
-    if request.param == "realistic":
-        return medium_data
-    write = write_awkward_folder if request.param == "awkward" else write_data_folder
-    return write(tmp_path_factory.mktemp(request.param))
+@pytest.mark.parametrize("query", sorted(crosscheck_names()))
+def test_plan_matches_sql(spark, data_dir, query):
+    check_against_sql(spark, data_dir, query)
+
+
+@pytest.mark.parametrize("query", SALTED_WHEN_LARGE)
+def test_plan_matches_sql_with_salted_joins(spark, awkward_data, query):
+    with settings(spark, AT_SCALE):
+        check_against_sql(spark, awkward_data, query)
 
 
 @pytest.mark.parametrize("query", sorted(crosscheck_names()))
-def test_plan_matches_sql(spark, data_dir, query):
+def test_no_comparison_is_between_empty_results_only(awkward_data, query):
+    assert len(run_sql(awkward_data, crosscheck_sql(query))) > 0
+
+
+def check_against_sql(spark, data_dir: str, query: str) -> None:
     name = query.removesuffix("_without_keys")
     actual = PLANS[name](spark, data_dir).toArrow()
     expected = run_sql(data_dir, crosscheck_sql(query))
