@@ -62,7 +62,9 @@ def people_using_birth_name(
     `country` keeps only films whose whole country text is that, so co-productions are out.
     """
     films = movies if country is None else movies.where(F.col("country") == country)
-    return preview(films.drop(*_FILM_CREDITS).join(role_rows.where("name = birth_name"), "title_id"), limit)
+    films, people = films.drop(*_FILM_CREDITS), role_rows.where("name = birth_name")
+    pairs = spread_join(people, films, "title_id", spread_by=["name"])
+    return preview(pairs.select(*films.columns, *people.drop("title_id").columns), limit)
 
 
 def recent_directors_no_death_year(
@@ -86,7 +88,8 @@ def writers_rated_abroad(
 ) -> DataFrame:
     """Writer rows, each with the ratings of its film that voters outside the US put above `rating_above`."""
     liked = _pack_voter_groups(ratings.where(F.col("non_us_voters_rating") > rating_above))
-    return preview(writers.join(liked, "title_id").select(*writers.columns, *liked.columns[1:]), limit)
+    pairs = spread_join(writers, liked, "title_id", spread_by=["name"])
+    return preview(pairs.select(*writers.columns, *liked.drop("title_id").columns), limit)
 
 
 def _pack_voter_groups(ratings: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizes import input_bytes, is_broadcast
+from reelmart.operators.sizes import bytes_per_column, is_broadcast
 
-# Session settings. A key with more rows than one piece takes is hot; smaller inputs are not searched for hot keys.
+# Session settings: the rows that make a key hot, and the size below which a table is not searched for hot keys.
 ROWS_PER_PIECE = "spark.reelmart.skew.rowsPerPiece"
-MIN_INPUT_BYTES = "spark.reelmart.skew.minInputBytes"
-_DEFAULTS = {ROWS_PER_PIECE: 20_000, MIN_INPUT_BYTES: 8 * 2**20}
+MIN_COLUMN_BYTES = "spark.reelmart.skew.minColumnBytes"
+_DEFAULTS = {ROWS_PER_PIECE: 20_000, MIN_COLUMN_BYTES: 2**20}
 
 # The bound on what is broadcast. A key that misses this list holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -66,7 +66,7 @@ class HotKeys:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so little input that it does not matter how they are shared between tasks."""
-    return input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES)
+    return bytes_per_column(rows) < _setting(rows, MIN_COLUMN_BYTES)
 
 
 def spread_join(

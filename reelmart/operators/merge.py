@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import flag_matching
+from reelmart.operators.joins import keep_matching, spread_join
 
 
 def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -18,12 +18,15 @@ def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """The stored rows after the updates. A key with an update ends with its newest row only; other rows all stay.
+    """The stored rows after `updates`, which has one row per non-null key, as `newest_per_key` gives it.
 
-    Applying updates in any order or twice gives the same rows. Only the rows of updated keys are compared, so the
-    rest of the table is not shuffled while the updates are small.
+    An update replaces all older rows of its key, and is ignored if the key has a row that is as new. So applying
+    updates in any order or twice gives the same rows. While the updates are small, the stored rows are not shuffled.
     """
-    marked = flag_matching(stored, updates, key, "_updated")
-    contested = marked.where("_updated").drop("_updated").unionByName(updates)
-    untouched = marked.where("NOT _updated").select(*stored.columns)
-    return untouched.unionByName(newest_per_key(contested, key, version))
+    own = F.struct(*version)
+    offered = updates.select(key, own.alias("_offered"))
+    held = keep_matching(stored.select(key, *version), updates, key).groupBy(key).agg(F.max(own).alias("_held"))
+
+    staying = spread_join(stored, offered, key, "left").where(F.col("_offered").isNull() | (own >= F.col("_offered")))
+    arriving = updates.join(held, key, "left").where(F.col("_held").isNull() | (own > F.col("_held")))
+    return staying.select(*stored.columns).unionByName(arriving.drop("_held"))

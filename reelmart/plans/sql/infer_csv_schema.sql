@@ -11,7 +11,7 @@ cells AS (
 SELECT
     source,
     position::BIGINT AS position,
-    coalesce(heading, '') AS column_name,
+    heading AS column_name,
     CASE
         WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]{1,18}')) THEN 'bigint'
         WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))

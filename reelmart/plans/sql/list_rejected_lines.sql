@@ -1,3 +1,3 @@
 SELECT source, line_id, file_name, line_no, reason, line
-FROM judged_lines
+FROM checked_lines
 WHERE reason IS NOT NULL AND source NOT LIKE '%.csv'

@@ -1,2 +1,2 @@
 -- The data lines that load.
-SELECT * FROM judged_lines WHERE reason IS NULL
+SELECT * FROM checked_lines WHERE reason IS NULL

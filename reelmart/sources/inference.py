@@ -26,7 +26,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     return columns.select(
         "source",
         F.expr("index + 1L AS position"),
-        csv_text.unquote(F.col("field")).alias("column_name"),
+        F.nullif(csv_text.unquote(F.col("field")), F.lit("")).alias("column_name"),
         F.coalesce(F.get(F.lit(list(csv_text.FIELD_TYPES)), "type"), F.lit("string")).alias("inferred_type"),
         F.zeroifnull("value_count").alias("value_count"),
     )
@@ -36,10 +36,10 @@ def infer_layout(lines: DataFrame) -> csv_text.CsvLayout:
     """The layout to load a delivery with when no schema is declared for it."""
     columns = infer_columns(lines.withColumn("source", F.lit("delivery")))
     found = sorted(columns.select("position", csv_text.column_name(F.col("column_name")), "inferred_type").collect())
-    trailing_comma = len(found) > 1 and not found[-1][1]
+    trailing_comma = len(found) > 1 and found[-1][1] is None
     named = found[:-1] if trailing_comma else found
     types = {name: inferred_type for _, name, inferred_type in named}
-    if not types or "" in types or len(types) < len(named):
+    if not types or None in types or len(types) < len(named):
         raise ValueError("the delivery needs a soundly quoted header that gives each column a name of its own")
     return csv_text.CsvLayout(schema_of(types), trailing_comma=trailing_comma)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import joins
 from reelmart.operators.integrity import Key, check_links, check_primary_keys
-from reelmart.operators.merge import upsert
+from reelmart.operators.merge import newest_per_key, upsert
 from reelmart.operators.row_mapping import map_rows
 from reelmart.operators.rows import number_rows, sort_rows
 from reelmart.operators.statistics import estimate_quantiles, exact_median, frequent_values
@@ -81,7 +81,7 @@ def test_upserts_commute_and_can_be_repeated(spark):
     for order in [(early, late), (late, early, late)]:
         merged = stored
         for updates in order:
-            merged = table(*tuples(upsert(merged, updates, "id", ["version"])))
+            merged = table(*tuples(upsert(merged, newest_per_key(updates, "id", ["version"]), "id", ["version"])))
         assert_same_rows(merged, [("a", 2, None), ("b", None, "one"), ("b", None, "two"), ("c", 1, "new")])
 
 

@@ -18,7 +18,7 @@ QUERIES = [name for name, plan in PLANS.items() if plan.__module__.rpartition(".
 
 # Spark's default skew handling, with its size thresholds scaled down to the test's rows.
 SPLIT_SMALL_PARTITIONS = {
-    **AT_SCALE,
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
