@@ -27,10 +27,10 @@ class View:
         return spark.sql(self.query, {**self.defaults, **parameters}, **tables)
 
     def publish(self, tables: Mapping[str, DataFrame], **parameters: Any) -> DataFrame:
-        """Create or replace the view in the session of the given tables, and read it by its name."""
+        """Create or replace the view in the session of the given tables, and return its rows."""
         rows = self.over(tables, **parameters)
         rows.createOrReplaceTempView(self.name)
-        return rows.sparkSession.table(self.name)
+        return rows
 
 
 INCOME_VS_BUDGET = View(

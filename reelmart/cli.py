@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans.registry import PLANS
 from reelmart.session import build_session
 from reelmart.sources import folders
-from reelmart.sources.warehouse import TableExistsError, Warehouse
+from reelmart.sources.warehouse import Warehouse, WarehouseError
 from reelmart.workflows.reporting import has_view_sources, publish_views
 
 
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         rows = arguments.action(build_session(arguments.master), arguments)
-    except (AnalysisException, FileNotFoundError, TableExistsError) as error:
+    except (AnalysisException, FileNotFoundError, WarehouseError) as error:
         parser.exit(1, f"{str(error).splitlines()[0]}\n")
     if arguments.output:
         rows.write.parquet(arguments.output)

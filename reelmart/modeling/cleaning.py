@@ -121,10 +121,11 @@ class Cleaning:
     schema: StructType
     required: tuple[str, ...] = ()
     trial_required: tuple[str, ...] = ()
+    parses_money: bool = False
 
 
 CLEANINGS = {
-    "movies_clean": Cleaning("movies", clean_movies, schemas.MOVIES_CLEAN, INCOMES),
+    "movies_clean": Cleaning("movies", clean_movies, schemas.MOVIES_CLEAN, INCOMES, parses_money=True),
     "movies_geo": Cleaning("movies_clean", split_countries, schemas.MOVIES_GEO, trial_required=("country",)),
     **{
         f"{role}s_clean": Cleaning(

@@ -3,6 +3,7 @@
 Adaptive execution splits an oversized partition only when both sides of a join come straight from a shuffle, which
 a deduplicated or aggregated side does not. These joins salt instead: the rows of a hot key are dealt into pieces,
 and the other side's rows for that key are repeated once per piece. Other keys join as usual, and no row is dropped.
+A salted join shuffles both sides afresh, so adaptive execution can also split a hot key on the right of an inner join.
 """
 
 from collections.abc import Sequence

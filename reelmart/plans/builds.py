@@ -5,8 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.modeling.lineage import Tables
-from reelmart.plans.loading import FILM_DELIVERIES, INDICATOR_DELIVERY
-from reelmart.sources.deliveries import locate_delivery, read_delivery
+from reelmart.sources.deliveries import FILM_DELIVERIES, INDICATOR_DELIVERY, locate_delivery, open_delivery
 from reelmart.sources.warehouse import Warehouse
 from reelmart.workflows.builds import build_films, build_indicators
 from reelmart.workflows.film_updates import merge_film_delivery, start_film_table
@@ -41,5 +40,4 @@ def upsert_movie_deliveries(spark: SparkSession, data_dir: str, *, warehouse: Wa
     """Merge the delivered film files into the stored films, inserting new titles and replacing changed ones."""
     warehouse = warehouse or Warehouse.temporary(spark)
     start_film_table(warehouse, Tables(spark, data_dir).modeled("movies"))
-    delivery = locate_delivery(spark, data_dir, FILM_DELIVERIES["movies"])
-    return merge_film_delivery(warehouse, read_delivery(spark, delivery))
+    return merge_film_delivery(warehouse, open_delivery(spark, data_dir, FILM_DELIVERIES["movies"]))

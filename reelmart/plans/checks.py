@@ -7,10 +7,8 @@ from reelmart.modeling.indicators import FACT_KEYS
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.rows import stack
 from reelmart.operators.statistics import estimate_distinct, estimate_quantiles, frequent_values
-from reelmart.plans.loading import INDICATOR_DELIVERY
 from reelmart.quality import coverage, keys, values
-from reelmart.sources.deliveries import LAYOUTS, locate_delivery, valid_rows
-from reelmart.workflows.loading import indicator_files
+from reelmart.sources.deliveries import INDICATOR_DELIVERY, LAYOUTS, indicator_file, open_delivery, valid_rows
 
 BUDGET_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -90,7 +88,7 @@ def list_indicator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_gdp_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the figures in which the delivered wide GDP file differs from the staged long table."""
-    lines = indicator_files(spark, locate_delivery(spark, data_dir, INDICATOR_DELIVERY))["gdp_wide"]
+    lines = indicator_file(open_delivery(spark, data_dir, INDICATOR_DELIVERY), "gdp_wide")
     release = valid_rows(lines, LAYOUTS["gdp_wide"])
     return values.reconcile_releases(Tables(spark, data_dir).staged("gdp_long"), release, "gdp")
 

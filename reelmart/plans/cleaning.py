@@ -1,4 +1,4 @@
-"""Plans that clean and repair rows. A cleaning job's source table is stored first if the warehouse lacks it."""
+"""Plans that clean and repair rows. A full cleaning's source table is stored first if the warehouse lacks it."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -12,7 +12,7 @@ from reelmart.operators.integrity import Key, check_primary_keys
 from reelmart.operators.row_mapping import map_rows
 from reelmart.quality.keys import MODELED_KEYS
 from reelmart.sources.warehouse import Warehouse
-from reelmart.workflows.cleaning import TRIAL_ROWS, run_cleaning
+from reelmart.workflows.cleaning import TRIAL_ROWS, run_cleaning, try_cleaning
 from reelmart.workflows.concurrency import run_together
 
 
@@ -50,7 +50,8 @@ def clean_trial_run(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Try any of the five cleaning jobs on a few rows, leaving its real table alone."""
-    return _clean(spark, data_dir, table, warehouse, trial_rows)
+    source = Tables(spark, data_dir).modeled(CLEANINGS[table].source)
+    return try_cleaning(warehouse or Warehouse.temporary(spark), table, source, trial_rows)
 
 
 def check_trial_keys(
@@ -60,7 +61,8 @@ def check_trial_keys(
     warehouse = warehouse or Warehouse.temporary(spark)
 
     def trial_key(table: str) -> Key:
-        return Key(f"{table}_trial", _clean(spark, data_dir, table, warehouse, trial_rows), MODELED_KEYS[table])
+        trial = clean_trial_run(spark, data_dir, table=table, trial_rows=trial_rows, warehouse=warehouse)
+        return Key(f"{table}_trial", trial, MODELED_KEYS[table])
 
     return check_primary_keys(run_together(spark, [partial(trial_key, table) for table in CLEANINGS]))
 
@@ -94,10 +96,8 @@ def list_known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_rows(people, known_titles, "name_id string, position bigint, title_id string")
 
 
-def _clean(
-    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None, trial_rows: int | None = None
-) -> DataFrame:
+def _clean(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> DataFrame:
     warehouse, source = warehouse or Warehouse.temporary(spark), CLEANINGS[table].source
     if not warehouse.modeled.has(source):
         Tables(spark, data_dir).store(source, warehouse)
-    return run_cleaning(warehouse, table, trial_rows=trial_rows)
+    return run_cleaning(warehouse, table)

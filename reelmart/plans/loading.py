@@ -1,99 +1,114 @@
-"""Plans that read CSV deliveries."""
+"""Plans that read CSV deliveries.
 
-from collections.abc import Mapping
+The four film loads take a JSON `schema_file` in place of the declared schema, and `max_rejected` to fail on bad lines.
+"""
+
+from dataclasses import replace
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.modeling.indicators import FACT_KEYS, pack_years, unpivot_years
 from reelmart.operators.rows import stack
-from reelmart.sources.deliveries import LAYOUTS, locate_delivery, read_delivery, rejected_lines, valid_rows
+from reelmart.schemas import read_schema_file
+from reelmart.sources.deliveries import (
+    FILM_DELIVERIES,
+    INDICATOR_DELIVERY,
+    LAYOUTS,
+    indicator_file,
+    open_delivery,
+    rejected_lines,
+    valid_rows,
+)
 from reelmart.sources.inference import infer_columns, infer_layout
 from reelmart.sources.warehouse import Warehouse
-from reelmart.workflows.loading import indicator_files, load_deliveries, load_delivery
-
-# The delivery that fills each staged film table.
-FILM_DELIVERIES = {
-    "movies": "movies_csv",
-    "people": "people_csv",
-    "ratings": "ratings_csv",
-    "title_principals": "principals_csv",
-}
-INDICATOR_DELIVERY = "indicators_csv"
+from reelmart.workflows.loading import load_deliveries, load_delivery
 
 
-def load_movies_csv(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def load_movies_csv(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
     """Load the delivered film files into the staging table `movies`, under the schema in `movies.json`."""
-    return _load_film_delivery(spark, data_dir, "movies", warehouse)
+    return _load_film_delivery(data_dir, "movies", warehouse or Warehouse.temporary(spark), **options)
 
 
-def load_people_csv(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def load_people_csv(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
     """Load the delivered people files into the staging table `people`. Lines may lack their last fields."""
-    return _load_film_delivery(spark, data_dir, "people", warehouse)
+    return _load_film_delivery(data_dir, "people", warehouse or Warehouse.temporary(spark), **options)
 
 
-def load_ratings_csv(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def load_ratings_csv(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
     """Load the delivered rating files into the staging table `ratings`."""
-    return _load_film_delivery(spark, data_dir, "ratings", warehouse)
+    return _load_film_delivery(data_dir, "ratings", warehouse or Warehouse.temporary(spark), **options)
 
 
-def load_principals_csv(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def load_principals_csv(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
     """Load the delivered credit files into the staging table `title_principals`."""
-    return _load_film_delivery(spark, data_dir, "title_principals", warehouse)
+    return _load_film_delivery(data_dir, "title_principals", warehouse or Warehouse.temporary(spark), **options)
+
+
+def load_inferred_csv(
+    spark: SparkSession, data_dir: str, *, delivery: str = "principals_csv", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load a delivery with no declared schema into the staging table of its name, under the detected types."""
+    lines = open_delivery(spark, data_dir, delivery)
+    return load_delivery(warehouse or Warehouse.temporary(spark), delivery, lines, infer_layout(lines))
 
 
 def load_indicators_long(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the GDP and population files that have a line per country and year, and return both by `measure`."""
-    return stack(_load_indicators(spark, data_dir, "long", warehouse), "measure")
+    return stack(_load_indicators(data_dir, "long", warehouse or Warehouse.temporary(spark)), "measure")
 
 
 def load_indicators_wide(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the GDP and population files that have a column per year, and return both with the years as an array."""
-    staged = _load_indicators(spark, data_dir, "wide", warehouse)
+    staged = _load_indicators(data_dir, "wide", warehouse or Warehouse.temporary(spark))
     return stack({measure: pack_years(rows) for measure, rows in staged.items()}, "measure")
 
 
 def unpivot_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the year-per-column indicator files into one row per line and year."""
-    files = indicator_files(spark, locate_delivery(spark, data_dir, INDICATOR_DELIVERY))
-    wide = {measure: valid_rows(files[f"{measure}_wide"], LAYOUTS[f"{measure}_wide"]) for measure in FACT_KEYS}
-    return stack({measure: unpivot_years(rows) for measure, rows in wide.items()}, "measure")
+    lines = open_delivery(spark, data_dir, INDICATOR_DELIVERY)
 
+    def long_form(table: str) -> DataFrame:
+        return unpivot_years(valid_rows(indicator_file(lines, table), LAYOUTS[table]))
 
-def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the column names and types of each film delivery from its text."""
-    return infer_columns(stack({name: _lines(spark, data_dir, name) for name in FILM_DELIVERIES.values()}, "source"))
+    return stack({measure: long_form(f"{measure}_wide") for measure in FACT_KEYS}, "measure")
 
 
-def load_inferred_csv(
-    spark: SparkSession, data_dir: str, *, delivery: str = "principals_csv", warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Load a delivery with no declared schema into the staging table of its name, under the detected types."""
-    lines = _lines(spark, data_dir, delivery)
-    return load_delivery(warehouse or Warehouse.temporary(spark), delivery, lines, infer_layout(lines))
+def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect the column names and types of each film delivery from its text."""
+    deliveries = {name: open_delivery(spark, data_dir, name) for name in FILM_DELIVERIES.values()}
+    return infer_columns(stack(deliveries, "source"))
 
 
 def list_rejected_lines(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """List each line of the film deliveries that cannot be loaded, in the quarantine table `rejected_lines`."""
     warehouse = warehouse or Warehouse.temporary(spark)
     rejected = {
-        name: rejected_lines(_lines(spark, data_dir, name), LAYOUTS[table]) for table, name in FILM_DELIVERIES.items()
+        name: rejected_lines(open_delivery(spark, data_dir, name), LAYOUTS[table])
+        for table, name in FILM_DELIVERIES.items()
     }
     return warehouse.quarantine.write("rejected_lines", stack(rejected, "source"))
 
 
-def _lines(spark: SparkSession, data_dir: str, delivery: str) -> DataFrame:
-    return read_delivery(spark, locate_delivery(spark, data_dir, delivery))
-
-
-def _load_film_delivery(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> DataFrame:
-    lines = _lines(spark, data_dir, FILM_DELIVERIES[table])
-    return load_delivery(warehouse or Warehouse.temporary(spark), table, lines)
+def _load_film_delivery(
+    data_dir: str, table: str, warehouse: Warehouse, *, schema_file: str | None = None, max_rejected: int | None = None
+) -> DataFrame:
+    layout = replace(LAYOUTS[table], schema=read_schema_file(Path(schema_file))) if schema_file else LAYOUTS[table]
+    lines = open_delivery(warehouse.spark, data_dir, FILM_DELIVERIES[table])
+    return load_delivery(warehouse, table, lines, layout, max_rejected=max_rejected)
 
 
-def _load_indicators(
-    spark: SparkSession, data_dir: str, form: str, warehouse: Warehouse | None
-) -> Mapping[str, DataFrame]:
+def _load_indicators(data_dir: str, form: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    lines = open_delivery(warehouse.spark, data_dir, INDICATOR_DELIVERY)
     tables = {measure: f"{measure}_{form}" for measure in FACT_KEYS}
-    files = indicator_files(spark, locate_delivery(spark, data_dir, INDICATOR_DELIVERY), tables.values())
-    staged = load_deliveries(warehouse or Warehouse.temporary(spark), files)
+    staged = load_deliveries(warehouse, {table: indicator_file(lines, table) for table in tables.values()})
     return {measure: staged[table] for measure, table in tables.items()}

@@ -5,8 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.modeling.lineage import Tables
-from reelmart.plans.loading import FILM_DELIVERIES
-from reelmart.sources.deliveries import locate_delivery, read_delivery
+from reelmart.sources.deliveries import FILM_DELIVERIES, open_delivery
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.arrivals import replay
 from reelmart.streaming.credit_checks import keep_credit_checks
@@ -28,7 +27,7 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Keep each title's newest ratings in `ratings_live` as rating files arrive, some of them late."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    lines = read_delivery(spark, locate_delivery(spark, data_dir, FILM_DELIVERIES["ratings"]))
+    lines = open_delivery(spark, data_dir, FILM_DELIVERIES["ratings"])
     return keep_latest_ratings(replay(warehouse, "rating_lines", lines), warehouse, **options)
 
 

@@ -15,6 +15,16 @@ from reelmart.operators.rows import number_rows
 from reelmart.sources import folders
 from reelmart.sources.scratch import materialize
 
+# The delivery that fills each staged film table, and the one delivery with a file for each indicator table.
+FILM_DELIVERIES = {
+    "movies": "movies_csv",
+    "people": "people_csv",
+    "ratings": "ratings_csv",
+    "title_principals": "principals_csv",
+}
+INDICATOR_DELIVERY = "indicators_csv"
+INDICATOR_TABLES = ("gdp_wide", "population_wide", "gdp_long", "population_long")
+
 LAYOUTS = {
     "movies": CsvLayout(schemas.MOVIES),
     "people": CsvLayout(schemas.PEOPLE, allow_short_lines=True),
@@ -38,6 +48,11 @@ def locate_delivery(spark: SparkSession, data_dir: str, name: str) -> str:
     return files if folders.exists(spark, files) else f"{files}.parquet"
 
 
+def open_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The lines of a data folder's delivery."""
+    return read_delivery(spark, locate_delivery(spark, data_dir, name))
+
+
 def read_delivery(spark: SparkSession, location: str) -> DataFrame:
     """The lines at a location: an archive if its name ends in `.parquet`, else a CSV file, folder or glob."""
     if location.rstrip("/").endswith(".parquet"):
@@ -51,7 +66,7 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     A file's modification time is its `exported_at`, and `line_id` rises through all files in that order.
 
     The size of each file split tells the later splits the line number they start at. Spark may cut files differently
-    on a second scan, for one after losing an executor, so the lines are first written down with their places.
+    on a second scan, such as after losing an executor, so the lines are first written down with their places.
     """
     split = ["exported_at", "file_path", "split_start"]
     lines = materialize(
@@ -77,6 +92,11 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def indicator_file(lines: DataFrame, table: str) -> DataFrame:
+    """The lines of an indicator delivery that belong to one staging table: those of the file `<table>.csv`."""
+    return lines.where(F.col("file_name") == f"{table}.csv")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that should hold a row: all but headers and empty lines."""
     return lines.where("line_no > 1 AND line != ''")

@@ -27,7 +27,11 @@ _MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _log = logging.getLogger(__name__)
 
 
-class TableExistsError(RuntimeError):
+class WarehouseError(RuntimeError):
+    """A job stopped to protect the warehouse's tables."""
+
+
+class TableExistsError(WarehouseError):
     """A write would have replaced a table without being told to."""
 
 

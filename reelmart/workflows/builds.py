@@ -10,11 +10,11 @@ from reelmart.modeling.lineage import Tables
 from reelmart.operators.integrity import Key, check_links, profile_keys
 from reelmart.quality.keys import INDICATOR_KEYS, STAGED_KEYS, check_modeled_keys, indicator_links
 from reelmart.schemas import ROLES
-from reelmart.sources.deliveries import read_delivery
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.deliveries import INDICATOR_TABLES, indicator_file, read_delivery
+from reelmart.sources.warehouse import Warehouse, WarehouseError
 from reelmart.workflows.cleaning import run_cleaning
 from reelmart.workflows.concurrency import run_together
-from reelmart.workflows.loading import INDICATOR_TABLES, indicator_files, load_deliveries
+from reelmart.workflows.loading import load_deliveries
 
 _MODELED_FILM_TABLES = (
     "movies",
@@ -25,7 +25,7 @@ _MODELED_FILM_TABLES = (
 )
 
 
-class IntegrityError(RuntimeError):
+class IntegrityError(WarehouseError):
     """Tables that a build wrote fail a key check that the build should have ensured."""
 
 
@@ -78,7 +78,8 @@ def build_indicators(warehouse: Warehouse, delivery: str, *, replace: bool = Fal
     if not replace:
         warehouse.modeled.require_absent(list(INDICATOR_KEYS))
 
-    load_deliveries(warehouse, indicator_files(spark, delivery))
+    lines = read_delivery(spark, delivery)
+    load_deliveries(warehouse, {table: indicator_file(lines, table) for table in INDICATOR_TABLES})
     tables = Tables(spark, warehouse.folder)
     store_indicator_model(tables, warehouse)
 

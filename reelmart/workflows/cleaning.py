@@ -1,10 +1,10 @@
-"""The job that makes any of the five cleaned tables from its stored source."""
+"""The job that makes any of the five cleaned tables, and its trial run."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelmart.modeling.cleaning import CLEANINGS, with_values
+from reelmart.modeling.cleaning import CLEANINGS, Cleaning, with_values
 from reelmart.quality.values import malformed_money
 from reelmart.sources.dumps import dump_rows, run_folder
 from reelmart.sources.scratch import materialize
@@ -14,26 +14,31 @@ from reelmart.workflows.concurrency import run_together
 TRIAL_ROWS = 50
 
 
-def run_cleaning(warehouse: Warehouse, table: str, *, trial_rows: int | None = None, dump: bool = True) -> DataFrame:
-    """Create or replace a cleaned table under its declared schema, and return its rows.
+def run_cleaning(warehouse: Warehouse, table: str, *, dump: bool = True) -> DataFrame:
+    """Create or replace a cleaned table from its stored source, under its declared schema, and return its rows.
 
-    With `trial_rows`, only that many rows are cleaned, into `<table>_trial`, and the real table is left alone.
     With `dump`, the input and output rows are also written as text under `dumps/<table>/<start time>`.
     Cleaning the films lists the money texts it could not read in the quarantine table `<table>_malformed_money`.
     """
     cleaning = CLEANINGS[table]
-    target = table if trial_rows is None else f"{table}_trial"
-    dumps = run_folder(f"{warehouse.folder}/dumps/{target}")
-
     source = with_values(warehouse.modeled.read(cleaning.source), cleaning.required)
-    if trial_rows is not None:
-        # A limit may pick other rows each time it runs, and the dumps must show the rows that the table gets.
-        source = materialize(with_values(source, cleaning.trial_required).limit(trial_rows))
-    cleaned = conform(cleaning.clean(source), cleaning.schema)
+    return _clean_into(warehouse, table, cleaning, source, dump)
 
+
+def try_cleaning(warehouse: Warehouse, table: str, source: DataFrame, rows: int = TRIAL_ROWS) -> DataFrame:
+    """Like `run_cleaning`, but for any few rows of `source` and into `<table>_trial`. The real table is left alone."""
+    cleaning = CLEANINGS[table]
+    # A limit may pick other rows each time it runs, and the dumps must show the rows that the table gets.
+    chosen = materialize(with_values(source, cleaning.required + cleaning.trial_required).limit(rows))
+    return _clean_into(warehouse, f"{table}_trial", cleaning, chosen, dump=True)
+
+
+def _clean_into(warehouse: Warehouse, target: str, cleaning: Cleaning, source: DataFrame, dump: bool) -> DataFrame:
+    cleaned = conform(cleaning.clean(source), cleaning.schema)
     writes = [partial(warehouse.modeled.write, target, cleaned)]
     if dump:
-        writes += [partial(dump_rows, source, f"{dumps}/input"), partial(dump_rows, cleaned, f"{dumps}/output")]
-    if table == "movies_clean":
+        folder = run_folder(f"{warehouse.folder}/dumps/{target}")
+        writes += [partial(dump_rows, source, f"{folder}/input"), partial(dump_rows, cleaned, f"{folder}/output")]
+    if cleaning.parses_money:
         writes.append(partial(warehouse.quarantine.write, f"{target}_malformed_money", malformed_money(source)))
     return run_together(warehouse.spark, writes)[0]

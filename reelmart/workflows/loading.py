@@ -1,47 +1,46 @@
 """Loading deliveries into the staging layer."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reelmart.functions.csv_text import CsvLayout
-from reelmart.sources.deliveries import LAYOUTS, read_delivery, rejected_lines, valid_rows
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.deliveries import LAYOUTS, rejected_lines, valid_rows
+from reelmart.sources.warehouse import Warehouse, WarehouseError
 from reelmart.workflows.concurrency import run_together
 
-INDICATOR_TABLES = ("gdp_wide", "population_wide", "gdp_long", "population_long")
+
+class RejectedDeliveryError(WarehouseError):
+    """A delivery has more bad lines than its load allows."""
 
 
 def load_delivery(
-    warehouse: Warehouse, table: str, lines: DataFrame, layout: CsvLayout | None = None, *, keep: Sequence[str] = ()
+    warehouse: Warehouse,
+    table: str,
+    lines: DataFrame,
+    layout: CsvLayout | None = None,
+    *,
+    keep: Sequence[str] = (),
+    max_rejected: int | None = None,
 ) -> DataFrame:
     """Replace a staging table with a delivery's valid lines, and return its rows.
 
-    Invalid lines and unexpected headers go to the quarantine table of the same name, with file and line number.
-    `layout` defaults to the table's declared one, and `keep` names columns of the lines to store as well.
+    Invalid lines and unexpected headers go to the quarantine table of the same name, with file and line number. If
+    they are more than `max_rejected`, the load fails and the staging table stays as it was. `layout` defaults to the
+    table's declared one, and `keep` names columns of the lines to store as well.
     """
     layout = layout or LAYOUTS[table]
-    staged, _ = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.staging.write(table, valid_rows(lines, layout, keep=keep)),
-            lambda: warehouse.quarantine.write(table, rejected_lines(lines, layout, check_headers=True)),
-        ],
-    )
-    return staged
+    stage = partial(warehouse.staging.write, table, valid_rows(lines, layout, keep=keep))
+    set_aside = partial(warehouse.quarantine.write, table, rejected_lines(lines, layout, check_headers=True))
+    if max_rejected is None:
+        return run_together(warehouse.spark, [stage, set_aside])[0]
+    if (rejected := set_aside().count()) > max_rejected:
+        raise RejectedDeliveryError(f"{rejected} bad lines, listed in {warehouse.quarantine.qualified(table)}")
+    return stage()
 
 
 def load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Load the lines given for each staging table, side by side."""
     loads = [partial(load_delivery, warehouse, table, lines) for table, lines in deliveries.items()]
     return dict(zip(deliveries, run_together(warehouse.spark, loads), strict=True))
-
-
-def indicator_files(
-    spark: SparkSession, location: str, tables: Iterable[str] = INDICATOR_TABLES
-) -> dict[str, DataFrame]:
-    """The lines of the file `<table>.csv` in an indicator delivery, for each table. Other files are ignored."""
-    lines = read_delivery(spark, location)
-    return {table: lines.where(F.col("file_name") == f"{table}.csv") for table in tables}

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.csv_text import CsvLayout
-from reelmart.plans.loading import load_inferred_csv
+from reelmart.plans.loading import load_inferred_csv, load_people_csv
 from reelmart.plans.registry import PLANS
 from reelmart.plans.sql import crosscheck_sql
 from reelmart.sources.deliveries import read_csv_files, rejected_lines, valid_rows
 from reelmart.sources.inference import infer_columns, infer_layout
-from reelmart.workflows.loading import load_delivery
+from reelmart.workflows.loading import RejectedDeliveryError, load_delivery
 from tests.support import (
     DELIVERIES,
     assert_same_rows,
@@ -112,6 +112,21 @@ def test_a_load_quarantines_bad_lines_and_moved_headers(spark, warehouse):
     assert_same_rows(quarantined, [("good.csv", 3, "number"), ("moved.csv", 1, "header")])
 
 
+def test_too_many_bad_lines_leave_the_staging_table_as_it_was(spark, warehouse):
+    load_delivery(warehouse, "things", delivery(spark, "a,b", "old,row", "cut"), TEXTS, max_rejected=1)
+    with pytest.raises(RejectedDeliveryError, match="2 bad lines"):
+        load_delivery(warehouse, "things", delivery(spark, "a,b", "new,row", "cut", "cut"), TEXTS, max_rejected=1)
+    assert tuples(warehouse.staging.read("things")) == [("old", "row")]
+    assert warehouse.quarantine.read("things").count() == 2
+
+
+def test_a_load_takes_a_schema_file_of_the_callers(spark, tmp_path):
+    path = tmp_path / "schema.json"
+    path.write_text('[{"name": "who", "type": "string"}, {"name": "age", "type": "bigint"}]')
+    folder = write_data_folder(tmp_path, people_csv=file_lines("x.csv", ["who,age", "a,7", "b"]))
+    assert_same_rows(load_people_csv(spark, folder, schema_file=str(path)), [("a", 7), ("b", None)])
+
+
 def test_lines_of_split_files_get_their_true_numbers(spark, tmp_path):
     sizes = {"b.csv": 900, "a b+c.csv": 400, "c.csv.gz": 50}
     for age, (name, size) in enumerate(sizes.items()):

@@ -1,6 +1,8 @@
 """Every plan that SQL can state, against that SQL: on realistic tables, on awkward ones and on empty ones."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -50,15 +52,29 @@ SALTED_WHEN_LARGE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def runs_on(spark, request):
+    """The selected plans' runs on a folder. Each is a chain of tiny jobs, so running several at once saves minutes."""
+    tests = [test for test in request.session.items if test.originalname == "test_plan_matches_sql"]
+    selected = sorted({test.callspec.params["query"] for test in tests})
+
+    @cache
+    def run_all(data_dir):
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            return {query: pool.submit(run_plan, spark, data_dir, query) for query in selected}
+
+    return run_all
+
+
 @pytest.mark.parametrize("query", sorted(crosscheck_names()))
-def test_plan_matches_sql(spark, data_dir, query):
-    check_against_sql(spark, data_dir, query)
+def test_plan_matches_sql(runs_on, data_dir, query):
+    check_against_sql(runs_on(data_dir)[query].result(), data_dir, query)
 
 
 @pytest.mark.parametrize("query", SALTED_WHEN_LARGE)
 def test_plan_matches_sql_with_salted_joins(spark, awkward_data, query):
     with settings(spark, AT_SCALE):
-        check_against_sql(spark, awkward_data, query)
+        check_against_sql(run_plan(spark, awkward_data, query), awkward_data, query)
 
 
 @pytest.mark.parametrize("query", sorted(crosscheck_names()))
@@ -66,9 +82,12 @@ def test_no_comparison_is_between_empty_results_only(awkward_data, query):
     assert len(run_sql(awkward_data, crosscheck_sql(query))) > 0
 
 
-def check_against_sql(spark, data_dir: str, query: str) -> None:
+def run_plan(spark, data_dir: str, query: str) -> pa.Table:
+    return PLANS[query.removesuffix("_without_keys")](spark, data_dir).toArrow()
+
+
+def check_against_sql(actual: pa.Table, data_dir: str, query: str) -> None:
     name = query.removesuffix("_without_keys")
-    actual = PLANS[name](spark, data_dir).toArrow()
     expected = run_sql(data_dir, crosscheck_sql(query))
 
     if query != name:

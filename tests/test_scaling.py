@@ -7,11 +7,12 @@ import pytest
 from reelmart import schemas
 from reelmart.analytics import listings, views
 from reelmart.modeling.cleaning import CLEANINGS
+from reelmart.modeling.films import drop_copies
 from reelmart.modeling.lineage import Tables
 from reelmart.plans.registry import PLANS
 from reelmart.sources.deliveries import LAYOUTS, read_delivery, valid_rows
 from reelmart.sources.scratch import materialize
-from tests.support import AT_SCALE, executed_plan, frame, settings
+from tests.support import AT_SCALE, assert_same_rows, executed_plan, frame, settings
 
 QUERY_MODULES = ("checks", "listings", "summaries", "economy", "profit")
 QUERIES = [name for name, plan in PLANS.items() if plan.__module__.rpartition(".")[2] in QUERY_MODULES]
@@ -45,6 +46,21 @@ def test_the_hot_key_list_is_the_only_forced_broadcast_of_a_role_table(spark, aw
     assert "EqualTo(category,actor)" in plan
 
 
+@pytest.mark.parametrize("name", ["actors_using_birth_name", "list_orphan_credits", "titles_above_avg_vote"])
+def test_losing_all_shuffle_output_halfway_changes_no_row(spark, awkward_data, name):
+    context = spark.sparkContext
+    with settings(spark, {**AT_SCALE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = PLANS[name](spark, awkward_data).rdd
+        whole, partitions = rows.collect(), list(range(rows.getNumPartitions()))
+        before = context.runJob(rows, list, partitions[::2])
+
+        environment = context._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        after = context.runJob(rows, list, partitions[1::2])
+    assert before and after
+    assert_same_rows(before + after, whole)
+
+
 @pytest.mark.parametrize("table", CLEANINGS)
 def test_cleaning_does_not_shuffle(spark, awkward_data, table):
     source = materialize(Tables(spark, awkward_data).modeled(CLEANINGS[table].source))
@@ -69,11 +85,12 @@ def test_a_query_through_a_role_table_reads_no_biographies(spark, awkward_data):
         assert "bio#" not in planned(PLANS["max_ratings_by_writer"](spark, awkward_data))
 
 
-@pytest.mark.parametrize("query", ["birth_name", "rated_abroad", "max_ratings"])
+@pytest.mark.parametrize("query", ["birth_name", "rated_abroad", "max_ratings", "top_rated"])
 def test_unsalted_joins_on_the_title_are_split_by_adaptive_execution(spark, query):
     titles = [str(number) for number in range(40)]
     movies = frame(spark, schemas.MOVIES, [{"title_id": title} for title in titles]).distinct()
-    ratings = frame(spark, schemas.RATINGS, [{"title_id": title, "non_us_voters_rating": 9.0} for title in titles])
+    votes = {"mean_vote": 9.0, "non_us_voters_rating": 9.0}
+    ratings = frame(spark, schemas.RATINGS, [{"title_id": title, **votes} for title in titles])
     writers = spark.range(0, 5000, numPartitions=8).selectExpr(
         "string(if(id < 40, id, 0)) AS title_id", "md5(string(id)) AS name", "md5(string(id)) AS birth_name"
     )
@@ -82,5 +99,8 @@ def test_unsalted_joins_on_the_title_are_split_by_adaptive_execution(spark, quer
             "birth_name": listings.people_using_birth_name(movies, writers),
             "rated_abroad": listings.writers_rated_abroad(writers, ratings.distinct()),
             "max_ratings": views.MAX_RATINGS_PER_WRITER.over({"writers_clean": writers, "ratings": ratings}),
+            "top_rated": listings.top_rated_in_genre(
+                drop_copies(writers.selectExpr("title_id", "name AS title", "'Horror' AS genre")), drop_copies(ratings)
+            ),
         }
         assert "skew=true" in executed_plan(queries[query])

@@ -12,16 +12,25 @@ from reelmart.analytics import views
 from reelmart.modeling.cleaning import CLEANINGS
 from reelmart.modeling.lineage import RECIPES, Recipe, Tables
 from reelmart.plans import builds, cleaning, modeling
-from reelmart.plans.loading import FILM_DELIVERIES
 from reelmart.plans.registry import PLANS
 from reelmart.plans.sql import crosscheck_sql
-from reelmart.sources.deliveries import read_delivery
+from reelmart.sources.deliveries import FILM_DELIVERIES, read_delivery
 from reelmart.sources.dumps import read_dump
 from reelmart.sources.warehouse import TableExistsError, Warehouse
 from reelmart.workflows import film_updates
 from reelmart.workflows.builds import IntegrityError, build_films
 from reelmart.workflows.concurrency import run_together
-from tests.support import Stopped, assert_same_rows, frame, local_path, reopened, run_sql, stop_at_write, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    local_path,
+    reopened,
+    run_sql,
+    stop_at_write,
+    tuples,
+    write_data_folder,
+)
 
 VIEW_QUERIES = {
     views.INCOME_VS_BUDGET.name: "income_vs_budget_by_genre",
@@ -151,6 +160,17 @@ def test_persistent_and_session_views_match_their_query(spark, awkward_data, rep
     assert_same_rows(spark.table(view), expected(awkward_data, query))
 
 
+def test_deliveries_reach_the_views_as_if_they_had_been_staged(spark, awkward_data, warehouse, tmp_path):
+    for build in (builds.build_film_warehouse, builds.build_indicator_warehouse):
+        build(spark, awkward_data, warehouse=warehouse)
+    builds.build_reporting_layer(spark, warehouse.folder, warehouse=warehouse)
+
+    staged = [*FILM_DELIVERIES, "gdp_long", "population_long"]
+    staged_folder = write_data_folder(tmp_path, **{table: tuples(warehouse.staging.read(table)) for table in staged})
+    for view, query in VIEW_QUERIES.items():
+        assert_same_rows(warehouse.reporting.read(view), expected(staged_folder, query))
+
+
 def test_views_show_later_changes_of_their_tables(spark, awkward_data, warehouse):
     builds.build_reporting_layer(spark, awkward_data, warehouse=warehouse)
     films = warehouse.modeled.read("movies_geo")
