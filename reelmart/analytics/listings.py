@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import spread_join
+from reelmart.operators.joins import spread_join, tiled_join
 from reelmart.operators.rows import preview, sort_rows
 from reelmart.schemas import RATING_AUDIENCES, RATING_TOTALS, VOTER_GROUPS
 
@@ -42,16 +42,16 @@ def popular_movies_of_year(
     movies: DataFrame, ratings: DataFrame, *, year: int = 1965, votes_above: int = 3000, limit: int | None = None
 ) -> DataFrame:
     """The films of one year, each with its ratings that count more than `votes_above` votes."""
-    popular = _pack_voter_groups(ratings.where(F.col("total_votes") > votes_above))
-    return preview(movies.where(F.col("year") == year).join(popular, "title_id"), limit)
+    popular = ratings.where(F.col("total_votes") > votes_above)
+    return preview(_with_each_rating(movies.where(F.col("year") == year), popular, "title"), limit)
 
 
 def top_rated_in_genre(
     movies: DataFrame, ratings: DataFrame, *, genre: str = "Horror", vote_above: float = 8, limit: int | None = None
 ) -> DataFrame:
     """The films of exactly one genre, each with its ratings whose mean vote is above `vote_above`."""
-    top = _pack_voter_groups(ratings.where(F.col("mean_vote") > vote_above))
-    return preview(movies.where(F.col("genre") == genre).join(top, "title_id"), limit)
+    top = ratings.where(F.col("mean_vote") > vote_above)
+    return preview(_with_each_rating(movies.where(F.col("genre") == genre), top, "title"), limit)
 
 
 def people_using_birth_name(
@@ -63,8 +63,7 @@ def people_using_birth_name(
     """
     films = movies if country is None else movies.where(F.col("country") == country)
     films, people = films.drop(*_FILM_CREDITS), role_rows.where("name = birth_name")
-    pairs = spread_join(people, films, "title_id", spread_by=["name"])
-    return preview(pairs.select(*films.columns, *people.drop("title_id").columns), limit)
+    return preview(tiled_join(films, people, "title_id", spread_by=("title", "name")), limit)
 
 
 def recent_directors_no_death_year(
@@ -77,8 +76,8 @@ def recent_directors_no_death_year(
     """
     films = movies.where(F.col("year") > after_year).drop("title_id", *_FILM_CREDITS)
     named = directors.withColumn("director", F.col("name"))
-    matched = spread_join(named.where("death_year IS NULL"), films, "director", spread_by=["title_id"])
-    unmatched = spread_join(films, named.select("director").distinct(), "director", "left_anti", spread_by=["title"])
+    matched = tiled_join(films, named.where("death_year IS NULL"), "director", spread_by=("title", "title_id"))
+    unmatched = spread_join(films, named.select("director").distinct(), "director", "left_anti")
     listed = matched.unionByName(unmatched, allowMissingColumns=True)
     return preview(listed.select(*films.columns, *directors.drop("title_id").columns), limit)
 
@@ -87,15 +86,15 @@ def writers_rated_abroad(
     writers: DataFrame, ratings: DataFrame, *, rating_above: float = 5, limit: int | None = None
 ) -> DataFrame:
     """Writer rows, each with the ratings of its film that voters outside the US put above `rating_above`."""
-    liked = _pack_voter_groups(ratings.where(F.col("non_us_voters_rating") > rating_above))
-    pairs = spread_join(writers, liked, "title_id", spread_by=["name"])
-    return preview(pairs.select(*writers.columns, *liked.drop("title_id").columns), limit)
+    liked = ratings.where(F.col("non_us_voters_rating") > rating_above)
+    return preview(_with_each_rating(writers, liked, "name"), limit)
 
 
-def _pack_voter_groups(ratings: DataFrame) -> DataFrame:
-    """Ratings with their 28 demographic columns as two arrays, in the order of `VOTER_GROUPS`."""
+def _with_each_rating(rows: DataFrame, ratings: DataFrame, spread_by: str) -> DataFrame:
+    """Rows followed by each ratings row of their title, its `VOTER_GROUPS` packed in that order into two arrays."""
     arrays = [
         f"array({', '.join(f'{group}_{figure}' for group in VOTER_GROUPS)}) AS group_{figure}"
         for figure in ("avg_vote", "votes")
     ]
-    return ratings.selectExpr("title_id", *RATING_TOTALS, *arrays, *RATING_AUDIENCES)
+    pairs = tiled_join(rows, ratings, "title_id", spread_by=(spread_by, "total_votes"))
+    return pairs.selectExpr(*rows.columns, *RATING_TOTALS, *arrays, *RATING_AUDIENCES)

@@ -1,4 +1,7 @@
-"""Summaries of the catalogue. Money is averaged as stated, whatever its currency. `limit` gives a preview."""
+"""Summaries of the catalogue. Money is averaged as stated, whatever its currency. `limit` gives a preview.
+
+`actor_titles` and `writer_titles` are cleaned role tables in the short form that `Tables.role_titles` gives.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.analytics.listings import MID_LENGTH_MINUTES, strictly_between
 from reelmart.analytics.rated import with_ratings
 from reelmart.functions import weighted
+from reelmart.modeling.cleaning import LIFE_YEARS, with_values
 from reelmart.operators.joins import keep_matching, spread_join
 from reelmart.operators.rows import preview, sort_rows
 from reelmart.operators.statistics import exact_median
@@ -23,18 +27,18 @@ def avg_budget_by_language(
 
 
 def max_duration_by_genre(
-    movies_clean: DataFrame, actors_clean: DataFrame, *, minutes_above: int = 80, limit: int | None = None
+    movies_clean: DataFrame, actor_titles: DataFrame, *, minutes_above: int = 80, limit: int | None = None
 ) -> DataFrame:
     """Each genre's longest duration among films with a cleaned actor row, where that is above `minutes_above`."""
-    films = keep_matching(movies_clean.select("title_id", "genre", "duration"), actors_clean, "title_id")
+    films = keep_matching(movies_clean.select("title_id", "genre", "duration"), actor_titles, "title_id")
     longest = films.groupBy("genre").agg(F.max("duration").alias("max_duration"))
     return preview(longest.where(F.col("max_duration") > minutes_above).orderBy("genre"), limit)
 
 
-def avg_metascore_by_year(movies_clean: DataFrame, writers_clean: DataFrame, *, limit: int | None = None) -> DataFrame:
+def avg_metascore_by_year(movies_clean: DataFrame, writer_titles: DataFrame, *, limit: int | None = None) -> DataFrame:
     """Each year's mean critic score, with a film counted once per cleaned writer row."""
     scored = movies_clean.where("metascore IS NOT NULL").select("title_id", "year", "metascore")
-    films = spread_join(scored, writers_clean.groupBy("title_id").count(), "title_id")
+    films = spread_join(scored, writer_titles.groupBy("title_id").agg(F.sum("count").alias("count")), "title_id")
     means = films.groupBy("year").agg(weighted.mean(F.col("metascore"), F.col("count")).alias("avg_metascore"))
     return preview(means.orderBy("year"), limit)
 
@@ -49,15 +53,29 @@ def low_votes_by_title(ratings: DataFrame, *, foreign_votes_above: int = 1000, l
     return preview(widely_seen.groupBy("title_id").agg(F.sum(low_votes).alias("total_votes")), limit)
 
 
+def max_ratings_by_writer(people: DataFrame, writer_movie: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The best US and non-US rating under the name of each writer with known birth and death years.
+
+    These are the rows of the view `v_max_ratings_per_writer`, found without the table `writers_clean`: the best
+    ratings are handed on from titles to people to names.
+    """
+    best = [F.max(name).alias(name) for name in ("max_us_rating", "max_non_us_rating")]
+    scores = ratings.selectExpr("title_id", "us_voters_rating max_us_rating", "non_us_voters_rating max_non_us_rating")
+    per_title = scores.groupBy("title_id").agg(*best)
+    per_person = spread_join(writer_movie, per_title, "title_id").groupBy("name_id").agg(*best)
+    names = with_values(people, LIFE_YEARS).select("name_id", "name")
+    return spread_join(names, per_person, "name_id").groupBy("name").agg(*best)
+
+
 def critic_reviews_above_user_avg(
-    movies_clean: DataFrame, writers_clean: DataFrame, *, limit: int | None = None
+    movies_clean: DataFrame, writer_titles: DataFrame, *, limit: int | None = None
 ) -> DataFrame:
     """By year, the distinct critic review counts above the mean user review count of all cleaned films.
 
     Only films with a cleaned writer row are listed.
     """
     threshold = movies_clean.agg(F.avg("reviews_from_users")).scalar()
-    films = keep_matching(movies_clean.select("title_id", "year", "reviews_from_critics"), writers_clean, "title_id")
+    films = keep_matching(movies_clean.select("title_id", "year", "reviews_from_critics"), writer_titles, "title_id")
     counts = films.where(F.col("reviews_from_critics") > threshold).drop("title_id").distinct()
     return preview(counts.orderBy("year", "reviews_from_critics"), limit)
 

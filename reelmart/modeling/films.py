@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.keys import uuid_of
-from reelmart.operators.joins import spread_join
+from reelmart.operators.joins import spread_join, tiled_join
 from reelmart.schemas import role_key, role_schema
 
 PERFORMER_CATEGORIES = ("actor", "actress")
@@ -29,16 +29,22 @@ def role_table(people: DataFrame, credits: DataFrame, role: str, categories: Seq
     """
     place = F.monotonically_increasing_id()
     credited = credits.where(F.col("category").isin(*(categories or [role])) & F.col("name_id").isNotNull())
-    pairs = spread_join(
+    pairs = tiled_join(
         credited.withColumn("credit_place", place),
         people.withColumn("person_place", place),
         "name_id",
-        spread_by=["title_id"],
+        spread_by=("title_id", "name"),
     )
     key = uuid_of(F.concat_ws("/", F.lit(role), "credit_place", "person_place", "name_id", "title_id"))
     return pairs.withColumn(role_key(role), key).select(*role_schema(role).names)
 
 
+def role_counts(people: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The `title_id` of each credit of a known person, with the `count` of rows that it has in the role table."""
+    rows_per_person = people.groupBy("name_id").count()
+    return spread_join(bridge.select("title_id", "name_id"), rows_per_person, "name_id").drop("name_id")
+
+
 def bridge_table(credits: DataFrame, role: str) -> DataFrame:
     """The film and person of each credit of a role, repeats and unknown ids included. Actors keep their characters."""
     columns = ["title_id", "name_id", *(["characters"] if role == "actor" else [])]

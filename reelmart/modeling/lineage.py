@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
-from reelmart.modeling.cleaning import CLEANINGS
-from reelmart.modeling.films import bridge_table, drop_copies, role_table
+from reelmart.modeling.cleaning import CLEANINGS, LIFE_YEARS, with_values
+from reelmart.modeling.films import bridge_table, drop_copies, role_counts, role_table
 from reelmart.modeling.indicators import FACT_KEYS, country_dimension, fact_table
 from reelmart.sources.warehouse import Warehouse, current_version
 
@@ -53,6 +53,17 @@ class Tables:
             self._modeled[table] = self._spark.read.parquet(location) if location else self.derive(table)
         return self._modeled[table]
 
+    def role_titles(self, role: str, *, cleaned: bool) -> DataFrame:
+        """A role's table or cleaned table reduced to `title_id`, where each row stands for `count` rows.
+
+        Unless the table is stored, this counts each person's rows instead of pairing them with the credits.
+        """
+        table = f"{role}s_clean" if cleaned else f"{role}s"
+        if self._stored("modeled", table):
+            return self.modeled(table).selectExpr("title_id", "1L AS count")
+        people = with_values(self.staged("people"), LIFE_YEARS if cleaned else ())
+        return role_counts(people, self.modeled(f"{role}_movie"))
+
     def derive(self, table: str) -> DataFrame:
         """A modeled table computed afresh from the tables it is made of."""
         recipe = RECIPES[table]

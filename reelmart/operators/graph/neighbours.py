@@ -40,7 +40,7 @@ class _Links:
 
     def __init__(self, links: DataFrame, scratch: Scratch) -> None:
         self._hubs = None if is_small(links) else HotKeys("node", scratch.save(HotKeys.of(links, "node").table))
-        self._keys = ["node", "_piece"] if self._hubs else ["node"]
+        self._keys = ["node", self._hubs.piece] if self._hubs else ["node"]
         if self._hubs:
             links = self._hubs.deal(links).repartition(*self._keys).sortWithinPartitions(*self._keys)
         self._links = scratch.cache(links)

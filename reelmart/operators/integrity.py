@@ -14,16 +14,17 @@ from reelmart.operators.rows import union_all
 
 
 class Key(NamedTuple):
-    """A key column, with the name that its table has in a report."""
+    """A key column, with the name that its table has in a report. Each row stands for `weight` rows."""
 
     table: str
     rows: DataFrame
     column: str
+    weight: str = "1"
 
 
 def profile_keys(keys: Sequence[Key]) -> DataFrame:
     """Per key, in order: `table_name`, `column_name`, `row_count` and the number of non-null `distinct_values`."""
-    per_value = _stacked_values(keys).groupBy("key", "value").count()
+    per_value = _stacked_values(keys).groupBy("key", "value").agg(F.sum("weight").alias("count"))
     # A blank row for each key keeps empty tables in the report.
     blanks = per_value.sparkSession.range(0, len(keys), numPartitions=1).toDF("key")
     report = (
@@ -50,7 +51,7 @@ def check_links(links: Sequence[tuple[Key, Key]]) -> DataFrame:
     """
     keys = {(key.table, key.column): key for link in links for key in link}
     numbers = {name: number for number, name in enumerate(keys)}
-    occurrences = [F.expr(f"count_if(key = {number}) AS in_{number}") for number in numbers.values()]
+    occurrences = [F.expr(f"sum(if(key = {number}, weight, 0)) AS in_{number}") for number in numbers.values()]
     per_value = _stacked_values(list(keys.values())).groupBy("value").agg(*occurrences)
 
     def report(child: Key, parent: Key) -> Column:
@@ -64,8 +65,8 @@ def check_links(links: Sequence[tuple[Key, Key]]) -> DataFrame:
 
 
 def _stacked_values(keys: Sequence[Key]) -> DataFrame:
-    """The `value` of every row of every key as text, after the position of its `key` in the list."""
+    """The `value` of every row of every key as text, with its `weight` and the position of its `key` in the list."""
     return union_all(
-        key.rows.selectExpr(f"{number}L AS key", f"CAST(`{key.column}` AS string) AS value")
+        key.rows.selectExpr(f"{number}L AS key", f"CAST(`{key.column}` AS string) AS value", f"{key.weight} AS weight")
         for number, key in enumerate(keys)
     )

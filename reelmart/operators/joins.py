@@ -3,14 +3,13 @@
 Adaptive execution splits an oversized partition only when both sides of a join come straight from a shuffle, which
 a deduplicated or aggregated side does not. These joins salt instead: the rows of a hot key are dealt into pieces,
 and the other side's rows for that key are repeated once per piece. Other keys join as usual, and no row is dropped.
-A salted join shuffles both sides afresh, so adaptive execution can also split a hot key on the right of an inner join.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.sizes import bytes_per_column, is_broadcast
@@ -28,13 +27,17 @@ _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `key` that are too frequent for one task. `table` holds each with its number of pieces."""
+    """The values of `key` that are too frequent for one task.
+
+    `table` holds each with its number of pieces. `piece` names the column that both sides then also join on.
+    """
 
     key: str
     table: DataFrame
+    piece: str = "_piece"
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Self:
+    def of(cls, rows: DataFrame, key: str, piece: str = "_piece") -> Self:
         """Count the keys of `rows`. The count is exact, so both sides of a join always see the same hot keys."""
         table = (
             rows.groupBy(F.col(key).alias("_hot_key"))
@@ -44,25 +47,25 @@ class HotKeys:
             .limit(_MAX_HOT_KEYS)
             .selectExpr("_hot_key", f"least(_pieces, {_MAX_PIECES}) AS _pieces")
         )
-        return cls(key, table)
+        return cls(key, table, piece)
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
-        """Add the column `_piece`: 0 for an ordinary key, and one of the key's pieces for a hot or null one.
+        """Give each row its piece: 0 for an ordinary key, and one of the key's pieces for a hot or null one.
 
         The piece follows from a row's `spread_by` columns (all by default) and from the partition it is in. That
         parts even exact copies and, unlike a random salt, comes out the same when a lost task runs again.
         """
         pieces = F.when(F.col(self.key).isNull(), _MAX_PIECES).otherwise(F.col("_pieces"))
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), pieces)
-        return self._look_up(rows).withColumn("_piece", F.zeroifnull(piece)).drop("_hot_key", "_pieces")
+        return self._with_piece(rows, F.zeroifnull(piece))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
-        """Add the column `_piece`, repeating the rows of a hot key so that every piece of it finds them."""
-        every_piece = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _piece")
-        return self._look_up(rows).select("*", every_piece).drop("_hot_key", "_pieces")
+        """Repeat the rows of a hot key once for each of its pieces, so that every piece finds them."""
+        return self._with_piece(rows, F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
 
-    def _look_up(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.table), F.col(self.key) == F.col("_hot_key"), "left")
+    def _with_piece(self, rows: DataFrame, piece: Column) -> DataFrame:
+        counted = rows.join(F.broadcast(self.table), F.col(self.key) == F.col("_hot_key"), "left")
+        return counted.select("*", piece.alias(self.piece)).drop("_hot_key", "_pieces")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -71,15 +74,9 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str] | None = None,
-    count_in: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", *, count_in: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of `left.join(right, key, how)`, with the hot keys of `left` shared between tasks.
+    """The rows of `left.join(right, key, how)`, for a `left` with hot keys and a `right` with few rows per key.
 
     Finding the hot keys takes a pass over the key column of `left`, or of `count_in` if the table that `left` derives
     from is cheaper to read. The pass is skipped if `left` is small, or if `right` is and `left` is not shuffled at all.
@@ -89,7 +86,21 @@ def spread_join(
     if is_small(left) or is_broadcast(right):
         return left.join(right, key, how)
     hot = HotKeys.of(left if count_in is None else count_in, key)
-    return hot.deal(left, spread_by).join(hot.repeat(right), [key, "_piece"], how).drop("_piece")
+    return hot.deal(left).join(hot.repeat(right), [key, hot.piece], how).drop(hot.piece)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, *, spread_by: tuple[str, str]) -> DataFrame:
+    """The rows of the inner join on a key that may be hot on either side.
+
+    Each side is dealt into its own pieces and repeated for the other's, so a key that is hot on both is cut into
+    tiles. `spread_by` names a column of each side that tends to differ between the rows of one key.
+    """
+    if (is_small(left) and is_small(right)) or is_broadcast(left) or is_broadcast(right):
+        return left.join(right, key)
+    across, down = HotKeys.of(left, key, "_left_piece"), HotKeys.of(right, key, "_right_piece")
+    left_tiles = down.repeat(across.deal(left, spread_by[:1]))
+    right_tiles = across.repeat(down.deal(right, spread_by[1:]))
+    return left_tiles.join(right_tiles, [key, across.piece, down.piece]).drop(across.piece, down.piece)
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -17,13 +17,15 @@ def avg_budget_by_language(spark: SparkSession, data_dir: str, **options: Any) -
 def max_duration_by_genre(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Find each genre's longest film among those with a cleaned actor row, where it is over 80 minutes."""
     tables = Tables(spark, data_dir)
-    return summaries.max_duration_by_genre(tables.modeled("movies_clean"), tables.modeled("actors_clean"), **options)
+    films, actors = tables.modeled("movies_clean"), tables.role_titles("actor", cleaned=True)
+    return summaries.max_duration_by_genre(films, actors, **options)
 
 
 def avg_metascore_by_year(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Give each year's mean critic score, weighted by the films' cleaned writer rows."""
     tables = Tables(spark, data_dir)
-    return summaries.avg_metascore_by_year(tables.modeled("movies_clean"), tables.modeled("writers_clean"), **options)
+    films, writers = tables.modeled("movies_clean"), tables.role_titles("writer", cleaned=True)
+    return summaries.avg_metascore_by_year(films, writers, **options)
 
 
 def low_votes_by_title(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -34,7 +36,7 @@ def low_votes_by_title(spark: SparkSession, data_dir: str, **options: Any) -> Da
 def critic_reviews_above_user_avg(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """List by year the critic review counts that exceed the mean user review count."""
     tables = Tables(spark, data_dir)
-    films, writers = tables.modeled("movies_clean"), tables.modeled("writers_clean")
+    films, writers = tables.modeled("movies_clean"), tables.role_titles("writer", cleaned=True)
     return summaries.critic_reviews_above_user_avg(films, writers, **options)
 
 
@@ -77,5 +79,7 @@ def genres_above_avg_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_ratings_by_writer(spark: SparkSession, data_dir: str, *, limit: int | None = None) -> DataFrame:
     """Give the best US and non-US rating reached under each writer's name."""
     tables = Tables(spark, data_dir)
-    sources = {"writers_clean": tables.modeled("writers_clean"), "ratings": tables.modeled("ratings")}
-    return preview(views.MAX_RATINGS_PER_WRITER.publish(sources), limit)
+    credits, ratings = tables.modeled("writer_movie"), tables.modeled("ratings")
+    writers = summaries.max_ratings_by_writer(tables.staged("people"), credits, ratings)
+    writers.createOrReplaceTempView(views.MAX_RATINGS_PER_WRITER.name)
+    return preview(writers, limit)

@@ -38,11 +38,11 @@ def film_links(tables: Tables) -> list[tuple[Key, Key]]:
         ("title_principals", "movies", "title_id"),
         ("title_principals", "people", "name_id"),
     ]
-    modeled = [(f"{role}s_clean", f"{role}_movie", "title_id") for role in ROLES]
-    return [
-        *((_staged(tables, child, key), _staged(tables, parent, key)) for child, parent, key in staged),
-        *((_modeled(tables, child, key), _modeled(tables, parent, key)) for child, parent, key in modeled),
-    ]
+    links = [(_staged(tables, child, key), _staged(tables, parent, key)) for child, parent, key in staged]
+    for role in ROLES:
+        cleaned = Key(f"{role}s_clean", tables.role_titles(role, cleaned=True), "title_id", weight="count")
+        links.append((cleaned, _modeled(tables, f"{role}_movie", "title_id")))
+    return links
 
 
 def indicator_links(tables: Tables) -> list[tuple[Key, Key]]:
@@ -71,7 +71,8 @@ def check_bridge_keys(tables: Tables) -> DataFrame:
 
 def check_actor_coverage(tables: Tables) -> DataFrame:
     """The number of modeled films, and of those without a row in the actors table."""
-    report = check_links([(_modeled(tables, "movies", "title_id"), _modeled(tables, "actors", "title_id"))])
+    actors = Key("actors", tables.role_titles("actor", cleaned=False), "title_id", weight="count")
+    report = check_links([(_modeled(tables, "movies", "title_id"), actors)])
     return report.selectExpr("child_rows AS films", "null_keys + dangling AS without_actor", "passed")
 
 

@@ -57,7 +57,7 @@ def test_a_second_repair_finds_nothing(spark, awkward_data):
 def test_metascores_are_weighted_by_writer_rows(spark):
     scores = {"two": 90.0, "one": 30.0, "none": 0.0}
     films = frame(spark, schemas.MOVIES_CLEAN, [{"title_id": id_, "metascore": score} for id_, score in scores.items()])
-    writers = frame(spark, "title_id string", [("two",), ("two",), ("one",)])
+    writers = frame(spark, "title_id string, count long", [("two", 2), ("one", 1)])
     assert tuples(summaries.avg_metascore_by_year(films, writers)) == [(None, 70.0)]
 
 

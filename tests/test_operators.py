@@ -46,6 +46,23 @@ def test_a_spread_join_shares_a_hot_key_between_tasks(spark, hot):
         assert largest_share(joins.spread_join(left, right, "key", "left")) < 0.25
 
 
+def test_a_tiled_join_gives_every_pair_once(spark):
+    keys = ["both"] * 12 + [None] * 5 + ["plain"]
+    left = frame(spark, "x int, key string", enumerate(keys + ["left"] * 15 + ["right"])).repartition(3)
+    right = frame(spark, "y int, key string", enumerate(keys + ["right"] * 15 + ["left", "alone"])).repartition(3)
+    with settings(spark, AT_SCALE):
+        tiled = joins.tiled_join(left, right, "key", spread_by=("x", "y"))
+        assert "_right_piece" in executed_plan(tiled)
+        assert_same_rows(tiled, left.join(right, "key"))
+
+
+def test_a_tiled_join_shares_a_hot_key_of_either_side_between_tasks(spark):
+    sides = [with_hot_key(spark, "0"), spark.range(64_000).toDF("key")]
+    with settings(spark, {**AT_SCALE, **EVERY_PARTITION, joins.ROWS_PER_PIECE: "100"}):
+        for left, right in (sides, reversed(sides)):
+            assert largest_share(joins.tiled_join(left, right, "key", spread_by=("key", "key"))) < 0.25
+
+
 def test_nothing_is_salted_if_either_side_is_small(spark):
     small, large = spark.range(10), spark.range(5_000_000)
     assert "_piece" not in executed_plan(joins.spread_join(small, large, "id"))

@@ -36,6 +36,7 @@ SALTED_WHEN_LARGE = [
     "actor_profit_and_rating",
     "actors_using_birth_name_without_keys",
     "avg_metascore_by_year",
+    "check_foreign_keys",
     "critic_reviews_above_user_avg",
     "fit_profit_model",
     "gdp_correlations",
@@ -45,10 +46,12 @@ SALTED_WHEN_LARGE = [
     "max_duration_by_genre",
     "max_ratings_by_writer",
     "model_actors_without_keys",
+    "popular_movies_of_year",
     "recent_directors_no_death_year_without_keys",
     "star_effect_on_profit",
     "stream_latest_ratings",
     "upsert_movie_deliveries",
+    "writers_rated_abroad_without_keys",
 ]
 
 

@@ -12,7 +12,7 @@ from reelmart.modeling.lineage import Tables
 from reelmart.plans.registry import PLANS
 from reelmart.sources.deliveries import LAYOUTS, read_delivery, valid_rows
 from reelmart.sources.scratch import materialize
-from tests.support import AT_SCALE, assert_same_rows, executed_plan, frame, settings
+from tests.support import AT_SCALE, assert_same_rows, executed_plan, frame, settings, tuples, write_data_folder
 
 QUERY_MODULES = ("checks", "listings", "summaries", "economy", "profit")
 QUERIES = [name for name, plan in PLANS.items() if plan.__module__.rpartition(".")[2] in QUERY_MODULES]
@@ -39,10 +39,10 @@ def test_no_query_crosses_tables_calls_python_or_gathers_a_group(spark, awkward_
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_the_hot_key_list_is_the_only_forced_broadcast_of_a_role_table(spark, awkward_data):
+def test_hot_key_lists_are_the_only_forced_broadcasts_of_a_role_table(spark, awkward_data):
     with settings(spark, AT_SCALE):
         plan = planned(Tables(spark, awkward_data).modeled("actors"))
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=10000") == 2
+    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=10000") == 4
     assert "EqualTo(category,actor)" in plan
 
 
@@ -61,6 +61,23 @@ def test_losing_all_shuffle_output_halfway_changes_no_row(spark, awkward_data, n
     assert_same_rows(before + after, whole)
 
 
+def test_summaries_never_form_the_pairs_of_ids_that_repeat_everywhere(spark, tmp_path):
+    size = 100_000
+    film = {"title_id": "t", "usa_gross_income": "$ 1", "worlwide_gross_income": "$ 1", "metascore": 70.0}
+    folder = write_data_folder(
+        tmp_path,
+        movies=({**film, "duration": number, "budget": f"$ {number}"} for number in range(size)),
+        people=({"name_id": "p", "name": str(number), "birth_year": 1.0, "death_year": 2.0} for number in range(size)),
+        ratings=({"title_id": "t", "mean_vote": 5.0, "us_voters_rating": float(number)} for number in range(size)),
+        title_principals=({"title_id": "t", "name_id": "p", "category": role} for role in ["actor", "writer"] * size),
+    )
+    assert tuples(PLANS["max_duration_by_genre"](spark, folder)) == [(None, size - 1)]
+    assert_same_rows(PLANS["avg_metascore_by_year"](spark, folder), [(None, 70.0)])
+    assert PLANS["max_ratings_by_writer"](spark, folder).where(f"max_us_rating = {size - 1}").count() == size
+    assert ("rating", size**2, None) in tuples(PLANS["profit_correlations"](spark, folder))
+    assert ("actors_clean", "actor_movie", size**2, 0, True) in tuples(PLANS["check_foreign_keys"](spark, folder))
+
+
 @pytest.mark.parametrize("table", CLEANINGS)
 def test_cleaning_does_not_shuffle(spark, awkward_data, table):
     source = materialize(Tables(spark, awkward_data).modeled(CLEANINGS[table].source))
@@ -83,6 +100,7 @@ def test_filters_reach_the_scan_through_the_removal_of_copies(spark, awkward_dat
 def test_a_query_through_a_role_table_reads_no_biographies(spark, awkward_data):
     with settings(spark, AT_SCALE):
         assert "bio#" not in planned(PLANS["max_ratings_by_writer"](spark, awkward_data))
+        assert "bio#" not in planned(PLANS["check_modeled_keys"](spark, awkward_data))
 
 
 @pytest.mark.parametrize("query", ["birth_name", "rated_abroad", "max_ratings", "top_rated"])
