@@ -1,7 +1,7 @@
 """Predicting which films earn less than they cost, by logistic regression on what is known besides their incomes."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +18,24 @@ def predict_flops(movies_clean: DataFrame, *, first_scored_year: int = 2010, cur
         films_with_profit(movies_clean, currency).select(
             "title_id", "year", (F.col("profit") < 0).alias("is_flop"), _features().alias("features")
         )
-    ).withColumn("features", array_to_vector(F.col("features")))
-    earlier = films.where(F.col("year") < first_scored_year).withColumn("label", F.col("is_flop").cast("double"))
+    )
+    probability = _fit(films.where(F.col("year") < first_scored_year))
     later = films.where(F.col("year") >= first_scored_year)
+    return later.select("title_id", "year", "is_flop", probability.alias("flop_probability"))
+
 
-    known, flops = earlier.agg(F.count("*"), F.count_if("is_flop")).first()
-    if 0 < flops < known:
-        model = LogisticRegression(regParam=_PRIOR_FILMS / known, standardization=False, tol=1e-4).fit(earlier)
-        later, probability = model.transform(later), vector_to_array(F.col("probability"))[1]
-    else:
+def _fit(history: DataFrame) -> Column:
+    """The probability of a flop as an expression of `features`, so that scoring needs no model on the executors."""
+    known, flops = history.agg(F.count("*"), F.count_if("is_flop")).first()
+    if flops in (0, known):
         # With one outcome or none there is nothing to tell apart, which leaves the smoothed rate of flops.
-        probability = F.lit((flops + 1) / (known + 2))
-    return later.select("title_id", "year", "is_flop", probability.alias("flop_probability"))
+        return F.lit((flops + 1) / (known + 2))
+
+    features = F.col("features")
+    examples = history.select(array_to_vector(features).alias("features"), F.expr("double(is_flop) AS label"))
+    model = LogisticRegression(regParam=_PRIOR_FILMS / known, standardization=False, tol=1e-4).fit(examples)
+    log_odds = sum(features[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-model.intercept - log_odds))
 
 
 def _features() -> Column:

@@ -35,9 +35,8 @@ def page_rank(
         linked = degrees.toDF("node", "degree").where("degree > 0")
         state = scratch.save(linked.selectExpr("*", "1d AS guess", "1d AS previous"))
         for boost in _chebyshev_weights(_TYPICAL_EIGENVALUE_BOUND * damping):
-            step = _improve(state, neighbours, damping, boost)
-            state, accurate = scratch.save_and_measure(step, _is_accurate(damping, tolerance))
-            if accurate:
+            state = scratch.save(_improve(state, neighbours, damping, boost))
+            if state.agg(_is_accurate(damping, tolerance)).first()[0]:
                 break
 
         return materialize(members.join(state, "node").select("member", "degree", "score"))

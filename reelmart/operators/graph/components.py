@@ -17,11 +17,11 @@ from reelmart.sources.scratch import Scratch, materialize
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Per `member`: its component's least member as `component_id`, and its number of members as `component_size`."""
     with Scratch(memberships.sparkSession, "components") as scratch:
-        edges, remaining = scratch.save_and_measure(_star_edges(memberships), F.count("*"))
+        edges = scratch.save(_star_edges(memberships))
         merges = [memberships.selectExpr("member AS node", "member AS leader").distinct()]
-        while remaining:
+        while not edges.isEmpty():
             merges.append(scratch.save(_choose_leaders(edges, seed=len(merges))))
-            edges, remaining = scratch.save_and_measure(_merge_nodes(edges, merges[-1]), F.count("*"))
+            edges = scratch.save(_merge_nodes(edges, merges[-1]))
 
         labels = scratch.save(reduce(_follow, reversed(merges)))
         components = labels.groupBy("leader").agg(

@@ -1,7 +1,6 @@
 """Breadth-first search that walks from members to groups and back, so no pair of members is ever formed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.operators.joins import flag_matching, keep_matching
 from reelmart.operators.rows import union_all
@@ -17,12 +16,10 @@ def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         waiting, arrivals = memberships, origins
         levels: list[DataFrame] = []
         while True:
-            marked = flag_matching(waiting, arrivals, "member", "reached")
-            marked, reached = scratch.save_and_measure(marked, F.count_if("reached"))
-            waiting = marked.where("NOT reached").drop("reached")
-            if not reached:
+            marked = scratch.save(flag_matching(waiting, arrivals, "member", "reached"))
+            frontier, waiting = marked.where("reached"), marked.where("NOT reached").drop("reached")
+            if frontier.isEmpty():
                 break
-            frontier = marked.where("reached")
             levels.append(frontier.selectExpr("member", f"{len(levels)}L AS distance"))
             arrivals = keep_matching(waiting, frontier, "group")
 

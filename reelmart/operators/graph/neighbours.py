@@ -17,9 +17,9 @@ class Neighbours:
 
     def __init__(self, seats: DataFrame, scratch: Scratch, crowd_size: int) -> None:
         crowds = seats.groupBy("group").count().where(F.col("count") > crowd_size)
-        marked = flag_matching(seats, crowds, "group", "in_crowd")
-        marked, crowded = scratch.save_and_measure(marked, F.count_if("in_crowd"))
-        self._crowds = _Crowds(marked.where("in_crowd"), scratch) if crowded else None
+        marked = scratch.save(flag_matching(seats, crowds, "group", "in_crowd"))
+        crowded = marked.where("in_crowd")
+        self._crowds = None if crowded.isEmpty() else _Crowds(crowded, scratch)
 
         small = marked.where("NOT in_crowd").select("group", "node")
         pairs = small.join(small.toDF("group", "other"), "group").where("node != other")

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    system, hadoop_path = file_system(spark, path)
+    return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path`; none if it does not exist."""
     system, hadoop_path = file_system(spark, path)

@@ -8,25 +8,34 @@ from pyspark.sql.types import StructType
 
 from reelmart.sources.warehouse import Namespace, Warehouse
 
+BACKLOG_BATCHES = 3
+
 _POLL_SECONDS = 1
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, as a stream under a declared schema."""
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there, as a stream under a declared schema.
+
+    By default, batches are sized to get through the files that are there now in about `BACKLOG_BATCHES`.
+    """
+    if files_per_batch is None:
+        backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        files_per_batch = max(1, math.ceil(backlog / BACKLOG_BATCHES))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(warehouse: Warehouse, name: str, rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, to backfill a streaming job with.
+def replay(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """A table that is not a folder of arriving files as a stream of several batches, to backfill a job with.
 
     The rows are laid out once as the files of the staging table `<name>_arrivals`, so a restarted job finds the same
-    files. Files that are added to that table's folder later are picked up too.
+    files again.
     """
     table = f"{name}_arrivals"
     if not warehouse.staging.has(table):
-        warehouse.staging.write(table, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-    files = len(warehouse.staging.read(table).inputFiles())
-    return read_arrivals(warehouse.spark, warehouse.staging.location(table), rows.schema, math.ceil(files / batches))
+        warehouse.staging.write(table, rows, maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
+    return read_arrivals(warehouse.spark, warehouse.staging.location(table), rows.schema)
 
 
 def stream_writer(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:

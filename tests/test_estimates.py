@@ -59,7 +59,10 @@ def test_every_later_dollar_film_gets_a_probability(spark, data_dir):
 
 @pytest.mark.parametrize("size", ["medium_data", "large_data"])
 def test_the_flop_model_ranks_later_films_as_well_as_their_votes_do(spark, request, size):
-    data_dir = request.getfixturevalue(size)
+    check_flop_ranking(spark, request.getfixturevalue(size))
+
+
+def check_flop_ranking(spark, data_dir):
     scored, films = profit.predict_flops(spark, data_dir).toPandas(), run_sql(data_dir, LATER_DOLLAR_FILMS).to_pandas()
     baseline = area_under_roc(films.is_flop, films.low_vote)
     assert area_under_roc(scored.is_flop, scored.flop_probability) >= baseline - 0.02

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from reelmart.operators.graph.centrality import page_rank
 from reelmart.operators.graph.components import connected_components
@@ -110,6 +112,14 @@ def test_a_huge_group_is_ranked_without_pairing_its_members(spark):
     assert tuple(summary) == pytest.approx((size, size - 1, size - 1, 1, 1))
 
 
+def test_a_graph_job_leaves_the_session_fit_for_machine_learning(spark):
+    """In Spark 4.1, a session that has used an `Observation` can no longer ship a fitted model to its tasks."""
+    components = connected_components(frame(spark, MEMBERSHIPS, [*chain(3), ("loner", "alone")]))
+    labelled = components.selectExpr("component_size", "double(component_size > 1) AS label")
+    examples = VectorAssembler(inputCols=["component_size"], outputCol="features").transform(labelled)
+    assert len(LogisticRegression(maxIter=2).fit(examples).transform(examples).collect()) == 4
+
+
 def credited(data_dir, condition="true"):
     complete = "SELECT DISTINCT name_id, title_id FROM title_principals WHERE name_id NOTNULL AND title_id NOTNULL"
     return tuples(run_sql(data_dir, f"{complete} AND {condition}"))

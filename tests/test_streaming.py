@@ -1,5 +1,7 @@
 """Restarts of the streaming jobs. The stops are made up for the tests."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -49,6 +51,18 @@ def test_film_copies_that_arrive_after_a_restart_count_once(spark, awkward_data,
     assert_same_rows(cleaned, run_sql(awkward_data, crosscheck_sql("stream_clean_movies")))
 
 
+def test_a_folder_is_read_in_place_and_only_its_new_files_count_later(spark, awkward_data, warehouse, tmp_path):
+    for table in ("movies", "people"):
+        shutil.copy(f"{awkward_data}/{table}.parquet", tmp_path)
+    credits = Tables(spark, awkward_data).staged("title_principals")
+    for arriving in (credits.where("job IS NULL"), credits.where("job IS NOT NULL")):
+        arriving.write.mode("append").parquet(f"{tmp_path}/title_principals.parquet")
+        counts = streams.stream_credit_checks(spark, str(tmp_path), warehouse=warehouse)
+    assert committed_batches(warehouse, credit_checks.TABLE) == 2
+    assert not warehouse.staging.has("title_principals_arrivals")
+    assert_same_rows(counts, run_sql(awkward_data, crosscheck_sql("stream_credit_checks")))
+
+
 def test_the_film_stream_recovers_from_a_stop_before_its_first_commit(spark, awkward_data, warehouse):
     movies = replay(warehouse, "movies", Tables(spark, awkward_data).staged("movies"))
     with pytest.raises(StreamingQueryException):
