@@ -32,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         rows = arguments.action(build_session(arguments.master), arguments)
-    except (AnalysisException, FileNotFoundError, WarehouseError) as error:
-        parser.exit(1, f"{str(error).splitlines()[0]}\n")
+    except* (AnalysisException, FileNotFoundError, WarehouseError) as errors:
+        parser.exit(1, _first_lines(errors))
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -57,6 +57,13 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return warehouse.sql(arguments.query)
 
 
+def _first_lines(error: BaseException) -> str:
+    """One line for each failure, since several branches of a build may fail at once."""
+    if isinstance(error, BaseExceptionGroup):
+        return "".join(map(_first_lines, error.exceptions))
+    return f"{str(error).splitlines()[0]}\n"
+
+
 def _option(text: str) -> tuple[str, Any]:
     """Split `name=value`. The value is a Python literal if it reads as one, and else text."""
     name, separator, value = text.partition("=")

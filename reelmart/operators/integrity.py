@@ -14,7 +14,10 @@ from reelmart.operators.rows import union_all
 
 
 class Key(NamedTuple):
-    """A key column, with the name that its table has in a report. Each row stands for `weight` rows."""
+    """A key column, with the name that its table has in a report.
+
+    If the rows are already aggregated, `weight` names the column that says how many rows each stands for.
+    """
 
     table: str
     rows: DataFrame

@@ -30,19 +30,27 @@ class IntegrityError(WarehouseError):
 
 
 def build_films(
-    warehouse: Warehouse, *, movies: str, people: str, ratings: str, title_principals: str, dump: bool = False
+    warehouse: Warehouse,
+    *,
+    movies: str,
+    people: str,
+    ratings: str,
+    title_principals: str,
+    max_rejected: int | None = None,
+    dump: bool = False,
 ) -> DataFrame:
     """Load, model and clean the four film deliveries at the given locations, replacing all 17 tables.
 
     Films, ratings and people are three branches that run side by side; if one fails, the others still finish.
-    `dump` turns on the cleaning jobs' text dumps. Returns each table's `row_count`, and as `id_count` its number of
-    distinct films (for `people`, of people).
+    A delivery with more than `max_rejected` bad lines fails its branch. `dump` turns on the cleaning jobs' text dumps.
+    Returns each table's `row_count`, and as `id_count` its number of distinct films (for `people`, of people).
     """
     spark = warehouse.spark
     tables = Tables(spark, warehouse.folder)
 
     def load(**locations: str) -> None:
-        load_deliveries(warehouse, {table: read_delivery(spark, location) for table, location in locations.items()})
+        deliveries = {table: read_delivery(spark, location) for table, location in locations.items()}
+        load_deliveries(warehouse, deliveries, max_rejected)
 
     def model_and_clean(modeled: str, *cleaned: str) -> None:
         tables.store(modeled, warehouse)
@@ -68,18 +76,21 @@ def build_films(
     return _report(warehouse, staged_ids, dict.fromkeys(_MODELED_FILM_TABLES, "title_id"), "id_count")
 
 
-def build_indicators(warehouse: Warehouse, delivery: str, *, replace: bool = False) -> DataFrame:
+def build_indicators(
+    warehouse: Warehouse, delivery: str, *, replace: bool = False, max_rejected: int | None = None
+) -> DataFrame:
     """Load the four indicator files at `delivery`, build the countries and both fact tables, and check their keys.
 
     A rebuild may give countries other ids, so existing modeled tables are only replaced on request; otherwise the job
-    stops before it writes anything. Returns each table's `row_count` and `country_count`.
+    stops before it writes anything. A file with more than `max_rejected` bad lines stops it before any modeling.
+    Returns each table's `row_count` and `country_count`.
     """
     spark = warehouse.spark
     if not replace:
         warehouse.modeled.require_absent(list(INDICATOR_KEYS))
 
     lines = read_delivery(spark, delivery)
-    load_deliveries(warehouse, {table: indicator_file(lines, table) for table in INDICATOR_TABLES})
+    load_deliveries(warehouse, {table: indicator_file(lines, table) for table in INDICATOR_TABLES}, max_rejected)
     tables = Tables(spark, warehouse.folder)
     store_indicator_model(tables, warehouse)
 

@@ -40,7 +40,10 @@ def load_delivery(
     return stage()
 
 
-def load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def load_deliveries(
+    warehouse: Warehouse, deliveries: Mapping[str, DataFrame], max_rejected: int | None = None
+) -> dict[str, DataFrame]:
     """Load the lines given for each staging table, side by side."""
-    loads = [partial(load_delivery, warehouse, table, lines) for table, lines in deliveries.items()]
+    load = partial(load_delivery, warehouse, max_rejected=max_rejected)
+    loads = [partial(load, table, lines) for table, lines in deliveries.items()]
     return dict(zip(deliveries, run_together(warehouse.spark, loads), strict=True))

@@ -20,6 +20,7 @@ from reelmart.sources.warehouse import TableExistsError, Warehouse
 from reelmart.workflows import film_updates
 from reelmart.workflows.builds import IntegrityError, build_films
 from reelmart.workflows.concurrency import run_together
+from reelmart.workflows.loading import RejectedDeliveryError
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -77,6 +78,15 @@ def test_the_indicator_build_writes_nothing_unless_told_to_replace(spark, awkwar
     assert warehouse.staging.read("gdp_wide").dtypes[4:] == [(f"year_{year}", "double") for year in range(1960, 2020)]
 
 
+@pytest.mark.parametrize("build", [builds.build_film_warehouse, builds.build_indicator_warehouse])
+def test_a_build_that_allows_no_bad_line_models_nothing_from_damaged_files(spark, awkward_data, warehouse, build):
+    with pytest.raises(ExceptionGroup) as raised:
+        build(spark, awkward_data, warehouse=warehouse, max_rejected=0)
+    _, other_errors = raised.value.split(RejectedDeliveryError)
+    assert other_errors is None
+    assert not any(map(warehouse.modeled.has, RECIPES))
+
+
 def test_the_indicator_build_fails_on_a_broken_key(spark, awkward_data, monkeypatch):
     same_id = Recipe(lambda gdp: gdp.selectExpr("country_name", "1L AS country_id").distinct(), ("gdp_long",))
     monkeypatch.setitem(RECIPES, "countries", same_id)
