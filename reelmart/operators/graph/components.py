@@ -17,13 +17,9 @@ from reelmart.sources.scratch import Scratch, materialize
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Per `member`: its component's least member as `component_id`, and its number of members as `component_size`."""
     with Scratch(memberships.sparkSession, "components") as scratch:
-        edges = scratch.save(_star_edges(memberships))
-        merges = [memberships.selectExpr("member AS node", "member AS leader").distinct()]
-        while not edges.isEmpty():
-            merges.append(scratch.save(_choose_leaders(edges, seed=len(merges))))
-            edges = scratch.save(_merge_nodes(edges, merges[-1]))
-
-        labels = scratch.save(reduce(_follow, reversed(merges)))
+        members = memberships.selectExpr("member AS node").distinct()
+        linked = members.join(label_components(_star_edges(memberships), scratch), "node", "left")
+        labels = scratch.save(linked.selectExpr("node", "coalesce(leader, node) AS leader"))
         components = labels.groupBy("leader").agg(
             F.min("node").alias("component_id"), F.count("*").alias("component_size")
         )
@@ -31,10 +27,20 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         return materialize(labelled.selectExpr("node AS member", "component_id", "component_size"))
 
 
+def label_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per `node` with an edge to an `other`: as `leader`, the one node that stands for its whole component."""
+    edges = scratch.save(_undirected(edges, "node", "other"))
+    merges = []
+    while not (merges and edges.isEmpty()):
+        merges.append(scratch.save(_choose_leaders(edges, seed=len(merges))))
+        edges = scratch.save(_merge_nodes(edges, merges[-1]))
+    return reduce(_follow, reversed(merges))
+
+
 def _star_edges(memberships: DataFrame) -> DataFrame:
     """Connect each group with one edge per member, to the group's least member, instead of one per pair."""
     centres = memberships.groupBy("group").agg(F.min("member").alias("centre"))
-    return _undirected(spread_join(memberships, centres, "group"), "member", "centre")
+    return spread_join(memberships, centres, "group").selectExpr("member AS node", "centre AS other")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -49,7 +55,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that are left when both ends of each are replaced by their leaders."""
     half_moved = spread_join(edges, leaders, "node").selectExpr("other AS node", "leader AS other")
-    return _undirected(spread_join(half_moved, leaders, "node"), "leader", "other")
+    moved = spread_join(half_moved, leaders, "node", count_in=edges.selectExpr("other AS node"))
+    return _undirected(moved, "leader", "other")
 
 
 def _undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
