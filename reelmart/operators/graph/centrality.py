@@ -13,14 +13,11 @@ from reelmart.sources.scratch import Scratch, materialize
 _TYPICAL_EIGENVALUE_BOUND = 0.8
 
 
-def page_rank(
-    memberships: DataFrame, *, damping: float = 0.85, tolerance: float = 0.01, crowd_size: int = 256
-) -> DataFrame:
+def page_rank(memberships: DataFrame, *, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Per `member` with a neighbour: the number of distinct neighbours as `degree`, and a `score`.
 
     A score is `1 - damping` plus `damping` times the sum of the neighbours' scores, each divided by that neighbour's
-    degree. Every score is within `tolerance` of the solution, relative to it. `crowd_size` changes only how the work
-    is done (see `Neighbours`), not the result.
+    degree. Every score is within `tolerance` of the solution, relative to it.
     """
     if not (0 <= damping < 1 and 1e-9 <= tolerance < 1):
         raise ValueError("damping must be in [0, 1) and tolerance in [1e-9, 1)")
@@ -29,7 +26,7 @@ def page_rank(
         numbered = memberships.select("member").distinct().withColumn("node", F.monotonically_increasing_id())
         members = scratch.save(numbered)
         seats = spread_join(memberships, members, "member").select("group", "node").distinct()
-        neighbours = Neighbours(seats, scratch, crowd_size)
+        neighbours = Neighbours(scratch.save(seats), scratch)
 
         degrees = neighbours.send(members.selectExpr("node", "1L AS amount")).groupBy("node").sum("amount")
         linked = degrees.toDF("node", "degree").where("degree > 0")

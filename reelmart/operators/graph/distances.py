@@ -1,27 +1,38 @@
 """Breadth-first search that walks from members to groups and back, so no pair of members is ever formed."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelmart.operators.joins import flag_matching, keep_matching
-from reelmart.operators.rows import union_all
+from reelmart.operators.graph.links import Links
 from reelmart.sources.scratch import Scratch, materialize
 
 
 def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """Per `member`: its `distance` in links from the nearest `member` of `origins`, or null if there is no path.
 
-    Each step drops the memberships of those it has reached, so the long tail of a search reads little.
+    The memberships are laid out once, and a step writes only the members it reaches. Links run both ways, so any of
+    those that was reached before is in one of the last two levels, and no step reads the earlier ones.
     """
     with Scratch(memberships.sparkSession, "distances") as scratch:
-        waiting, arrivals = memberships, origins
-        levels: list[DataFrame] = []
-        while True:
-            marked = scratch.save(flag_matching(waiting, arrivals, "member", "reached"))
-            frontier, waiting = marked.where("reached"), marked.where("NOT reached").drop("reached")
-            if frontier.isEmpty():
+        seats = scratch.save(memberships.select("member", "group").distinct())
+        to_groups = Links(seats.selectExpr("member AS node", "group AS other"), scratch)
+        to_members = Links(seats.selectExpr("group AS node", "member AS other"), scratch)
+
+        arrivals, before = origins.selectExpr("member AS node").distinct(), None
+        for distance in count():
+            level = scratch.save(arrivals.selectExpr("node", f"{distance}L AS distance"), "levels").select("node")
+            if level.isEmpty():
                 break
-            levels.append(frontier.selectExpr("member", f"{len(levels)}L AS distance"))
-            arrivals = keep_matching(waiting, frontier, "group")
+            beside = to_members.follow(to_groups.follow(level).distinct())
+            arrivals, before = _new_nodes(beside, level.union(before or level)), level
+
+        reached = scratch.gather("levels").withColumnRenamed("node", "member")
+        return materialize(seats.select("member").distinct().join(reached, "member", "left"))
+
 
-        unreached = waiting.selectExpr("member", "CAST(NULL AS bigint) AS distance")
-        return materialize(union_all([*levels, unreached]).distinct())
+def _new_nodes(found: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct nodes that are found but not known. Unlike an anti-join, this thins out a hub before shuffling."""
+    both = found.selectExpr("node", "false AS known").union(known.selectExpr("node", "true AS known"))
+    return both.groupBy("node").agg(F.max("known").alias("known")).where("NOT known")

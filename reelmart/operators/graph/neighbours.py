@@ -1,82 +1,52 @@
 """Sums over each node's distinct neighbours, however many groups the two share and however large those are.
 
-A small group is spelt out as links, at most `crowd_size` per membership. A larger group is a *crowd*, and its members
-are never paired. Nodes that are in exactly the same crowds form a *bloc*; blocs that share a crowd *meet* as wholes
-and exchange one total each. Links that a crowd already covers are left out, so every neighbour counts exactly once.
+A node gets the total of each of its groups, which takes no pairs. That counts the node itself once per group, and a
+neighbour once per shared group, so the surplus is taken off again. Only the pairs that share several groups are stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import HotKeys, flag_matching, is_small, spread_join
+from reelmart.operators.graph.links import Links
+from reelmart.operators.joins import flag_matching, spread_join
 from reelmart.sources.scratch import Scratch
 
 
 class Neighbours:
-    """The neighbours that distinct rows of `node` and `group` imply."""
+    """The neighbours that stored, distinct rows of `node` and `group` imply."""
 
-    def __init__(self, seats: DataFrame, scratch: Scratch, crowd_size: int) -> None:
-        crowds = seats.groupBy("group").count().where(F.col("count") > crowd_size)
-        marked = scratch.save(flag_matching(seats, crowds, "group", "in_crowd"))
-        crowded = marked.where("in_crowd")
-        self._crowds = None if crowded.isEmpty() else _Crowds(crowded, scratch)
-
-        small = marked.where("NOT in_crowd").select("group", "node")
-        pairs = small.join(small.toDF("group", "other"), "group").where("node != other")
-        links = scratch.save(pairs.drop("group").distinct())
-        self._links = _Links(scratch.save(self._crowds.uncovered(links)) if self._crowds else links, scratch)
+    def __init__(self, seats: DataFrame, scratch: Scratch) -> None:
+        self._to_groups = Links(seats.selectExpr("node", "group AS other"), scratch)
+        self._to_members = Links(seats.selectExpr("group AS node", "node AS other"), scratch)
+        self._surpluses = Links(scratch.save(_surpluses(seats, scratch)), scratch)
 
     def send(self, amounts: DataFrame) -> DataFrame:
         """Send each `node`'s `amount` to all its neighbours. A node's rows in the result add up to what it gets."""
-        sent = self._links.send(amounts)
-        return sent.unionByName(self._crowds.send(amounts)) if self._crowds else sent
+        totals = self._to_groups.follow(amounts).groupBy("node").agg(F.sum("amount").alias("amount"))
+        taken_off = self._surpluses.follow(amounts).selectExpr("node", "-surplus * amount AS amount")
+        return self._to_members.follow(totals).unionByName(taken_off)
 
 
-class _Links:
-    """Stored rows of a `node` and an `other` one that it sends to.
+def _surpluses(seats: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many times too often the group totals give a `node`'s amount to an `other` one, or to itself.
 
-    Many links are salted, partitioned and sorted once, so that a step moves only the amounts and never the links.
+    Of the groups that two nodes share, only the largest can be the largest group of either, its *home*. So nodes are
+    paired only away from home, and a huge group whose members are in no larger one forms no pairs at all.
     """
-
-    def __init__(self, links: DataFrame, scratch: Scratch) -> None:
-        self._hubs = None if is_small(links) else HotKeys("node", scratch.save(HotKeys.of(links, "node").table))
-        self._keys = ["node", self._hubs.piece] if self._hubs else ["node"]
-        if self._hubs:
-            links = self._hubs.deal(links).repartition(*self._keys).sortWithinPartitions(*self._keys)
-        self._links = scratch.cache(links)
-
-    def send(self, amounts: DataFrame) -> DataFrame:
-        senders = self._hubs.repeat(amounts) if self._hubs else amounts
-        return self._links.join(senders, self._keys).selectExpr("other AS node", "amount")
-
-
-class _Crowds:
-    """The neighbours that nodes have through crowds, kept as blocs and their meetings. A bloc also meets itself."""
-
-    def __init__(self, seats: DataFrame, scratch: Scratch) -> None:
-        # A 128-bit digest of a node's set of crowds, built without listing them.
-        bloc = F.expr("concat_ws('/', bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group))) AS bloc")
-        self._blocs = scratch.save(seats.groupBy("node").agg(bloc))
-        present = scratch.save(spread_join(seats, self._blocs, "node").select("group", "bloc").distinct())
-        meetings = spread_join(present, present.toDF("group", "other_bloc"), "group").drop("group").distinct()
-        self._meetings = scratch.save(meetings)
-        self._between_blocs = _Links(self._meetings.toDF("node", "other"), scratch)
-        self._to_members = _Links(self._blocs.selectExpr("bloc AS node", "node AS other"), scratch)
-
-    def uncovered(self, links: DataFrame) -> DataFrame:
-        """The links whose two ends share no crowd."""
-        with_one = spread_join(links, self._blocs, "node", "left")
-        with_both = spread_join(with_one, self._blocs.toDF("other", "other_bloc"), "other", "left", count_in=links)
-        meeting = "concat(bloc, ' ', other_bloc) AS meeting"
-        labelled = with_both.selectExpr("node", "other", meeting)
-        return spread_join(labelled, self._meetings.selectExpr(meeting), "meeting", "left_anti").drop("meeting")
-
-    def send(self, amounts: DataFrame) -> DataFrame:
-        """What each node in a crowd gets: the totals of the blocs that its own meets, less its own amount."""
-        own = self._blocs.join(amounts, "node")
-        received = _add_up(self._between_blocs.send(_add_up(own.selectExpr("bloc AS node", "amount"))))
-        return self._to_members.send(received).unionByName(own.selectExpr("node", "-amount AS amount"))
-
-
-def _add_up(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("node").agg(F.sum("amount").alias("amount"))
+    sized = spread_join(seats, seats.groupBy("group").count(), "group")
+    ranked = scratch.save(sized.selectExpr("node", "struct(count, group) AS rank"))
+    nodes = scratch.save(ranked.groupBy("node").agg(F.max("rank").alias("home"), F.count("*").alias("surplus")))
+    homed = spread_join(ranked, nodes.drop("surplus"), "node")
+    away = scratch.save(homed.where("rank != home").selectExpr("rank.group", "struct(home, node) AS guest"))
+
+    pairs = spread_join(away, away.toDF("group", "fellow"), "group").where("guest < fellow")
+    met = scratch.save(
+        pairs.selectExpr("guest.node", "struct(guest.home.group, fellow.node) AS visit").groupBy("node", "visit").count()
+    )
+    # Of two homes only the smaller can hold both nodes, which one lookup settles.
+    looked_up = flag_matching(met, seats.selectExpr("struct(group, node) AS visit"), "visit", "at_home")
+    repeats = looked_up.selectExpr("node", "visit.node AS other", "count + int(at_home) - 1 AS surplus")
+    both_ways = repeats.where("surplus > 0").selectExpr(
+        "inline(array(struct(node, other), struct(other AS node, node AS other)))", "surplus"
+    )
+    return both_ways.unionByName(nodes.selectExpr("node", "node AS other", "surplus"))

@@ -12,16 +12,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizes import bytes_per_column, is_broadcast
+from reelmart.operators.sizes import is_broadcast
 
-# Session settings: the rows that make a key hot, and the size below which a table is not searched for hot keys.
+# The session setting for the rows that make a key hot.
 ROWS_PER_PIECE = "spark.reelmart.skew.rowsPerPiece"
-MIN_COLUMN_BYTES = "spark.reelmart.skew.minColumnBytes"
-_DEFAULTS = {ROWS_PER_PIECE: 20_000, MIN_COLUMN_BYTES: 2**20}
+_DEFAULT_ROWS_PER_PIECE = "20000"
 
 # The bound on what is broadcast. A key that misses this list holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
-_MAX_PIECES = 100_000
 _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -38,14 +36,18 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, piece: str = "_piece") -> Self:
-        """Count the keys of `rows`. The count is exact, so both sides of a join always see the same hot keys."""
+        """Count the keys of `rows`. The count is exact, so both sides of a join always see the same hot keys.
+
+        A key gets no more pieces than there are shuffle partitions to send them to.
+        """
+        rows_per_piece = int(rows.sparkSession.conf.get(ROWS_PER_PIECE, _DEFAULT_ROWS_PER_PIECE))
         table = (
             rows.groupBy(F.col(key).alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / _setting(rows, ROWS_PER_PIECE)).alias("_pieces"))
+            .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
             .where("_pieces > 1 AND _hot_key IS NOT NULL")
             .orderBy(F.desc("_pieces"), "_hot_key")
             .limit(_MAX_HOT_KEYS)
-            .selectExpr("_hot_key", f"least(_pieces, {_MAX_PIECES}) AS _pieces")
+            .selectExpr("_hot_key", f"least(_pieces, {_shuffle_partitions(rows)}) AS _pieces")
         )
         return cls(key, table, piece)
 
@@ -55,7 +57,7 @@ class HotKeys:
         The piece follows from a row's `spread_by` columns (all by default) and from the partition it is in. That
         parts even exact copies and, unlike a random salt, comes out the same when a lost task runs again.
         """
-        pieces = F.when(F.col(self.key).isNull(), _MAX_PIECES).otherwise(F.col("_pieces"))
+        pieces = F.when(F.col(self.key).isNull(), _shuffle_partitions(rows)).otherwise(F.col("_pieces"))
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), pieces)
         return self._with_piece(rows, F.zeroifnull(piece))
 
@@ -68,36 +70,40 @@ class HotKeys:
         return counted.select("*", piece.alias(self.piece)).drop("_hot_key", "_pieces")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little input that it does not matter how they are shared between tasks."""
-    return bytes_per_column(rows) < _setting(rows, MIN_COLUMN_BYTES)
-
-
 def spread_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", *, count_in: DataFrame | None = None
 ) -> DataFrame:
     """The rows of `left.join(right, key, how)`, for a `left` with hot keys and a `right` with few rows per key.
 
     Finding the hot keys takes a pass over the key column of `left`, or of `count_in` if the table that `left` derives
-    from is cheaper to read. The pass is skipped if `left` is small, or if `right` is and `left` is not shuffled at all.
+    from is cheaper to read. If Spark will broadcast `right`, `left` is not shuffled and needs no salt.
     """
     if how not in _LEFT_JOINS:
         raise ValueError(f"cannot spread a {how!r} join; use one of {_LEFT_JOINS}")
-    if is_small(left) or is_broadcast(right):
+    if is_broadcast(right):
         return left.join(right, key, how)
     hot = HotKeys.of(left if count_in is None else count_in, key)
     return hot.deal(left).join(hot.repeat(right), [key, hot.piece], how).drop(hot.piece)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, *, spread_by: tuple[str, str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    *,
+    spread_by: tuple[str, str],
+    count_in: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """The rows of the inner join on a key that may be hot on either side.
 
     Each side is dealt into its own pieces and repeated for the other's, so a key that is hot on both is cut into
-    tiles. `spread_by` names a column of each side that tends to differ between the rows of one key.
+    tiles. `spread_by` names a column of each side that tends to differ between the rows of one key, and `count_in` the
+    table to count each side's keys in, if not the side itself.
     """
-    if (is_small(left) and is_small(right)) or is_broadcast(left) or is_broadcast(right):
+    if is_broadcast(left) or is_broadcast(right):
         return left.join(right, key)
-    across, down = HotKeys.of(left, key, "_left_piece"), HotKeys.of(right, key, "_right_piece")
+    left_keys, right_keys = count_in or (left, right)
+    across, down = HotKeys.of(left_keys, key, "_left_piece"), HotKeys.of(right_keys, key, "_right_piece")
     left_tiles = down.repeat(across.deal(left, spread_by[:1]))
     right_tiles = across.repeat(down.deal(right, spread_by[1:]))
     return left_tiles.join(right_tiles, [key, across.piece, down.piece]).drop(across.piece, down.piece)
@@ -116,5 +122,5 @@ def flag_matching(
     return spread_join(rows, known, key, "left", count_in=count_in).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

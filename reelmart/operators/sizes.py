@@ -3,16 +3,6 @@
 from pyspark.sql import DataFrame
 
 
-def bytes_per_column(rows: DataFrame) -> int:
-    """The stored size of an average column of the longest table that the rows are made from.
-
-    It stands in for the number of rows, which only a scan could tell. A table of unknown size counts as huge.
-    """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    tables = (leaves.apply(index) for index in range(leaves.size()))
-    return max(int(table.stats().sizeInBytes()) // max(table.output().size(), 1) for table in tables)
-
-
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check would broadcast these rows as the right side of a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,23 +1,23 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.sources.folders import file_system
+from reelmart.sources.folders import absolute, file_system
+
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without, and gets a temporary one."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without, and uses its SQL warehouse."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
-    return context.getCheckpointDir()
+    return absolute(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,9 +61,19 @@ class Scratch:
         system, own_folder = file_system(self._spark, self._folder)
         system.delete(own_folder, True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Materialize one step."""
-        return materialize(rows, f"{self._folder}/{uuid.uuid4().hex}")
+    def save(self, rows: DataFrame, series: str = "steps") -> DataFrame:
+        """Materialize one step. Nothing reads its shuffle files after that, so Spark is told to release them."""
+        settings = self._spark.conf
+        before = settings.get(_RELEASE_SHUFFLE_FILES)
+        settings.set(_RELEASE_SHUFFLE_FILES, "true")
+        try:
+            return materialize(rows, f"{self._folder}/{series}/{uuid.uuid4().hex}")
+        finally:
+            settings.set(_RELEASE_SHUFFLE_FILES, before)
+
+    def gather(self, series: str) -> DataFrame:
+        """The rows of all steps that were saved in a series, in a single scan."""
+        return self._spark.read.option("recursiveFileLookup", True).parquet(f"{self._folder}/{series}")
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that every step reads on the executors until the block ends. Lost partitions are recomputed."""

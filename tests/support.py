@@ -28,7 +28,7 @@ TABLES = {
 }
 
 # Settings under which small tables take the paths meant for large ones: nothing is broadcast and most keys are hot.
-AT_SCALE = {joins.MIN_COLUMN_BYTES: "0", joins.ROWS_PER_PIECE: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AT_SCALE = {joins.ROWS_PER_PIECE: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 Record = Mapping[str, Any]
 

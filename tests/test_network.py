@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from reelmart.operators.graph.centrality import page_rank
 from reelmart.operators.graph.components import connected_components
 from reelmart.operators.graph.distances import distances_from
 from reelmart.plans import network
+from reelmart.sources.scratch import Scratch
 from tests.support import AT_SCALE, assert_same_rows, frame, run_sql, settings, tuples, write_data_folder
 
 MEMBERSHIPS = "member string, group string"
@@ -94,10 +96,31 @@ def test_distances_with_salted_joins(spark):
     assert_same_rows(distances, expected_distances(rows, "hub"))
 
 
-def test_ranks_are_exact_across_crowds_with_salted_joins(spark):
+def test_a_deep_search_writes_each_member_once(spark):
+    rows, written, save = chain(12), [], Scratch.save
+
+    def save_and_count(scratch, step, series="steps"):
+        saved = save(scratch, step, series)
+        written.append(saved.count())
+        return saved
+
+    with mock.patch.object(Scratch, "save", save_and_count):
+        distances = distances_from(frame(spark, MEMBERSHIPS, rows), frame(spark, "member string", [("c00000",)]))
+    assert_same_rows(distances, expected_distances(rows, "c00000"))
+    assert sum(written) == len(rows) + 12
+
+
+def test_ranks_are_exact_with_salted_joins(spark):
     rows = overlapping_groups()
     with settings(spark, AT_SCALE):
-        assert_ranks(page_rank(frame(spark, MEMBERSHIPS, rows), crowd_size=5), rows)
+        assert_ranks(page_rank(frame(spark, MEMBERSHIPS, rows)), rows)
+
+
+def test_ranks_are_exact_among_many_large_overlapping_groups(spark):
+    rng = random.Random(3)
+    casts = [rng.sample(range(60 * group, 60 * group + 600), rng.choice([300, 400])) for group in range(12)]
+    rows = [(f"m{member}", f"g{group}") for group, cast in enumerate(casts) for member in cast]
+    assert_ranks(page_rank(frame(spark, MEMBERSHIPS, rows)), rows)
 
 
 def test_ranks_meet_a_tight_tolerance_on_a_slowly_mixing_network(spark):
