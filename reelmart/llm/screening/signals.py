@@ -1,6 +1,7 @@
 """Counts that tell prose from junk, as built-in column expressions of a text and its array of words."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +26,18 @@ def _repeats(values: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words inside windows that occur twice or more, first occurrences included."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    covered = bind(windows, lambda bound: F.when(_repeats(bound) > 0, bind(_repeated_starts(bound), _words_covered)))
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, covered), F.lit(0))
+    """The words inside windows that occur twice or more, first occurrences included.
+
+    In most texts even the hashes of all windows differ, and the windows need not be spelt out.
+    """
+
+    def windows(combine: Callable[..., Column]) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+        return F.transform(starts, lambda start: combine(*(words[start + step] for step in range(REPEAT_WINDOW))))
+
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (bind(windows(F.xxhash64), _repeats) > 0)
+    repeated_starts = bind(windows(partial(F.concat_ws, " ")), _repeated_starts)
+    return F.when(may_repeat, bind(repeated_starts, _words_covered)).otherwise(0)
 
 
 def _repeated_starts(windows: Column) -> Column:

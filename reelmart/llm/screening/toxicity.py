@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import flat_lists
 from reelmart.llm.batches import annotate
-from reelmart.llm.columns import bind, text_of
+from reelmart.llm.columns import text_of
 from reelmart.llm.screening.neighbour_votes import NeighbourVotes, tfidf, weigh
 from reelmart.sources.scratch import Scratch, materialize
 
-_STEM_LETTERS = 5
 _CALIBRATION_SHARE = 5
 _RESULT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 
@@ -33,19 +32,16 @@ class ToxicitySettings:
     # The bound on the sample of labelled documents, which is drawn by a hash of their ids.
     max_examples: int = 20_000
     max_terms: int = 1000
-    # Each toxic example proposes so many of its terms, of those with at least this log-likelihood ratio (p < 0.001).
-    terms_per_example: int = 2
+    # Each toxic example proposes so many of its telling terms. A term is telling if toxic examples are `min_lift` times
+    # as likely to have it as others, with a log-likelihood ratio of `min_association` (p < 0.001).
+    terms_per_example: int = 4
+    min_lift: float = 8.0
     min_association: float = 10.83
 
 
 def terms_of(text: Column) -> Column:
-    """The lower-case words of a text, and the stems of the longer ones, which tie inflected forms together."""
-
-    def with_stems(words: Column) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > _STEM_LETTERS)
-        return F.concat(words, F.transform(longer, lambda word: F.substring(word, 1, _STEM_LETTERS)))
-
-    return bind(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]{1,64}"), 0), with_stems)
+    """The lower-case runs of letters and digits of a text. An overlong run makes several terms."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]{1,64}"), 0)
 
 
 def score_toxicity(
@@ -99,7 +95,7 @@ def _choose_vocabulary(examples: DataFrame, settings: ToxicitySettings, scratch:
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     uses = examples.select("doc_id", "toxic", F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term"))
     counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    leaning = counts.where(counts.toxic * n_clean > counts.clean * n_toxic)
+    leaning = counts.where(counts.toxic * n_clean > settings.min_lift * counts.clean * n_toxic)
     rated = leaning.select("term", _association(leaning.toxic, leaning.clean, n_toxic, n_clean).alias("association"))
     telling = scratch.save(rated.where(rated.association >= settings.min_association))
 
@@ -156,5 +152,6 @@ def _score(model: Broadcast, occurrences: pa.ListArray) -> tuple[list, list]:
     for vector in tfidf(terms.to_numpy(), offsets, idf):
         score, numbers, similarities = classifier.classify(*vector)
         scores.append(score)
-        evidence.append(list(zip(*(x.tolist() for x in (example_ids[numbers], similarities, classifier.labels[numbers])))))
+        voters = example_ids[numbers].tolist(), similarities.tolist(), classifier.labels[numbers].tolist()
+        evidence.append(list(zip(*voters)))
     return scores, evidence
