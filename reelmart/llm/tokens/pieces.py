@@ -34,7 +34,7 @@ _PIECES_PER_CALL = 500
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 # The white space characters beyond ASCII start with one of these four bytes.
-_STARTS_WORD = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE = "It's one, two.three,four.\n\nFive  six.\n 7 890 é, été  a\n\n  b... (c) 'll d.'s \nE"
 
 
@@ -50,17 +50,6 @@ def share_definition(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut texts before the last space or line break ahead of a word, and before a stop or comma after a letter."""
-    cut = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    cut[gaps] = _STARTS_WORD[data[gaps + 1]]
-    before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
-    cut[text_offsets] = True
-    return np.flatnonzero(cut)
-
-
 @dataclass(frozen=True)
 class Encoded:
     """The numbers of a chunk of texts, with the offsets of its pieces in bytes and in numbers."""
@@ -79,18 +68,38 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._encode_pieces = piece_encoder(tokenizer)
-        self._may_cut = _survives_cuts(tokenizer)
+        # White space is split otherwise before a special token than before a word.
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = (_BYTES > 0x20) & ~np.isin(_BYTES, [*_WIDE_SPACE_STARTS, *(s.encode()[0] for s in specials)])
+        self._may_cut = self._survives_cuts(tokenizer, " \n\n ".join([_PROBE, *specials, _PROBE]))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> Encoded:
         """Encode the UTF-8 texts of a ragged byte array."""
-        cuts = piece_offsets(data, offsets) if self._may_cut else np.unique(offsets)
+        cuts = self._cut(data, offsets) if self._may_cut else np.unique(offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
         distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         packed, packed_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
         piece_numbers = packed_offsets // NUMBER.itemsize
         return Encoded(packed.view(NUMBER), cuts, piece_numbers, piece_numbers[np.searchsorted(cuts, offsets)])
 
+    def _cut(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Cut before a space or line break that a word of its text follows, and between a letter and a stop or comma."""
+        cut = np.zeros(len(data) + 1, bool)
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        cut[gaps] = self._starts_word[data[gaps + 1]]
+        cut[text_offsets - 1] = False
+        before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
+        cut[text_offsets] = True
+        return np.flatnonzero(cut)
+
+    def _survives_cuts(self, tokenizer: Tokenizer, text: str) -> bool:
+        data, offsets = flat_bytes(pa.array([text]))
+        pieces = [piece.decode() for piece in binary_array(data, self._cut(data, offsets)).to_pylist()]
+        piecewise = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return piecewise.ids == tokenizer.encode(text, add_special_tokens=False).ids
+
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         known = self._known
         encodings = list(map(known.get, pieces))
@@ -137,11 +146,3 @@ def _ask_library(tokenizer: Tokenizer, pieces: list[str], wanted: str, numbers_p
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
         encodings += pack(np.array(getattr(encoding, wanted)), offsets * numbers_per_token)
     return encodings
-
-
-def _survives_cuts(tokenizer: Tokenizer) -> bool:
-    text = " \n ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
-    data, offsets = flat_bytes(pa.array([text]))
-    pieces = [piece.decode() for piece in binary_array(data, piece_offsets(data, offsets)).to_pylist()]
-    piecewise = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-    return piecewise.ids == tokenizer.encode(text, add_special_tokens=False).ids
