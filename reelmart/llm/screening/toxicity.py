@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import flat_lists
 from reelmart.llm.batches import annotate
-from reelmart.llm.columns import text_of
+from reelmart.llm.columns import bind, text_of
 from reelmart.llm.screening.neighbour_votes import NeighbourVotes, tfidf, weigh
 from reelmart.sources.scratch import Scratch, materialize
 
@@ -69,7 +69,7 @@ def score_toxicity(
         examples = scratch.save(_draw_examples(corpus, marks.dropna(), settings.max_examples))
         vocabulary = _choose_vocabulary(examples.where("NOT calibrating"), settings, scratch)
         occurrences = materialize(corpus.select("doc_id", _term_numbers(vocabulary).alias("terms")))
-        idf = _inverse_document_frequencies(occurrences, len(vocabulary))
+        idf = _inverse_document_frequencies(occurrences, len(vocabulary) + 1)
         example_ids, classifier = _fit(examples, vocabulary, idf, settings.neighbours)
 
     model = docs.sparkSession.sparkContext.broadcast((idf, example_ids, classifier))
@@ -119,10 +119,18 @@ def _association(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Co
 
 
 def _term_numbers(vocabulary: list[str]) -> Column:
-    """The place in the vocabulary of each known term that occurs in `text`."""
+    """The place in the vocabulary of each known term that occurs in `text`.
+
+    One further term, numbered after the vocabulary, occurs once per distinct known term beyond the first. A cosine
+    ignores length, and would otherwise take a text with one stray term for the like of a text that is full of them.
+    """
+
+    def with_variety(numbers: Column) -> Column:
+        return F.concat(numbers, F.array_repeat(F.lit(len(vocabulary)), F.size(F.array_distinct(numbers)) - 1))
+
     known = F.filter(terms_of(F.col("text")), lambda term: term.isin(vocabulary))
     listed = F.lit(vocabulary).cast("array<string>")
-    return F.transform(known, lambda term: (F.array_position(listed, term) - 1).cast("int"))
+    return bind(F.transform(known, lambda term: (F.array_position(listed, term) - 1).cast("int")), with_variety)
 
 
 def _inverse_document_frequencies(occurrences: DataFrame, n_terms: int) -> np.ndarray:
@@ -142,7 +150,7 @@ def _fit(
     counted = uses.groupBy("doc_id", "term").count().toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
     owners, terms, counts = (column.to_numpy() for column in counted.columns)
     vectors = weigh(np.searchsorted(ids, owners), terms, counts, len(ids), idf)
-    return ids, NeighbourVotes(vectors, toxic.astype(np.int64), calibrating, len(vocabulary), neighbours)
+    return ids, NeighbourVotes(vectors, toxic.astype(np.int64), calibrating, len(idf), neighbours)
 
 
 def _score(model: Broadcast, occurrences: pa.ListArray) -> tuple[list, list]:
