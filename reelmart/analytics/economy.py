@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.profit import DOLLAR, films_with_profit
-from reelmart.analytics.rated import with_ratings
+from reelmart.analytics.rated import rating_samples, with_ratings
 from reelmart.functions import weighted
-from reelmart.modeling.indicators import yearly_mean
+from reelmart.modeling.indicators import with_yearly_figures, yearly_mean
+from reelmart.operators.joins import spread_join
 
 _COUNTRY_YEAR = ["country", "year"]
 
@@ -39,9 +40,17 @@ def indicator_vs_rating_gap(movies_geo: DataFrame, ratings: DataFrame, long: Dat
 
 
 def gdp_correlations(
-    movies_geo: DataFrame, ratings: DataFrame, gdp_long: DataFrame, *, currency: str = DOLLAR
+    movies_geo: DataFrame,
+    ratings: DataFrame,
+    gdp_long: DataFrame,
+    *,
+    currency: str = DOLLAR,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Per country: the correlation of its GDP with the duration, rating, budget and income of its films."""
+    """Per country: the correlation of its GDP with the duration, rating, budget and income of its films.
+
+    `count_in` is a table in which frequent titles are cheaper to find than in `movies_geo`.
+    """
     films = movies_geo.select(
         "title_id",
         *_COUNTRY_YEAR,
@@ -50,9 +59,9 @@ def gdp_correlations(
         F.when(F.col("worlwide_gross_income_currency") == currency, F.col("worlwide_gross_income")).alias("income"),
     )
     samples = {name: weighted.single(F.col(name)) for name in ("gdp", "duration", "budget", "income")}
+    placed = with_yearly_figures(films, yearly_mean(gdp_long, "gdp").where("gdp IS NOT NULL"))
     observations = (
-        with_ratings(films, ratings, "mean_vote", keep_unrated=True)
-        .join(yearly_mean(gdp_long, "gdp").where("gdp IS NOT NULL"), _COUNTRY_YEAR)
+        spread_join(placed, rating_samples(ratings, "mean_vote"), "title_id", "left", count_in=count_in or films)
         .withColumns({**samples, "rating": F.col("mean_vote")})
         .unpivot(["country", "gdp"], ["duration", "rating", "budget", "income"], "measure", "sample")
         .where("sample IS NOT NULL")
@@ -97,7 +106,8 @@ def fit_duration_on_gdp(movies_geo: DataFrame, gdp_long: DataFrame, *, min_films
 
     A country needs `min_films` films and two different growth rates.
     """
-    films = movies_geo.where("duration IS NOT NULL").join(gdp_growth(gdp_long), _COUNTRY_YEAR)
+    timed = movies_geo.where("duration IS NOT NULL").select(*_COUNTRY_YEAR, "duration")
+    films = with_yearly_figures(timed, gdp_growth(gdp_long))
     fits = films.groupBy("country").agg(
         F.count("*").alias("n"),
         F.regr_intercept("duration", "growth").alias("intercept"),

@@ -1,14 +1,19 @@
-"""Listings of whole rows. `limit` gives a preview and is off by default."""
+"""Listings of whole rows. `limit` gives a preview and is off by default.
+
+`count_in` gives, for each of two joined tables, one in which its frequent keys are cheaper to find.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import spread_join, tiled_join
+from reelmart.operators.joins import STANDS_FOR, spread_join, tiled_join
 from reelmart.operators.rows import preview, sort_rows
 from reelmart.schemas import RATING_AUDIENCES, RATING_TOTALS, VOTER_GROUPS
 
 MID_LENGTH_MINUTES = (70, 120)
 
+CountIn = tuple[DataFrame, DataFrame] | None
+
 # A listing of films with their people leaves out the film's own summary of who made it.
 _FILM_CREDITS = ("production_company", "actors")
 
@@ -55,7 +60,12 @@ def top_rated_in_genre(
 
 
 def people_using_birth_name(
-    movies: DataFrame, role_rows: DataFrame, *, country: str | None = None, limit: int | None = None
+    movies: DataFrame,
+    role_rows: DataFrame,
+    *,
+    country: str | None = None,
+    limit: int | None = None,
+    count_in: CountIn = None,
 ) -> DataFrame:
     """Films with the people of a role table who work under their birth name.
 
@@ -63,38 +73,45 @@ def people_using_birth_name(
     """
     films = movies if country is None else movies.where(F.col("country") == country)
     films, people = films.drop(*_FILM_CREDITS), role_rows.where("name = birth_name")
-    return preview(tiled_join(films, people, "title_id", spread_by=("title", "name")), limit)
+    return preview(tiled_join(films, people, "title_id", spread_by=("title", "name"), count_in=count_in), limit)
 
 
 def recent_directors_no_death_year(
-    movies: DataFrame, directors: DataFrame, *, after_year: int = 2015, limit: int | None = None
+    movies: DataFrame,
+    directors: DataFrame,
+    *,
+    after_year: int = 2015,
+    limit: int | None = None,
+    all_names: DataFrame | None = None,
 ) -> DataFrame:
     """Recent films with each director row of their director's name that has no death year.
 
     A film whose director matches no row at all is listed once, with nulls for the person. The matches and the films
     without one are found apart, because an outer join could not split the rows of a much-credited director.
+    `directors` may lack the rows with a death year if `all_names` has every row's `name`, each with its `count`.
     """
     films = movies.where(F.col("year") > after_year).drop("title_id", *_FILM_CREDITS)
-    named = directors.withColumn("director", F.col("name"))
-    matched = tiled_join(films, named.where("death_year IS NULL"), "director", spread_by=("title", "title_id"))
-    unmatched = spread_join(films, named.select("director").distinct(), "director", "left_anti")
+    living = directors.where("death_year IS NULL").withColumn("director", F.col("name"))
+    names = (all_names or directors.selectExpr("name", "1L AS count")).select("name", "count").toDF("director", STANDS_FOR)
+    matched = tiled_join(films, living, "director", spread_by=("title", "title_id"), count_in=(films, names))
+    unmatched = spread_join(films, names.select("director").distinct(), "director", "left_anti")
     listed = matched.unionByName(unmatched, allowMissingColumns=True)
     return preview(listed.select(*films.columns, *directors.drop("title_id").columns), limit)
 
 
 def writers_rated_abroad(
-    writers: DataFrame, ratings: DataFrame, *, rating_above: float = 5, limit: int | None = None
+    writers: DataFrame, ratings: DataFrame, *, rating_above: float = 5, limit: int | None = None, count_in: CountIn = None
 ) -> DataFrame:
     """Writer rows, each with the ratings of its film that voters outside the US put above `rating_above`."""
     liked = ratings.where(F.col("non_us_voters_rating") > rating_above)
-    return preview(_with_each_rating(writers, liked, "name"), limit)
+    return preview(_with_each_rating(writers, liked, "name", count_in), limit)
 
 
-def _with_each_rating(rows: DataFrame, ratings: DataFrame, spread_by: str) -> DataFrame:
+def _with_each_rating(rows: DataFrame, ratings: DataFrame, spread_by: str, count_in: CountIn = None) -> DataFrame:
     """Rows followed by each ratings row of their title, its `VOTER_GROUPS` packed in that order into two arrays."""
     arrays = [
         f"array({', '.join(f'{group}_{figure}' for group in VOTER_GROUPS)}) AS group_{figure}"
         for figure in ("avg_vote", "votes")
     ]
-    pairs = tiled_join(rows, ratings, "title_id", spread_by=(spread_by, "total_votes"))
+    pairs = tiled_join(rows, ratings, "title_id", spread_by=(spread_by, "total_votes"), count_in=count_in)
     return pairs.selectExpr(*rows.columns, *RATING_TOTALS, *arrays, *RATING_AUDIENCES)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from reelmart.analytics.listings import MID_LENGTH_MINUTES, strictly_between
 from reelmart.analytics.rated import with_ratings
 from reelmart.functions import weighted
-from reelmart.modeling.cleaning import LIFE_YEARS, with_values
+from reelmart.functions.lists import split_list
+from reelmart.modeling.cleaning import LIFE_YEARS, LIST_SEPARATOR, with_values
 from reelmart.operators.joins import keep_matching, spread_join
 from reelmart.operators.rows import preview, sort_rows
 from reelmart.operators.statistics import exact_median
+from reelmart.schemas import VOTER_GROUPS
 
 # Means of votes that are closer than this differ only by the order in which they were summed.
 _VOTE_TOLERANCE = 1e-9
@@ -117,6 +119,33 @@ def genres_rated_lower_in_us(
     return preview(means.where(bar - F.col("us_rating_avg") > _VOTE_TOLERANCE).orderBy("genre"), limit)
 
 
+def ratings_by_audience(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per single genre and voter group: the group's rating of its films, beside what all voters gave the same films.
+
+    Both are weighted by the group's votes. A title counts once in each genre that any of its rows lists.
+    """
+    listed = movies.select("title_id", F.explode(split_list(F.col("genre"), LIST_SEPARATOR)).alias("genre"))
+
+    def totals(group: str) -> str:
+        votes = f"if({group}_votes > 0 AND {group}_avg_vote IS NOT NULL AND mean_vote IS NOT NULL, {group}_votes, NULL)"
+        sums = f"sum({votes}) AS votes, sum({votes} * {group}_avg_vote) AS own, sum({votes} * mean_vote) AS overall"
+        return f"struct('{group}' AS voter_group, {sums})"
+
+    per_title = ratings.groupBy("title_id").agg(F.expr(f"array({', '.join(map(totals, VOTER_GROUPS))}) AS groups"))
+    rated = spread_join(listed.where("genre != ''").distinct(), per_title, "title_id", count_in=movies)
+    return (
+        rated.select("genre", F.inline("groups"))
+        .where("votes IS NOT NULL")
+        .groupBy("genre", "voter_group")
+        .agg(
+            F.count("*").alias("titles"),
+            F.sum("votes").alias("votes"),
+            (F.sum("own") / F.sum("votes")).alias("group_rating"),
+            (F.sum("overall") / F.sum("votes")).alias("overall_rating"),
+        )
+    )
+
+
 def duration_by_decade(movies: DataFrame, *, minutes: tuple[int, int] = MID_LENGTH_MINUTES) -> DataFrame:
     """Per decade: the films, their exact median duration, and the count, share and mean of those within `minutes`."""
     known = movies.where("year IS NOT NULL AND duration IS NOT NULL")

@@ -4,6 +4,7 @@ A persistent view must be SQL text, so these queries are written in Spark SQL, o
 DataFrames. Each reduces its tables to the grain of the join before joining, so repeated keys multiply nothing.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -19,12 +20,21 @@ class View:
     query: str
     defaults: Mapping[str, Any] = field(default_factory=dict)
 
-    def over(self, tables: Mapping[str, DataFrame], **parameters: Any) -> DataFrame:
-        """The view's rows for the given tables."""
+    @property
+    def tables(self) -> set[str]:
+        """The names of the tables that the view reads."""
+        return set(re.findall(r"{(\w+)}", self.query))
+
+    def arguments(self, **parameters: Any) -> dict[str, Any]:
+        """The value of every parameter."""
         if unknown := set(parameters) - set(self.defaults):
             raise TypeError(f"{self.name} has no parameters {sorted(unknown)}")
+        return {**self.defaults, **parameters}
+
+    def over(self, tables: Mapping[str, DataFrame], **parameters: Any) -> DataFrame:
+        """The view's rows for the given tables."""
         spark = next(iter(tables.values())).sparkSession
-        return spark.sql(self.query, {**self.defaults, **parameters}, **tables)
+        return spark.sql(self.query, self.arguments(**parameters), **tables)
 
     def publish(self, tables: Mapping[str, DataFrame], **parameters: Any) -> DataFrame:
         """Create or replace the view in the session of the given tables, and return its rows."""

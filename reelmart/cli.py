@@ -13,7 +13,7 @@ from reelmart.plans.registry import PLANS
 from reelmart.session import build_session
 from reelmart.sources import folders
 from reelmart.sources.warehouse import Warehouse, WarehouseError
-from reelmart.workflows.reporting import has_view_sources, publish_views
+from reelmart.workflows.reporting import publish_views, publishable_views
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -52,8 +52,8 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         raise FileNotFoundError(f"there is no warehouse at {arguments.warehouse}")
     warehouse = Warehouse(spark, arguments.warehouse)
     # Without a metastore, views do not outlive the session that published them.
-    if not spark.catalog.databaseExists("reporting") and has_view_sources(warehouse):
-        publish_views(warehouse)
+    if not spark.catalog.databaseExists("reporting"):
+        publish_views(warehouse, publishable_views(warehouse))
     return warehouse.sql(arguments.query)
 
 

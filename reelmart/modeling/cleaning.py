@@ -1,6 +1,6 @@
 """Row-by-row cleaning. None of it shuffles, and all of it works on streams as well as tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,10 +28,10 @@ def film_money(*, strict: bool = False) -> dict[str, Money]:
     }
 
 
-def clean_movies(movies: DataFrame, *, strict: bool = False) -> DataFrame:
+def clean_movies(movies: DataFrame, *, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The films that state both incomes, with their money split into currencies and amounts.
 
-    Malformed money becomes null and the film stays, unless `strict` makes it an error.
+    Malformed money becomes null and the film stays, unless `strict` makes it an error. `keep` names further columns.
     """
     budget, usa, worldwide = film_money(strict=strict).values()
     parsed = {
@@ -42,7 +42,7 @@ def clean_movies(movies: DataFrame, *, strict: bool = False) -> DataFrame:
         "worlwide_gross_income_currency": worldwide.currency,
         "worlwide_gross_income": worldwide.amount,
     }
-    return with_values(movies, INCOMES).withColumns(parsed).select(*schemas.MOVIES_CLEAN.names)
+    return with_values(movies, INCOMES).withColumns(parsed).select(*schemas.MOVIES_CLEAN.names, *keep)
 
 
 def main_country(listed: Column, spellings: Mapping[str, str] = COUNTRY_SPELLINGS) -> Column:
@@ -50,12 +50,14 @@ def main_country(listed: Column, spellings: Mapping[str, str] = COUNTRY_SPELLING
     return recode(first_item(listed, LIST_SEPARATOR), spellings)
 
 
-def split_countries(movies_clean: DataFrame, spellings: Mapping[str, str] = COUNTRY_SPELLINGS) -> DataFrame:
+def split_countries(
+    movies_clean: DataFrame, spellings: Mapping[str, str] = COUNTRY_SPELLINGS, *, keep: Sequence[str] = ()
+) -> DataFrame:
     """Cleaned films with their first `country` apart from the `other_countries`, all spelt as in `spellings`."""
     listed = F.col("country")
     others = recode_items(later_items(split_list(listed, LIST_SEPARATOR)), spellings)
     split = {"country": main_country(listed, spellings), "other_countries": join_list(others, LIST_SEPARATOR)}
-    return movies_clean.withColumns(split).select(*schemas.MOVIES_GEO.names)
+    return movies_clean.withColumns(split).select(*schemas.MOVIES_GEO.names, *keep)
 
 
 def clean_role(role_rows: DataFrame, role: str, required: tuple[str, ...] = LIFE_YEARS) -> DataFrame:
@@ -117,7 +119,7 @@ class Cleaning:
     """
 
     source: str
-    clean: Callable[[DataFrame], DataFrame]
+    clean: Callable[..., DataFrame]
     schema: StructType
     required: tuple[str, ...] = ()
     trial_required: tuple[str, ...] = ()

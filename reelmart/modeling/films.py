@@ -34,15 +34,21 @@ def role_table(people: DataFrame, credits: DataFrame, role: str, categories: Seq
         people.withColumn("person_place", place),
         "name_id",
         spread_by=("title_id", "name"),
+        count_in=(credited, people),
     )
     key = uuid_of(F.concat_ws("/", F.lit(role), "credit_place", "person_place", "name_id", "title_id"))
     return pairs.withColumn(role_key(role), key).select(*role_schema(role).names)
 
 
-def role_counts(people: DataFrame, bridge: DataFrame) -> DataFrame:
-    """The `title_id` of each credit of a known person, with the `count` of rows that it has in the role table."""
+def role_counts(people: DataFrame, credits: DataFrame) -> DataFrame:
+    """The `category` and `title_id` of each credit of a known person, with its `count` of rows in the role table."""
     rows_per_person = people.groupBy("name_id").count()
-    return spread_join(bridge.select("title_id", "name_id"), rows_per_person, "name_id").drop("name_id")
+    return spread_join(credits.select("category", "title_id", "name_id"), rows_per_person, "name_id").drop("name_id")
+
+
+def role_name_counts(people: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The `name` in each row of a credited person, with the `count` of rows that it has in the role table."""
+    return spread_join(people.select("name_id", "name"), bridge.groupBy("name_id").count(), "name_id").drop("name_id")
 
 
 def bridge_table(credits: DataFrame, role: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import spread_join
 from reelmart.operators.rows import number_rows
 from reelmart.schemas import INDICATOR_IDS, PUBLISHED_YEARS, WIDE_YEARS
 
@@ -38,6 +39,13 @@ def yearly_mean(long: DataFrame, measure: str, country: str = "country_name") ->
     return identified.groupBy(F.col(country).alias("country"), "year").agg(F.avg(measure).alias(measure))
 
 
+def with_yearly_figures(films: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+    """Films joined to `figures`, which has one row per non-null `country` and `year`, however many films share those."""
+    place = F.struct("country", "year").alias("place")
+    keyed = figures.select(place, *figures.drop("country", "year").columns)
+    return spread_join(films.select("*", place), keyed, "place", how).drop("place")
+
+
 def unpivot_years(wide: DataFrame, value_name: str = "value", years: Iterable[int] = PUBLISHED_YEARS) -> DataFrame:
     """A year-per-column table as one row per input row and year. Years without a value stay."""
     renamed = wide.selectExpr(*INDICATOR_IDS, *(f"year_{year} AS `{year}`" for year in years))

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.modeling.cleaning import CLEANINGS, LIFE_YEARS, with_values
-from reelmart.modeling.films import bridge_table, drop_copies, role_counts, role_table
+from reelmart.modeling.films import bridge_table, drop_copies, role_counts, role_name_counts, role_table
 from reelmart.modeling.indicators import FACT_KEYS, country_dimension, fact_table
-from reelmart.sources.warehouse import Warehouse, current_version
+from reelmart.operators.rows import union_all
+from reelmart.sources.versions import StoredTable
+from reelmart.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -32,47 +35,87 @@ RECIPES = {
     **{name: Recipe(partial(fact_table, measure=name), (f"{name}_long",), ("countries",)) for name in FACT_KEYS},
 }
 
+_CLEANED_ROLES = {f"{role}s_clean": role for role in schemas.ROLES}
+_HAS_LIFE_YEARS = " AND ".join(f"{year} IS NOT NULL" for year in LIFE_YEARS)
+
 
 class Tables:
-    """The tables under a folder, which is either a warehouse or holds the staged tables as `<table>.parquet`."""
+    """The tables under a folder, which is either a warehouse or holds the staged tables as `<table>.parquet`.
+
+    The modeled tables of a `warehouse`, if one is given, go before those of the folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        self._modeled: dict[str, DataFrame] = {}
+        self._modeled_in = [warehouse.folder, folder] if warehouse else [folder]
+        self._written: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     def staged(self, table: str) -> DataFrame:
         """A staged table under its declared schema."""
-        location = self._stored("staging", table) or f"{self._folder}/{table}.parquet"
-        return self._spark.read.schema(schemas.STAGED[table]).parquet(location)
+        stored = StoredTable.find(self._spark, f"{self._folder}/staging/{table}")
+        return (stored or StoredTable(self._spark, f"{self._folder}/{table}.parquet")).rows(schemas.STAGED[table])
+
+    def is_stored(self, table: str) -> bool:
+        """Whether a modeled table can be read instead of derived."""
+        return table in self._written or self._find(table) is not None
 
     def modeled(self, table: str) -> DataFrame:
-        """A modeled table: its stored rows if the folder has them, else derived on the fly."""
-        if table not in self._modeled:
-            location = self._stored("modeled", table)
-            self._modeled[table] = self._spark.read.parquet(location) if location else self.derive(table)
-        return self._modeled[table]
+        """A modeled table: its stored rows if there are any, else derived on the fly."""
+        if table in self._written:
+            return self._written[table]
+        if stored := self._find(table):
+            return stored.rows()
+        if table not in self._derived:
+            self._derived[table] = self.derive(table)
+        return self._derived[table]
+
+    def with_copies(self, table: str) -> DataFrame:
+        """A modeled table in which rows may repeat. Removing copies reads every column, and a maximum does not need it."""
+        if self.is_stored(table):
+            return self.modeled(table)
+        recipe = RECIPES[table]
+        sources = [*map(self.staged, recipe.staged), *map(self.with_copies, recipe.modeled)]
+        return sources[0] if recipe.build is drop_copies else recipe.build(*sources)
+
+    def role_rows(self, role: str, condition: str) -> DataFrame:
+        """The rows of a role table whose person meets a SQL condition, which a derived table applies in the scan."""
+        if self.is_stored(f"{role}s"):
+            return self.modeled(f"{role}s").where(condition)
+        return role_table(self.staged("people").where(condition), self.staged("title_principals"), role)
 
-    def role_titles(self, role: str, *, cleaned: bool) -> DataFrame:
-        """A role's table or cleaned table reduced to `title_id`, where each row stands for `count` rows.
+    def role_titles(self, *roles: str, cleaned: bool) -> DataFrame:
+        """Role tables or cleaned ones reduced to `category` and `title_id`, where each row stands for `count` rows.
 
-        Unless the table is stored, this counts each person's rows instead of pairing them with the credits.
+        Unless the tables are stored, this counts each person's rows instead of pairing them with the credits.
         """
-        table = f"{role}s_clean" if cleaned else f"{role}s"
-        if self._stored("modeled", table):
-            return self.modeled(table).selectExpr("title_id", "1L AS count")
-        people = with_values(self.staged("people"), LIFE_YEARS if cleaned else ())
-        return role_counts(people, self.modeled(f"{role}_movie"))
+        tables = {role: f"{role}s_clean" if cleaned else f"{role}s" for role in roles}
+        stored = {role: self.modeled(table) for role, table in tables.items() if self.is_stored(table)}
+        parts = [rows.selectExpr(f"'{role}' AS category", "title_id", "1L AS count") for role, rows in stored.items()]
+        if derived := [role for role in roles if role not in stored]:
+            credits = self.staged("title_principals").where(F.col("category").isin(derived))
+            parts.append(role_counts(with_values(self.staged("people"), LIFE_YEARS if cleaned else ()), credits))
+        return union_all(parts)
+
+    def role_names(self, role: str) -> DataFrame:
+        """A role table reduced to `name`, where each row stands for `count` rows."""
+        if self.is_stored(f"{role}s"):
+            return self.modeled(f"{role}s").selectExpr("name", "1L AS count")
+        return role_name_counts(self.staged("people"), self.modeled(f"{role}_movie"))
 
     def derive(self, table: str) -> DataFrame:
         """A modeled table computed afresh from the tables it is made of."""
         recipe = RECIPES[table]
+        if table in _CLEANED_ROLES:
+            return recipe.build(self.role_rows(_CLEANED_ROLES[table], _HAS_LIFE_YEARS))
         return recipe.build(*map(self.staged, recipe.staged), *map(self.modeled, recipe.modeled))
 
     def store(self, table: str, warehouse: Warehouse, *, replace: bool = True) -> DataFrame:
         """Derive a modeled table and write it to a warehouse. Tables derived after it read the stored rows."""
-        self._modeled[table] = warehouse.modeled.write(table, self.derive(table), replace=replace)
-        return self._modeled[table]
+        self._written[table] = warehouse.modeled.write(table, self.derive(table), replace=replace)
+        return self._written[table]
 
-    def _stored(self, layer: str, table: str) -> str | None:
-        return current_version(self._spark, f"{self._folder}/{layer}/{table}")
+    def _find(self, table: str) -> StoredTable | None:
+        found = (StoredTable.find(self._spark, f"{folder}/modeled/{table}") for folder in self._modeled_in)
+        return next(filter(None, found), None)

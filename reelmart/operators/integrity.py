@@ -4,6 +4,7 @@ Any number of checks share the same two shuffles. Keys are counted before they a
 instead of joined, so a key that repeats on either side costs nothing extra.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,13 +17,15 @@ from reelmart.operators.rows import union_all
 class Key(NamedTuple):
     """A key column, with the name that its table has in a report.
 
-    If the rows are already aggregated, `weight` names the column that says how many rows each stands for.
+    If the rows are already aggregated, `weight` names the column that says how many rows each stands for. `where`
+    is a SQL condition for the rows that belong to the table. Keys of the same DataFrame share one scan of it.
     """
 
     table: str
     rows: DataFrame
     column: str
     weight: str = "1"
+    where: str = "true"
 
 
 def profile_keys(keys: Sequence[Key]) -> DataFrame:
@@ -69,7 +72,9 @@ def check_links(links: Sequence[tuple[Key, Key]]) -> DataFrame:
 
 def _stacked_values(keys: Sequence[Key]) -> DataFrame:
     """The `value` of every row of every key as text, with its `weight` and the position of its `key` in the list."""
-    return union_all(
-        key.rows.selectExpr(f"{number}L AS key", f"CAST(`{key.column}` AS string) AS value", f"{key.weight} AS weight")
-        for number, key in enumerate(keys)
-    )
+    entries = defaultdict(list)
+    for number, key in enumerate(keys):
+        entry = f"struct({number}L AS key, CAST(`{key.column}` AS string) AS value, bigint({key.weight}) AS weight)"
+        entries[key.rows].append(f"if({key.where}, {entry}, NULL)")
+    stacked = union_all(rows.selectExpr(f"inline(array({', '.join(own)}))") for rows, own in entries.items())
+    return stacked.where("key IS NOT NULL")

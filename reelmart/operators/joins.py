@@ -18,6 +18,9 @@ from reelmart.operators.sizes import is_broadcast
 ROWS_PER_PIECE = "spark.reelmart.skew.rowsPerPiece"
 _DEFAULT_ROWS_PER_PIECE = "20000"
 
+# A table that hot keys are counted in may have this column, for how many rows each of its own stands for.
+STANDS_FOR = "_stands_for"
+
 # The bound on what is broadcast. A key that misses this list holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -41,10 +44,12 @@ class HotKeys:
         A key gets no more pieces than there are shuffle partitions to send them to.
         """
         rows_per_piece = int(rows.sparkSession.conf.get(ROWS_PER_PIECE, _DEFAULT_ROWS_PER_PIECE))
+        size = F.sum(STANDS_FOR) if STANDS_FOR in rows.columns else F.count("*")
+        # Null keys are not filtered out: the filter would reach the scan, and keep Spark from reusing shuffles of `rows`.
         table = (
             rows.groupBy(F.col(key).alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-            .where("_pieces > 1 AND _hot_key IS NOT NULL")
+            .agg(F.ceil(size / rows_per_piece).alias("_pieces"))
+            .where("_pieces > 1")
             .orderBy(F.desc("_pieces"), "_hot_key")
             .limit(_MAX_HOT_KEYS)
             .selectExpr("_hot_key", f"least(_pieces, {_shuffle_partitions(rows)}) AS _pieces")

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import keep_matching, spread_join
-
 
 def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """One row per key: the one that is greatest in the `version` columns, with null as the oldest.
@@ -15,18 +13,3 @@ def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
     """
     newest = F.max_by(F.struct("*"), F.struct(*version)).alias("newest")
     return rows.groupBy(key).agg(newest).select("newest.*")
-
-
-def upsert(stored: DataFrame, updates: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """The stored rows after `updates`, which has one row per non-null key, as `newest_per_key` gives it.
-
-    An update replaces all older rows of its key, and is ignored if the key has a row that is as new. So applying
-    updates in any order or twice gives the same rows. While the updates are small, the stored rows are not shuffled.
-    """
-    own = F.struct(*version)
-    offered = updates.select(key, own.alias("_offered"))
-    held = keep_matching(stored.select(key, *version), updates, key).groupBy(key).agg(F.max(own).alias("_held"))
-
-    staying = spread_join(stored, offered, key, "left").where(F.col("_offered").isNull() | (own >= F.col("_offered")))
-    arriving = updates.join(held, key, "left").where(F.col("_held").isNull() | (own > F.col("_held")))
-    return staying.select(*stored.columns).unionByName(arriving.drop("_held"))

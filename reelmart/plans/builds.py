@@ -1,14 +1,19 @@
 """Plans that build or update a whole part of the warehouse."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.analytics.credited import film_profiles
+from reelmart.analytics.views import INCOME_VS_BUDGET
 from reelmart.modeling.lineage import Tables
+from reelmart.sources.csv_files import ExportTimes
 from reelmart.sources.deliveries import FILM_DELIVERIES, INDICATOR_DELIVERY, locate_delivery, open_delivery
 from reelmart.sources.warehouse import Warehouse
 from reelmart.workflows.builds import build_films, build_indicators
-from reelmart.workflows.film_updates import merge_film_delivery, start_film_table
+from reelmart.workflows.film_updates import merge_film_delivery, refresh_films, start_film_warehouse
+from reelmart.workflows.indicator_releases import merge_releases
 from reelmart.workflows.reporting import publish_views, store_view_sources, view_sizes
 
 
@@ -16,8 +21,7 @@ def build_film_warehouse(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
 ) -> DataFrame:
     """Load, model and clean the four film deliveries, and report the size of the 17 tables written."""
-    locations = {table: locate_delivery(spark, data_dir, name) for table, name in FILM_DELIVERIES.items()}
-    return build_films(warehouse or Warehouse.temporary(spark), **locations, **options)
+    return build_films(warehouse or Warehouse.temporary(spark), **_film_deliveries(spark, data_dir), **options)
 
 
 def build_indicator_warehouse(
@@ -31,13 +35,51 @@ def build_indicator_warehouse(
 def build_reporting_layer(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the six persistent reporting views, storing any table they lack, and report each view's size."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    store_view_sources(Tables(spark, data_dir), warehouse)
+    store_view_sources(data_dir, warehouse)
     publish_views(warehouse)
     return view_sizes(warehouse)
 
 
-def upsert_movie_deliveries(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the delivered film files into the stored films, inserting new titles and replacing changed ones."""
+def build_film_profiles(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the reporting table `film_profiles`: each film's money, rating, people and country in one row."""
+    tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    staged = map(tables.staged, ["people", "title_principals", "gdp_long", "population_long"])
+    profiles = film_profiles(tables.modeled("movies"), tables.modeled("ratings"), *staged)
+    return warehouse.reporting.write("film_profiles", profiles)
+
+
+def upsert_movie_deliveries(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, export_times: ExportTimes = None
+) -> DataFrame:
+    """Merge the delivered film files into the modeled films, inserting new titles and replacing changed ones."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    start_film_table(warehouse, Tables(spark, data_dir).modeled("movies"))
-    return merge_film_delivery(warehouse, open_delivery(spark, data_dir, FILM_DELIVERIES["movies"]))
+    if not warehouse.modeled.has("movies"):
+        Tables(spark, data_dir).store("movies", warehouse, replace=False)
+    return merge_film_delivery(warehouse, open_delivery(spark, data_dir, FILM_DELIVERIES["movies"], export_times))
+
+
+def refresh_film_warehouse(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
+    """Apply the four later film deliveries to the stored tables and their views, and report how each table grew."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    start_film_warehouse(Tables(spark, data_dir), warehouse)
+    publish_views(warehouse, [INCOME_VS_BUDGET])
+    return refresh_films(warehouse, _film_deliveries(spark, data_dir), **options)
+
+
+def merge_indicator_releases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    files: Sequence[str] = (),
+    export_times: ExportTimes = None,
+) -> DataFrame:
+    """Keep the newest figure per indicator, country and year from the given `files`, or else the delivered ones."""
+    locations = files or [locate_delivery(spark, data_dir, INDICATOR_DELIVERY)]
+    return merge_releases(warehouse or Warehouse.temporary(spark), locations, export_times)
+
+
+def _film_deliveries(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {table: locate_delivery(spark, data_dir, name) for table, name in FILM_DELIVERIES.items()}

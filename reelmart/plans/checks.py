@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.analytics import credited
 from reelmart.modeling.cleaning import film_money
 from reelmart.modeling.indicators import FACT_KEYS
 from reelmart.modeling.lineage import Tables
@@ -49,6 +50,11 @@ def list_orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_credits(tables.staged("title_principals"), tables.staged("movies"), tables.staged("people"))
 
 
+def link_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each name in the films' director, writer and cast lists to a person, telling namesakes apart by credit."""
+    return credited.link_listed_names(*map(Tables(spark, data_dir).staged, ["movies", "people", "title_principals"]))
+
+
 def list_conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged films, people and ratings whose rows disagree, and the columns that they disagree in."""
     tables = Tables(spark, data_dir)

@@ -31,9 +31,11 @@ def clean_writers(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
     return _clean(spark, data_dir, "writers_clean", warehouse)
 
 
-def clean_movies(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def clean_movies(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, strict: bool = False
+) -> DataFrame:
     """Replace `movies_clean`: the films with both incomes, their money split into currencies and amounts."""
-    return _clean(spark, data_dir, "movies_clean", warehouse)
+    return _clean(spark, data_dir, "movies_clean", warehouse, strict)
 
 
 def clean_movie_countries(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -96,8 +98,10 @@ def list_known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_rows(people, known_titles, "name_id string, position bigint, title_id string")
 
 
-def _clean(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None) -> DataFrame:
+def _clean(
+    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None, strict: bool = False
+) -> DataFrame:
     warehouse, source = warehouse or Warehouse.temporary(spark), CLEANINGS[table].source
     if not warehouse.modeled.has(source):
-        Tables(spark, data_dir).store(source, warehouse)
-    return run_cleaning(warehouse, table)
+        Tables(spark, data_dir, warehouse).store(source, warehouse)
+    return run_cleaning(warehouse, table, strict=strict)

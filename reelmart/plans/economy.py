@@ -1,4 +1,7 @@
-"""Plans that set films against country indicators. Those that state a reporting view also publish it in the session."""
+"""Plans that set films against country indicators.
+
+Those that state a reporting view also publish it: for good in a `warehouse` if given one, and else in the session.
+"""
 
 from typing import Any
 
@@ -7,27 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.analytics import economy, views
 from reelmart.modeling.lineage import Tables
 from reelmart.sources.warehouse import Warehouse
+from reelmart.workflows.reporting import publish_alone
 
 
-def gdp_vs_budget_by_year(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def gdp_vs_budget_by_year(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
     """Set the GDP of one `country` (Mexico) against the mean budget and worldwide income of its films, by year."""
-    tables = Tables(spark, data_dir)
-    sources = {"movies_geo": tables.modeled("movies_geo"), "gdp": tables.staged("gdp_long")}
-    return views.GDP_VS_BUDGET.publish(sources, **options)
+    return _publish(views.GDP_VS_BUDGET, spark, data_dir, warehouse, **options)
 
 
-def gdp_vs_duration_by_year(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def gdp_vs_duration_by_year(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
     """Set the GDP of one `country` (the United States) against the mean running time of its films, by year."""
-    tables = Tables(spark, data_dir)
-    sources = {"movies_geo": tables.modeled("movies_geo"), "gdp": tables.staged("gdp_long")}
-    return views.GDP_VS_DURATION.publish(sources, **options)
+    return _publish(views.GDP_VS_DURATION, spark, data_dir, warehouse, **options)
 
 
-def population_vs_vote_by_year(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+def population_vs_vote_by_year(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+) -> DataFrame:
     """Set the population of one `country` (the United States) against the mean vote of its films, by year."""
-    tables = Tables(spark, data_dir)
-    sources = {"population": _population(tables), **{name: tables.modeled(name) for name in ("movies_geo", "ratings")}}
-    return views.POPULATION_VS_VOTE.publish(sources, **options)
+    return _publish(views.POPULATION_VS_VOTE, spark, data_dir, warehouse, **options)
 
 
 def flops_by_country_year(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -53,8 +57,8 @@ def population_vs_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def gdp_correlations(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Correlate each country's GDP with the running time, rating, budget and income of its films."""
     tables = Tables(spark, data_dir)
-    films, ratings = tables.modeled("movies_geo"), tables.modeled("ratings")
-    return economy.gdp_correlations(films, ratings, tables.staged("gdp_long"), **options)
+    films, ratings, gdp = tables.modeled("movies_geo"), tables.modeled("ratings"), tables.staged("gdp_long")
+    return economy.gdp_correlations(films, ratings, gdp, count_in=tables.with_copies("movies_geo"), **options)
 
 
 def fit_duration_on_gdp(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -71,6 +75,17 @@ def country_year_panel(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     return warehouse.reporting.write("country_year_panel", panel)
 
 
+def _publish(
+    view: views.View, spark: SparkSession, data_dir: str, warehouse: Warehouse | None, **parameters: Any
+) -> DataFrame:
+    if warehouse:
+        return publish_alone(view, data_dir, warehouse, **parameters)
+    tables = Tables(spark, data_dir)
+    indicators = {"gdp": lambda: tables.staged("gdp_long"), "population": lambda: _population(tables)}
+    sources = {name: indicators[name]() if name in indicators else tables.modeled(name) for name in view.tables}
+    return view.publish(sources, **parameters)
+
+
 def _population(tables: Tables) -> DataFrame:
     """As in the modeled table, population counts only for the countries that the GDP data knows."""
     return tables.staged("population_long").join(tables.staged("gdp_long"), "country_name", "left_semi")

@@ -42,24 +42,29 @@ def top_rated_in_genre(spark: SparkSession, data_dir: str, **options: Any) -> Da
 
 def actors_using_birth_name(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """List films with their actors who work under their birth name."""
-    tables = Tables(spark, data_dir)
-    return listings.people_using_birth_name(tables.modeled("movies"), tables.modeled("actors"), **options)
+    return _using_birth_name(Tables(spark, data_dir), "actor", **options)
 
 
 def us_writers_using_birth_name(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """List purely US films with their writers who work under their birth name."""
-    tables = Tables(spark, data_dir)
-    movies, writers = tables.modeled("movies"), tables.modeled("writers")
-    return listings.people_using_birth_name(movies, writers, country="USA", **options)
+    return _using_birth_name(Tables(spark, data_dir), "writer", country="USA", **options)
 
 
 def recent_directors_no_death_year(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """List recent films whose director, matched by name, has no recorded death year."""
     tables = Tables(spark, data_dir)
-    return listings.recent_directors_no_death_year(tables.modeled("movies"), tables.modeled("directors"), **options)
+    living, names = tables.role_rows("director", "death_year IS NULL"), tables.role_names("director")
+    return listings.recent_directors_no_death_year(tables.modeled("movies"), living, all_names=names, **options)
 
 
 def writers_rated_abroad(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """List writers with the ratings of their films that voters outside the US liked."""
     tables = Tables(spark, data_dir)
-    return listings.writers_rated_abroad(tables.modeled("writers"), tables.modeled("ratings"), **options)
+    keys = tables.modeled("writer_movie"), tables.with_copies("ratings")
+    return listings.writers_rated_abroad(tables.modeled("writers"), tables.modeled("ratings"), count_in=keys, **options)
+
+
+def _using_birth_name(tables: Tables, role: str, **options: Any) -> DataFrame:
+    people = tables.role_rows(role, "name = birth_name")
+    keys = tables.with_copies("movies"), tables.modeled(f"{role}_movie")
+    return listings.people_using_birth_name(tables.modeled("movies"), people, count_in=keys, **options)

@@ -55,10 +55,17 @@ def load_principals_csv(
 
 
 def load_inferred_csv(
-    spark: SparkSession, data_dir: str, *, delivery: str = "principals_csv", warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery: str = "principals_csv",
+    file_name: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load a delivery with no declared schema into the staging table of its name, under the detected types."""
+    """Load a delivery, or one file of it, into the staging table of the delivery's name, under detected types."""
     lines = open_delivery(spark, data_dir, delivery)
+    if file_name:
+        lines = lines.where(lines.file_name == file_name)
     return load_delivery(warehouse or Warehouse.temporary(spark), delivery, lines, infer_layout(lines))
 
 

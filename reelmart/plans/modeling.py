@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.modeling.indicators import fact_table, with_country
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.rows import stack
+from reelmart.quality.keys import INDICATOR_KEYS
 from reelmart.schemas import ROLES
 from reelmart.sources.warehouse import Warehouse
+from reelmart.workflows.builds import store_indicator_model
 from reelmart.workflows.concurrency import run_together
 
 
@@ -48,8 +50,11 @@ def model_bridges(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
 def model_countries(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, replace: bool = False
 ) -> DataFrame:
-    """Store the numbered country dimension. An existing one is only replaced on request."""
-    return Tables(spark, data_dir).store("countries", warehouse or Warehouse.temporary(spark), replace=replace)
+    """Store the numbered country dimension. An existing one is only replaced on request, along with its facts."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    if not replace:
+        warehouse.modeled.require_absent(list(INDICATOR_KEYS))
+    return store_indicator_model(Tables(spark, data_dir), warehouse)
 
 
 def model_gdp(

@@ -1,52 +1,43 @@
 """Plans that run a streaming job until it has caught up, or for good if given an interval as `every`.
 
-An input `<name>.parquet` that is a folder is read in place, and a later run on the same warehouse takes only the
-files that are new. Any other input is replayed once in several batches.
+Inputs are read in place, and a later run on the same warehouse takes only the files that are new. `bytes_per_batch`
+sets how much a batch reads at most.
 """
 
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart import schemas
 from reelmart.modeling.lineage import Tables
-from reelmart.sources import folders
-from reelmart.sources.deliveries import FILM_DELIVERIES, open_delivery
+from reelmart.sources.deliveries import FILM_DELIVERIES, locate_delivery
 from reelmart.sources.warehouse import Warehouse
-from reelmart.streaming.arrivals import read_arrivals, replay
+from reelmart.streaming.arrivals import delivery_feeds, parquet_feeds
 from reelmart.streaming.credit_checks import keep_credit_checks
 from reelmart.streaming.films import keep_films_clean
 from reelmart.streaming.ratings import keep_latest_ratings
 
 
 def stream_clean_movies(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, every: str | None = None, **options: Any
 ) -> DataFrame:
-    """Deduplicate and clean the staged films as they arrive, appending them to `movies_geo_live`."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    movies = _arrivals(warehouse, data_dir, "movies", Tables(spark, data_dir).staged("movies"))
-    return keep_films_clean(movies, warehouse, **options)
+    """Deduplicate and clean the films of `movies.parquet` as they arrive, appending them to `movies_geo_live`."""
+    movies = parquet_feeds(spark, f"{data_dir}/movies.parquet", schemas.MOVIES, **options)
+    return keep_films_clean(movies, warehouse or Warehouse.temporary(spark), every=every)
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, every: str | None = None, **options: Any
 ) -> DataFrame:
     """Keep each title's newest ratings in `ratings_live` as rating files arrive, some of them late."""
-    warehouse, delivery = warehouse or Warehouse.temporary(spark), FILM_DELIVERIES["ratings"]
-    lines = _arrivals(warehouse, data_dir, delivery, open_delivery(spark, data_dir, delivery))
-    return keep_latest_ratings(lines, warehouse, **options)
+    lines = delivery_feeds(spark, locate_delivery(spark, data_dir, FILM_DELIVERIES["ratings"]), **options)
+    return keep_latest_ratings(lines, warehouse or Warehouse.temporary(spark), every=every)
 
 
 def stream_credit_checks(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, **options: Any
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, every: str | None = None, **options: Any
 ) -> DataFrame:
     """Keep running counts, per category, of the arriving credits that name no known film or person."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    credits = _arrivals(warehouse, data_dir, "title_principals", tables.staged("title_principals"))
-    return keep_credit_checks(credits, tables.staged("movies"), tables.staged("people"), warehouse, **options)
-
-
-def _arrivals(warehouse: Warehouse, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    landing = f"{data_dir}/{name}.parquet"
-    if folders.is_folder(warehouse.spark, landing):
-        return read_arrivals(warehouse.spark, landing, rows.schema)
-    return replay(warehouse, name, rows)
+    credits = parquet_feeds(spark, f"{data_dir}/title_principals.parquet", schemas.TITLE_PRINCIPALS, **options)
+    return keep_credit_checks(credits, tables.staged("movies"), tables.staged("people"), warehouse, every=every)

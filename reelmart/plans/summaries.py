@@ -1,4 +1,7 @@
-"""Plans that summarise the catalogue. Those that state a reporting view also publish it in the session."""
+"""Plans that summarise the catalogue.
+
+Those that state a reporting view also publish it: for good in a `warehouse` if given one, and else in the session.
+"""
 
 from typing import Any
 
@@ -7,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.analytics import summaries, views
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.rows import preview
+from reelmart.sources.warehouse import Warehouse
+from reelmart.workflows.reporting import publish_alone
 
 
 def avg_budget_by_language(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -17,7 +22,7 @@ def avg_budget_by_language(spark: SparkSession, data_dir: str, **options: Any) -
 def max_duration_by_genre(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Find each genre's longest film among those with a cleaned actor row, where it is over 80 minutes."""
     tables = Tables(spark, data_dir)
-    films, actors = tables.modeled("movies_clean"), tables.role_titles("actor", cleaned=True)
+    films, actors = tables.with_copies("movies_clean"), tables.role_titles("actor", cleaned=True)
     return summaries.max_duration_by_genre(films, actors, **options)
 
 
@@ -62,24 +67,41 @@ def duration_by_decade(spark: SparkSession, data_dir: str, **options: Any) -> Da
     return summaries.duration_by_decade(Tables(spark, data_dir).modeled("movies"), **options)
 
 
+def ratings_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how voters of each sex and age group rate each genre, beside what all voters gave the same films."""
+    tables = Tables(spark, data_dir)
+    return summaries.ratings_by_audience(tables.with_copies("movies"), tables.modeled("ratings"))
+
+
 def income_vs_budget_by_genre(
-    spark: SparkSession, data_dir: str, *, limit: int | None = None, **options: Any
+    spark: SparkSession, data_dir: str, *, limit: int | None = None, warehouse: Warehouse | None = None, **options: Any
 ) -> DataFrame:
     """Compare mean US income with mean budget for the genres that earn more than 60,000 on average."""
-    sources = {"movies_clean": Tables(spark, data_dir).modeled("movies_clean")}
-    genres = views.INCOME_VS_BUDGET.publish(sources, **options)
+    genres = _publish_over_films(views.INCOME_VS_BUDGET, spark, data_dir, warehouse, **options)
     return preview(genres.withColumnRenamed("avg_gross_income", "avg_usa_gross_income"), limit)
 
 
-def genres_above_avg_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def genres_above_avg_budget(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Find the genres whose mean US income exceeds the mean budget of all films."""
-    return views.GENRES_ABOVE_AVG_BUDGET.publish({"movies_clean": Tables(spark, data_dir).modeled("movies_clean")})
+    return _publish_over_films(views.GENRES_ABOVE_AVG_BUDGET, spark, data_dir, warehouse)
 
 
-def max_ratings_by_writer(spark: SparkSession, data_dir: str, *, limit: int | None = None) -> DataFrame:
+def max_ratings_by_writer(
+    spark: SparkSession, data_dir: str, *, limit: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give the best US and non-US rating reached under each writer's name."""
+    if warehouse:
+        return preview(publish_alone(views.MAX_RATINGS_PER_WRITER, data_dir, warehouse), limit)
     tables = Tables(spark, data_dir)
-    credits, ratings = tables.modeled("writer_movie"), tables.modeled("ratings")
+    credits, ratings = tables.modeled("writer_movie"), tables.with_copies("ratings")
     writers = summaries.max_ratings_by_writer(tables.staged("people"), credits, ratings)
     writers.createOrReplaceTempView(views.MAX_RATINGS_PER_WRITER.name)
     return preview(writers, limit)
+
+
+def _publish_over_films(
+    view: views.View, spark: SparkSession, data_dir: str, warehouse: Warehouse | None, **parameters: Any
+) -> DataFrame:
+    if warehouse:
+        return publish_alone(view, data_dir, warehouse, **parameters)
+    return view.publish({"movies_clean": Tables(spark, data_dir).modeled("movies_clean")}, **parameters)

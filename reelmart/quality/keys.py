@@ -33,15 +33,16 @@ def check_modeled_keys(tables: Tables, names: Iterable[str] = tuple(MODELED_KEYS
 
 def film_links(tables: Tables) -> list[tuple[Key, Key]]:
     """The foreign keys among the film tables, as pairs of child and parent."""
-    staged = [
-        ("ratings", "movies", "title_id"),
-        ("title_principals", "movies", "title_id"),
-        ("title_principals", "people", "name_id"),
+    credits, cleaned = tables.staged("title_principals"), tables.role_titles(*ROLES, cleaned=True)
+    movies = _staged(tables, "movies", "title_id")
+    links = [
+        (_staged(tables, "ratings", "title_id"), movies),
+        (Key("title_principals", credits, "title_id"), movies),
+        (Key("title_principals", credits, "name_id"), _staged(tables, "people", "name_id")),
     ]
-    links = [(_staged(tables, child, key), _staged(tables, parent, key)) for child, parent, key in staged]
     for role in ROLES:
-        cleaned = Key(f"{role}s_clean", tables.role_titles(role, cleaned=True), "title_id", weight="count")
-        links.append((cleaned, _modeled(tables, f"{role}_movie", "title_id")))
+        child = Key(f"{role}s_clean", cleaned, "title_id", weight="count", where=f"category = '{role}'")
+        links.append((child, _bridge(tables, credits, role)))
     return links
 
 
@@ -58,13 +59,10 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
 
 def check_bridge_keys(tables: Tables) -> DataFrame:
     """Each bridge against each cleaned film table, with null keys apart from the `orphans` that name no film."""
-    report = check_links(
-        [
-            (_modeled(tables, f"{role}_movie", "title_id"), _modeled(tables, films, "title_id"))
-            for films in ("movies_clean", "movies_geo")
-            for role in ROLES
-        ]
-    )
+    credits = tables.staged("title_principals")
+    bridges = [_bridge(tables, credits, role) for role in ROLES]
+    films = [Key(table, tables.with_copies(table), "title_id") for table in ("movies_clean", "movies_geo")]
+    report = check_links([(bridge, parent) for parent in films for bridge in bridges])
     names = {"parent": "film_table", "child": "bridge", "child_rows": "bridge_rows", "dangling": "orphans"}
     return report.select("parent", "child", "child_rows", "null_keys", "dangling", "passed").withColumnsRenamed(names)
 
@@ -78,12 +76,9 @@ def check_actor_coverage(tables: Tables) -> DataFrame:
 
 def profile_cardinality(tables: Tables) -> DataFrame:
     """The rows and the distinct films and people of the credit table and of each bridge."""
-    return profile_keys(
-        [
-            *(_staged(tables, "title_principals", column) for column in CREDIT_IDS),
-            *(_modeled(tables, f"{role}_movie", column) for role in ROLES for column in CREDIT_IDS),
-        ]
-    )
+    credits = tables.staged("title_principals")
+    by_title = [Key("title_principals", credits, "title_id"), *(_bridge(tables, credits, role) for role in ROLES)]
+    return profile_keys([key._replace(column=column) for key in by_title for column in CREDIT_IDS])
 
 
 def orphan_credits(credits: DataFrame, movies: DataFrame, people: DataFrame) -> DataFrame:
@@ -110,5 +105,12 @@ def _staged(tables: Tables, table: str, column: str) -> Key:
     return Key(table, tables.staged(table), column)
 
 
+def _bridge(tables: Tables, credits: DataFrame, role: str) -> Key:
+    """The `title_id` of a role's bridge. One that is not stored is a part of `credits`, and shares their scan."""
+    if tables.is_stored(f"{role}_movie"):
+        return _modeled(tables, f"{role}_movie", "title_id")
+    return Key(f"{role}_movie", credits, "title_id", where=f"category = '{role}'")
+
+
 def _modeled(tables: Tables, table: str, column: str) -> Key:
     return Key(table, tables.modeled(table), column)

@@ -81,6 +81,7 @@ STAGED = {
 DELIVERY_LINES = schema_of(
     {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "exported_at": "timestamp", "line": "string"}
 )
+REJECTED_LINES = _derived(DELIVERY_LINES, ["line_id", "file_name", "line_no", "reason", "line"], reason="string")
 
 
 def _cleaned_films(country_columns: Iterable[str]) -> StructType:

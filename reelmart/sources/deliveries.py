@@ -2,18 +2,20 @@
 
 A delivery is either the CSV files themselves, or a Parquet archive of their lines in the `DELIVERY_LINES` schema.
 A field never spans lines, so one unclosed quote costs one line and large files are read in parallel.
+
+Read either way, lines have three more columns: the `file_path` that tells files of one name apart, `is_header`, and
+a `version` by which the line of the later export wins over another, and within an export the later line.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.csv_text import CsvLayout, is_header_of, line_defect, parse_line
-from reelmart.operators.rows import number_rows
 from reelmart.sources import folders
-from reelmart.sources.scratch import materialize
+from reelmart.sources.csv_files import ExportTimes, read_csv_files
 
 # The delivery that fills each staged film table, and the one delivery with a file for each indicator table.
 FILM_DELIVERIES = {
@@ -36,11 +38,6 @@ LAYOUTS = {
     "population_wide": CsvLayout(schemas.INDICATOR_WIDE, trailing_comma=True),
 }
 
-# Of two lines about one id, the one from the later export wins, and within an export the one that arrived later.
-LINE_VERSION = ("exported_at", "line_id")
-
-_MAX_LINES_PER_SPLIT = 2**33
-
 
 def locate_delivery(spark: SparkSession, data_dir: str, name: str) -> str:
     """The folder `name` of CSV files if `data_dir` has one, else the archive `name.parquet`."""
@@ -48,48 +45,27 @@ def locate_delivery(spark: SparkSession, data_dir: str, name: str) -> str:
     return files if folders.exists(spark, files) else f"{files}.parquet"
 
 
-def open_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def open_delivery(spark: SparkSession, data_dir: str, name: str, export_times: ExportTimes = None) -> DataFrame:
     """The lines of a data folder's delivery."""
-    return read_delivery(spark, locate_delivery(spark, data_dir, name))
+    return read_delivery(spark, locate_delivery(spark, data_dir, name), export_times)
 
 
-def read_delivery(spark: SparkSession, location: str) -> DataFrame:
-    """The lines at a location: an archive if its name ends in `.parquet`, else a CSV file, folder or glob."""
-    if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schemas.DELIVERY_LINES).parquet(location)
-    return read_csv_files(spark, location)
+def read_delivery(spark: SparkSession, location: str, export_times: ExportTimes = None) -> DataFrame:
+    """The lines of an archive, which has its own export times, or of a CSV file, folder or glob."""
+    if is_archive(location):
+        return archived_lines(spark.read.schema(schemas.DELIVERY_LINES).parquet(location))
+    return read_csv_files(spark, location, export_times)
 
 
-def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of CSV files, numbered without shuffling any of them.
+def is_archive(location: str) -> bool:
+    """Whether a location holds lines as Parquet instead of CSV files."""
+    return location.rstrip("/").endswith(".parquet")
 
-    A file's modification time is its `exported_at`, and `line_id` rises through all files in that order.
 
-    The size of each file split tells the later splits the line number they start at. Spark may cut files differently
-    on a second scan, such as after losing an executor, so the lines are first written down with their places.
-    """
-    split = ["exported_at", "file_path", "split_start"]
-    lines = materialize(
-        spark.read.text(location).selectExpr(
-            "_metadata.file_modification_time AS exported_at",
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-        )
-    )
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
-    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
-    splits = sizes.withColumns({"last_line_no": last_line_no, "file_name": file_name}).orderBy(*split)
-    # One row per split: no larger than the list of splits that Spark holds anyway to plan the scan.
-    return lines.join(F.broadcast(number_rows(splits, "split_number")), split).selectExpr(
-        f"split_number * {_MAX_LINES_PER_SPLIT} - (last_place - place) AS line_id",
-        "file_name",
-        "last_line_no - (last_place - place) AS line_no",
-        "exported_at",
-        "line",
-    )
+def archived_lines(archive: DataFrame) -> DataFrame:
+    """The rows of an archive as the lines of a delivery."""
+    version = "struct(exported_at, '' AS file, line_id AS position) AS version"
+    return archive.selectExpr("*", "file_name AS file_path", "line_no = 1 AS is_header", version)
 
 
 def indicator_file(lines: DataFrame, table: str) -> DataFrame:
@@ -99,7 +75,13 @@ def indicator_file(lines: DataFrame, table: str) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that should hold a row: all but headers and empty lines."""
-    return lines.where("line_no > 1 AND line != ''")
+    return lines.where("NOT is_header AND line != ''")
+
+
+def first_headers(lines: DataFrame, per: str) -> DataFrame:
+    """The header `line` that comes first for each value of the column `per`."""
+    first = F.min_by("line", F.struct("version.file", "version.position"))
+    return lines.where("is_header").groupBy(per).agg(first.alias("line"))
 
 
 def valid_rows(lines: DataFrame, layout: CsvLayout, *, keep: Sequence[str] = ()) -> DataFrame:
@@ -115,8 +97,8 @@ def rejected_lines(lines: DataFrame, layout: CsvLayout, *, check_headers: bool =
     With `check_headers`, a header that names other columns than the layout is listed too, with the reason `header`.
     Fields load by position, so that is the only sign of a file whose columns have moved.
     """
-    line, line_no = F.col("line"), F.col("line_no")
-    reason = F.when((line_no > 1) & (line != ""), line_defect(line, layout))
+    line, is_header = F.col("line"), F.col("is_header")
+    reason = F.when(~is_header & (line != ""), line_defect(line, layout))
     if check_headers:
-        reason = reason.when((line_no == 1) & ~is_header_of(line, layout), "header")
-    return lines.select("line_id", "file_name", "line_no", reason.alias("reason"), "line").where("reason IS NOT NULL")
+        reason = reason.when(is_header & ~is_header_of(line, layout), "header")
+    return lines.withColumn("reason", reason).where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.names)

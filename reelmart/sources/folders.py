@@ -28,6 +28,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    system, hadoop_path = file_system(spark, path)
+    if not system.exists(hadoop_path):
+        raise FileNotFoundError(f"there is no file {path}")
+    return system.getFileStatus(hadoop_path).getLen()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path`; none if it does not exist."""
     system, hadoop_path = file_system(spark, path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import csv_text
 from reelmart.schemas import schema_of
-from reelmart.sources.deliveries import data_lines
+from reelmart.sources.deliveries import data_lines, first_headers
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -15,14 +15,13 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     bigint, double and string that all of its values fit, and is a string if it has none.
     """
     place = ["source", "width", "index"]
-    headers = lines.where("line_no = 1").groupBy("source").agg(F.min_by("line", "line_id").alias("line"))
     evidence = (
         _fields(data_lines(lines))
         .withColumn("type", csv_text.narrowest_type(F.col("field")))
         .groupBy(*place)
         .agg(F.count("type").alias("value_count"), F.max("type").alias("type"))
     )
-    columns = _fields(headers).join(evidence, place, "left")
+    columns = _fields(first_headers(lines, "source")).join(evidence, place, "left")
     return columns.select(
         "source",
         F.expr("index + 1L AS position"),

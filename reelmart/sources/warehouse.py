@@ -2,7 +2,7 @@
 
 A table lives in `<warehouse>/<layer>/<table>/<version>`. Spark's own overwrite removes a table before it writes the
 new rows, so a stop in between loses both. Here new rows go to a new version, and the catalog turns to it only when
-it is complete. That also lets a table be rewritten from itself.
+it is complete. That also lets a table be rewritten from itself. A merge writes only changed rows (see `versions`).
 """
 
 import logging
@@ -18,12 +18,10 @@ from pyspark.sql.types import StructType
 
 from reelmart.sources import folders
 from reelmart.sources.scratch import new_folder
+from reelmart.sources.versions import StoredTable, visible, write_version
 
 LAYERS = ("staging", "quarantine", "modeled", "reporting")
 
-_VERSION_NAME = re.compile(r"v([0-9]{9})_[0-9a-f]+")
-# A version counts as complete by its `_SUCCESS` file, which some clusters turn off.
-_MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _log = logging.getLogger(__name__)
 
 
@@ -40,22 +38,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
-def current_version(spark: SparkSession, table_folder: str) -> str | None:
-    """The folder of a table's newest complete version, if it has one."""
-    newest_first = (f"{table_folder}/{name}" for name in reversed(_version_names(spark, table_folder)))
-    return next((folder for folder in newest_first if folders.exists(spark, f"{folder}/_SUCCESS")), None)
-
-
-def _next_version(spark: SparkSession, table_folder: str) -> str:
-    """An unused folder that sorts after all versions so far. The suffix keeps simultaneous writers apart."""
-    numbers = [int(_VERSION_NAME.match(name)[1]) for name in _version_names(spark, table_folder)]
-    return f"{table_folder}/v{max(numbers, default=0) + 1:09d}_{uuid.uuid4().hex[:8]}"
-
-
-def _version_names(spark: SparkSession, table_folder: str) -> list[str]:
-    return [name for name in folders.subfolders(spark, table_folder) if _VERSION_NAME.fullmatch(name)]
-
-
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a valid name: use a letter, then letters, digits and underscores")
@@ -73,22 +55,28 @@ class Namespace:
         self._own_versions: dict[str, list[str]] = defaultdict(list)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :folder", {"folder": folder})
         for table in folders.subfolders(spark, folder):
-            if version := current_version(spark, f"{folder}/{table}"):
+            if stored := StoredTable.find(spark, f"{folder}/{table}"):
                 self._require_own(table)
-                schema = spark.read.parquet(folders.first_file(spark, version, ".parquet")).schema
-                self._register(table, version, schema)
+                if stored.changes:
+                    self._register_with_changes(table, stored)
+                else:
+                    self._register(table, stored.base, stored.schema())
 
     def qualified(self, table: str) -> str:
         """The catalog name of a table or view."""
         return f"{self.name}.{_identifier(table)}"
 
+    def stored(self, table: str) -> StoredTable | None:
+        """The current folders of a table, or None if the table was never written."""
+        return StoredTable.find(self._spark, self._table_folder(table))
+
     def location(self, table: str) -> str | None:
-        """The folder that holds a table's current rows, or None if the table was never written."""
-        return current_version(self._spark, self._table_folder(table))
+        """The folder of a table's last full write, or None if the table was never written."""
+        return stored.base if (stored := self.stored(table)) else None
 
     def has(self, table: str) -> bool:
         """Whether a complete version of the table is stored."""
-        return self.location(table) is not None
+        return self.stored(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table or view."""
@@ -109,13 +97,19 @@ class Namespace:
         if not replace:
             self.require_absent([table])
         self._require_own(table)
-        version = _next_version(self._spark, self._table_folder(table))
-        rows.write.options(**options, **_MARK_COMPLETION).parquet(version)
-        self._register(table, version, rows.schema)
-        self._retire_own_versions(table, version)
+        version = write_version(rows, self._table_folder(table), **options)
+        self._register(table, version, visible(rows.schema))
+        self._retire_own_versions(version)
         _log.info("wrote %s to %s", self.qualified(table), version)
         return self._spark.table(self.qualified(table))
 
+    def write_changes(self, table: str, changes: DataFrame) -> None:
+        """Store all rows that changed since a table's last full write, all at once or not at all."""
+        stored = self.stored(table).with_changes(changes)
+        self._register_with_changes(table, stored)
+        self._retire_own_versions(stored.changes)
+        _log.info("wrote the changes of %s to %s", self.qualified(table), stored.changes)
+
     def create_empty(self, table: str, schema: StructType) -> None:
         """Store a new table without rows."""
         blank = self._spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names))
@@ -138,18 +132,30 @@ class Namespace:
         """Point the catalog at a version. The entry is external, so dropping it never touches a file."""
         name, catalog = self.qualified(table), self._spark.catalog
         if catalog.tableExists(name):
-            if self._spark.table(name).schema.simpleString() == schema.simpleString():
+            kind = "VIEW" if self._is_view(name) else "TABLE"
+            if kind == "TABLE" and self._spark.table(name).schema.simpleString() == schema.simpleString():
                 self._spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": version})
                 return
-            self._spark.sql(f"DROP TABLE {name}")
+            self._spark.sql(f"DROP {kind} {name}")
         catalog.createTable(name, path=version, source="parquet", schema=schema.toNullable(), description=self._mark)
 
-    def _retire_own_versions(self, table: str, newest: str) -> None:
-        """Keep the last two versions that this run wrote, so that a long stream does not fill the disk.
+    def _register_with_changes(self, table: str, stored: StoredTable) -> None:
+        """Show a table with changes as the view that applies them."""
+        name, catalog = self.qualified(table), self._spark.catalog
+        if catalog.tableExists(name) and not self._is_view(name):
+            self._spark.sql(f"DROP TABLE {name}")
+        mark = self._mark.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{mark}' AS {stored.query()}")
+
+    def _is_view(self, name: str) -> bool:
+        return self._spark.catalog.getTable(name).tableType == "VIEW"
+
+    def _retire_own_versions(self, newest: str) -> None:
+        """Keep the last two versions that this run wrote to a folder, so that a long stream does not fill the disk.
 
         The one before the newest stays for readers that are still on it. Versions of other runs are never removed.
         """
-        versions = self._own_versions[table]
+        versions = self._own_versions[newest.rpartition("/")[0]]
         versions.append(newest)
         if len(versions) > 2:
             system, superseded = folders.file_system(self._spark, versions.pop(0))

@@ -1,64 +1,87 @@
-"""Streams of arriving Parquet files, and the running of streaming queries."""
+"""Arriving files as streams. They are read where they lie, and a job takes each file once however late it comes."""
 
-import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from reelmart.sources.warehouse import Namespace, Warehouse
+from reelmart import schemas
+from reelmart.sources import folders
+from reelmart.sources.csv_files import ExportTimes, number_lines, split_reader, with_origin
+from reelmart.sources.deliveries import archived_lines, is_archive
+from reelmart.sources.warehouse import Warehouse
 
-BACKLOG_BATCHES = 3
+# A batch takes new files up to this size in all, but at least one.
+BYTES_PER_BATCH = 2**33
 
-_POLL_SECONDS = 1
+# Spark never parts a file between batches. A source that is one lone file is therefore streamed in so many shares.
+LONE_FILE_BATCHES = 3
 
+# By default, Spark ignores a file that is a week older than the newest it has seen.
+_MAX_FILE_AGE = "36500d"
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, as a stream under a declared schema.
-
-    By default, batches are sized to get through the files that are there now in about `BACKLOG_BATCHES`.
-    """
-    if files_per_batch is None:
-        backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
-        files_per_batch = max(1, math.ceil(backlog / BACKLOG_BATCHES))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream that keeps its progress under a name of its own, and the step that completes each of its batches."""
 
-def replay(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """A table that is not a folder of arriving files as a stream of several batches, to backfill a job with.
-
-    The rows are laid out once as the files of the staging table `<name>_arrivals`, so a restarted job finds the same
-    files again.
-    """
-    table = f"{name}_arrivals"
-    if not warehouse.staging.has(table):
-        warehouse.staging.write(table, rows, maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
-    return read_arrivals(warehouse.spark, warehouse.staging.location(table), rows.schema)
+    name: str
+    stream: DataFrame
+    complete: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    can_grow: bool = True
 
 
-def stream_writer(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress in the warehouse under `name`.
+def parquet_feeds(
+    spark: SparkSession, location: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> list[Feed]:
+    """The Parquet files that are in a folder or arrive there, or a lone file, under a declared schema.
 
-    It ends once it has caught up, or keeps looking for new input if `every` is an interval such as `5 minutes`.
+    A lone file that is replaced by one of another size has arrived anew.
+    """
+    reader = _reader(spark, bytes_per_batch).schema(schema)
+    if folders.is_folder(spark, location):
+        return [Feed("files", reader.parquet(location))]
+    # A stream needs a folder or a pattern, and braces make a pattern of a name.
+    folder, _, name = folders.absolute(spark, location).rpartition("/")
+    rows, size = reader.parquet(f"{folder}/{{{name}}}"), folders.size(spark, location)
+    shares = [rows.where(f"_metadata.row_index % {LONE_FILE_BATCHES} = {share}") for share in range(LONE_FILE_BATCHES)]
+    return [Feed(f"share_{number}_of_{size}_bytes", share, can_grow=False) for number, share in enumerate(shares)]
+
+
+def delivery_feeds(
+    spark: SparkSession, location: str, bytes_per_batch: int = BYTES_PER_BATCH, export_times: ExportTimes = None
+) -> list[Feed]:
+    """The lines of the CSV files that are in a folder or arrive there, or those of an archive of lines."""
+    if is_archive(location):
+        feeds = parquet_feeds(spark, location, schemas.DELIVERY_LINES, bytes_per_batch)
+        return [replace(feed, complete=archived_lines) for feed in feeds]
+    text = with_origin(_reader(split_reader(spark), bytes_per_batch).text(location))
+    return [Feed("csv_files", text, partial(number_lines, export_times=export_times))]
+
+
+def consume(
+    feeds: Sequence[Feed], warehouse: Warehouse, job: str, take: Callable[[DataFrame, str], None], every: str | None
+) -> None:
+    """Hand `take` each batch with a name that only a rerun of that batch has, keeping progress in the warehouse.
+
+    This ends once it has caught up, or keeps looking for new files if `every` is an interval such as `5 minutes`.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/progress/{name}")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
+    def take_from(feed: Feed, batch: DataFrame, number: int) -> None:
+        take(feed.complete(batch), f"{feed.name}/{number}")
 
-def append_to_table(writer: DataStreamWriter, namespace: Namespace, table: str, schema: StructType) -> StreamingQuery:
-    """Start appending a stream to a table, which is created empty if it is missing. Each batch lands exactly once."""
-    if not namespace.has(table):
-        namespace.create_empty(table, schema)
-    return writer.format("parquet").toTable(namespace.qualified(table))
+    for feed in feeds:
+        trigger = {"processingTime": every} if every and feed.can_grow else {"availableNow": True}
+        writer = feed.stream.writeStream.trigger(**trigger).foreachBatch(partial(take_from, feed))
+        query = writer.start(checkpointLocation=f"{warehouse.folder}/progress/{job}/{feed.name}")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
-    try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_MAX_FILE_AGE)

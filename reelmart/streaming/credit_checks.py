@@ -1,59 +1,52 @@
 """Running counts of the arriving credits that name no known film or person."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.rows import union_all
 from reelmart.schemas import schema_of
 from reelmart.sources.warehouse import Warehouse
-from reelmart.streaming.arrivals import await_all, stream_writer
+from reelmart.streaming.arrivals import Feed, consume
 
 TABLE = "credit_checks"
 
-_COUNTS = ("credits", "without_film", "without_person")
-_SCHEMA = schema_of({"category": "string", **dict.fromkeys([*_COUNTS, "last_batch"], "bigint")})
+_COUNTS = {"credits": "is_film", "without_film": "is_film AND unknown", "without_person": "NOT is_film AND unknown"}
+_SCHEMA = schema_of({"category": "string", **dict.fromkeys(_COUNTS, "bigint"), "last_batch": "string"})
 
 
 def keep_credit_checks(
-    credits: DataFrame, movies: DataFrame, people: DataFrame, warehouse: Warehouse, *, every: str | None = None
+    credits: Sequence[Feed], movies: DataFrame, people: DataFrame, warehouse: Warehouse, *, every: str | None = None
 ) -> DataFrame:
-    """Check a stream of credits against fixed films and people, and return the stored counts per category."""
+    """Check arriving credits against fixed films and people, and return the stored counts per category."""
     if not warehouse.quarantine.has(TABLE):
         warehouse.quarantine.create_empty(TABLE, _SCHEMA)
     # Cached as partitioned by id, so that a batch shuffles only its own ids.
-    title_ids = movies.select("title_id").distinct().persist()
-    name_ids = people.select("name_id").distinct().persist()
-
-    def check_batch(batch: DataFrame, batch_id: int) -> None:
-        add_batch(count_orphans(batch, title_ids, name_ids), batch_id, warehouse)
-
+    ids = movies.selectExpr("true AS is_film", "title_id AS id").union(people.selectExpr("false", "name_id"))
+    known = ids.distinct().persist()
     try:
-        await_all(stream_writer(credits, warehouse, TABLE, every).foreachBatch(check_batch).start())
+        consume(credits, warehouse, TABLE, lambda batch, name: _add(count_orphans(batch, known), name, warehouse), every)
     finally:
-        title_ids.unpersist()
-        name_ids.unpersist()
+        known.unpersist()
     return warehouse.quarantine.read(TABLE).drop("last_batch")
 
 
-def count_orphans(credits: DataFrame, title_ids: DataFrame, name_ids: DataFrame) -> DataFrame:
-    """Rows of a `category` and one of the three counts. They add up to the counts of that category's credits."""
-    by_title = credits.groupBy("category", "title_id").count()
-    by_name = credits.groupBy("category", "name_id").count()
-    counted = {
-        "credits": credits.groupBy("category").count(),
-        "without_film": by_title.join(title_ids, "title_id", "left_anti"),
-        "without_person": by_name.join(name_ids, "name_id", "left_anti"),
-    }
-    return union_all(rows.select("category", F.col("count").alias(name)) for name, rows in counted.items())
+def count_orphans(credits: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of a `category` and the three counts, from one pass. They add up to the counts of that category's credits."""
+    named = credits.selectExpr("category", "stack(2, true, title_id, false, name_id) AS (is_film, id)")
+    flagged = known.withColumn("found", F.lit(True))
+    per_id = named.groupBy("category", "is_film", "id").count().join(flagged, ["is_film", "id"], "left")
+    counts = [f"if({test}, count, 0) AS {name}" for name, test in _COUNTS.items()]
+    return per_id.withColumn("unknown", F.col("found").isNull()).selectExpr("category", *counts)
 
 
-def add_batch(counts: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+def _add(counts: DataFrame, batch: str, warehouse: Warehouse) -> None:
     """Add one batch's counts to the stored ones, unless a run that was stopped had added them already.
 
-    The batch number is stored in the same write as the totals, so the two never disagree.
+    The batch's name is stored in the same write as the totals, so the two never disagree.
     """
     stored = warehouse.quarantine.read(TABLE)
-    if stored.where(F.col("last_batch") >= batch_id).isEmpty():
+    if stored.where(F.col("last_batch") == batch).isEmpty():
         both = stored.drop("last_batch").unionByName(counts)
-        totals = both.groupBy("category").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
-        warehouse.quarantine.write(TABLE, totals.withColumn("last_batch", F.lit(batch_id).cast("bigint")))
+        totals = both.groupBy("category").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        warehouse.quarantine.write(TABLE, totals.withColumn("last_batch", F.lit(batch)))

@@ -1,40 +1,31 @@
 """Deduplicating and cleaning films as they arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelmart import schemas
 from reelmart.functions.keys import row_fingerprint
-from reelmart.modeling.cleaning import INCOMES, clean_movies, split_countries, with_values
+from reelmart.modeling.cleaning import clean_movies, split_countries
 from reelmart.sources.warehouse import Warehouse
-from reelmart.streaming.arrivals import append_to_table, await_all, stream_writer
+from reelmart.streaming.arrivals import Feed, consume
+from reelmart.workflows.increments import append_unseen
 
 TABLE = "movies_geo_live"
 
 
-def keep_films_clean(movies: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> DataFrame:
-    """Append each new film of a stream to a table in the layout of `movies_geo`, and return the table's rows."""
-    cleaned = split_countries(clean_movies(drop_streamed_copies(with_values(movies, INCOMES))))
-    writer = stream_writer(cleaned, warehouse, TABLE, every)
-    await_all(append_to_table(writer, warehouse.modeled, TABLE, schemas.MOVIES_GEO))
-    return warehouse.modeled.read(TABLE)
-
+def keep_films_clean(movies: Sequence[Feed], warehouse: Warehouse, *, every: str | None = None) -> DataFrame:
+    """Append each new film to a table in the layout of `movies_geo`, and return the table's rows.
 
-def drop_streamed_copies(stream: DataFrame) -> DataFrame:
-    """The rows of a stream that equal no earlier row.
-
-    A copy may come any time later, so there is no watermark; the state is 32 bytes per distinct row. Spark shuffles
-    every row to its state as it is, which would send a flood of copies to one task. So copies that are read together
-    are thinned out first.
+    A copy may come any time later. So each stored row keeps a 32-byte fingerprint of the row that it was cleaned from.
     """
+    if not warehouse.modeled.has(TABLE):
+        warehouse.modeled.create_empty(TABLE, schemas.MOVIES_GEO)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fingerprints = batch["_fingerprint"]
-            yield batch.take(pc.index_in(pc.unique(fingerprints), value_set=fingerprints))
+    def append(batch: DataFrame, _: str) -> None:
+        marked = batch.withColumn("fingerprint", row_fingerprint(schemas.MOVIES))
+        cleaned = split_countries(clean_movies(marked, keep=["fingerprint"]), keep=["fingerprint"])
+        append_unseen(warehouse.modeled, TABLE, cleaned, cleaned.fingerprint)
 
-    marked = stream.withColumn("_fingerprint", row_fingerprint(stream.schema))
-    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["_fingerprint"]).drop("_fingerprint")
+    consume(movies, warehouse, TABLE, append, every)
+    return warehouse.modeled.read(TABLE)

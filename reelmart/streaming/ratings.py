@@ -1,36 +1,35 @@
 """Keeping each title's newest ratings as rating files arrive, in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelmart.operators.merge import newest_per_key, upsert
-from reelmart.sources.deliveries import LAYOUTS, LINE_VERSION, rejected_lines, valid_rows
-from reelmart.sources.scratch import Scratch
+from reelmart import schemas
+from reelmart.sources.deliveries import LAYOUTS, rejected_lines, valid_rows
 from reelmart.sources.warehouse import Warehouse
-from reelmart.streaming.arrivals import append_to_table, await_all, stream_writer
+from reelmart.streaming.arrivals import Feed, consume
+from reelmart.workflows.increments import append_unseen, merge_into, rows_with_history
 
 TABLE = "ratings_live"
 
+_KEY = ["title_id"]
+
 
-def keep_latest_ratings(lines: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> DataFrame:
-    """Upsert a stream of delivered rating lines into a table with one row per title, and return its rows.
+def keep_latest_ratings(lines: Sequence[Feed], warehouse: Warehouse, *, every: str | None = None) -> DataFrame:
+    """Upsert delivered rating lines into a table with one row per title, and return its rows with their export time.
 
     Invalid lines are appended to the quarantine table of the same name.
     """
-    layout = LAYOUTS["ratings"]
-    ratings = valid_rows(lines, layout, keep=LINE_VERSION)
-    rejected = rejected_lines(lines, layout, check_headers=True)
-    if not warehouse.modeled.has(TABLE):
-        warehouse.modeled.create_empty(TABLE, ratings.schema)
-
-    merging = stream_writer(ratings, warehouse, TABLE, every)
-    merging = merging.foreachBatch(lambda batch, _: merge_batch(batch, warehouse))
-    rejecting = stream_writer(rejected, warehouse, f"{TABLE}_rejected", every)
-    await_all(append_to_table(rejecting, warehouse.quarantine, TABLE, rejected.schema), merging.start())
-    return warehouse.modeled.read(TABLE).drop("line_id")
-
-
-def merge_batch(ratings: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert one batch. Rows carry their version, so a batch that is late or is run again does no harm."""
-    with Scratch(warehouse.spark, "ratings-batch") as scratch:
-        updates = scratch.save(newest_per_key(ratings, "title_id", LINE_VERSION)).where("title_id IS NOT NULL")
-        warehouse.modeled.write(TABLE, upsert(warehouse.modeled.read(TABLE), updates, "title_id", LINE_VERSION))
+    for layer, schema in ((warehouse.modeled, schemas.RATINGS), (warehouse.quarantine, schemas.REJECTED_LINES)):
+        if not layer.has(TABLE):
+            layer.create_empty(TABLE, schema)
+
+    def merge(batch: DataFrame, _: str) -> None:
+        rejected = rejected_lines(batch, LAYOUTS["ratings"], check_headers=True)
+        append_unseen(warehouse.quarantine, TABLE, rejected, F.struct("file_name", "line_id"))
+        merge_into(warehouse.modeled, TABLE, valid_rows(batch, LAYOUTS["ratings"], keep=["version"]), _KEY)
+
+    consume(lines, warehouse, TABLE, merge, every)
+    current = rows_with_history(warehouse.modeled, TABLE, _KEY)
+    return current.select(*schemas.RATINGS.names, "_version.exported_at")

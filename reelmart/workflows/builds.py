@@ -1,28 +1,28 @@
 """Building the film and the indicator half of the warehouse, from CSV deliveries to finished tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelmart.modeling.indicators import FACT_KEYS
+from reelmart.modeling.cleaning import CLEANINGS
+from reelmart.modeling.indicators import FACT_KEYS, fact_table
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.integrity import Key, check_links, profile_keys
 from reelmart.quality.keys import INDICATOR_KEYS, STAGED_KEYS, check_modeled_keys, indicator_links
 from reelmart.schemas import ROLES
-from reelmart.sources.deliveries import INDICATOR_TABLES, indicator_file, read_delivery
+from reelmart.sources.deliveries import INDICATOR_TABLES, indicator_file, is_archive, read_delivery
 from reelmart.sources.warehouse import Warehouse, WarehouseError
 from reelmart.workflows.cleaning import run_cleaning
 from reelmart.workflows.concurrency import run_together
 from reelmart.workflows.loading import load_deliveries
 
-_MODELED_FILM_TABLES = (
-    "movies",
-    "movies_clean",
-    "movies_geo",
-    "ratings",
-    *(table for role in ROLES for table in (f"{role}s", f"{role}s_clean", f"{role}_movie")),
-)
+# The modeled film tables in independent chains, each table after the one that it is made from.
+_MOVIE_CHAINS = [("movies", "movies_clean", "movies_geo")]
+_RATING_CHAINS = [("ratings",)]
+_PEOPLE_CHAINS = [chain for role in ROLES for chain in ((f"{role}s", f"{role}s_clean"), (f"{role}_movie",))]
+FILM_CHAINS = _MOVIE_CHAINS + _RATING_CHAINS + _PEOPLE_CHAINS
+MODELED_FILM_TABLES = [table for chain in FILM_CHAINS for table in chain]
 
 
 class IntegrityError(WarehouseError):
@@ -36,63 +36,76 @@ def build_films(
     people: str,
     ratings: str,
     title_principals: str,
+    layouts: Mapping[str, str] | None = None,
     max_rejected: int | None = None,
+    strict: bool = False,
     dump: bool = False,
 ) -> DataFrame:
     """Load, model and clean the four film deliveries at the given locations, replacing all 17 tables.
 
     Films, ratings and people are three branches that run side by side; if one fails, the others still finish.
-    A delivery with more than `max_rejected` bad lines fails its branch. `dump` turns on the cleaning jobs' text dumps.
+    `layouts` gives a table a JSON schema file or `detect`. A delivery with more than `max_rejected` bad lines fails
+    its branch, as does malformed money if `strict`. `dump` turns on the cleaning jobs' text dumps.
     Returns each table's `row_count`, and as `id_count` its number of distinct films (for `people`, of people).
     """
     spark = warehouse.spark
-    tables = Tables(spark, warehouse.folder)
 
-    def load(**locations: str) -> None:
+    def branch(chains: Sequence[Sequence[str]], **locations: str) -> None:
         deliveries = {table: read_delivery(spark, location) for table, location in locations.items()}
-        load_deliveries(warehouse, deliveries, max_rejected)
-
-    def model_and_clean(modeled: str, *cleaned: str) -> None:
-        tables.store(modeled, warehouse)
-        for table in cleaned:
-            run_cleaning(warehouse, table, dump=dump)
+        load_deliveries(warehouse, deliveries, max_rejected, layouts)
+        run_together(spark, [partial(store_chain, warehouse, chain, strict=strict, dump=dump) for chain in chains])
 
-    def film_branch() -> None:
-        load(movies=movies)
-        model_and_clean("movies", "movies_clean", "movies_geo")
-
-    def rating_branch() -> None:
-        load(ratings=ratings)
-        tables.store("ratings", warehouse)
+    branches = [
+        partial(branch, _MOVIE_CHAINS, movies=movies),
+        partial(branch, _RATING_CHAINS, ratings=ratings),
+        partial(branch, _PEOPLE_CHAINS, people=people, title_principals=title_principals),
+    ]
+    run_together(spark, branches)
+    staged_ids = {**STAGED_KEYS, "title_principals": "title_id"}
+    return _report(warehouse, staged_ids, dict.fromkeys(MODELED_FILM_TABLES, "title_id"), "id_count")
 
-    def people_branch() -> None:
-        load(people=people, title_principals=title_principals)
-        roles = [partial(model_and_clean, f"{role}s", f"{role}s_clean") for role in ROLES]
-        bridges = [partial(tables.store, f"{role}_movie", warehouse) for role in ROLES]
-        run_together(spark, roles + bridges)
 
-    run_together(spark, [film_branch, rating_branch, people_branch])
-    staged_ids = {**STAGED_KEYS, "title_principals": "title_id"}
-    return _report(warehouse, staged_ids, dict.fromkeys(_MODELED_FILM_TABLES, "title_id"), "id_count")
+def store_chain(warehouse: Warehouse, chain: Sequence[str], *, strict: bool = False, dump: bool = False) -> None:
+    """Make modeled and cleaned tables anew from the warehouse's own, one after the other."""
+    for table in chain:
+        if table in CLEANINGS:
+            run_cleaning(warehouse, table, dump=dump, strict=strict)
+        else:
+            Tables(warehouse.spark, warehouse.folder).store(table, warehouse)
 
 
 def build_indicators(
-    warehouse: Warehouse, delivery: str, *, replace: bool = False, max_rejected: int | None = None
+    warehouse: Warehouse,
+    delivery: str | None = None,
+    *,
+    files: Mapping[str, str] | None = None,
+    layouts: Mapping[str, str] | None = None,
+    replace: bool = False,
+    max_rejected: int | None = None,
 ) -> DataFrame:
-    """Load the four indicator files at `delivery`, build the countries and both fact tables, and check their keys.
+    """Load the four indicator files, build the countries and both fact tables, and check their keys.
+
+    `files` gives the location of a table's file, whatever its name; any other is `<table>.csv` of `delivery`. A CSV
+    file that is missing is an error. `layouts` gives a table a JSON schema file or `detect`, as for a new year column.
 
     A rebuild may give countries other ids, so existing modeled tables are only replaced on request; otherwise the job
     stops before it writes anything. A file with more than `max_rejected` bad lines stops it before any modeling.
     Returns each table's `row_count` and `country_count`.
     """
-    spark = warehouse.spark
+    spark, files = warehouse.spark, files or {}
+    if set(files) - set(INDICATOR_TABLES) or (delivery is None and set(files) != set(INDICATOR_TABLES)):
+        raise ValueError(f"files are for the tables {INDICATOR_TABLES}, and without a delivery each needs one")
     if not replace:
         warehouse.modeled.require_absent(list(INDICATOR_KEYS))
 
-    lines = read_delivery(spark, delivery)
-    load_deliveries(warehouse, {table: indicator_file(lines, table) for table in INDICATOR_TABLES}, max_rejected)
+    def lines_of(table: str) -> DataFrame:
+        if table not in files and is_archive(delivery):
+            return indicator_file(read_delivery(spark, delivery), table)
+        return read_delivery(spark, files.get(table, f"{delivery}/{table}.csv"))
+
+    load_deliveries(warehouse, {table: lines_of(table) for table in INDICATOR_TABLES}, max_rejected, layouts)
     tables = Tables(spark, warehouse.folder)
-    store_indicator_model(tables, warehouse)
+    store_indicator_model(tables, warehouse, list(FACT_KEYS))
 
     checks = [check_modeled_keys(tables, INDICATOR_KEYS), check_links(indicator_links(tables))]
     failed_keys, failed_links = run_together(spark, [check.where("NOT passed").collect for check in checks])
@@ -102,10 +115,23 @@ def build_indicators(
     return _report(warehouse, staged_ids, dict.fromkeys(INDICATOR_KEYS, "country_id"), "country_count")
 
 
-def store_indicator_model(tables: Tables, warehouse: Warehouse) -> None:
-    """Replace the countries and then both fact tables, which take their ids from the stored countries."""
-    tables.store("countries", warehouse)
-    run_together(warehouse.spark, [partial(tables.store, facts, warehouse) for facts in FACT_KEYS])
+def store_indicator_model(tables: Tables, warehouse: Warehouse, facts: Sequence[str] = ()) -> DataFrame:
+    """Replace the countries and return them. Then make `facts`, and any stored fact table, with their new ids.
+
+    If an id changes its country, stored facts are emptied first. A stop halfway then leaves none on a wrong country.
+    """
+    modeled, countries = warehouse.modeled, tables.derive("countries")
+    stored_facts = [table for table in FACT_KEYS if modeled.has(table)]
+    if stored_facts and not (modeled.has("countries") and modeled.read("countries").subtract(countries).isEmpty()):
+        for table in stored_facts:
+            modeled.write(table, modeled.read(table).limit(0))
+    countries = modeled.write("countries", countries)
+
+    def store(table: str) -> None:
+        modeled.write(table, fact_table(tables.staged(f"{table}_long"), countries, table))
+
+    run_together(warehouse.spark, [partial(store, table) for table in {*facts, *stored_facts}])
+    return countries
 
 
 def _report(warehouse: Warehouse, staged: Mapping[str, str], modeled: Mapping[str, str], counted: str) -> DataFrame:

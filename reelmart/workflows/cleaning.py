@@ -1,5 +1,6 @@
 """The job that makes any of the five cleaned tables, and its trial run."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,16 @@ from reelmart.workflows.concurrency import run_together
 TRIAL_ROWS = 50
 
 
-def run_cleaning(warehouse: Warehouse, table: str, *, dump: bool = True) -> DataFrame:
+def run_cleaning(warehouse: Warehouse, table: str, *, dump: bool = True, strict: bool = False) -> DataFrame:
     """Create or replace a cleaned table from its stored source, under its declared schema, and return its rows.
 
     With `dump`, the input and output rows are also written as text under `dumps/<table>/<start time>`.
     Cleaning the films lists the money texts it could not read in the quarantine table `<table>_malformed_money`.
+    With `strict`, any such text also fails the job, and the cleaned table stays as it was.
     """
     cleaning = CLEANINGS[table]
+    if strict and cleaning.parses_money:
+        cleaning = replace(cleaning, clean=partial(cleaning.clean, strict=True))
     source = with_values(warehouse.modeled.read(cleaning.source), cleaning.required)
     return _clean_into(warehouse, table, cleaning, source, dump)
 

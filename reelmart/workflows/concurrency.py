@@ -13,7 +13,7 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps side by side and return their results. A failure is raised only after every step has ended."""
     steps = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         runs = [pool.submit(step) for step in steps]
     failures = [error for run in runs if (error := run.exception())]
     if failures:

@@ -1,40 +1,81 @@
-"""Bringing the film table up to date from later deliveries."""
+"""Bringing the stored film tables up to date from later deliveries, which may come in any order or twice."""
+
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelmart.operators.joins import flag_matching
-from reelmart.operators.merge import newest_per_key, upsert
-from reelmart.sources.deliveries import LAYOUTS, LINE_VERSION
-from reelmart.sources.scratch import materialize
+from reelmart.modeling.lineage import Tables
+from reelmart.operators.integrity import Key, profile_keys
+from reelmart.sources.csv_files import ExportTimes
+from reelmart.sources.deliveries import LAYOUTS, read_delivery
 from reelmart.sources.warehouse import Warehouse
-from reelmart.workflows.loading import load_delivery
+from reelmart.workflows.builds import FILM_CHAINS, MODELED_FILM_TABLES, store_chain
+from reelmart.workflows.concurrency import run_together
+from reelmart.workflows.increments import has_merges, merge_into, rows_with_history
+from reelmart.workflows.loading import choose_layout, load_delivery
+
+UPDATE_KEYS = {
+    "movies": ["title_id"],
+    "people": ["name_id"],
+    "ratings": ["title_id"],
+    "title_principals": ["title_id", "ordering"],
+}
 
-TABLE = "movies_current"
+_STARTING_SIZES = "film_table_starting_sizes"
 
 
-def start_film_table(warehouse: Warehouse, movies: DataFrame) -> None:
-    """Store the modeled films as the starting point for merges, unless there is one already.
+def merge_film_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Merge a delivery's lines into the modeled table `movies`, and return its rows with the `action` behind each.
 
-    Beside a film's columns, the table keeps the `action` that put each row there and the version of the line it came
-    from. Starting rows have no version, which makes them older than any delivery.
+    The newest line of a title replaces all its rows (`updated`), or is added if the starting table lacked the title
+    (`inserted`); other rows are `kept`. Invalid lines go to the quarantine table `movies_updates`.
     """
-    if not warehouse.modeled.has(TABLE):
-        origin = ["CAST(NULL AS timestamp) AS exported_at", "CAST(NULL AS bigint) AS line_id", "'kept' AS action"]
-        warehouse.modeled.write(TABLE, movies.selectExpr("*", *origin))
+    key = UPDATE_KEYS["movies"]
+    updates = load_delivery(warehouse, "movies_updates", lines, LAYOUTS["movies"], keep=["version"])
+    merge_into(warehouse.modeled, "movies", updates, key)
+    merged = rows_with_history(warehouse.modeled, "movies", key)
+    return merged.selectExpr("* EXCEPT (_version, _action)", "coalesce(_action, 'kept') AS action")
 
 
-def merge_film_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Merge a delivery's lines into the film table and return its rows.
+def start_film_warehouse(tables: Tables, warehouse: Warehouse) -> None:
+    """Store those of the staged and modeled film tables that the warehouse does not hold yet."""
+    unstaged = [table for table in UPDATE_KEYS if not warehouse.staging.has(table)]
+    run_together(warehouse.spark, [partial(warehouse.staging.write, table, tables.staged(table)) for table in unstaged])
+    unmodeled = [[table for table in chain if not warehouse.modeled.has(table)] for chain in FILM_CHAINS]
+    run_together(warehouse.spark, [partial(store_chain, warehouse, chain) for chain in unmodeled])
 
-    The newest line of a title replaces all its rows (`updated`), or is added if the starting table lacked the title
-    (`inserted`). Deliveries may come in any order or twice. Invalid lines go to the quarantine table `movie_updates`.
+
+def refresh_films(
+    warehouse: Warehouse,
+    deliveries: Mapping[str, str],
+    *,
+    layouts: Mapping[str, str] | None = None,
+    export_times: ExportTimes = None,
+    max_rejected: int | None = None,
+) -> DataFrame:
+    """Merge the delivery at each location into its staging table, then model and clean the film tables anew.
+
+    The line with the latest export time wins per key, whenever it arrived. Invalid lines go to the quarantine table
+    `<table>_updates`, and `layouts` is as for `choose_layout`. Returns each modeled table's rows before any merge and
+    now, and its distinct films now.
     """
-    delivered = load_delivery(warehouse, "movie_updates", lines, LAYOUTS["movies"], keep=LINE_VERSION)
-    newest = newest_per_key(delivered.where("title_id IS NOT NULL"), "title_id", LINE_VERSION)
-
-    stored = warehouse.modeled.read(TABLE)
-    known = flag_matching(newest, stored.where("action != 'inserted'"), "title_id", "known")
-    updates = known.withColumn("action", F.when(F.col("known"), "updated").otherwise("inserted")).drop("known")
-    merged = upsert(stored, materialize(updates), "title_id", LINE_VERSION)
-    return warehouse.modeled.write(TABLE, merged).drop(*LINE_VERSION)
+
+    def merge(table: str, location: str) -> None:
+        lines = read_delivery(warehouse.spark, location, export_times)
+        layout = choose_layout(table, lines, layouts)
+        updates = load_delivery(warehouse, f"{table}_updates", lines, layout, keep=["version"], max_rejected=max_rejected)
+        merge_into(warehouse.staging, table, updates, UPDATE_KEYS[table])
+
+    if unknown := set(deliveries) - set(UPDATE_KEYS):
+        raise ValueError(f"unknown tables {sorted(unknown)}; deliveries can update {list(UPDATE_KEYS)}")
+    if not any(has_merges(warehouse.staging, table) for table in UPDATE_KEYS):
+        warehouse.reporting.write(_STARTING_SIZES, _sizes(warehouse).selectExpr("table_name", "row_count AS rows_before"))
+    run_together(warehouse.spark, [partial(merge, *delivery) for delivery in deliveries.items()])
+    run_together(warehouse.spark, [partial(store_chain, warehouse, chain) for chain in FILM_CHAINS])
+    now = _sizes(warehouse).selectExpr("table_name", "row_count AS rows_after", "distinct_values AS titles_after")
+    return warehouse.reporting.read(_STARTING_SIZES).join(now, "table_name")
+
+
+def _sizes(warehouse: Warehouse) -> DataFrame:
+    return profile_keys([Key(table, warehouse.modeled.read(table), "title_id") for table in MODELED_FILM_TABLES])

@@ -1,20 +1,42 @@
 """Loading deliveries into the staging layer."""
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from reelmart.functions.csv_text import CsvLayout
+from reelmart.schemas import read_schema_file, schema_of
 from reelmart.sources.deliveries import LAYOUTS, rejected_lines, valid_rows
+from reelmart.sources.inference import infer_layout
 from reelmart.sources.warehouse import Warehouse, WarehouseError
 from reelmart.workflows.concurrency import run_together
 
+DETECT = "detect"
+
 
 class RejectedDeliveryError(WarehouseError):
     """A delivery has more bad lines than its load allows."""
 
 
+def choose_layout(table: str, lines: DataFrame, layouts: Mapping[str, str] | None) -> CsvLayout:
+    """A staging table's layout: the declared one, unless `layouts` gives the table a JSON schema file or `detect`.
+
+    Columns may then move, go missing or be new. Those that the later jobs know keep their declared types, as do the
+    years of a wide file, so one stray word costs its line and does not turn a column into text.
+    """
+    declared, choice = LAYOUTS[table], (layouts or {}).get(table)
+    if choice is None:
+        return declared
+    layout = infer_layout(lines) if choice == DETECT else replace(declared, schema=read_schema_file(Path(choice)))
+    types = {field.name: field.dataType.simpleString() for field in [*layout.schema, *declared.schema]}
+    columns = {name: "double" if re.fullmatch(r"year_\d{4}", name) else types[name] for name in layout.schema.names}
+    return replace(layout, schema=schema_of(columns), allow_short_lines=declared.allow_short_lines)
+
+
 def load_delivery(
     warehouse: Warehouse,
     table: str,
@@ -41,9 +63,15 @@ def load_delivery(
 
 
 def load_deliveries(
-    warehouse: Warehouse, deliveries: Mapping[str, DataFrame], max_rejected: int | None = None
+    warehouse: Warehouse,
+    deliveries: Mapping[str, DataFrame],
+    max_rejected: int | None = None,
+    layouts: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Load the lines given for each staging table, side by side."""
-    load = partial(load_delivery, warehouse, max_rejected=max_rejected)
+    """Load the lines given for each staging table, side by side. `layouts` is as for `choose_layout`."""
+
+    def load(table: str, lines: DataFrame) -> DataFrame:
+        return load_delivery(warehouse, table, lines, choose_layout(table, lines, layouts), max_rejected=max_rejected)
+
     loads = [partial(load, table, lines) for table, lines in deliveries.items()]
     return dict(zip(deliveries, run_together(warehouse.spark, loads), strict=True))

@@ -1,48 +1,54 @@
 """Publishing the reporting views over a warehouse's stored tables."""
 
+from collections.abc import Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.analytics.views import VIEWS
+from reelmart.analytics.views import VIEWS, View
 from reelmart.modeling.indicators import FACT_KEYS
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.rows import union_all
 from reelmart.sources.warehouse import Warehouse
-from reelmart.workflows.builds import store_indicator_model
 from reelmart.workflows.concurrency import run_together
 
-_FILM_SOURCES = ("movies_clean", "movies_geo", "ratings", "writers_clean")
+# The tables behind the views, each after those that it is made from.
+_CHAINS = (("movies_clean", "movies_geo"), ("ratings",), ("writers_clean",), ("countries", *FACT_KEYS))
 
 
-def store_view_sources(tables: Tables, warehouse: Warehouse) -> None:
-    """Store those of the tables behind the views that the warehouse does not hold yet."""
+def store_view_sources(data_dir: str, warehouse: Warehouse, views: Sequence[View] = VIEWS) -> None:
+    """Store the tables behind some views that the warehouse lacks. Those it holds are built on, and left alone."""
+    tables, needed = Tables(warehouse.spark, data_dir, warehouse), set().union(*map(_sources, views))
 
-    def store_missing(*chain: str) -> None:
+    def store_missing(chain: Sequence[str]) -> None:
         for table in chain:
-            if not warehouse.modeled.has(table):
-                tables.store(table, warehouse)
+            if table in needed and not warehouse.modeled.has(table):
+                tables.store(table, warehouse, replace=False)
 
-    chains = [("movies_clean", "movies_geo"), ("ratings",), ("writers_clean",)]
-    steps = [partial(store_missing, *chain) for chain in chains]
-    if not all(map(warehouse.modeled.has, FACT_KEYS)):
-        steps.append(partial(store_indicator_model, tables, warehouse))
-    run_together(warehouse.spark, steps)
+    run_together(warehouse.spark, [partial(store_missing, chain) for chain in _CHAINS])
 
 
-def has_view_sources(warehouse: Warehouse) -> bool:
-    """Whether the warehouse holds every table that the views read."""
-    return all(map(warehouse.modeled.has, [*_FILM_SOURCES, *FACT_KEYS, "countries"]))
+def publishable_views(warehouse: Warehouse) -> list[View]:
+    """The views whose tables the warehouse holds."""
+    return [view for view in VIEWS if all(map(warehouse.modeled.has, _sources(view)))]
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace the six persistent views. They hold no rows, so they show every later change of a table."""
+def publish_views(warehouse: Warehouse, views: Sequence[View] = VIEWS, **parameters: Any) -> None:
+    """Create or replace persistent views. They hold no rows, so they show every later change of a table."""
     qualified = warehouse.modeled.qualified
-    sources = {table: qualified(table) for table in _FILM_SOURCES}
+    sources = {table: qualified(table) for chain in _CHAINS for table in chain}
     sources |= {facts: f"{qualified(facts)} JOIN {qualified('countries')} USING (country_id)" for facts in FACT_KEYS}
-    for view in VIEWS:
-        warehouse.reporting.publish_view(view.name, view.query.format(**sources), view.defaults)
+    for view in views:
+        warehouse.reporting.publish_view(view.name, view.query.format(**sources), view.arguments(**parameters))
+
+
+def publish_alone(view: View, data_dir: str, warehouse: Warehouse, **parameters: Any) -> DataFrame:
+    """Publish one persistent view, storing only the tables that it lacks, and return its rows."""
+    store_view_sources(data_dir, warehouse, [view])
+    publish_views(warehouse, [view], **parameters)
+    return warehouse.reporting.read(view.name)
 
 
 def view_sizes(warehouse: Warehouse) -> DataFrame:
@@ -51,3 +57,7 @@ def view_sizes(warehouse: Warehouse) -> DataFrame:
         warehouse.reporting.read(view.name).agg(F.lit(view.name).alias("view_name"), F.count("*").alias("row_count"))
         for view in VIEWS
     )
+
+
+def _sources(view: View) -> set[str]:
+    return view.tables | ({"countries"} if view.tables & FACT_KEYS.keys() else set())

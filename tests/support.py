@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -53,6 +54,16 @@ def write_data_folder(folder: Path, **tables: Iterable[Record | Sequence[Any]])
     return str(folder)
 
 
+def write_csv(path: Path, columns: Sequence[str], rows: Iterable[Record]) -> str:
+    """A CSV file with a header. Missing columns are empty."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, columns)
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def file_lines(name: str, texts: Sequence[str], *, week: int = 0, first_id: int = 0) -> list[Record]:
     """The rows of one delivered file. The first text is its header."""
     exported_at = datetime(2020, 11, 2, tzinfo=UTC) + timedelta(weeks=week)

@@ -4,6 +4,7 @@ import csv
 import gzip
 import itertools
 import os
+import re
 
 import pytest
 from hypothesis import HealthCheck, given
@@ -16,12 +17,14 @@ from reelmart.functions.csv_text import CsvLayout
 from reelmart.plans.loading import load_inferred_csv, load_people_csv
 from reelmart.plans.registry import PLANS
 from reelmart.plans.sql import crosscheck_sql
-from reelmart.sources.deliveries import read_csv_files, rejected_lines, valid_rows
+from reelmart.sources.csv_files import read_csv_files
+from reelmart.sources.deliveries import archived_lines, rejected_lines, valid_rows
 from reelmart.sources.inference import infer_columns, infer_layout
 from reelmart.workflows.loading import RejectedDeliveryError, load_delivery
 from tests.support import (
     DELIVERIES,
     assert_same_rows,
+    executed_plan,
     file_lines,
     frame,
     run_sql,
@@ -35,7 +38,7 @@ TYPED = CsvLayout(schemas.schema_of({"full_name": "string", "count": "bigint", "
 
 
 def delivery(spark, header, *texts):
-    return frame(spark, schemas.DELIVERY_LINES, file_lines("x.csv", [header, *texts]))
+    return archived_lines(frame(spark, schemas.DELIVERY_LINES, file_lines("x.csv", [header, *texts])))
 
 
 def spellings(value):
@@ -106,7 +109,8 @@ def test_a_very_long_field_loads_whole(spark):
 def test_a_load_quarantines_bad_lines_and_moved_headers(spark, warehouse):
     good = file_lines("good.csv", ['"Full Name",Count,"1960"', "a,1,2", "b,two,2"])
     moved = file_lines("moved.csv", ["Full Name,1960,Count", "c,3,4"], first_id=10)
-    staged = load_delivery(warehouse, "things", frame(spark, schemas.DELIVERY_LINES, good + moved), TYPED)
+    lines = archived_lines(frame(spark, schemas.DELIVERY_LINES, good + moved))
+    staged = load_delivery(warehouse, "things", lines, TYPED)
     assert_same_rows(staged, [("a", 1, 2.0), ("c", 3, 4.0)])
     quarantined = warehouse.quarantine.read("things").select("file_name", "line_no", "reason")
     assert_same_rows(quarantined, [("good.csv", 3, "number"), ("moved.csv", 1, "header")])
@@ -145,6 +149,17 @@ def test_lines_of_split_files_get_their_true_numbers(spark, tmp_path):
     assert sorted(one_file) == [(number, str(number)) for number in range(1, 401) if number % 7]
 
 
+def test_valid_rows_come_straight_from_one_scan_of_the_files(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("a,b\n" * 300 + "cut\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = read_csv_files(spark, str(tmp_path))
+    loaded = valid_rows(lines, TEXTS, keep=["version"])
+    assert re.findall(r"FileScan \w+|Exchange", executed_plan(loaded)) == ["FileScan text"]
+    assert loaded.distinct().count() == 2 * 299
+    assert_same_rows(rejected_lines(lines, TEXTS).select("file_name", "line_no"), [("a.csv", 301), ("b.csv", 301)])
+
+
 @pytest.fixture(scope="module")
 def csv_folder(small_data, tmp_path_factory):
     """The small deliveries as real files."""
@@ -163,7 +178,7 @@ def csv_folder(small_data, tmp_path_factory):
     [
         *["load_movies_csv", "load_people_csv", "load_ratings_csv", "load_principals_csv", "load_indicators_long"],
         *["load_indicators_wide", "unpivot_indicator", "infer_csv_schema", "list_rejected_lines"],
-        *["build_film_warehouse", "build_indicator_warehouse", "stream_latest_ratings"],
+        *["build_film_warehouse", "build_indicator_warehouse", "stream_latest_ratings", "merge_indicator_releases"],
     ],
 )
 def test_real_files_give_the_same_result_as_their_archive(spark, small_data, csv_folder, name):
@@ -185,6 +200,12 @@ def test_a_delivery_loads_under_its_detected_layout(spark, tmp_path):
     assert_same_rows(loaded, [("a", 3_000_000_000, 2.0), ("b", None, 2.5)])
 
 
+def test_detection_can_pick_one_file_of_a_delivery(spark, tmp_path):
+    lines = file_lines("x.csv", ["a,b", "1,2"]) + file_lines("y.csv", ["c", "2.5"], first_id=2)
+    folder = write_data_folder(tmp_path, indicators_csv=lines)
+    assert load_inferred_csv(spark, folder, delivery="indicators_csv", file_name="y.csv").first().asDict() == {"c": 2.5}
+
+
 def test_detection_loses_no_line_that_has_the_right_shape(spark, medium_data):
     loaded = load_inferred_csv(spark, medium_data).selectExpr("title_id", "name_id", "category", "job", "characters")
     misshapen = f"SELECT line_id FROM ({crosscheck_sql('list_rejected_lines')}) WHERE reason != 'number'"

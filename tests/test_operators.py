@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import joins
 from reelmart.operators.integrity import Key, check_links, check_primary_keys
-from reelmart.operators.merge import newest_per_key, upsert
 from reelmart.operators.row_mapping import map_rows
 from reelmart.operators.rows import number_rows, sort_rows
 from reelmart.operators.statistics import estimate_quantiles, exact_median, frequent_values
@@ -63,10 +62,18 @@ def test_a_tiled_join_shares_a_hot_key_of_either_side_between_tasks(spark):
             assert largest_share(joins.tiled_join(left, right, "key", spread_by=("key", "key"))) < 0.25
 
 
-def test_nothing_is_salted_if_either_side_is_small(spark):
-    small, large = spark.range(10), spark.range(5_000_000)
-    assert "_piece" not in executed_plan(joins.spread_join(small, large, "id"))
-    assert "_piece" not in executed_plan(joins.spread_join(large, small, "id"))
+def test_nothing_is_salted_if_the_right_side_is_broadcast(spark):
+    assert "_piece" not in executed_plan(joins.spread_join(spark.range(5_000_000), spark.range(10), "id"))
+
+
+def test_a_table_of_one_key_is_spread_however_well_it_compresses(spark, tmp_path):
+    spark.range(0, 2_000_000, numPartitions=32).selectExpr("'hot' AS key").write.parquet(f"{tmp_path}/copies")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    task_per_file = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {**task_per_file, **EVERY_PARTITION}):
+        copies, known = spark.read.parquet(f"{tmp_path}/copies"), frame(spark, "key string", [("hot",)]).distinct()
+        assert largest_share(joins.spread_join(copies, known, "key", "left")) < 0.5
+        assert tuples(joins.HotKeys.of(copies, "key").table) == [("hot", 8)]
 
 
 def test_joins_that_keep_unmatched_right_rows_cannot_be_spread(spark):
@@ -89,19 +96,6 @@ def test_rows_are_numbered_in_order_across_partitions_of_any_size(spark):
     assert number_rows(rows.where("false"), "n").dtypes == [("id", "bigint"), ("n", "bigint")]
 
 
-def test_upserts_commute_and_can_be_repeated(spark):
-    def table(*rows):
-        return frame(spark, "id string, version int, text string", rows)
-
-    stored = table(("a", None, "old"), ("a", None, "older"), ("b", None, "one"), ("b", None, "two"))
-    early, late = table(("a", 1, "first"), ("c", 1, "new")), table(("a", 2, None), ("a", 0, "stale"))
-    for order in [(early, late), (late, early, late)]:
-        merged = stored
-        for updates in order:
-            merged = table(*tuples(upsert(merged, newest_per_key(updates, "id", ["version"]), "id", ["version"])))
-        assert_same_rows(merged, [("a", 2, None), ("b", None, "one"), ("b", None, "two"), ("c", 1, "new")])
-
-
 def key(spark, table, *values):
     return Key(table, frame(spark, "id string", [(value,) for value in values]), "id")
 

@@ -36,17 +36,22 @@ SALTED_WHEN_LARGE = [
     "actor_profit_and_rating",
     "actors_using_birth_name_without_keys",
     "avg_metascore_by_year",
+    "build_film_profiles",
     "check_foreign_keys",
     "critic_reviews_above_user_avg",
+    "fit_duration_on_gdp",
     "fit_profit_model",
     "gdp_correlations",
     "genres_rated_lower_in_us",
+    "link_listed_names",
     "list_conflicting_ids",
     "list_orphan_credits",
     "max_duration_by_genre",
     "max_ratings_by_writer",
+    "merge_indicator_releases",
     "model_actors_without_keys",
     "popular_movies_of_year",
+    "ratings_by_audience",
     "recent_directors_no_death_year_without_keys",
     "star_effect_on_profit",
     "stream_latest_ratings",

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs need on large tables."""
 
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -103,6 +104,44 @@ def test_a_query_through_a_role_table_reads_no_biographies(spark, awkward_data):
         assert "bio#" not in planned(PLANS["check_modeled_keys"](spark, awkward_data))
 
 
+def scans(spark, data_dir, name):
+    """Per table: the columns and the pushed filters of each scan that a query runs with on large tables."""
+    with settings(spark, {**AT_SCALE, "spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}):
+        final_plan = executed_plan(PLANS[name](spark, data_dir)).partition("== Initial Plan ==")[0]
+    found = defaultdict(list)
+    for columns, table, filters in re.findall(r"FileScan parquet \[(.*?)].*/(\w+)\.parquet].*PushedFilters: (.*)", final_plan):
+        found[table].append((len(columns.split(",")), filters))
+    return found
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["actors_using_birth_name", "us_writers_using_birth_name", "recent_directors_no_death_year"],
+        *["writers_rated_abroad", "gdp_correlations", "avg_metascore_by_year", "genres_rated_lower_in_us"],
+        *["popular_movies_of_year", "critic_reviews_above_user_avg", "gdp_vs_rating_gap", "fit_duration_on_gdp"],
+    ],
+)
+def test_finding_hot_keys_reads_no_wide_table_again(spark, awkward_data, name):
+    wide_scans = [sum(columns > 6 for columns, _ in own) for own in scans(spark, awkward_data, name).values()]
+    assert max(wide_scans) == 1
+
+
+def test_a_maximum_and_a_membership_test_read_only_their_film_columns(spark, awkward_data):
+    assert max(scans(spark, awkward_data, "max_duration_by_genre")["movies"])[0] == 5
+    assert max(scans(spark, awkward_data, "check_bridge_keys")["movies"])[0] == 3
+
+
+@pytest.mark.parametrize(("name", "most"), [("check_foreign_keys", 3), ("profile_cardinality", 1), ("check_bridge_keys", 1)])
+def test_key_checks_share_their_scans_of_the_credits(spark, awkward_data, name, most):
+    assert 0 < len(scans(spark, awkward_data, name)["title_principals"]) <= most
+
+
+def test_year_filters_reach_the_scan_that_reads_biographies(spark, awkward_data):
+    assert "IsNull(death_year)" in max(scans(spark, awkward_data, "recent_directors_no_death_year")["people"])[1]
+    assert "IsNotNull(birth_year), IsNotNull(death_year)" in planned(Tables(spark, awkward_data).modeled("writers_clean"))
+
+
 @pytest.mark.parametrize("query", ["birth_name", "rated_abroad", "max_ratings", "top_rated"])
 def test_unsalted_joins_on_the_title_are_split_by_adaptive_execution(spark, query):
     titles = [str(number) for number in range(40)]

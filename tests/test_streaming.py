@@ -1,6 +1,9 @@
-"""Restarts of the streaming jobs. The stops are made up for the tests."""
+"""Arrivals and restarts of the streaming jobs. The stops are made up for the tests."""
 
+import os
+import re
 import shutil
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,48 +12,87 @@ from reelmart import schemas
 from reelmart.modeling.lineage import Tables
 from reelmart.plans import streams
 from reelmart.plans.sql import crosscheck_sql
+from reelmart.sources.scratch import Scratch
 from reelmart.streaming import credit_checks, films, ratings
-from reelmart.streaming.arrivals import read_arrivals, replay
-from tests.support import assert_same_rows, local_path, reopened, run_sql, stop_at_write
+from tests.support import Stopped, assert_same_rows, local_path, reopened, run_sql, write_csv, write_data_folder
+
+# Each job with its module, and the function there that stores a batch.
+JOBS = [
+    (streams.stream_latest_ratings, ratings, "merge_into"),
+    (streams.stream_credit_checks, credit_checks, "_add"),
+    (streams.stream_clean_movies, films, "append_unseen"),
+]
 
 
 def committed_batches(warehouse, name):
-    return len(list((local_path(warehouse.folder) / "progress" / name / "commits").glob("[0-9]*")))
+    return len(list((local_path(warehouse.folder) / "progress" / name).glob("*/commits/[0-9]*")))
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
-@pytest.mark.parametrize(
-    ("plan", "table"),
-    [(streams.stream_latest_ratings, ratings.TABLE), (streams.stream_credit_checks, credit_checks.TABLE)],
-)
-def test_a_restart_in_mid_batch_neither_loses_nor_doubles(spark, awkward_data, warehouse, plan, table, after_writing):
-    with stop_at_write(table, number=2, after_writing=after_writing), pytest.raises(StreamingQueryException):
+@pytest.mark.parametrize(("plan", "job", "step"), JOBS)
+def test_a_restart_in_mid_batch_neither_loses_nor_doubles(spark, awkward_data, warehouse, plan, job, step, after_writing):
+    store, batches = getattr(job, step), []
+
+    def stop_in_second_batch(*arguments):
+        batches.append(arguments)
+        if len(batches) == 1 or after_writing:
+            store(*arguments)
+        if len(batches) == 2:
+            raise Stopped
+
+    with mock.patch.object(job, step, stop_in_second_batch), pytest.raises(StreamingQueryException):
         plan(spark, awkward_data, warehouse=warehouse)
-    assert committed_batches(warehouse, table) == 1
+    assert committed_batches(warehouse, job.TABLE) == 1
     assert not spark.streams.active
 
     resumed = plan(spark, awkward_data, warehouse=reopened(warehouse))
-    assert committed_batches(warehouse, table) == 3
+    assert committed_batches(warehouse, job.TABLE) == 3
+    assert not (local_path(warehouse.folder) / "staging").exists()
     assert_same_rows(resumed, run_sql(awkward_data, crosscheck_sql(plan.__name__)))
 
 
 def test_invalid_rating_lines_are_set_aside_once(spark, awkward_data, warehouse):
+    with mock.patch.object(ratings, "merge_into", side_effect=Stopped), pytest.raises(StreamingQueryException):
+        streams.stream_latest_ratings(spark, awkward_data, warehouse=warehouse)
     for _ in range(2):
         streams.stream_latest_ratings(spark, awkward_data, warehouse=warehouse)
     invalid = f"SELECT * EXCLUDE (source) FROM ({crosscheck_sql('list_rejected_lines')}) WHERE source = 'ratings_csv'"
     assert_same_rows(warehouse.quarantine.read(ratings.TABLE), run_sql(awkward_data, invalid))
 
 
-def test_film_copies_that_arrive_after_a_restart_count_once(spark, awkward_data, warehouse, tmp_path):
+def test_csv_files_that_arrive_between_runs_count_however_old_they_are(spark, warehouse, tmp_path):
+    def deliver(day, **votes):
+        rows = [{"title_id": title, "total_votes": count} for title, count in votes.items()]
+        return write_csv(tmp_path / "ratings_csv" / f"ratings_2020-11-{day:02}.csv", schemas.RATINGS.names, rows)
+
+    deliver(9, t1=20)
+    streams.stream_latest_ratings(spark, str(tmp_path), warehouse=warehouse)
+    os.utime(deliver(2, t1=10, t2=5, t3="many"), (1e9, 1e9))
+    current = streams.stream_latest_ratings(spark, str(tmp_path), warehouse=warehouse)
+    assert_same_rows(current.selectExpr("title_id", "total_votes", "day(exported_at)"), [("t1", 20, 9), ("t2", 5, 2)])
+    assert_same_rows(warehouse.quarantine.read(ratings.TABLE).select("line_no", "reason"), [(4, "number")])
+
+
+def test_batches_keep_to_their_byte_budget_and_late_copies_count_once(spark, awkward_data, warehouse, tmp_path):
     movies = Tables(spark, awkward_data).staged("movies")
     for arriving in (movies.where("year < 2000"), movies):
-        arriving.repartition(2).write.mode("append").parquet(str(tmp_path))
-        stream = read_arrivals(spark, str(tmp_path), schemas.MOVIES, files_per_batch=1)
-        cleaned = films.keep_films_clean(stream, reopened(warehouse))
+        arriving.repartition(2).write.mode("append").parquet(f"{tmp_path}/movies.parquet")
+        cleaned = streams.stream_clean_movies(spark, str(tmp_path), warehouse=reopened(warehouse), bytes_per_batch=100)
     assert committed_batches(warehouse, films.TABLE) == 4
     assert_same_rows(cleaned, run_sql(awkward_data, crosscheck_sql("stream_clean_movies")))
 
 
+def test_a_lone_file_that_is_replaced_is_streamed_again_without_python(spark, warehouse, tmp_path):
+    arrived = [{"title_id": title, "usa_gross_income": "$ 1", "worlwide_gross_income": "$ 2"} for title in "ab"]
+    with mock.patch.object(Scratch, "save", autospec=True, side_effect=Scratch.save) as save:
+        for size in (1, 2):
+            folder = write_data_folder(tmp_path, movies=arrived[:size])
+            cleaned = streams.stream_clean_movies(spark, folder, warehouse=warehouse)
+    assert_same_rows(cleaned.select("title_id"), [("a",), ("b",)])
+    plan = save.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and not re.search("Python|Arrow", plan)
+
+
 def test_a_folder_is_read_in_place_and_only_its_new_files_count_later(spark, awkward_data, warehouse, tmp_path):
     for table in ("movies", "people"):
         shutil.copy(f"{awkward_data}/{table}.parquet", tmp_path)
@@ -59,13 +101,4 @@ def test_a_folder_is_read_in_place_and_only_its_new_files_count_later(spark, awk
         arriving.write.mode("append").parquet(f"{tmp_path}/title_principals.parquet")
         counts = streams.stream_credit_checks(spark, str(tmp_path), warehouse=warehouse)
     assert committed_batches(warehouse, credit_checks.TABLE) == 2
-    assert not warehouse.staging.has("title_principals_arrivals")
     assert_same_rows(counts, run_sql(awkward_data, crosscheck_sql("stream_credit_checks")))
-
-
-def test_the_film_stream_recovers_from_a_stop_before_its_first_commit(spark, awkward_data, warehouse):
-    movies = replay(warehouse, "movies", Tables(spark, awkward_data).staged("movies"))
-    with pytest.raises(StreamingQueryException):
-        films.keep_films_clean(movies.where("if(year = 1965, raise_error('stop'), true)"), warehouse)
-    resumed = streams.stream_clean_movies(spark, awkward_data, warehouse=reopened(warehouse))
-    assert_same_rows(resumed, run_sql(awkward_data, crosscheck_sql("stream_clean_movies")))

@@ -10,20 +10,20 @@ from pyspark.errors import AnalysisException
 from reelmart import schemas
 from reelmart.analytics import views
 from reelmart.modeling.cleaning import CLEANINGS
-from reelmart.modeling.lineage import RECIPES, Recipe, Tables
+from reelmart.modeling.lineage import RECIPES, Recipe
 from reelmart.plans import builds, cleaning, modeling
 from reelmart.plans.registry import PLANS
 from reelmart.plans.sql import crosscheck_sql
-from reelmart.sources.deliveries import FILM_DELIVERIES, read_delivery
+from reelmart.sources.deliveries import FILM_DELIVERIES
 from reelmart.sources.dumps import read_dump
 from reelmart.sources.warehouse import TableExistsError, Warehouse
-from reelmart.workflows import film_updates
-from reelmart.workflows.builds import IntegrityError, build_films
+from reelmart.workflows.builds import IntegrityError, build_films, build_indicators
 from reelmart.workflows.concurrency import run_together
 from reelmart.workflows.loading import RejectedDeliveryError
 from tests.support import (
     Stopped,
     assert_same_rows,
+    file_lines,
     frame,
     local_path,
     reopened,
@@ -195,21 +195,62 @@ def test_queries_read_the_stored_tables_of_a_warehouse(spark, awkward_data, repo
     assert_same_rows(rows, expected(awkward_data, "avg_metascore_by_year"))
 
 
-@pytest.mark.parametrize("order", [["a.csv", "b.csv"], ["b.csv", "a.csv", "b.csv"]])
-def test_film_deliveries_merge_alike_in_any_order(spark, awkward_data, warehouse, order):
-    lines = read_delivery(spark, f"{awkward_data}/movies_csv.parquet")
-    film_updates.start_film_table(warehouse, Tables(spark, awkward_data).modeled("movies"))
-    for name in order:
-        merged = film_updates.merge_film_delivery(warehouse, lines.where(lines.file_name == name))
-    assert {action for (action,) in tuples(merged.select("action"))} == {"kept", "updated", "inserted"}
-    assert_same_rows(merged, expected(awkward_data, "upsert_movie_deliveries"))
-
+def test_the_reporting_layer_leaves_stored_indicator_tables_alone(spark, awkward_data, warehouse):
+    modeling.model_gdp(spark, awkward_data, warehouse=warehouse)
+    before = [warehouse.modeled.location(table) for table in ("countries", "gdp")]
+    report = builds.build_reporting_layer(spark, awkward_data, warehouse=warehouse)
+    assert [warehouse.modeled.location(table) for table in ("countries", "gdp")] == before
+    assert_same_rows(report, expected(awkward_data, "build_reporting_layer"))
+
+
+def test_replacing_the_countries_never_leaves_facts_on_a_wrong_one(spark, warehouse, tmp_path):
+    def linked():
+        facts, countries = map(warehouse.modeled.read, ["gdp", "countries"])
+        return tuples(facts.join(countries, "country_id").select("gdp", "country_name"))
+
+    peru, chad = {"country_name": "Peru", "gdp": 2.0}, {"country_name": "Chad", "gdp": 1.0}
+    modeling.model_gdp(spark, write_data_folder(tmp_path, gdp_long=[peru]), warehouse=warehouse)
+    folder = write_data_folder(tmp_path, gdp_long=[peru, chad])
+    with stop_at_write("countries", after_writing=True), pytest.raises(Stopped):
+        modeling.model_countries(spark, folder, warehouse=warehouse, replace=True)
+    assert linked() == []
+    modeling.model_countries(spark, folder, warehouse=warehouse, replace=True)
+    assert sorted(linked()) == [(1.0, "Chad"), (2.0, "Peru")]
+    assert not warehouse.modeled.has("population")
+
+
+def test_an_indicator_file_may_have_any_name_and_a_new_year(spark, small_data, warehouse, tmp_path):
+    columns = ["Country Name", "Country Code", "Indicator Name", "Indicator Code", "2019", "2020", ""]
+    files = {"gdp_wide": write_csv(tmp_path / "API_v2.csv", columns, [{"Country Name": "Peru", "2020": 7}])}
+    builds.build_indicator_warehouse(spark, small_data, warehouse=warehouse, files=files, layouts={"gdp_wide": "detect"})
+    wide = warehouse.staging.read("gdp_wide")
+    assert wide.dtypes[4:] == [("year_2019", "double"), ("year_2020", "double")]
+    assert tuples(wide) == [("Peru", None, None, None, None, 7.0)]
+    assert warehouse.quarantine.read("gdp_wide").isEmpty()
+    with pytest.raises(AnalysisException, match="population_wide.csv"):
+        build_indicators(warehouse, str(tmp_path), files=files, replace=True)
+
+
+def test_the_film_build_takes_a_schema_file(spark, warehouse, tmp_path):
+    schema_file = tmp_path / "films.json"
+    schema_file.write_text('[{"name": "year", "type": "bigint"}, {"name": "title_id", "type": "string"}]')
+    folder = write_data_folder(tmp_path, movies_csv=file_lines("a.csv", ["year,title_id", "1965,t"]))
+    builds.build_film_warehouse(spark, folder, warehouse=warehouse, layouts={"movies": str(schema_file)})
+    assert tuples(warehouse.modeled.read("movies").select("title_id", "title", "year")) == [("t", None, 1965)]
+
+
+def test_strict_cleaning_fails_on_malformed_money_and_keeps_the_old_table(spark, awkward_data, warehouse):
+    cleaning.clean_movies(spark, awkward_data, warehouse=warehouse)
+    before = warehouse.modeled.location("movies_clean")
+    with pytest.raises(ExceptionGroup) as raised:
+        cleaning.clean_movies(spark, awkward_data, warehouse=warehouse, strict=True)
+    assert raised.group_contains(Exception, match="money")
+    assert warehouse.modeled.location("movies_clean") == before
 
-def test_a_stopped_merge_leaves_the_table_whole_and_a_rerun_completes_it(spark, awkward_data, warehouse):
-    with stop_at_write(film_updates.TABLE, number=2), pytest.raises(Stopped):
-        builds.upsert_movie_deliveries(spark, awkward_data, warehouse=warehouse)
-    stored = warehouse.modeled.read(film_updates.TABLE).select(*schemas.MOVIES.names)
-    assert_same_rows(stored, expected(awkward_data, "model_movies"))
 
-    merged = builds.upsert_movie_deliveries(spark, awkward_data, warehouse=reopened(warehouse))
-    assert_same_rows(merged, expected(awkward_data, "upsert_movie_deliveries"))
+@pytest.mark.parametrize("view", views.VIEWS, ids=lambda view: view.name)
+def test_one_view_is_published_alone(spark, awkward_data, warehouse, view):
+    query = VIEW_QUERIES[view.name]
+    assert_same_rows(PLANS[query](spark, awkward_data, warehouse=warehouse), expected(awkward_data, query))
+    assert [table.name for table in spark.newSession().catalog.listTables(warehouse.reporting.name)] == [view.name]
+    assert set(filter(warehouse.modeled.has, RECIPES)) - {"countries"} == view.tables
