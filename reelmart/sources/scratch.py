@@ -1,6 +1,10 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.sources.folders import absolute, file_system
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_steps_running: Counter[SparkSession] = Counter()
+_counting = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +50,24 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends. Otherwise those of all steps pile up until a collection."""
+    with _counting:
+        is_ours = spark in _steps_running or spark.conf.get(_RELEASE_SHUFFLE_FILES) == "false"
+        if is_ours:
+            _steps_running[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _counting:
+            _steps_running[spark] -= is_ours
+            if not _steps_running[spark]:
+                del _steps_running[spark]
+                spark.conf.set(_RELEASE_SHUFFLE_FILES, not is_ours)
+
+
 class Scratch:
     """The steps of an iterative job, kept in a folder of their own that is removed when the `with` block ends."""
 
@@ -62,14 +86,14 @@ class Scratch:
         system.delete(own_folder, True)
 
     def save(self, rows: DataFrame, series: str = "steps") -> DataFrame:
-        """Materialize one step. Nothing reads its shuffle files after that, so Spark is told to release them."""
-        settings = self._spark.conf
-        before = settings.get(_RELEASE_SHUFFLE_FILES)
-        settings.set(_RELEASE_SHUFFLE_FILES, "true")
-        try:
+        """Materialize one step, and release its shuffle files."""
+        with _releasing_shuffle_files(self._spark):
             return materialize(rows, f"{self._folder}/{series}/{uuid.uuid4().hex}")
-        finally:
-            settings.set(_RELEASE_SHUFFLE_FILES, before)
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Like `save`, but for the job's result, which outlives the block."""
+        with _releasing_shuffle_files(self._spark):
+            return materialize(rows)
 
     def gather(self, series: str) -> DataFrame:
         """The rows of all steps that were saved in a series, in a single scan."""
