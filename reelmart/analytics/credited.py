@@ -16,7 +16,7 @@ _PROFILED = {"director": "directors", "writer": "writers", "actor": "performers"
 
 
 def link_listed_names(movies: DataFrame, people: DataFrame, credits: DataFrame) -> DataFrame:
-    """Each name in a film's director, writer and cast lists, with the `name_id` of the person it means, if that is clear.
+    """Each name in a film's director, writer and cast lists, with the `name_id` it means, if that is clear.
 
     The `status` is `by_credit` if just one of the `namesakes` is `credited` for that film and role, else `by_name` if
     just one person has the name, `unknown` if none has, and otherwise `ambiguous`.

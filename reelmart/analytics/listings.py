@@ -92,7 +92,8 @@ def recent_directors_no_death_year(
     """
     films = movies.where(F.col("year") > after_year).drop("title_id", *_FILM_CREDITS)
     living = directors.where("death_year IS NULL").withColumn("director", F.col("name"))
-    names = (all_names or directors.selectExpr("name", "1L AS count")).select("name", "count").toDF("director", STANDS_FOR)
+    counted = all_names or directors.selectExpr("name", "1L AS count")
+    names = counted.selectExpr("name AS director", f"count AS {STANDS_FOR}")
     matched = tiled_join(films, living, "director", spread_by=("title", "title_id"), count_in=(films, names))
     unmatched = spread_join(films, names.select("director").distinct(), "director", "left_anti")
     listed = matched.unionByName(unmatched, allowMissingColumns=True)
@@ -100,7 +101,12 @@ def recent_directors_no_death_year(
 
 
 def writers_rated_abroad(
-    writers: DataFrame, ratings: DataFrame, *, rating_above: float = 5, limit: int | None = None, count_in: CountIn = None
+    writers: DataFrame,
+    ratings: DataFrame,
+    *,
+    rating_above: float = 5,
+    limit: int | None = None,
+    count_in: CountIn = None,
 ) -> DataFrame:
     """Writer rows, each with the ratings of its film that voters outside the US put above `rating_above`."""
     liked = ratings.where(F.col("non_us_voters_rating") > rating_above)

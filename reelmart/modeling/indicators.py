@@ -40,7 +40,7 @@ def yearly_mean(long: DataFrame, measure: str, country: str = "country_name") ->
 
 
 def with_yearly_figures(films: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
-    """Films joined to `figures`, which has one row per non-null `country` and `year`, however many films share those."""
+    """Films joined to `figures`, which has one row per non-null `country` and `year`, however many share those."""
     place = F.struct("country", "year").alias("place")
     keyed = figures.select(place, *figures.drop("country", "year").columns)
     return spread_join(films.select("*", place), keyed, "place", how).drop("place")

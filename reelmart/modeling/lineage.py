@@ -72,7 +72,7 @@ class Tables:
         return self._derived[table]
 
     def with_copies(self, table: str) -> DataFrame:
-        """A modeled table in which rows may repeat. Removing copies reads every column, and a maximum does not need it."""
+        """A modeled table in which rows may repeat. Removing copies reads every column, and is often needless."""
         if self.is_stored(table):
             return self.modeled(table)
         recipe = RECIPES[table]

@@ -40,9 +40,8 @@ def _surpluses(seats: DataFrame, scratch: Scratch) -> DataFrame:
     away = scratch.save(homed.where("rank != home").selectExpr("rank.group", "struct(home, node) AS guest"))
 
     pairs = spread_join(away, away.toDF("group", "fellow"), "group").where("guest < fellow")
-    met = scratch.save(
-        pairs.selectExpr("guest.node", "struct(guest.home.group, fellow.node) AS visit").groupBy("node", "visit").count()
-    )
+    visits = pairs.selectExpr("guest.node", "struct(guest.home.group, fellow.node) AS visit")
+    met = scratch.save(visits.groupBy("node", "visit").count())
     # Of two homes only the smaller can hold both nodes, which one lookup settles.
     looked_up = flag_matching(met, seats.selectExpr("struct(group, node) AS visit"), "visit", "at_home")
     repeats = looked_up.selectExpr("node", "visit.node AS other", "count + int(at_home) - 1 AS surplus")

@@ -23,6 +23,8 @@ STANDS_FOR = "_stands_for"
 
 # The bound on what is broadcast. A key that misses this list holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
+# Pieces are hashed to partitions, so it takes several per partition to fill them evenly.
+_PIECES_PER_PARTITION = 4
 _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -41,18 +43,18 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str, piece: str = "_piece") -> Self:
         """Count the keys of `rows`. The count is exact, so both sides of a join always see the same hot keys.
 
-        A key gets no more pieces than there are shuffle partitions to send them to.
+        The number of shuffle partitions bounds a key's pieces, and so how often the other side is repeated.
         """
         rows_per_piece = int(rows.sparkSession.conf.get(ROWS_PER_PIECE, _DEFAULT_ROWS_PER_PIECE))
         size = F.sum(STANDS_FOR) if STANDS_FOR in rows.columns else F.count("*")
-        # Null keys are not filtered out: the filter would reach the scan, and keep Spark from reusing shuffles of `rows`.
+        # A filter on null keys would reach the scan, and keep Spark from reusing the shuffles behind `rows`.
         table = (
             rows.groupBy(F.col(key).alias("_hot_key"))
             .agg(F.ceil(size / rows_per_piece).alias("_pieces"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"), "_hot_key")
             .limit(_MAX_HOT_KEYS)
-            .selectExpr("_hot_key", f"least(_pieces, {_shuffle_partitions(rows)}) AS _pieces")
+            .selectExpr("_hot_key", f"least(_pieces, {_most_pieces(rows)}) AS _pieces")
         )
         return cls(key, table, piece)
 
@@ -62,7 +64,7 @@ class HotKeys:
         The piece follows from a row's `spread_by` columns (all by default) and from the partition it is in. That
         parts even exact copies and, unlike a random salt, comes out the same when a lost task runs again.
         """
-        pieces = F.when(F.col(self.key).isNull(), _shuffle_partitions(rows)).otherwise(F.col("_pieces"))
+        pieces = F.when(F.col(self.key).isNull(), _most_pieces(rows)).otherwise(F.col("_pieces"))
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), pieces)
         return self._with_piece(rows, F.zeroifnull(piece))
 
@@ -127,5 +129,5 @@ def flag_matching(
     return spread_join(rows, known, key, "left", count_in=count_in).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _most_pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

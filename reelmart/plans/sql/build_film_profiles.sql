@@ -9,12 +9,16 @@ WITH films AS (
     FROM priced_films
 ),
 billed AS (
-    SELECT title_id, if(category = 'actress', 'actor', category) AS role, name_id, min(ordering) AS place, min(name) AS name
+    SELECT
+        title_id, if(category = 'actress', 'actor', category) AS role, name_id,
+        min(ordering) AS place, min(name) AS name
     FROM title_principals JOIN people USING (name_id)
     GROUP BY ALL
 ),
 lists AS (
-    SELECT title_id, role, list(name ORDER BY place NULLS LAST, name_id) AS billing FROM billed WHERE name NOTNULL GROUP BY ALL
+    SELECT title_id, role, list(name ORDER BY place NULLS LAST, name_id) AS billing
+    FROM billed WHERE name NOTNULL
+    GROUP BY ALL
 )
 SELECT
     *,

@@ -9,8 +9,8 @@ counted AS (
         count(DISTINCT p.name_id) AS namesakes, count(DISTINCT c.name_id) AS credited
     FROM listed l
     LEFT JOIN people p ON p.name = l.name
-    LEFT JOIN title_principals c
-        ON c.name_id = p.name_id AND c.title_id = l.title_id AND if(c.category = 'actress', 'actor', c.category) = l.role
+    LEFT JOIN title_principals c ON c.name_id = p.name_id AND c.title_id = l.title_id
+        AND if(c.category = 'actress', 'actor', c.category) = l.role
     WHERE l.name != ''
     GROUP BY ALL
 )

@@ -14,7 +14,7 @@ headers AS (
 cells AS (
     SELECT *, if(is_long, f[5], h[place]) AS year_text, f[place] AS value_text
     FROM (
-        SELECT *, unnest(if(is_long, [6], [i FOR i IN range(5, len(h) + 1) IF regexp_full_match(h[i], '[0-9]{4}')])) AS place
+        SELECT *, unnest(if(is_long, [6], [i FOR i IN range(5, len(h) + 1) IF h[i] SIMILAR TO '[0-9]{4}'])) AS place
         FROM released JOIN headers USING (file_name)
         WHERE line_no > 1 AND line != '' AND len(f) = len(h)
     )

@@ -39,7 +39,8 @@ table_rows (table_name, later, title_id) AS (
     UNION ALL SELECT 'ratings', later, title_id FROM votes
     UNION ALL SELECT category || '_movie', later, title_id FROM credits
     UNION ALL SELECT category || 's', later, title_id FROM credited
-    UNION ALL SELECT category || 's_clean', later, title_id FROM credited WHERE birth_year NOTNULL AND death_year NOTNULL
+    UNION ALL SELECT category || 's_clean', later, title_id
+        FROM credited WHERE birth_year NOTNULL AND death_year NOTNULL
 )
 SELECT
     table_name, count(*) FILTER (NOT later) AS rows_before, count(*) FILTER (later) AS rows_after,

@@ -53,7 +53,7 @@ def number_lines(text: DataFrame, export_times: ExportTimes = None) -> DataFrame
         (F.sum("size").over(arrival.partitionBy("file_path")) - sizes.size).alias("before_in_file"),
     )
     placed = text.withColumn("place", F.expr(_PLACE_IN_TASK)).join(splits, _SPLIT, "left")
-    named = placed.withColumn("file_name", F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"))
+    named = placed.selectExpr("*", "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name")
     return named.withColumn("exported_at", _export_time(export_times)).selectExpr(
         "before_in_delivery + place + 1 AS line_id",
         "file_name",

@@ -77,7 +77,7 @@ def visible(schema: StructType) -> StructType:
 
 
 def write_version(rows: DataFrame, folder: str, **options: Any) -> str:
-    """Write rows to a new subfolder that sorts after all versions so far. Its suffix keeps simultaneous writers apart."""
+    """Write rows to a new subfolder that sorts after all others. Its suffix keeps simultaneous writers apart."""
     numbers = [int(_VERSION_NAME.match(name)[1]) for name in _version_names(rows.sparkSession, folder)]
     version = f"{folder}/v{max(numbers, default=0) + 1:09d}_{uuid.uuid4().hex[:8]}"
     rows.write.options(**options, **_MARK_COMPLETION).parquet(version)

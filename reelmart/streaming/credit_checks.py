@@ -24,15 +24,19 @@ def keep_credit_checks(
     # Cached as partitioned by id, so that a batch shuffles only its own ids.
     ids = movies.selectExpr("true AS is_film", "title_id AS id").union(people.selectExpr("false", "name_id"))
     known = ids.distinct().persist()
+
+    def check(batch: DataFrame, name: str) -> None:
+        _add(count_orphans(batch, known), name, warehouse)
+
     try:
-        consume(credits, warehouse, TABLE, lambda batch, name: _add(count_orphans(batch, known), name, warehouse), every)
+        consume(credits, warehouse, TABLE, check, every)
     finally:
         known.unpersist()
     return warehouse.quarantine.read(TABLE).drop("last_batch")
 
 
 def count_orphans(credits: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows of a `category` and the three counts, from one pass. They add up to the counts of that category's credits."""
+    """Rows of a `category` and the three counts, from one pass. They add up to the category's counts."""
     named = credits.selectExpr("category", "stack(2, true, title_id, false, name_id) AS (is_film, id)")
     flagged = known.withColumn("found", F.lit(True))
     per_id = named.groupBy("category", "is_film", "id").count().join(flagged, ["is_film", "id"], "left")

@@ -63,14 +63,15 @@ def refresh_films(
 
     def merge(table: str, location: str) -> None:
         lines = read_delivery(warehouse.spark, location, export_times)
-        layout = choose_layout(table, lines, layouts)
-        updates = load_delivery(warehouse, f"{table}_updates", lines, layout, keep=["version"], max_rejected=max_rejected)
+        name, layout = f"{table}_updates", choose_layout(table, lines, layouts)
+        updates = load_delivery(warehouse, name, lines, layout, keep=["version"], max_rejected=max_rejected)
         merge_into(warehouse.staging, table, updates, UPDATE_KEYS[table])
 
     if unknown := set(deliveries) - set(UPDATE_KEYS):
         raise ValueError(f"unknown tables {sorted(unknown)}; deliveries can update {list(UPDATE_KEYS)}")
     if not any(has_merges(warehouse.staging, table) for table in UPDATE_KEYS):
-        warehouse.reporting.write(_STARTING_SIZES, _sizes(warehouse).selectExpr("table_name", "row_count AS rows_before"))
+        before = _sizes(warehouse).selectExpr("table_name", "row_count AS rows_before")
+        warehouse.reporting.write(_STARTING_SIZES, before)
     run_together(warehouse.spark, [partial(merge, *delivery) for delivery in deliveries.items()])
     run_together(warehouse.spark, [partial(store_chain, warehouse, chain) for chain in FILM_CHAINS])
     now = _sizes(warehouse).selectExpr("table_name", "row_count AS rows_after", "distinct_values AS titles_after")

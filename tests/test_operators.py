@@ -73,7 +73,7 @@ def test_a_table_of_one_key_is_spread_however_well_it_compresses(spark, tmp_path
     with settings(spark, {**task_per_file, **EVERY_PARTITION}):
         copies, known = spark.read.parquet(f"{tmp_path}/copies"), frame(spark, "key string", [("hot",)]).distinct()
         assert largest_share(joins.spread_join(copies, known, "key", "left")) < 0.5
-        assert tuples(joins.HotKeys.of(copies, "key").table) == [("hot", 8)]
+        assert tuples(joins.HotKeys.of(copies, "key").table) == [("hot", 4 * 8)]
 
 
 def test_joins_that_keep_unmatched_right_rows_cannot_be_spread(spark):

@@ -106,10 +106,13 @@ def test_a_query_through_a_role_table_reads_no_biographies(spark, awkward_data):
 
 def scans(spark, data_dir, name):
     """Per table: the columns and the pushed filters of each scan that a query runs with on large tables."""
-    with settings(spark, {**AT_SCALE, "spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}):
-        final_plan = executed_plan(PLANS[name](spark, data_dir)).partition("== Initial Plan ==")[0]
+    uncut = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}
+    with settings(spark, {**AT_SCALE, **uncut}):
+        plan = executed_plan(PLANS[name](spark, data_dir))
+    # Only a scan that ran is shown under the step that turns its columns into rows.
+    scan = r"ColumnarToRow\n.*FileScan parquet \[(.*?)].*/(\w+)\.parquet].*PushedFilters: (.*)"
     found = defaultdict(list)
-    for columns, table, filters in re.findall(r"FileScan parquet \[(.*?)].*/(\w+)\.parquet].*PushedFilters: (.*)", final_plan):
+    for columns, table, filters in re.findall(scan, plan):
         found[table].append((len(columns.split(",")), filters))
     return found
 
@@ -132,14 +135,17 @@ def test_a_maximum_and_a_membership_test_read_only_their_film_columns(spark, awk
     assert max(scans(spark, awkward_data, "check_bridge_keys")["movies"])[0] == 3
 
 
-@pytest.mark.parametrize(("name", "most"), [("check_foreign_keys", 3), ("profile_cardinality", 1), ("check_bridge_keys", 1)])
+@pytest.mark.parametrize(
+    ("name", "most"), [("check_foreign_keys", 3), ("profile_cardinality", 1), ("check_bridge_keys", 1)]
+)
 def test_key_checks_share_their_scans_of_the_credits(spark, awkward_data, name, most):
     assert 0 < len(scans(spark, awkward_data, name)["title_principals"]) <= most
 
 
 def test_year_filters_reach_the_scan_that_reads_biographies(spark, awkward_data):
     assert "IsNull(death_year)" in max(scans(spark, awkward_data, "recent_directors_no_death_year")["people"])[1]
-    assert "IsNotNull(birth_year), IsNotNull(death_year)" in planned(Tables(spark, awkward_data).modeled("writers_clean"))
+    writers = Tables(spark, awkward_data).modeled("writers_clean")
+    assert "IsNotNull(birth_year), IsNotNull(death_year)" in planned(writers)
 
 
 @pytest.mark.parametrize("query", ["birth_name", "rated_abroad", "max_ratings", "top_rated"])

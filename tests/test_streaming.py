@@ -30,7 +30,9 @@ def committed_batches(warehouse, name):
 
 @pytest.mark.parametrize("after_writing", [False, True])
 @pytest.mark.parametrize(("plan", "job", "step"), JOBS)
-def test_a_restart_in_mid_batch_neither_loses_nor_doubles(spark, awkward_data, warehouse, plan, job, step, after_writing):
+def test_a_restart_in_mid_batch_neither_loses_nor_doubles(
+    spark, awkward_data, warehouse, plan, job, step, after_writing
+):
     store, batches = getattr(job, step), []
 
     def stop_in_second_batch(*arguments):

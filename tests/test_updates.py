@@ -39,7 +39,10 @@ def updates(spark, *rows):
 def test_merges_commute_and_can_be_repeated(spark, warehouse, order, untouched):
     others = [("b", "one"), ("b", "one"), (None, "no id"), *((f"x{number}", "") for number in range(untouched))]
     warehouse.modeled.write("things", frame(spark, "id string, text string", [("a", "old"), ("a", "older"), *others]))
-    batches = [[("a", 1, "first"), ("c", 1, "new"), (None, 9, "x")], [("a", 2, None), ("a", 0, "stale"), ("c", 2, "newer")]]
+    batches = [
+        [("a", 1, "first"), ("c", 1, "new"), (None, 9, "x")],
+        [("a", 2, None), ("a", 0, "stale"), ("c", 2, "newer")],
+    ]
     for number in order:
         merge_into(warehouse.modeled, "things", updates(spark, *batches[number]), ["id"])
 
@@ -141,10 +144,10 @@ def test_releases_of_any_name_and_layout_merge_by_export_time(spark, warehouse,
     }
     for name, text in releases.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
-    files = [str(tmp_path / name) for name in releases]
+    files, (wide, long, _) = [str(tmp_path / name) for name in releases], releases
     assert_same_rows(
         builds.merge_indicator_releases(spark, "", warehouse=warehouse, files=files),
-        [("G", "PER", 2019, "Perú", 1.0, "2020-03-01.csv", 1), ("G", "PER", 2020, "Peru", 5.0, "2021-03-01 wide.txt", 2)],
+        [("G", "PER", 2019, "Perú", 1.0, long, 1), ("G", "PER", 2020, "Peru", 5.0, wide, 2)],
     )
     rejected = warehouse.quarantine.read("indicator_figures").select("file_name", "line_no", "reason")
     assert_same_rows(rejected, list(zip(releases, [3, 5, 1], ["number", "field_count", "header"])))

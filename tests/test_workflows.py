@@ -30,6 +30,7 @@ from tests.support import (
     run_sql,
     stop_at_write,
     tuples,
+    write_csv,
     write_data_folder,
 )
 
@@ -222,7 +223,8 @@ def test_replacing_the_countries_never_leaves_facts_on_a_wrong_one(spark, wareho
 def test_an_indicator_file_may_have_any_name_and_a_new_year(spark, small_data, warehouse, tmp_path):
     columns = ["Country Name", "Country Code", "Indicator Name", "Indicator Code", "2019", "2020", ""]
     files = {"gdp_wide": write_csv(tmp_path / "API_v2.csv", columns, [{"Country Name": "Peru", "2020": 7}])}
-    builds.build_indicator_warehouse(spark, small_data, warehouse=warehouse, files=files, layouts={"gdp_wide": "detect"})
+    layouts = {"gdp_wide": "detect"}
+    builds.build_indicator_warehouse(spark, small_data, warehouse=warehouse, files=files, layouts=layouts)
     wide = warehouse.staging.read("gdp_wide")
     assert wide.dtypes[4:] == [("year_2019", "double"), ("year_2020", "double")]
     assert tuples(wide) == [("Peru", None, None, None, None, 7.0)]
