@@ -89,9 +89,10 @@ def _shared_anchors(corpus: DataFrame, window: int) -> DataFrame:
 
     An anchor that repeats within a chunk is known to be shared. Its occurrences there are numbered, and the number
     salts the key, so a key gets at most one row from each chunk. The first keeps the bare key, where it meets the
-    lone occurrences of other chunks.
+    lone occurrences of other chunks. Sorting first gives a task that is run again the same chunks and numbers.
     """
-    texts = corpus.select(text_key("text").alias("text_key"), bytes_of("text").alias("text"))
+    keyed = corpus.select(text_key("text").alias("text_key"), bytes_of("text").alias("text"))
+    texts = keyed.sortWithinPartitions("text_key")
     anchors = map_chunks(texts, partial(_list_anchors, window), "salted long, salt int, text_key long, start int")
     counted = anchors.withColumn("met", F.count("*").over(Window.partitionBy("salted")))
     shared = counted.where("met > 1 OR salt IS NOT NULL")

@@ -108,7 +108,8 @@ def _buckets(distinct: DataFrame, radius: int, bucket_size: int, scratch: Scratc
         )
         oversized = scratch.save(entries.groupBy("bucket").count().where(F.col("count") > bucket_size))
         fitting = entries.join(oversized, "bucket", "left_anti")
-        members = fitting.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
+        # Sorted, so that a task that is run again gives the same edges.
+        members = fitting.groupBy("bucket").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         yield members.where("size(members) > 1").select("members")
 
         if not (masks := [row.mask for row in oversized.select("bucket.mask").distinct().collect()]):
