@@ -41,6 +41,19 @@ def chunks(batches: Iterable[Batch], limit: int = CHUNK_BYTES) -> Iterator[Batch
             yield batch
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows with neighbouring batches joined up to `limit` bytes, for work that pays off only in bulk."""
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def per_row(function: Callable[..., tuple]) -> Kernel:
     """The kernel that applies a function of plain values to each row."""
     return lambda *arrays: zip(*map(function, *(array.to_pylist() for array in arrays)))
@@ -49,7 +62,7 @@ def per_row(function: Callable[..., tuple]) -> Kernel:
 def annotate(
     rows: DataFrame, inputs: Sequence[Column], kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Add the columns of `schema`, which `kernel` computes row for row from `inputs`. No other column leaves the JVM."""
+    """Add the columns of `schema`, which `kernel` computes row for row from `inputs`. Only those leave the JVM."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

@@ -52,7 +52,7 @@ def attach(docs: DataFrame, findings: DataFrame, name: str, doc_id: str, text: s
 
 
 def rewrite_texts(docs: DataFrame, doc_id: str, text: str, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let `rewrite` drop rows and change the `text` of a table of `doc_id` and `text`; other columns stay as they are."""
+    """Let `rewrite` drop rows and change the `text` of a table of `doc_id` and `text`. Other columns stay."""
     document = F.struct("*").withField(text, F.lit("")).alias("document")
     rewritten = rewrite(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), document))
     return rewritten.select(F.col("document").withField(text, F.col("text")).alias("document")).select("document.*")

@@ -44,7 +44,9 @@ class BlockMaxIndex:
                 waiting = waiting[(bounds[waiting] > scores[-1]) | may_win_tie]
         return numbers, scores
 
-    def _score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _score_blocks(
+        self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         cells = (terms[:, None] * self._n_blocks + blocks).ravel()
         lengths = self._cell_offsets[cells + 1] - self._cell_offsets[cells]
         postings = ranges(self._cell_offsets[cells], lengths)

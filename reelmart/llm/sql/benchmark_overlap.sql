@@ -5,10 +5,14 @@ WITH texts AS (
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
-    FROM (SELECT 'document' AS kind, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark)
+    FROM (
+        SELECT 'document' AS kind, doc_id AS id, text FROM documents
+        UNION ALL SELECT 'item', item_id, text FROM benchmark
+    )
 ),
 placed AS MATERIALIZED (
-    SELECT kind, id, row_no, len(words) AS n_words, unnest(words || ['']) AS word, unnest(range(len(words) + 1)) AS place
+    SELECT kind, id, row_no, len(words) AS n_words,
+        unnest(words || ['']) AS word, unnest(range(len(words) + 1)) AS place
     FROM texts
 ),
 ahead AS (
@@ -24,7 +28,8 @@ hits AS (
     WHERE kind = 'document' AND len(ahead.run) >= size AND ahead.run[1:size] = windows.run
 ),
 totals AS (
-    SELECT row_no, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS items FROM hits GROUP BY row_no
+    SELECT row_no, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
+    FROM hits GROUP BY row_no
 )
 SELECT id AS doc_id, n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,

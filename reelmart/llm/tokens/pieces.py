@@ -70,7 +70,8 @@ class TextEncoder:
         self._encode_pieces = piece_encoder(tokenizer)
         # White space is split otherwise before a special token than before a word.
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._starts_word = (_BYTES > 0x20) & ~np.isin(_BYTES, [*_WIDE_SPACE_STARTS, *(s.encode()[0] for s in specials)])
+        doubtful = [*_WIDE_SPACE_STARTS, *(special.encode()[0] for special in specials)]
+        self._starts_word = (_BYTES > 0x20) & ~np.isin(_BYTES, doubtful)
         self._may_cut = self._survives_cuts(tokenizer, " \n\n ".join([_PROBE, *specials, _PROBE]))
         self._known: dict[bytes, bytes] = {}
 
@@ -84,7 +85,7 @@ class TextEncoder:
         return Encoded(packed.view(NUMBER), cuts, piece_numbers, piece_numbers[np.searchsorted(cuts, offsets)])
 
     def _cut(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        """Cut before a space or line break that a word of its text follows, and between a letter and a stop or comma."""
+        """Cut before a space or line break that a word follows, and between a letter and a stop or comma."""
         cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cut[gaps] = self._starts_word[data[gaps + 1]]

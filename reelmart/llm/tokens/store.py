@@ -1,6 +1,6 @@
 """A tokenized corpus as ORC files, which trainers can scan in parallel or look documents up in.
 
-    <store>/tokens/    a shard per file, in id order: doc_id, shard, offset (tokens before it there), n_tokens, token_ids
+    <store>/tokens/    a shard per file, in id order: doc_id, shard, offset (in the shard), n_tokens, token_ids
     <store>/manifest/  a row per shard: its id range, its counts and its `start` (tokens in all earlier shards)
 
 ORC keeps the ids of a stripe as one run-length encoded integer stream. Each stripe can be read by a task of its own,

@@ -39,7 +39,8 @@ def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
     rng = random.Random(5)
 
     def texts(count):
-        return [(rng.choice([None, *range(9)]), " ".join(rng.choices("abc", k=rng.randint(2, 40)))) for _ in range(count)]
+        ids = rng.choices([None, *range(9)], k=count)
+        return [(own_id, " ".join(rng.choices("abc", k=rng.randint(2, 40)))) for own_id in ids]
 
     docs, items = frame(spark, TEXTS, texts(30) * 2), frame(spark, ITEMS, texts(4))
     whole, in_blocks = (find_contamination(docs, items, window=5, block_words=size) for size in (1000, 25))

@@ -28,7 +28,8 @@ def test_expressions_follow_precedence(expression, postfix, restriction):
 
 
 @pytest.mark.parametrize(
-    "expression", ["", "()", "OR MIT", "MIT AND", "(MIT", "(MIT ISC)", "(MIT) WITH a", "MIT WITH (a)", "MIT WITH a WITH b"]
+    "expression",
+    ["", "()", "OR MIT", "MIT AND", "(MIT", "(MIT ISC)", "(MIT) WITH a", "MIT WITH (a)", "MIT WITH a WITH b"],
 )
 def test_malformed_expressions_are_refused(expression):
     assert parse(expression.encode()) is None

@@ -20,7 +20,7 @@ def text_of(source):
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("<h1>One</h1><p>two\n  <b>th</b>ree<p>four<div>five</div><div>six</div>", "One\n\ntwo three\n\nfour\n\nfive\nsix"),
+        ("<h1>One</h1><p>two\n  <b>th</b>ree<p>4<div>5</div><div>6</div>", "One\n\ntwo three\n\n4\n\n5\n6"),
         ("a<br>b<br><br>c<br><p>d</p></p>e", "a\nb\n\nc\n\nd\n\ne"),
         ("<p>x</p><pre>\n  a  b\n\n c</pre>", "x\n\n  a  b\n\n c"),
         ("&copy; &amp;lt; &#x41;&nbsp;1 < 2 &bogus;", "© &lt; A 1 < 2 &bogus;"),
@@ -58,7 +58,8 @@ def test_table_cells_are_aligned(source, lines):
         "<div style='color:red; DISPLAY : none'><p>no</p></div><i aria-hidden=true>yes</i>",
         "<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>",
         "<details><summary>yes</summary>no</details><svg><title>no</title><desc/></svg>",
-        "<style>#a{display:block} .x,em{display:none} @media print{p{display:none}}</style><em>no</em><p id=a class=x>yes",
+        "<style>#a{display:block} .x,em{display:none} @media print{p{display:none}}</style>"
+        "<em>no</em><p id=a class=x>yes",
     ],
 )
 def test_only_visible_text_is_kept(source):
@@ -74,7 +75,9 @@ def test_tag_soup_loses_no_text(parts):
     assert text_of("".join(parts)).count("x") == parts.count("x")
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<ul><li>x", "<table><td>x", "<table><tbody><td rowspan=9>x<td>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>x</i>", "<ul><li>x", "<table><td>x", "<table><tbody><td rowspan=9>x<td>"]
+)
 def test_endless_nesting_loses_no_text(unit):
     assert text_of(unit * 3000 + "&#" + "9" * 5000).count("x") == 3000
 

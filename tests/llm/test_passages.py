@@ -77,8 +77,8 @@ def test_fifty_bytes_go_but_not_forty_nine_and_a_split_character_goes_whole(spar
     docs = [(1, f"1{passage}é"), (2, f"2{passage}!"), (3, f"3{passage}è."), (4, f"1{passage}é"), (5, None)]
     rows = with_clashes(frame(spark, TEXTS, docs), "n_removed")
     found = remove_repeated_passages(rows).where("doc_id = 3")
-    spans = [{"start": 1, "end": 51}]
-    assert tuples(found.select("n_removed", "removed_spans", "kept_bytes", "kept_text")) == [(50, spans, b"3\xa8.", "3.")]
+    cut = (50, [{"start": 1, "end": 51}], b"3\xa8.", "3.")
+    assert tuples(found.select("n_removed", "removed_spans", "kept_bytes", "kept_text")) == [cut]
     assert_extras_survive(found)
 
     left = drop_repeated_passages(rows)

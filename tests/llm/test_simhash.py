@@ -27,7 +27,8 @@ def test_bit_sliced_links_match_counting_bits(radius):
     for size in [1, 2, 61, 64, 130, 3, 900]:
         bucket = [0, 2**64 - 1][:size]
         while len(bucket) < size:
-            bucket.append(rng.choice(bucket) ^ sum(1 << bit for bit in rng.sample(range(64), radius + rng.randint(0, 1))))
+            flipped = rng.sample(range(64), radius + rng.randint(0, 1))
+            bucket.append(rng.choice(bucket) ^ sum(1 << bit for bit in flipped))
         buckets.append(rng.sample(bucket, size))
     offsets, expected = offsets_of([len(bucket) for bucket in buckets]), []
     for bucket, offset in zip(buckets, offsets):
@@ -49,7 +50,8 @@ def test_report_matches_brute_force(spark, corpus):
 def test_oversized_buckets_are_split_without_losing_a_link(spark):
     docs = [(number, f"{prose(0, 300)} {prose(number, number % 9)}") for number in range(400)]
     expected = expected_groups(docs, 2)
-    assert 5 < len({component for *_, component in expected}) < len({fingerprint for _, fingerprint, _ in expected}) - 50
+    _, fingerprints, components = map(set, zip(*expected))
+    assert 5 < len(components) < len(fingerprints) - 50
     with settings(spark, AT_SCALE):
         groups = group_near_copies(frame(spark, TEXTS, docs), bucket_size=16)
     assert_same_rows(groups.select("doc_id", "component_id"), [(row[0], row[2]) for row in expected])

@@ -91,7 +91,7 @@ def test_round_trip_report_matches_the_library(spark, corpus):
     for doc_id, text in documents_in(corpus):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), decoded))))
     assert_same_rows(plans.bpe_round_trip(spark, corpus), expected)
 
 
@@ -154,9 +154,9 @@ def store(spark, tmp_path_factory):
     """12,000 documents with even ids, in three shards of small stripes."""
     path = str(tmp_path_factory.mktemp("tokens") / "store")
     docs = frame(spark, TEXTS, [(number * 7919 % 12_000 * 2, prose(number % 50, 30)) for number in range(12_000)])
-    layout = OrcLayout(stripe_bytes=2**16, bloom_false_positives=0.001)
+    docs, layout = with_clashes(docs, "shard"), OrcLayout(stripe_bytes=2**16, bloom_false_positives=0.001)
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        write_token_store(with_clashes(docs, "shard"), path, tokenizer_path(BYTE_TOKENIZER), end_id=50256, layout=layout)
+        write_token_store(docs, path, tokenizer_path(BYTE_TOKENIZER), end_id=50256, layout=layout)
     return path
 
 

@@ -20,8 +20,8 @@ def insulting_corpus(size):
     """Texts and labels. Every fourth text has a few insults."""
     rng = random.Random(size)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(size)]
-    docs = [(n, " ".join([prose(n, 15), "the", *rng.choices(INSULTS, k=toxic * rng.randint(1, 5))])) for n, toxic in labels]
-    return docs, labels
+    insults = [rng.choices(INSULTS, k=toxic * rng.randint(1, 5)) for _, toxic in labels]
+    return [(doc_id, " ".join([prose(doc_id, 15), "the", *own])) for doc_id, own in enumerate(insults)], labels
 
 
 @pytest.mark.parametrize("k", [1, 7, 500])
