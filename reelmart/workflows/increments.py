@@ -64,6 +64,8 @@ def append_unseen(namespace: Namespace, table: str, rows: DataFrame, identity: C
     with Scratch(spark, "append") as scratch:
         columns = namespace.stored(table).schema().names
         offered = scratch.save(rows.select(*columns, identity.alias("_identity")).distinct())
+        if offered.isEmpty():
+            return
         known = spark.read.schema(offered.select("_identity").schema).parquet(folder)
         unseen = offered.join(known.join(offered, "_identity", "left_semi"), "_identity", "left_anti")
         unseen.select(*offered.columns).write.mode("append").parquet(folder)
