@@ -13,7 +13,9 @@ class Links:
     """
 
     def __init__(self, links: DataFrame, scratch: Scratch) -> None:
-        self._hubs = HotKeys("node", scratch.save(HotKeys.of(links, "node").table))
+        hubs = scratch.save(HotKeys.of(links, "node").table)
+        # Told that there are no hubs, Spark leaves their lookup out of every step.
+        self._hubs = HotKeys("node", hubs.limit(0) if hubs.isEmpty() else hubs)
         self._keys = ["node", self._hubs.piece]
         self._links = scratch.cache(self._hubs.deal(links).repartition(*self._keys).sortWithinPartitions(*self._keys))
 
