@@ -107,14 +107,14 @@ def _buckets(distinct: DataFrame, radius: int, bucket_size: int, scratch: Scratc
             "struct(mask, fingerprint & mask AS bits) AS bucket", "fingerprint"
         )
         oversized = scratch.save(entries.groupBy("bucket").count().where(F.col("count") > bucket_size))
-        fitting = entries.join(oversized, "bucket", "left_anti")
+        fitting = spread_join(entries, oversized, "bucket", "left_anti")
         # Sorted, so that a task that is run again gives the same edges.
         members = fitting.groupBy("bucket").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         yield members.where("size(members) > 1").select("members")
 
         if not (masks := [row.mask for row in oversized.select("bucket.mask").distinct().collect()]):
             return
-        crowded = entries.join(oversized, "bucket", "left_semi")
+        crowded = spread_join(entries, oversized, "bucket", "left_semi")
         pending = scratch.save(crowded.select("fingerprint", "bucket.mask").distinct())
 
 
