@@ -60,11 +60,16 @@ def recent_directors_no_death_year(spark: SparkSession, data_dir: str, **options
 def writers_rated_abroad(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """List writers with the ratings of their films that voters outside the US liked."""
     tables = Tables(spark, data_dir)
-    keys = tables.modeled("writer_movie"), tables.with_copies("ratings")
+    keys = _credited_titles(tables, "writer"), tables.with_copies("ratings")
     return listings.writers_rated_abroad(tables.modeled("writers"), tables.modeled("ratings"), count_in=keys, **options)
 
 
 def _using_birth_name(tables: Tables, role: str, **options: Any) -> DataFrame:
     people = tables.role_rows(role, "name = birth_name")
-    keys = tables.with_copies("movies"), tables.modeled(f"{role}_movie")
+    keys = tables.with_copies("movies"), _credited_titles(tables, role)
     return listings.people_using_birth_name(tables.modeled("movies"), people, count_in=keys, **options)
+
+
+def _credited_titles(tables: Tables, role: str) -> DataFrame:
+    """The table in which the frequent titles of a role table are cheapest to count."""
+    return tables.modeled(f"{role}s" if tables.is_stored(f"{role}s") else f"{role}_movie")

@@ -40,9 +40,9 @@ def film_links(tables: Tables) -> list[tuple[Key, Key]]:
         (Key("title_principals", credits, "title_id"), movies),
         (Key("title_principals", credits, "name_id"), _staged(tables, "people", "name_id")),
     ]
-    for role in ROLES:
+    for role, bridge in zip(ROLES, _bridges(tables, credits), strict=True):
         child = Key(f"{role}s_clean", cleaned, "title_id", weight="count", where=f"category = '{role}'")
-        links.append((child, _bridge(tables, credits, role)))
+        links.append((child, bridge))
     return links
 
 
@@ -59,8 +59,7 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
 
 def check_bridge_keys(tables: Tables) -> DataFrame:
     """Each bridge against each cleaned film table, with null keys apart from the `orphans` that name no film."""
-    credits = tables.staged("title_principals")
-    bridges = [_bridge(tables, credits, role) for role in ROLES]
+    bridges = _bridges(tables)
     films = [Key(table, tables.with_copies(table), "title_id") for table in ("movies_clean", "movies_geo")]
     report = check_links([(bridge, parent) for parent in films for bridge in bridges])
     names = {"parent": "film_table", "child": "bridge", "child_rows": "bridge_rows", "dangling": "orphans"}
@@ -77,7 +76,7 @@ def check_actor_coverage(tables: Tables) -> DataFrame:
 def profile_cardinality(tables: Tables) -> DataFrame:
     """The rows and the distinct films and people of the credit table and of each bridge."""
     credits = tables.staged("title_principals")
-    by_title = [Key("title_principals", credits, "title_id"), *(_bridge(tables, credits, role) for role in ROLES)]
+    by_title = [Key("title_principals", credits, "title_id"), *_bridges(tables, credits)]
     return profile_keys([key._replace(column=column) for key in by_title for column in CREDIT_IDS])
 
 
@@ -105,11 +104,16 @@ def _staged(tables: Tables, table: str, column: str) -> Key:
     return Key(table, tables.staged(table), column)
 
 
-def _bridge(tables: Tables, credits: DataFrame, role: str) -> Key:
-    """The `title_id` of a role's bridge. One that is not stored is a part of `credits`, and shares their scan."""
-    if tables.is_stored(f"{role}_movie"):
-        return _modeled(tables, f"{role}_movie", "title_id")
-    return Key(f"{role}_movie", credits, "title_id", where=f"category = '{role}'")
+def _bridges(tables: Tables, credits: DataFrame | None = None) -> list[Key]:
+    """The `title_id` of each role's bridge. Those not stored are parts of the credits, and share their scan."""
+    keys = []
+    for role in ROLES:
+        if tables.is_stored(f"{role}_movie"):
+            keys.append(_modeled(tables, f"{role}_movie", "title_id"))
+        else:
+            credits = credits or tables.staged("title_principals")
+            keys.append(Key(f"{role}_movie", credits, "title_id", where=f"category = '{role}'"))
+    return keys
 
 
 def _modeled(tables: Tables, table: str, column: str) -> Key:

@@ -113,10 +113,16 @@ def _delivery(rng: random.Random, files: Mapping[str, StructType]) -> list[Recor
     for position, (name, schema) in enumerate(files.items()):
         end = "," if schema is schemas.INDICATOR_WIDE else ""
         texts = [_damaged(rng, schema, row, end) for row in _rows(rng, schema, 45)]
-        lines += file_lines(name, [",".join(schema.names) + end, *texts], week=-position, first_id=len(lines))
+        lines += file_lines(name, [_header(schema) + end, *texts], week=-position, first_id=len(lines))
     return lines
 
 
+def _header(schema: StructType) -> str:
+    """Indicator files head their columns as in `Country Name`, `Year` and `1960`."""
+    header = ",".join(schema.names)
+    return header.replace("year_", "").replace("_", " ").title() if "country_code" in schema.names else header
+
+
 def _damaged(rng: random.Random, schema: StructType, row: Record, end: str) -> str:
     """A row as a CSV line, damaged about one time in three."""
     fields = [_field(rng, value) for value in row.values()]

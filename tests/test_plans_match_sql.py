@@ -102,6 +102,8 @@ def check_against_sql(actual: pa.Table, data_dir: str, query: str) -> None:
         check_generated_keys(actual, is_table=name.startswith(("model_", "clean_")))
         actual = actual.drop_columns(list({*UUID_KEYS, *DENSE_KEYS, "country_id"} & set(actual.column_names)))
     assert actual.column_names == expected.column_names
+    assert [_kind(column) for column in actual.schema.types] == [_kind(column) for column in expected.schema.types]
+    assert not re.search("int32|float|decimal", " ".join(map(str, actual.schema.types)))
     assert_same_rows(actual, expected)
 
     if name in SORTED_BY:
@@ -109,6 +111,13 @@ def check_against_sql(actual: pa.Table, data_dir: str, query: str) -> None:
         assert keys == sorted(keys, key=lambda key: (key is not None, key))
 
 
+def _kind(column: pa.DataType) -> str:
+    """A type without its width. DuckDB adds up integers in 128 bits, which reach Arrow as decimals."""
+    if pa.types.is_list(column):
+        return f"list of {_kind(column.value_type)}"
+    return "integer" if pa.types.is_integer(column) or pa.types.is_decimal(column) else str(column)
+
+
 def check_generated_keys(rows: pa.Table, is_table: bool) -> None:
     for column in UUID_KEYS & set(rows.column_names):
         keys = rows[column].to_pylist()
