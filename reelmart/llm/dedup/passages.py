@@ -28,7 +28,7 @@ from reelmart.llm.dedup.segments import SHORTEST_WINDOW, Segments, cut_segments
 from reelmart.llm.dedup.suffix_array import permuted_common_prefixes, suffix_array
 from reelmart.llm.spans import SPANS_TYPE, merge_spans, outside
 from reelmart.operators.joins import spread_join
-from reelmart.sources.scratch import Scratch, materialize
+from reelmart.sources.scratch import Scratch
 
 _RESULT = f"n_bytes long, n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary, kept_text string"
 _NO_DOCUMENT = np.iinfo(np.int64).max
@@ -63,11 +63,12 @@ def remove_repeated_passages(
         raise ValueError(f"min_bytes must be at least {SHORTEST_WINDOW}")
     corpus = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text")).dropna()
     with Scratch(docs.sparkSession, "passages") as scratch:
-        shared = scratch.save(_shared_anchors(corpus, min_bytes))
-        crowded = scratch.save(shared.groupBy("anchor").count().where(F.col("count") > crowd_size))
-        wanted = scratch.save(_starts_per_text(shared, crowded))
+        with Scratch(docs.sparkSession, "anchors") as anchor_scratch:
+            shared = anchor_scratch.save(_shared_anchors(corpus, min_bytes))
+            crowded = anchor_scratch.save(shared.groupBy("anchor").count().where(F.col("count") > crowd_size))
+            wanted = scratch.save(_starts_per_text(shared, crowded))
         segments = scratch.save(_routed_segments(corpus, wanted, min_bytes))
-        removals = materialize(_removals(segments, min_bytes, shard_bytes))
+        removals = scratch.finish(_removals(segments, min_bytes, shard_bytes))
 
     name = unused_name(docs, "spans")
     marked = attach(docs, removals, name, doc_id, text)
