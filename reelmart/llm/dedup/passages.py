@@ -5,8 +5,8 @@ the corpus is sharded by content:
 
 1. Texts are cut into segments, such that equal windows have equal anchors (see `segments`). A segment whose anchor
    occurs only once in the corpus cannot repeat, and stays behind.
-2. The other segments are sent to the shard of their anchor. Of identical segments in a chunk, only those of the
-   earliest document travel. The segments of a crowded anchor are dealt out window by window instead.
+2. The other segments are sent to the shard of their anchor. Of identical segments in a chunk, only the first in
+   the earliest document travels. The segments of a crowded anchor are dealt out window by window instead.
 3. Each shard builds a suffix array by induced sorting. A run of suffixes with long common prefixes is the set of all
    occurrences of a window, and those outside its earliest document are to be removed.
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import flat_bytes, flat_lists, ranges, row_of_values, run_offsets
+from reelmart.llm.arrays import flat_bytes, flat_lists, offsets_of, ranges, row_of_values, run_offsets
 from reelmart.llm.batches import annotate, map_chunks, map_partitions, per_row
 from reelmart.llm.columns import attach, bytes_of, rewrite_texts, text_key, text_of, unused_name
 from reelmart.llm.dedup.segments import SHORTEST_WINDOW, Segments, cut_segments
@@ -123,7 +123,7 @@ def _routed_segments(corpus: DataFrame, wanted: DataFrame, window: int) -> DataF
     """The segments of shared anchors. One that an identical, earlier one stands for has no `route` or `content`."""
     texts = corpus.select("doc_id", text_key("text").alias("text_key"), bytes_of("text").alias("text"))
     joined = texts.join(wanted, "text_key").select("doc_id", "text_key", "text", "shared", "crowded")
-    schema = "route long, content binary, doc_id long, text_key long, span long"
+    schema = "route long, content binary, shifts array<int>, doc_id long, text_key long, span long"
     return map_chunks(joined, partial(_route, window), schema, chunk_bytes=2**20)
 
 
@@ -151,16 +151,28 @@ def _route(
         contents = pa.concat_arrays([contents.filter(~in_crowd), window_contents])
         sent, copies = sent.select(~in_crowd).followed_by(windows), copies.followed_by(window_copies)
 
-    rows, starts, ends, routes = sent.followed_by(copies)
+    firsts, shifts = _fold_repeats(sent, contents)
+    rows, starts, ends, routes = sent.select(firsts).followed_by(copies)
+    travelling = [pa.array(routes[: len(firsts)]), contents.take(firsts), shifts]
     return (
-        pa.array(routes, mask=np.arange(len(rows)) >= len(contents)),
-        pa.concat_arrays([contents, pa.nulls(len(copies.rows), pa.binary())]),
+        *(pa.concat_arrays([column, pa.nulls(len(copies.rows), column.type)]) for column in travelling),
         ids[rows],
         text_keys.take(rows),
         (starts - offsets[rows]) * _SPAN_BASE + ends - offsets[rows],
     )
 
 
+def _fold_repeats(segments: Segments, contents: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+    """The first of each text's identical segments, and how far behind it any others start, or else null."""
+    alike = segments.rows * len(contents) + contents.dictionary_encode().indices.to_numpy()
+    order = np.argsort(alike, kind="stable")
+    runs = run_offsets(alike[order])
+    firsts, others, counts = order[runs[:-1]], np.delete(order, runs[:-1]), np.diff(runs) - 1
+    shifts = segments.starts[others] - np.repeat(segments.starts[firsts], counts)
+    offsets = pa.array(offsets_of(counts), pa.int32())
+    return firsts, pa.ListArray.from_arrays(offsets, shifts, mask=pa.array(counts == 0))
+
+
 def _distinct(contents: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct contents, which of them each row has, and the earliest document of each."""
     encoded = contents.dictionary_encode()
@@ -194,12 +206,21 @@ def _search_shards(window: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[tu
         origins = spans[partly] // _SPAN_BASE
         part_spans = (origins + run_starts[runs]) * _SPAN_BASE + origins + run_ends[runs]
         rows = np.concatenate([partly, np.flatnonzero(is_copy)])
-        yield doc_ids[rows], shard["text_key"].take(rows), np.concatenate([part_spans, spans[is_copy]])
+        yield _unfold_repeats(shard, rows, np.concatenate([part_spans, spans[is_copy]]))
 
         open_route = np.flatnonzero(routes == routes[-1])
         carried = [shard.take(open_route[np.unique(kinds[open_route], return_index=True)[1]])]
 
 
+def _unfold_repeats(shard: pa.RecordBatch, rows: np.ndarray, spans: np.ndarray) -> tuple:
+    """The spans found in some rows of a shard, there and in each repeat that those rows stand for."""
+    shifts, bounds = flat_lists(shard["shifts"].take(rows))
+    repeated = row_of_values(np.diff(bounds))
+    rows = np.concatenate([rows, rows[repeated]])
+    spans = np.concatenate([spans, spans[repeated] + shifts.to_numpy().astype(np.int64) * (_SPAN_BASE + 1)])
+    return shard["doc_id"].take(rows), shard["text_key"].take(rows), spans
+
+
 def _repeated_runs(
     data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
