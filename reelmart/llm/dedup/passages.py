@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import flat_bytes, flat_lists, offsets_of, ranges, row_of_values, run_offsets
-from reelmart.llm.batches import annotate, map_chunks, map_partitions, per_row
+from reelmart.llm.batches import annotate, gathered, map_chunks, map_partitions, per_row
 from reelmart.llm.columns import attach, bytes_of, rewrite_texts, text_key, text_of, unused_name
 from reelmart.llm.dedup.segments import SHORTEST_WINDOW, Segments, cut_segments
 from reelmart.llm.dedup.suffix_array import permuted_common_prefixes, suffix_array
@@ -185,31 +185,34 @@ def _distinct(contents: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.nda
 def _removals(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Per document that loses anything: the spans to remove, which may overlap."""
     shards = segments.where("route IS NOT NULL").repartition("route").sortWithinPartitions("route", "doc_id")
-    found = map_partitions(shards, partial(_search_shards, window), "doc_id long, text_key long, span long", shard_bytes)
+    search = partial(_search_shards, window, shard_bytes)
+    found = map_partitions(shards, search, "doc_id long, text_key long, span long", shard_bytes)
     spans = found.unionByName(segments.where("route IS NULL").select(*found.columns))
     return spans.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("finding"))
 
 
-def _search_shards(window: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Search each chunk as a shard. A route may go on in the next, which is given its distinct segments so far."""
+def _search_shards(window: int, shard_bytes: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Search shard after shard. A route may go on in the next, which is given its distinct segments so far."""
     carried: list[pa.RecordBatch] = []
-    for chunk in chunks:
+    for chunk in gathered(chunks, shard_bytes):
         shard = pa.concat_batches([*carried, chunk])
         doc_ids, spans, routes = (shard[name].to_numpy() for name in ("doc_id", "span", "route"))
         contents, kinds, owners = _distinct(shard["content"], doc_ids)
-        run_kinds, run_starts, run_ends = _repeated_runs(*flat_bytes(contents), owners, window)
+        # A segment can share a window only with other segments of its route.
+        first_rows = np.unique(kinds, return_index=True)[1]
+        route_sizes = np.diff(run_offsets(routes[first_rows]))
+        rivals = np.flatnonzero(np.repeat(route_sizes > 1, route_sizes))
+        run_rivals, run_starts, run_ends = _repeated_runs(*flat_bytes(contents.take(rivals)), owners[rivals], window)
 
         is_copy = doc_ids > owners[kinds]
-        kind_runs = np.searchsorted(run_kinds, np.arange(len(owners) + 1))
+        kind_runs = np.searchsorted(rivals[run_rivals], np.arange(len(owners) + 1))
         counts = np.diff(kind_runs)[kinds] * ~is_copy
         partly, runs = row_of_values(counts), ranges(kind_runs[kinds], counts)
         origins = spans[partly] // _SPAN_BASE
         part_spans = (origins + run_starts[runs]) * _SPAN_BASE + origins + run_ends[runs]
         rows = np.concatenate([partly, np.flatnonzero(is_copy)])
         yield _unfold_repeats(shard, rows, np.concatenate([part_spans, spans[is_copy]]))
-
-        open_route = np.flatnonzero(routes == routes[-1])
-        carried = [shard.take(open_route[np.unique(kinds[open_route], return_index=True)[1]])]
+        carried = [shard.take(first_rows[-route_sizes[-1] :])]
 
 
 def _unfold_repeats(shard: pa.RecordBatch, rows: np.ndarray, spans: np.ndarray) -> tuple:
