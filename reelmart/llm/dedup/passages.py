@@ -65,7 +65,7 @@ def remove_repeated_passages(
     with Scratch(docs.sparkSession, "passages") as scratch:
         with Scratch(docs.sparkSession, "anchors") as anchor_scratch:
             shared = anchor_scratch.save(_shared_anchors(corpus, min_bytes))
-            crowded = anchor_scratch.save(shared.groupBy("anchor").count().where(F.col("count") > crowd_size))
+            crowded = anchor_scratch.save(shared.where(shared.total > crowd_size).select("anchor", "total").distinct())
             wanted = scratch.save(_starts_per_text(shared, crowded))
         segments = scratch.save(_routed_segments(corpus, wanted, min_bytes))
         removals = scratch.finish(_removals(segments, min_bytes, shard_bytes))
@@ -90,32 +90,34 @@ def _shared_anchors(corpus: DataFrame, window: int) -> DataFrame:
 
     An anchor that repeats within a chunk is known to be shared. Its occurrences there are numbered, and the number
     salts the key, so a key gets at most one row from each chunk. The first keeps the bare key, where it meets the
-    lone occurrences of other chunks. Sorting first gives a task that is run again the same chunks and numbers.
+    firsts of other chunks and learns the anchor's `total`. Sorting gives a task that is run again the same numbers.
     """
     keyed = corpus.select(text_key("text").alias("text_key"), bytes_of("text").alias("text"))
     texts = keyed.sortWithinPartitions("text_key")
     anchors = map_chunks(texts, partial(_list_anchors, window), "salted long, salt int, text_key long, start int")
-    counted = anchors.withColumn("met", F.count("*").over(Window.partitionBy("salted")))
-    shared = counted.where("met > 1 OR salt IS NOT NULL")
-    return shared.selectExpr("salted ^ coalesce(salt, 0) AS anchor", "text_key", "start")
+    counted = anchors.withColumn("total", F.sum(F.greatest(-anchors.salt, F.lit(0))).over(Window.partitionBy("salted")))
+    shared = counted.where("total > 1 OR salt > 0")
+    return shared.selectExpr("salted ^ greatest(salt, 0) AS anchor", "text_key", "start", "total")
 
 
 def _list_anchors(window: int, text_keys: pa.Array, texts: pa.Array) -> tuple:
+    """A row per segment. The first of an anchor needs no salt, and has the chunk's count of it there, negated."""
     data, offsets = flat_bytes(texts)
     segments = cut_segments(data, offsets, window)
     order = np.argsort(segments.routes)
     counts = np.diff(run_offsets(segments.routes[order]))
-    salts, lone = np.empty_like(order), np.empty(len(order), bool)
-    salts[order], lone[order] = ranges(np.zeros_like(counts), counts), np.repeat(counts == 1, counts)
+    numbers, salts = ranges(np.zeros_like(counts), counts), np.empty_like(order)
+    numbers[numbers == 0] = -counts
+    salts[order] = numbers
     starts = segments.starts - offsets[segments.rows]
-    return segments.routes ^ salts, pa.array(salts, mask=lone), text_keys.take(segments.rows), starts
+    return segments.routes ^ salts.clip(0), salts, text_keys.take(segments.rows), starts
 
 
 def _starts_per_text(shared: DataFrame, crowded: DataFrame) -> DataFrame:
     """Per `text_key`: where the segments with `shared` anchors start, and those of them with `crowded` ones."""
-    return spread_join(shared, crowded, "anchor", "left").groupBy("text_key").agg(
+    return spread_join(shared.drop("total"), crowded, "anchor", "left").groupBy("text_key").agg(
         F.collect_set("start").alias("shared"),
-        F.collect_set(F.when(F.col("count").isNotNull(), F.col("start"))).alias("crowded"),
+        F.collect_set(F.when(F.col("total").isNotNull(), F.col("start"))).alias("crowded"),
     )
 
 
@@ -151,7 +153,7 @@ def _route(
         contents = pa.concat_arrays([contents.filter(~in_crowd), window_contents])
         sent, copies = sent.select(~in_crowd).followed_by(windows), copies.followed_by(window_copies)
 
-    firsts, shifts = _fold_repeats(sent, contents)
+    (firsts, shifts), copies = _fold_repeats(sent, contents), copies.merged()
     rows, starts, ends, routes = sent.select(firsts).followed_by(copies)
     travelling = [pa.array(routes[: len(firsts)]), contents.take(firsts), shifts]
     return (

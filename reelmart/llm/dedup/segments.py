@@ -2,7 +2,7 @@
 
 Each window picks a substring of itself as its anchor, going by nothing but its own bytes (mod-sampling; Groot
 Koerkamp and Pibiri, 2024). Neighbouring windows mostly pick the same one, and form a segment. For windows of 50
-bytes, an anchor has 30 bytes and a new segment starts about every 14.
+bytes, an anchor has 27 bytes and a new segment starts about every 16.
 """
 
 from typing import NamedTuple, Self
@@ -11,8 +11,9 @@ import numpy as np
 
 from reelmart.llm.arrays import eight_bytes_at, ranges, run_offsets
 
-SHORTEST_WINDOW = 9
+SHORTEST_WINDOW = 11
 
+_GRAM_BYTES = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
 _WINDOWS_PER_STRIP = 2**14
@@ -34,6 +35,12 @@ class Segments(NamedTuple):
         """These segments and further ones."""
         return self._make(map(np.concatenate, zip(self, *others)))
 
+    def merged(self) -> Self:
+        """The stretches that the segments cover together, each under the route of its first."""
+        rows, starts, ends, routes = self.select(np.argsort(self.starts, kind="stable"))
+        runs = run_offsets(np.cumsum(starts >= np.roll(ends, 1)))
+        return self._make((rows[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1], routes[runs[:-1]]))
+
     def split(self, data: np.ndarray, window: int) -> Self:
         """Each window as a segment of its own, routed by all of its bytes."""
         counts = self.ends - self.starts - window + 1
@@ -44,7 +51,7 @@ class Segments(NamedTuple):
 
 def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> Segments:
     """The segments of a ragged array of texts, routed by their anchors. Each window of a text is in exactly one."""
-    choices = (window - 7) // 2
+    choices = (window - _GRAM_BYTES + 1) // 2
     words = eight_bytes_at(data)
     anchors = np.empty(max(len(data) - window + 1, 0), np.uint32)
     for first in range(0, len(anchors), _WINDOWS_PER_STRIP):
@@ -60,8 +67,8 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> Segments
 
 
 def _choose_anchors(words: np.ndarray, choices: int) -> np.ndarray:
-    """Where each window's anchor starts: at its first lowest word in a scrambled order, modulo `choices`."""
-    lowest = words * _MIX & _UPPER_HALF | np.arange(len(words), dtype=np.uint64)
+    """Where each window's anchor starts: at its first lowest gram in a scrambled order, modulo `choices`."""
+    lowest = (words << 64 - 8 * _GRAM_BYTES) * _MIX & _UPPER_HALF | np.arange(len(words), dtype=np.uint64)
     covered = 1
     while covered < 2 * choices:
         step = min(covered, 2 * choices - covered)

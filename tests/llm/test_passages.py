@@ -38,7 +38,7 @@ def test_a_fibonacci_word_is_sorted_through_deep_recursion():
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@given(st.lists(repetitive_bytes, max_size=5), st.sampled_from([9, 10, 16, 50]))
+@given(st.lists(repetitive_bytes, max_size=5), st.sampled_from([11, 12, 17, 50]))
 @hypothesis_settings(deadline=None)
 def test_every_window_is_in_one_segment_and_equal_windows_share_a_route(texts, window):
     joined, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
