@@ -57,7 +57,7 @@ def count_tokens(docs: DataFrame, document: Column, tokenizer_file: str, *, rule
     if rule not in RULES:
         raise ValueError(f"unknown rule {rule!r}; use one of {RULES}")
     kernel = partial(_attribute, share_definition(docs.sparkSession, tokenizer_file), rule)
-    return annotate(docs, [document], kernel, _SCHEMA, chunk_bytes=2**21)
+    return annotate(docs, [document], kernel, _SCHEMA)
 
 
 def _attribute(definition: Broadcast, rule: str, documents: pa.ListArray) -> tuple:

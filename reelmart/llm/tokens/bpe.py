@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from reelmart.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of
 from reelmart.llm.batches import annotate
 from reelmart.llm.columns import bytes_of
-from reelmart.llm.tokens.pieces import NUMBER, pack, share_definition, text_encoder
+from reelmart.llm.tokens.pieces import ENCODING_CHUNK_BYTES, NUMBER, pack, share_definition, text_encoder
 from reelmart.llm.tokens.rank_array import MergeTable
 
 # Byte-level vocabularies spell the printable Latin-1 bytes as themselves, and the other bytes from U+0100 on.
@@ -45,7 +45,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, text: str = "text", packed:
         return as_column(encoded.numbers, encoded.text_numbers), np.diff(encoded.text_numbers)
 
     ids_type = "binary" if packed else "array<int>"
-    return annotate(docs, [bytes_of(text)], kernel, f"token_ids {ids_type}, n_tokens long")
+    return annotate(docs, [bytes_of(text)], kernel, f"token_ids {ids_type}, n_tokens long", ENCODING_CHUNK_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_file: str, *, token_ids: str = "token_ids") -> DataFrame:

@@ -2,34 +2,42 @@
 
 A tokenizer first splits a text into words, and no token spans two of them. Cutting the text at places where that
 split is certain therefore leaves its encoding as it is. The pieces repeat so much that each worker remembers their
-encodings, and a chunk of texts then costs little more than a dictionary lookup per distinct piece.
+encodings, and a chunk of texts then costs little more than a lookup per piece.
 """
 
 import os
+import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, compress
+from operator import not_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from reelmart.llm.arrays import binary_array, flat_bytes
+from reelmart.llm.arrays import binary_array, flat_bytes, offsets_of
 
 # From a tokenizer to the function that encodes pieces, each to a run of packed 32-bit numbers.
 PieceEncoder = Callable[[Tokenizer], Callable[[list[str]], list[bytes]]]
 
 NUMBER = np.dtype("<i4")
 
+# Each chunk takes a pass over the remembered pieces, so chunks are larger here than elsewhere.
+ENCODING_CHUNK_BYTES = 2**23
+
 _MAX_DEFINITION_BYTES = 2**26
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_BYTES = 40_000_000
 _LONGEST_REMEMBERED = 48
 _PIECES_PER_CALL = 500
+_WORDS_PER_ROW = 50
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -69,18 +77,17 @@ class TextEncoder:
         tokenizer.no_padding()
         self._encode_pieces = piece_encoder(tokenizer)
         # White space is split otherwise before a special token than before a word.
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        specials = _special_tokens(tokenizer)
         doubtful = [*_WIDE_SPACE_STARTS, *(special.encode()[0] for special in specials)]
         self._starts_word = (_BYTES > 0x20) & ~np.isin(_BYTES, doubtful)
         self._may_cut = self._survives_cuts(tokenizer, " \n\n ".join([_PROBE, *specials, _PROBE]))
-        self._known: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_encodings = pa.array([], pa.large_binary())
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> Encoded:
         """Encode the UTF-8 texts of a ragged byte array."""
         cuts = self._cut(data, offsets) if self._may_cut else np.unique(offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, packed_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+        packed, packed_offsets = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         piece_numbers = packed_offsets // NUMBER.itemsize
         return Encoded(packed.view(NUMBER), cuts, piece_numbers, piece_numbers[np.searchsorted(cuts, offsets)])
 
@@ -101,19 +108,25 @@ class TextEncoder:
         piecewise = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         return piecewise.ids == tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        known = self._known
-        encodings = list(map(known.get, pieces))
-        new = [place for place, encoding in enumerate(encodings) if encoding is None]
-        for place, encoding in zip(new, self._encode_pieces([pieces[place].decode(errors="replace") for place in new])):
-            encodings[place] = encoding
-            if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                known[pieces[place]] = encoding
-        if len(known) > _REMEMBERED_PIECES:
-            # Frequent pieces are met early, so the latest arrivals are the ones to forget.
-            while len(known) > _REMEMBERED_PIECES * 3 // 4:
-                known.popitem()
-        return encodings
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The encodings of distinct pieces."""
+        places = pc.index_in(self._known_pieces, value_set=pieces)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), known)
+        new_pieces = pieces.take(new)
+        texts = [piece.decode(errors="replace") for piece in new_pieces.to_numpy(zero_copy_only=False)]
+        new_encodings = pa.array(self._encode_pieces(texts), pa.large_binary())
+        encodings = pa.concat_arrays([self._known_encodings.filter(places.is_valid()), new_encodings])
+        self._remember(new_pieces, new_encodings)
+        return encodings.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, pieces: pa.Array, encodings: pa.Array) -> None:
+        short = pc.less_equal(pc.binary_length(pieces), _LONGEST_REMEMBERED)
+        # Frequent pieces are met early, so the latest arrivals are the ones to forget.
+        is_full = self._known_pieces.nbytes + self._known_encodings.nbytes > _REMEMBERED_BYTES
+        kept = len(self._known_pieces) * 3 // 4 if is_full else None
+        self._known_pieces = pa.concat_arrays([self._known_pieces[:kept], pieces.filter(short)])
+        self._known_encodings = pa.concat_arrays([self._known_encodings[:kept], encodings.filter(short)])
 
 
 @lru_cache(maxsize=1)
@@ -124,13 +137,36 @@ def text_encoder(definition: str, piece_encoder: PieceEncoder) -> TextEncoder:
 
 def pack(numbers: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     """Each row of a ragged array as packed numbers."""
-    packed = numbers.astype(NUMBER).tobytes()
-    return [packed[start:end] for start, end in pairwise((offsets * NUMBER.itemsize).tolist())]
+    return binary_array(numbers.astype(NUMBER).ravel(), offsets).to_numpy(zero_copy_only=False).tolist()
 
 
 def library_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encodes pieces with the tokenizers library, to the id of each token."""
-    return lambda pieces: _ask_library(tokenizer, pieces, "ids", 1)
+    """Encodes pieces with the tokenizers library, to the id of each token.
+
+    The library is twice as fast on running text as on single words. So if tokens spell out their text byte for byte,
+    plain words are encoded in a row, and the lengths of the tokens tell them apart again.
+    """
+    splitter, specials = tokenizer.pre_tokenizer, _special_tokens(tokenizer)
+    is_literal = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if tokenizer.normalizer or not is_literal or re.search(r"\s", "".join(specials)):
+        return lambda pieces: _ask_library(tokenizer, pieces, "ids", 1)
+    token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
+    is_plain = re.compile("".join(f"(?!.+{re.escape(special)})" for special in specials) + r"[ \n]\S+", re.S).fullmatch
+
+    def in_a_row(words: list[str]) -> Iterator[bytes]:
+        rows = ["".join(words[first : first + _WORDS_PER_ROW]) for first in range(0, len(words), _WORDS_PER_ROW)]
+        encodings = (tokenizer.encode_batch_fast([row], add_special_tokens=False)[0] for row in rows)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
+        word_offsets = offsets_of([len(word.encode()) for word in words])
+        return iter(pack(ids, np.searchsorted(offsets_of(token_bytes[ids]), word_offsets)))
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        plain = list(map(is_plain, pieces))
+        words = in_a_row(list(compress(pieces, plain)))
+        others = iter(_ask_library(tokenizer, list(compress(pieces, map(not_, plain))), "ids", 1))
+        return [next(words if is_word else others) for is_word in plain]
+
+    return encode
 
 
 def library_spans(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
@@ -139,6 +175,10 @@ def library_spans(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return lambda pieces: _ask_library(tokenizer, pieces, "offsets", 2)
 
 
+def _special_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 def _ask_library(tokenizer: Tokenizer, pieces: list[str], wanted: str, numbers_per_token: int) -> list[bytes]:
     encodings = []
     for first in range(0, len(pieces), _PIECES_PER_CALL):

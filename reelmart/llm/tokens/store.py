@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import flat_bytes, list_array
 from reelmart.llm.batches import map_partitions
 from reelmart.llm.columns import bytes_of, text_key
-from reelmart.llm.tokens.pieces import library_ids, share_definition, text_encoder
+from reelmart.llm.tokens.pieces import ENCODING_CHUNK_BYTES, library_ids, share_definition, text_encoder
 from reelmart.operators.rows import sort_rows
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
@@ -75,7 +75,8 @@ def write_token_store(
         F.col(doc_id).cast("long").alias("doc_id"), text_key(text).alias("text_key"), bytes_of(text).alias("text")
     )
     ordered = sort_rows(keyed, "doc_id", "text_key").drop("text_key")
-    shards = map_partitions(ordered, partial(_encode_shard, share_definition(spark, tokenizer_file), end_id), _TOKENS)
+    encode = partial(_encode_shard, share_definition(spark, tokenizer_file), end_id)
+    shards = map_partitions(ordered, encode, _TOKENS, ENCODING_CHUNK_BYTES)
     shards.write.options(**layout.options()).orc(f"{path}/tokens")
 
     sizes = _read_shards(spark, path).groupBy("shard").agg(
