@@ -25,6 +25,9 @@ from reelmart.sources.scratch import new_folder
 
 CHUNK_BYTES = 2**22
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 Kernel = Callable[..., Iterable]
 Batch = TypeVar("Batch", pa.RecordBatch, pa.StructArray)
 
@@ -70,7 +73,7 @@ def annotate(
         for chunk in chunks(batches, chunk_bytes):
             yield _record_batch(kernel(*chunk.flatten()), arrow_schema).to_struct_array()
 
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arguments = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
     return with_fields(rows, F.arrow_udf(run, fields)(arguments))
 
@@ -87,7 +90,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_record_batch(columns, arrow_schema) for columns in stream(chunks(batches, chunk_bytes)))
 
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -104,6 +107,13 @@ def _record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for kernels. Spark's default batches of 64 MB cost each task several times that in buffers."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Hand the executors this package, once per application, so that they need not have it installed."""
     root = Path(reelmart.__file__).parent
