@@ -133,8 +133,7 @@ def token_store_round_trip(
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per document: its packed `token_ids`, their count and digest, and the digest of the text they decode to."""
-    decoded = bpe.decode(bpe.encode(docs, tokenizer_file, packed=True), tokenizer_file)
-    return decoded.select(
+    return bpe.encode(docs, tokenizer_file, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

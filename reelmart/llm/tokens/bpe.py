@@ -6,12 +6,13 @@ The file's own normalizer and pre-tokenizer find the words, so that both agree o
 
 import json
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,23 +30,25 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_me
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode(docs: DataFrame, tokenizer_file: str, *, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, *, text: str = "text", packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add each text's `token_ids` and `n_tokens`, as the tokenizers library gives them without special tokens added.
 
-    The ids are an array or, if `packed`, little-endian 32-bit integers in one binary value. A special token that is
-    spelt out in a text gets its id. Null and empty texts have no tokens, and nothing is truncated or padded. Rows are
-    encoded one by one, so repeated rows repeat, and input columns named like the results are replaced.
+    The ids are an array or, if `packed`, little-endian 32-bit integers in one binary value. `round_trip` also adds
+    what `decode` makes of them, in the same pass. A special token that is spelt out in a text gets its id. Null and
+    empty texts have no tokens, and nothing is truncated or padded. Repeated rows repeat, and input columns named like
+    the results are replaced.
     """
-    definition = share_definition(docs.sparkSession, tokenizer_file)
-    _require_support(json.loads(definition.value))
+    definition = _share_if_supported(docs.sparkSession, tokenizer_file)
 
     def kernel(texts: pa.Array) -> tuple:
         encoded = text_encoder(definition.value, _WordEncoder).encode(*flat_bytes(texts))
-        as_column = binary_array if packed else list_array
-        return as_column(encoded.numbers, encoded.text_numbers), np.diff(encoded.text_numbers)
+        ids = (binary_array if packed else list_array)(encoded.numbers, encoded.text_numbers)
+        return ids, np.diff(encoded.text_numbers), *(_decode(definition, ids) if round_trip else ())
 
-    ids_type = "binary" if packed else "array<int>"
-    return annotate(docs, [bytes_of(text)], kernel, f"token_ids {ids_type}, n_tokens long", ENCODING_CHUNK_BYTES)
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded string' * round_trip}"
+    return annotate(docs, [bytes_of(text)], kernel, schema, ENCODING_CHUNK_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_file: str, *, token_ids: str = "token_ids") -> DataFrame:
@@ -54,17 +57,16 @@ def decode(rows: DataFrame, tokenizer_file: str, *, token_ids: str = "token_ids"
     A file with a byte-level decoder gives the text back, and one without a decoder gives the tokens parted by spaces.
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that are no UTF-8 become U+FFFD.
     """
-    definition = share_definition(rows.sparkSession, tokenizer_file)
-    _require_support(json.loads(definition.value))
+    definition = _share_if_supported(rows.sparkSession, tokenizer_file)
+    return annotate(rows, [F.col(token_ids)], partial(_decode, definition), "decoded string")
 
-    def kernel(lists: pa.Array) -> tuple:
-        spellings, separator = _spellings(definition.value)
-        ids, offsets = _unpack(lists)
-        known = (ids >= 0) & (ids < len(spellings))
-        tokens = list_array(spellings.take(ids[known]), offsets_of(known)[offsets])
-        return ([text.decode(errors="replace") for text in pc.binary_join(tokens, separator).to_pylist()],)
 
-    return annotate(rows, [F.col(token_ids)], kernel, "decoded string")
+def _decode(definition: Broadcast, lists: pa.Array) -> tuple[list[str]]:
+    spellings, separator = _spellings(definition.value)
+    ids, offsets = _unpack(lists)
+    unknown = np.flatnonzero((ids < 0) | (ids >= len(spellings)))
+    tokens = list_array(spellings.take(np.delete(ids, unknown)), offsets - np.searchsorted(unknown, offsets))
+    return ([text.decode(errors="replace") for text in pc.binary_join(tokens, separator).to_pylist()],)
 
 
 class _WordEncoder:
@@ -127,7 +129,9 @@ def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed.view(NUMBER), offsets // NUMBER.itemsize
 
 
-def _require_support(definition: dict) -> None:
+def _share_if_supported(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    shared = share_definition(spark, tokenizer_file)
+    definition = json.loads(shared.value)
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     if model["type"] != "BPE" or splitter.get("pretokenizers", [splitter])[-1].get("type") != "ByteLevel":
         raise ValueError("the tokenizer is not a byte-level BPE")
@@ -137,3 +141,4 @@ def _require_support(definition: dict) -> None:
         options.append(f"the {definition['decoder']['type']} decoder")
     if options:
         raise ValueError(f"the tokenizer uses {', '.join(options)}, which is not supported")
+    return shared
