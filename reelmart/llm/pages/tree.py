@@ -69,7 +69,7 @@ class Page:
 
 def parse_page(source: str) -> Page:
     """The tree of a page. No input is an error."""
-    source = source.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(source, position):
         builder.add_text(_unescape(source[position : markup.start()]))

@@ -43,7 +43,7 @@ _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 # The white space characters beyond ASCII start with one of these four bytes.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "It's one, two.three,four.\n\nFive  six.\n 7 890 é, été  a\n\n  b... (c) 'll d.'s \nE"
+_PROBE = "It's one, two.three,four.\n\nFive  six.\n 7 890 é, été\u00a0 a\n\n  b... (c) 'll d.'s \nE"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -23,6 +23,10 @@ SCHEMAS = {
     "labels": "doc_id long, toxic int",
     "pages": "page_id long, url string, html string",
 }
+AWKWARD_CHARACTERS = (
+    "ΟΔΟΣ İstanbul e\u0301 ẞ ǅ\u00a0\u00a0 a\u2003 b\x85c\x1cd\0e "
+    "😀👩\u200d👩\u200d👧 ½ 中文。 it's <|endoftext|> <|ENDOFTEXT|>"
+)
 
 
 def prose(seed: int, words: int) -> str:
@@ -48,7 +52,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (-6, f"{prose(4, 30)}\n{prose(2, 40)}"),
         (7, f"{prose(5, 30_000)} {prose(4, 30)} All Rights\nReserved. CC-BY cc by"),
         (8, "x" * 20_000),
-        (9, "ΟΔΟΣ İstanbul é ẞ ǅ   a  b\x85c\x1cd\0e 😀👩‍👩‍👧 ½ 中文。 it's <|endoftext|> <|ENDOFTEXT|>"),
+        (9, AWKWARD_CHARACTERS),
         (10, "one two three four five " * 4 + "\nsix\nsix\n \n \n#$%"),
         (11, "Short answer!"),
         (2**63 - 1, prose(4, 30)),

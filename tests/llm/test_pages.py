@@ -23,7 +23,7 @@ def text_of(source):
         ("<h1>One</h1><p>two\n  <b>th</b>ree<p>4<div>5</div><div>6</div>", "One\n\ntwo three\n\n4\n\n5\n6"),
         ("a<br>b<br><br>c<br><p>d</p></p>e", "a\nb\n\nc\n\nd\n\ne"),
         ("<p>x</p><pre>\n  a  b\n\n c</pre>", "x\n\n  a  b\n\n c"),
-        ("&copy; &amp;lt; &#x41;&nbsp;1 < 2 &bogus;", "© &lt; A 1 < 2 &bogus;"),
+        ("&copy; &amp;lt; &#x41;&nbsp;1 < 2 &bogus;", "© &lt; A\u00a01 < 2 &bogus;"),
         ("<A title='a>b' HREF=x>link</a><!-- <p>no --> end<i class='never closed>gone", "link end"),
         ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
         ("<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>", "- a\n- b\n  9. c\n  10. d\n      e\n- f"),

@@ -24,7 +24,7 @@ from reelmart.llm.tokens.store import OrcLayout, read_manifest, read_token_store
 from tests.llm.corpora import TEXTS, assert_extras_survive, documents_in, library_tokenizer, prose, with_clashes
 from tests.support import assert_same_rows, executed_plan, frame, settings, tuples
 
-FRAGMENTS = [*" \n\t.,'!sAZ19é́Σİ  　\x85\x1c\0«—中😀", "  ", "the", "'ll", "aaaa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!sAZ19é\u0301Σİ\u00a0\u2003\u3000\x85\x1c\0«—中😀", "  ", "the", "'ll", "aaaa", "<|endoftext|>"]
 
 
 def tangled_texts(count):
@@ -70,7 +70,7 @@ def test_encoding_and_decoding_match_the_library_on_tangled_texts(spark, name):
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
     first_half_of_emoji = library_tokenizer(BYTE_TOKENIZER).encode("😀").ids[0]
     rows = frame(spark, "token_ids array<int>", [(None,), ([64, None, -1, 10**6, 65, first_half_of_emoji],)])
-    assert tuples(bpe.decode(rows, tokenizer_path(BYTE_TOKENIZER)).select("decoded")) == [("",), ("ab�",)]
+    assert tuples(bpe.decode(rows, tokenizer_path(BYTE_TOKENIZER)).select("decoded")) == [("",), ("ab\ufffd",)]
 
 
 def test_other_tokenizers_are_encoded_uncut_or_refused(spark, tmp_path):
