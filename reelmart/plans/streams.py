@@ -1,7 +1,7 @@
 """Plans that run a streaming job until it has caught up, or for good if given an interval as `every`.
 
 Inputs are read in place, and a later run on the same warehouse takes only the files that are new. `bytes_per_batch`
-sets how much a batch reads at most.
+sets how much a batch takes from a folder. An input that is one lone file cannot grow, so its job always ends.
 """
 
 from typing import Any
