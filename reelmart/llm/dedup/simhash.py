@@ -84,8 +84,9 @@ def drop_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     """One row of each component of `group_near_copies`, with all its columns: the representative, and that once."""
     groups = group_near_copies(docs, doc_id=doc_id, text=text, **options)
     key = unused_name(docs, "document")
-    staying = groups.where("is_representative").select(F.struct("doc_id", "text_key").alias(key)).distinct()
-    keyed = docs.withColumn(key, F.struct(F.col(doc_id).alias("doc_id"), text_key(text).alias("text_key")))
+    # With one plain key, dropping repeated rows and the join share a single shuffle of the texts.
+    staying = groups.where("is_representative").select(F.concat_ws("/", "text_key", "doc_id").alias(key)).distinct()
+    keyed = docs.withColumn(key, F.concat_ws("/", text_key(text), doc_id))
     return keyed.dropDuplicates([key]).join(staying, key).drop(key)
 
 
