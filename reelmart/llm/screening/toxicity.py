@@ -1,12 +1,14 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Over all its words, a text is nearest to texts of the same language and subject, whatever their tone. So the vectors
-have only the terms that the labels show to matter. Their document frequencies are counted over the whole corpus, the
-examples go into a block-max index (see `block_max`) that is broadcast, and every document gets its exact neighbours.
+have only the terms that the labels show to matter. A term is a word or a stem, which also stands for the inflections
+and compounds that no example has. Document frequencies are counted over the whole corpus, the examples go into a
+block-max index (see `block_max`) that is broadcast, and every document gets its exact neighbours.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from reelmart.llm.screening.neighbour_votes import NeighbourVotes, tfidf, weigh
 from reelmart.sources.scratch import Scratch, materialize
 
 _CALIBRATION_SHARE = 5
+# Words are stemmed by cutting them to these lengths, which needs no rules for any one language.
+_STEM_LETTERS = (6, 5, 4)
 _RESULT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 
 
@@ -32,18 +36,23 @@ class ToxicitySettings:
     # The bound on the sample of labelled documents, which is drawn by a hash of their ids.
     max_examples: int = 20_000
     max_terms: int = 1000
-    # Each toxic example proposes so many of its telling terms. A term is telling if toxic examples are `min_lift` times
-    # as likely to have it as others, with a log-likelihood ratio of `min_association` (p < 0.001).
+    # So many words of each toxic example propose their most telling term. A term is telling if toxic examples are
+    # `min_lift` times as likely to have it as others, with a log-likelihood ratio of `min_association` (p < 0.001).
     terms_per_example: int = 4
     min_lift: float = 8.0
     min_association: float = 10.83
 
 
-def terms_of(text: Column) -> Column:
-    """The lower-case runs of letters and digits of a text. An overlong run makes several terms."""
+def words_of(text: Column) -> Column:
+    """The lower-case runs of letters and digits of a text. An overlong run makes several words."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]{1,64}"), 0)
 
 
+def terms_of(word: Column) -> list[Column]:
+    """What a word can count as, narrowest first: itself, or its first letters and a hyphen."""
+    return [word, *(F.concat(F.substring(word, 1, letters), F.lit("-")) for letters in _STEM_LETTERS)]
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -88,25 +97,36 @@ def _draw_examples(corpus: DataFrame, marks: DataFrame, max_examples: int) -> Da
 
 
 def _choose_vocabulary(examples: DataFrame, settings: ToxicitySettings, scratch: Scratch) -> list[str]:
-    """The terms that best explain some toxic example.
+    """The terms that best explain some toxic example, strongest first.
 
-    Taking all terms that go with the label would also take every rare word of a much copied toxic text.
+    Taking all terms that go with the label would also take every rare word of a much copied toxic text. A word gives
+    way to a stem only if that is more telling, so a lone insult does not taint the harmless words that begin like it.
     """
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    uses = examples.select("doc_id", "toxic", F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term"))
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    leaning = counts.where(counts.toxic * n_clean > settings.min_lift * counts.clean * n_toxic)
-    rated = leaning.select("term", _association(leaning.toxic, leaning.clean, n_toxic, n_clean).alias("association"))
-    telling = scratch.save(rated.where(rated.association >= settings.min_association))
+    worded = examples.select("doc_id", "toxic", F.array_distinct(words_of(F.col("text"))).alias("words"))
+    telling = scratch.save(_telling_terms(worded, settings))
 
-    strongest_first = [F.desc("association"), "term"]
-    ranked = uses.where("toxic").join(telling, "term").withColumn(
-        "place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*strongest_first))
+    uses = worded.where("toxic").select("doc_id", F.explode("words").alias("word"))
+    readings = uses.select("*", F.posexplode(F.array(*terms_of(uses.word))).alias("breadth", "term"))
+    best = readings.join(telling, "term").groupBy("doc_id", "word").agg(
+        F.expr("max_by(term, struct(association, -breadth)) AS term"), F.max("association").alias("association")
     )
+    strongest_first = [F.desc("association"), "term"]
+    ranked = best.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*strongest_first)))
     proposed = ranked.where(ranked.place <= settings.terms_per_example).select("term", "association").distinct()
     return [row.term for row in proposed.orderBy(*strongest_first).limit(settings.max_terms).collect()]
 
 
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Each `term` of the examples' `words` that goes with the toxic ones, and the strength of that `association`."""
+    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    terms = F.flatten(F.transform("words", lambda word: F.array(*terms_of(word))))
+    uses = examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
+    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    leaning = counts.where(counts.toxic * n_clean > settings.min_lift * counts.clean * n_toxic)
+    rated = leaning.select("term", _association(leaning.toxic, leaning.clean, n_toxic, n_clean).alias("association"))
+    return rated.where(rated.association >= settings.min_association)
+
+
 def _association(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
     """Dunning's log-likelihood ratio for a term that so many of the toxic and of the clean examples have."""
 
@@ -119,18 +139,25 @@ def _association(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Co
 
 
 def _term_numbers(vocabulary: list[str]) -> Column:
-    """The place in the vocabulary of each known term that occurs in `text`.
+    """For each word of `text` that has a known term: the place in the vocabulary of its strongest.
 
-    One further term, numbered after the vocabulary, occurs once per distinct known term beyond the first. A cosine
-    ignores length, and would otherwise take a text with one stray term for the like of a text that is full of them.
+    One further term, numbered after the vocabulary, occurs once per distinct such word beyond the first. A cosine
+    ignores length, and would otherwise take a text with one stray word for the like of a text that is full of them.
     """
+    listed = F.lit(vocabulary).cast("array<string>")
 
-    def with_variety(numbers: Column) -> Column:
-        return F.concat(numbers, F.array_repeat(F.lit(len(vocabulary)), F.size(F.array_distinct(numbers)) - 1))
+    def is_known(word: Column) -> Column:
+        return reduce(or_, (term.isin(vocabulary) for term in terms_of(word)))
 
-    known = F.filter(terms_of(F.col("text")), lambda term: term.isin(vocabulary))
-    listed = F.lit(vocabulary).cast("array<string>")
-    return bind(F.transform(known, lambda term: (F.array_position(listed, term) - 1).cast("int")), with_variety)
+    def number(word: Column) -> Column:
+        places = F.array(*(F.array_position(listed, term) for term in terms_of(word)))
+        return (F.array_min(F.array_remove(places, 0)) - 1).cast("int")
+
+    def with_variety(words: Column) -> Column:
+        variety = F.array_repeat(F.lit(len(vocabulary)), F.size(F.array_distinct(words)) - 1)
+        return F.concat(F.transform(words, number), variety)
+
+    return bind(F.filter(words_of(F.col("text")), is_known), with_variety)
 
 
 def _inverse_document_frequencies(occurrences: DataFrame, n_terms: int) -> np.ndarray:

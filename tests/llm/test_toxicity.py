@@ -60,6 +60,21 @@ def test_evidence_is_the_nearest_examples_by_tfidf_over_the_whole_corpus(spark):
         assert row.score > 0.9 if row.doc_id in unit else row.score < 0.1
 
 
+def test_a_stem_stands_for_unseen_forms_only_if_the_examples_vary_it(spark):
+    # Made-up insults: one comes with ever new endings, the other never changes.
+    rng = random.Random(5)
+    endings = (f"{first}{second}" for first in "abcdefghijklm" for second in "abcdefghijklm")
+    insults = {0: lambda: f"grobble{next(endings)} grobble{next(endings)}", 1: lambda: "snarf"}
+    kinds = [rng.randrange(8) for _ in range(300)]
+    docs = [(n, f"{prose(n, 15)} {insults[kind]() if kind in insults else ''}") for n, kind in enumerate(kinds)]
+    labels = [(n, int(kind in insults)) for n, kind in enumerate(kinds)]
+    unseen = [(1000, "Grobblezy grobbling"), (1001, "snarf"), (1002, "snarfish snare")]
+
+    scored = score_toxicity(frame(spark, TEXTS, docs + unseen), frame(spark, SCHEMAS["labels"], labels))
+    scores = dict(tuples(scored.select("doc_id", "score")))
+    assert scores[1000] > 0.9 and scores[1001] > 0.9 and scores[1002] < 0.1
+
+
 def test_the_sample_of_examples_is_bounded(spark):
     docs, labels = insulting_corpus(600)
     settings = ToxicitySettings(max_examples=120, neighbours=600)
