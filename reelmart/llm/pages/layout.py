@@ -26,7 +26,7 @@ _NUMBER = re.compile(r"\s*+([-+]?[0-9]{1,9})", re.ASCII)
 
 def render(page: Page) -> str:
     """All visible text of a page."""
-    return "\n".join(_Renderer(Styles(page.style_sheets)).lines_of(page.body, _Context()))
+    return "\n".join(_Renderer(Styles(page)).lines_of(page.body, _Context()))
 
 
 class _Flow:

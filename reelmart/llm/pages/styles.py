@@ -1,14 +1,16 @@
-"""Which elements a reader sees: the defaults of browsers, simple style sheet rules and inline styles.
+"""Which elements a reader sees: the defaults of browsers, style sheet rules and inline styles.
 
-A style sheet rule counts if its selector is a single tag, class or id. Rules inside `@media` and the like are left
-out, since they apply only to some readers.
+Declarations cascade by importance, then inline before sheets, then by specificity and order. A rule counts if its
+selector is made of tags, classes, ids and attributes (see `matching`). Rules with pseudo-classes and rules inside
+`@media` and the like are left out, since most apply only to some readers or at some moments.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-from reelmart.llm.pages.tree import Element
+from reelmart.llm.pages.matching import Selector
+from reelmart.llm.pages.tree import Element, Page
 
 # Elements whose content browsers do not show.
 _NEVER_SHOWN = frozenset(
@@ -17,37 +19,41 @@ _NEVER_SHOWN = frozenset(
 )
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)")
-_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]++")
-_SPECIFICITY = {".": 1, "#": 2}
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)[^;!]*+(!\s*+important)?")
 
 
 class Styles:
     """The style rules of one page."""
 
-    def __init__(self, sheets: Iterable[str]) -> None:
-        # Per selector and property: the rank of the winning rule, and its value.
-        self._rules: dict[str, dict[str, tuple[int, int, str]]] = defaultdict(dict)
-        for number, (selectors, body) in enumerate(rule for sheet in sheets for rule in _top_level_rules(sheet)):
-            for name, value in dict(_DECLARATION.findall(body.lower())).items():
-                for selector in filter(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
-                    specificity = _SPECIFICITY.get(selector[0], 0)
-                    self._rules[selector if specificity else selector.lower()][name] = specificity, number, value
+    def __init__(self, page: Page) -> None:
+        # Per selector and property: the rank of the winning declaration, and its value.
+        self._rules: dict[Selector, dict[str, tuple[tuple, str]]] = defaultdict(dict)
+        trie, rules = Selector(), (rule for sheet in page.style_sheets for rule in _top_level_rules(sheet))
+        for number, (selectors, body) in enumerate(rules):
+            for name, (is_important, value) in _declarations(body).items():
+                for selector in filter(None, map(trie.add, selectors.split(","))):
+                    ranked = (is_important, False, selector.specificity, number), value
+                    self._rules[selector][name] = max(ranked, self._rules[selector].get(name, ranked))
+        self._matches = trie.matches(page.body) if self._rules else {}
 
     def of(self, element: Element) -> dict[str, str]:
         """The `display`, `visibility` and `white-space` that are set on an element itself."""
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             return {"display": "none"}
-        style = {}
-        if self._rules:
-            classes = attributes.get("class", "").split()
-            selectors = [tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in classes)]
-            matching = (rule for selector in selectors for rule in self._rules.get(selector, {}).items())
-            style = {name: value for name, (*_, value) in sorted(matching, key=lambda rule: rule[1])}
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+        if not self._rules and "style" not in attributes:
+            return {}
+        inline = _declarations(attributes.get("style", ""))
+        declared = [(name, ((is_important, True), value)) for name, (is_important, value) in inline.items()]
+        for selector in self._matches.get(element, ()):
+            declared += self._rules.get(selector, {}).items()
+        return {name: value for name, (_, value) in sorted(declared)}
+
+
+def _declarations(body: str) -> dict[str, tuple[bool, str]]:
+    """Per property of a rule or inline style: whether its winning declaration is important, and its value."""
+    found = [(name, (bool(mark), value)) for name, value, mark in _DECLARATION.findall(body.lower())]
+    return dict(sorted(found, key=lambda declaration: declaration[1][0]))
 
 
 def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:

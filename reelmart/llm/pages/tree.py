@@ -51,11 +51,12 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.ASCII | re
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A node of the tree. Its children are elements and texts."""
+    """A node of the tree. Its children are elements and texts, and it has at most `depth` ancestors."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    depth: int = 0
 
 
 @dataclass
@@ -172,8 +173,10 @@ class _Builder:
             self._open[-1].children.append(node)
 
     def _push(self, element: Element) -> None:
-        if len(self._open) > MAX_DEPTH:
+        # Misnested tags close ancestors of elements that stay open, so the tree can be deeper than the stack.
+        if self._open[-1].depth == MAX_DEPTH:
             self._pop()
+        element.depth = self._open[-1].depth + 1
         self._insert(element)
         self._open.append(element)
         self._open_tags[element.tag] += 1

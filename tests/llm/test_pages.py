@@ -60,6 +60,15 @@ def test_table_cells_are_aligned(source, lines):
         "<details><summary>yes</summary>no</details><svg><title>no</title><desc/></svg>",
         "<style>#a{display:block} .x,em{display:none} @media print{p{display:none}}</style>"
         "<em>no</em><p id=a class=x>yes",
+        "<style>.x{display:none !important;display:block} #a{display:block}</style>"
+        "<p id=a class=x style='display:block'>no<p class=x style='display:block!important'>yes",
+        "<style>nav UL.sub.shut{display:none}</style><nav><div><ul class='shut sub'>no</ul><ul class=sub>yes",
+        "<style>nav .sub{display:none}</style><nav><b class=sub>no</b></nav><b class=sub>yes",
+        "<style>html > body > div>b{display:none}</style><div><b>no</b><div><b>yes",
+        "<style>[data-shut], p[role='a b'], #a *{display:none}</style>"
+        "<p data-shut>no<p role='a b'>no<p id=a role=a>yes<b>no",
+        "<style>div p.x{display:block} .x{display:none}</style><p class=x>no</p><div><p class=x>yes",
+        "<style>p:hover, p::after, i + p, p >, , [a~=b]{display:none}</style><p>yes",
     ],
 )
 def test_only_visible_text_is_kept(source):
@@ -76,12 +85,25 @@ def test_tag_soup_loses_no_text(parts):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<b>x</i>", "<ul><li>x", "<table><td>x", "<table><tbody><td rowspan=9>x<td>"]
+    "unit",
+    [
+        "<div>x",
+        "<b>x</i>",
+        "<ul><li>x",
+        "<table><td>x",
+        "<table><tbody><td rowspan=9>x<td>",
+        "<font><b><i><div>x</i></b></font>",
+    ],
 )
 def test_endless_nesting_loses_no_text(unit):
     assert text_of(unit * 3000 + "&#" + "9" * 5000).count("x") == 3000
 
 
+def test_long_selectors_over_deep_trees_do_not_backtrack():
+    sheet = f"<style>{'div div > ' * 40}b{{display:none}}</style>"
+    assert text_of(sheet + "<div>" * 79 + "<b>yes</b><div><b>no") == "yes"
+
+
 def test_null_empty_and_repeated_pages(spark):
     page = "<title> A &amp;\nB </title><p>text"
     extracted = extract_text(with_clashes(frame(spark, "html string", [(None,), ("",), (page,), (page,)]), "text"))
