@@ -21,7 +21,7 @@ _TAG = "SPDX-License-Identifier"
 _AFTER_TAG = re.compile(rb"""[ \t:="']*""")
 _RESULT = """n_words long,
     notices array<struct<start: long, end: long, phrase: string, label: string>>,
-    tags array<struct<start: long, licences: array<string>, well_formed: boolean, restriction: double>>,
+    tags array<struct<start: long, end: long, licences: array<string>, well_formed: boolean, restriction: double>>,
     labels array<string>, restriction double"""
 
 
@@ -34,6 +34,7 @@ class _Notice(NamedTuple):
 
 class _Tag(NamedTuple):
     start: int
+    end: int
     licences: list[str]
     well_formed: bool
     restriction: float
@@ -48,10 +49,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each text's `n_words`, its `notices` and `tags` by word position, their `labels` and its `restriction`.
 
-    `notices` maps phrases to labels. A phrase is found wherever its words stand consecutively, whatever their case in
-    A to Z and the ASCII punctuation between them, also inside a longer phrase. `restriction` is that of the strictest
-    notice or tag, by `restrictions`, where the longer of two nested phrases speaks for both. It is 0 for a text that
-    states no terms, such as a null or empty one. A malformed expression or an unlisted licence counts as `unknown`.
+    `notices` maps phrases to labels. A phrase is found wherever its words stand consecutively, in capitals or any
+    case of A to Z and whatever the ASCII punctuation between them, also inside a longer phrase. `restriction` is that
+    of the strictest notice or tag, by `restrictions`. A phrase or an expression speaks for the phrases inside it, so
+    `CC-BY-NC-4.0 OR MIT` restricts as little as MIT. It is 0 for a text that states no terms, such as a null or empty
+    one. A malformed expression or an unlisted licence counts as `unknown`.
 
     Repeated rows repeat, and input columns named like the results are replaced.
     """
@@ -66,24 +68,28 @@ class _Scanner:
         self._restrictions = restrictions
         self._automaton = ahocorasick.Automaton()
         for phrase, label in {**notices, _TAG: None}.items():
-            if words := fold(phrase.encode()).split():
-                self._automaton.add_word(_spaced(words), (len(words), phrase, label))
+            for spelling in (phrase, phrase.upper()):
+                if words := fold(spelling.encode()).split():
+                    self._automaton.add_word(_spaced(words), (len(words), phrase, label))
         self._automaton.make_automaton()
 
     def scan(self, text: bytes) -> tuple:
         folded = fold(text)
         words = folded.split()
-        matches = sorted(self._matches(words), key=lambda match: (match.start, -match.end))
+        matches = sorted(self._matches(words), key=_outer_first)
         notices = [match for match in matches if match.label is not None]
         tags = []
         if len(notices) < len(matches):
             ends = word_spans(folded)[:, 1]
-            tags = [self._read_tag(text, match.start, ends[match.end - 1]) for match in matches if match.label is None]
+            tags = [self._read_tag(text, match, ends[match.end - 1]) for match in matches if match.label is None]
 
         labels = {notice.label for notice in notices}
         labels.update(family_of(licence) for tag in tags for licence in tag.licences or [UNKNOWN])
-        terms = [self._restrictions[notice.label] for notice in _outermost(notices)] + [tag.restriction for tag in tags]
-        return len(words), notices, tags, sorted(labels), max(terms, default=0.0)
+        restriction = max(map(self._restriction_of, _outermost([*notices, *tags])), default=0.0)
+        return len(words), notices, tags, sorted(labels), restriction
+
+    def _restriction_of(self, terms: _Notice | _Tag) -> float:
+        return terms.restriction if isinstance(terms, _Tag) else self._restrictions[terms.label]
 
     def _matches(self, words: list[bytes]) -> Iterator[_Notice]:
         spaced = _spaced(words)
@@ -93,11 +99,12 @@ class _Scanner:
             position = closing_space
             yield _Notice(end - length, end, phrase, label)
 
-    def _read_tag(self, text: bytes, start: int, tag_end: int) -> _Tag:
-        if (postfix := parse(text, _AFTER_TAG.match(text, tag_end).end())) is None:
-            return _Tag(start, [], False, self._restrictions[UNKNOWN])
+    def _read_tag(self, text: bytes, tag: _Notice, end_byte: int) -> _Tag:
+        if (postfix := parse(text, _AFTER_TAG.match(text, end_byte).end())) is None:
+            return _Tag(tag.start, tag.end, [], False, self._restrictions[UNKNOWN])
         restriction = evaluate(postfix, lambda licence: self._restrictions[family_of(licence)])
-        return _Tag(start, licences_in(postfix), True, restriction)
+        n_words = len(fold(" ".join(postfix).encode()).split())
+        return _Tag(tag.start, tag.end + n_words, licences_in(postfix), True, restriction)
 
 
 def _spaced(words: list[bytes]) -> str:
@@ -105,9 +112,13 @@ def _spaced(words: list[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
-def _outermost(notices: list[_Notice]) -> Iterator[_Notice]:
+def _outer_first(found: _Notice | _Tag) -> tuple[int, int]:
+    return found.start, -found.end
+
+
+def _outermost(findings: list[_Notice | _Tag]) -> Iterator[_Notice | _Tag]:
     reached = 0
-    for notice in notices:
-        if notice.end > reached:
-            reached = notice.end
-            yield notice
+    for found in sorted(findings, key=_outer_first):
+        if found.end > reached:
+            reached = found.end
+            yield found

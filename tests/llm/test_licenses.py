@@ -43,7 +43,12 @@ def test_notices_and_tags_give_labels_and_the_strictest_terms(spark):
         "SPDX-License-Identifier": (["unknown"], 0.8),
         "GNU Lesser General\nPublic License": (["gpl", "lgpl"], 0.5),
         "CC BY-NC 4.0, parts under the MIT License": (["cc-by", "cc-by-nc", "mit"], 0.9),
+        "SPDX-License-Identifier: (MIT OR CC-BY-NC-4.0)": (["cc-by", "cc-by-nc", "mit"], 0.1),
+        "SPDX-License-Identifier: MIT OR CC-BY-NC-4.0\nCC BY": (["cc-by", "cc-by-nc", "mit"], 0.3),
+        "Creative Commons Attribution-Non-Commercial": (["cc-by", "cc-by-nc"], 0.9),
+        "Creative Commons Attribution-NoDerivs 3.0": (["cc-by", "cc-by-nd"], 0.9),
         "Tous droits réservés.": (["reserved"], 1.0),
+        "TOUS DROITS RÉSERVÉS": (["reserved"], 1.0),
         "Submit license; acc by; cc bye; call rights reserved": ([], 0.0),
     }
     scanned = scan_licenses(with_clashes(frame(spark, TEXTS, enumerate(cases)), "labels"))
