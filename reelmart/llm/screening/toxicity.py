@@ -36,8 +36,8 @@ class ToxicitySettings:
     # The bound on the sample of labelled documents, which is drawn by a hash of their ids.
     max_examples: int = 20_000
     max_terms: int = 1000
-    # So many words of each toxic example propose their most telling term. A term is telling if toxic examples are
-    # `min_lift` times as likely to have it as others, with a log-likelihood ratio of `min_association` (p < 0.001).
+    # So many words of each toxic example propose their most telling term. A term is telling if it is `min_lift` times
+    # as common in toxic examples as in others, with a log-likelihood ratio of `min_association` (p < 0.001).
     terms_per_example: int = 4
     min_lift: float = 8.0
     min_association: float = 10.83
@@ -117,18 +117,23 @@ def _choose_vocabulary(examples: DataFrame, settings: ToxicitySettings, scratch:
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """Each `term` of the examples' `words` that goes with the toxic ones, and the strength of that `association`."""
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    terms = F.flatten(F.transform("words", lambda word: F.array(*terms_of(word))))
-    uses = examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    leaning = counts.where(counts.toxic * n_clean > settings.min_lift * counts.clean * n_toxic)
+    """Each `term` of the examples' `words` that goes with the toxic ones, and the strength of that `association`.
+
+    Words are counted first and stemmed afterwards, so each is stemmed once and not once per example.
+    """
+    sizes = (F.sum(F.when(F.col("toxic") == toxic, F.size("words"))) for toxic in (True, False))
+    n_toxic, n_clean = examples.agg(*map(F.zeroifnull, sizes)).first()
+    uses = examples.select("toxic", F.explode("words").alias("word"))
+    words = uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    terms = words.withColumn("term", F.explode(F.array_distinct(F.array(*terms_of(words.word)))))
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    leaning = counts.where(counts.toxic * float(n_clean) > settings.min_lift * counts.clean * n_toxic)
     rated = leaning.select("term", _association(leaning.toxic, leaning.clean, n_toxic, n_clean).alias("association"))
     return rated.where(rated.association >= settings.min_association)
 
 
 def _association(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
-    """Dunning's log-likelihood ratio for a term that so many of the toxic and of the clean examples have."""
+    """Dunning's log-likelihood ratio for a term that so many words of the toxic and of the clean examples have."""
 
     def entropy(one: Column, other: Column) -> Column:
         both, first, second = (count * F.log(F.greatest(count, F.lit(1))) for count in (one + other, one, other))
@@ -145,9 +150,13 @@ def _term_numbers(vocabulary: list[str]) -> Column:
     ignores length, and would otherwise take a text with one stray word for the like of a text that is full of them.
     """
     listed = F.lit(vocabulary).cast("array<string>")
+    shortest = min(_STEM_LETTERS)
+    beginnings = sorted({term.removesuffix("-")[:shortest] for term in vocabulary})
 
     def is_known(word: Column) -> Column:
-        return reduce(or_, (term.isin(vocabulary) for term in terms_of(word)))
+        # One lookup of its beginning rules out almost every word.
+        may_be_known = F.substring(word, 1, shortest).isin(beginnings)
+        return may_be_known & reduce(or_, (term.isin(vocabulary) for term in terms_of(word)))
 
     def number(word: Column) -> Column:
         places = F.array(*(F.array_position(listed, term) for term in terms_of(word)))
