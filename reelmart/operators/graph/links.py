@@ -9,17 +9,20 @@ from reelmart.sources.scratch import Scratch
 class Links:
     """Stored rows of a `node`, an `other` one that it leads to, and any further columns.
 
-    They are salted, partitioned and sorted once, so that a step moves only its own rows and never the links.
+    They are salted, partitioned and sorted once, so that a step moves only its own rows and never the links. If the
+    exact count finds no hub, there is nothing to salt, and rows that were just grouped by node need not move either.
     """
 
     def __init__(self, links: DataFrame, scratch: Scratch) -> None:
         hubs = scratch.save(HotKeys.of(links, "node").table)
-        # Told that there are no hubs, Spark leaves their lookup out of every step.
-        self._hubs = HotKeys("node", hubs.limit(0) if hubs.isEmpty() else hubs)
-        self._keys = ["node", self._hubs.piece]
-        self._links = scratch.cache(self._hubs.deal(links).repartition(*self._keys).sortWithinPartitions(*self._keys))
+        self._hubs, self._keys = None, ["node"]
+        if not hubs.isEmpty():
+            self._hubs = HotKeys("node", hubs)
+            self._keys.append(self._hubs.piece)
+            links = self._hubs.deal(links)
+        self._links = scratch.cache(links.repartition(*self._keys).sortWithinPartitions(*self._keys))
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Each row once per link from its `node`, with the link's columns and with its far end as the `node`."""
-        joined = self._links.join(self._hubs.repeat(rows), self._keys)
+        joined = self._links.join(self._hubs.repeat(rows) if self._hubs else rows, self._keys)
         return joined.drop(*self._keys).withColumnRenamed("other", "node")

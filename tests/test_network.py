@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from reelmart.operators.graph.centrality import page_rank
 from reelmart.operators.graph.components import connected_components
 from reelmart.operators.graph.distances import distances_from
+from reelmart.operators.graph.links import Links
 from reelmart.plans import network
 from reelmart.sources.scratch import Scratch
 from tests.support import AT_SCALE, assert_same_rows, frame, run_sql, settings, tuples, write_data_folder
@@ -96,6 +97,15 @@ def test_distances_with_salted_joins(spark):
     assert_same_rows(distances, expected_distances(rows, "hub"))
 
 
+def test_rows_grouped_by_node_follow_links_without_another_shuffle(spark):
+    static = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, static), Scratch(spark, "links") as scratch:
+        links = Links(scratch.save(spark.range(100).selectExpr("id % 10 AS node", "id AS other")), scratch)
+        followed = links.follow(spark.range(30).selectExpr("id % 10 AS node").groupBy("node").count())
+        assert_same_rows(followed, [(node, 3) for node in range(100)])
+        assert followed._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_deep_search_writes_each_member_once(spark):
     rows, written, save = chain(12), [], Scratch.save
 
