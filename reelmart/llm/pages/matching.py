@@ -38,7 +38,7 @@ class Selector:
 
     def matches(self, body: Element) -> dict[Element, set["Selector"]]:
         """The nodes under this root that each element of a page matches."""
-        found, waiting = {}, [(Element("html", body.attributes, [body]), {self}, set())]
+        found, waiting = {}, [(Element("html", children=[body]), {self}, set())]
         while waiting:
             element, of_ancestors, of_parent = waiting.pop()
             features = _features(element)

@@ -31,7 +31,7 @@ class Styles:
         trie, rules = Selector(), (rule for sheet in page.style_sheets for rule in _top_level_rules(sheet))
         for number, (selectors, body) in enumerate(rules):
             for name, (is_important, value) in _declarations(body).items():
-                for selector in filter(None, map(trie.add, selectors.split(","))):
+                for selector in filter(None, map(trie.add, _listed(selectors))):
                     ranked = (is_important, False, selector.specificity, number), value
                     self._rules[selector][name] = max(ranked, self._rules[selector].get(name, ranked))
         self._matches = trie.matches(page.body) if self._rules else {}
@@ -56,6 +56,15 @@ def _declarations(body: str) -> dict[str, tuple[bool, str]]:
     return dict(sorted(found, key=lambda declaration: declaration[1][0]))
 
 
+def _listed(selectors: str) -> Iterator[str]:
+    """The parts of a selector list, but for those that start inside brackets, as `p` does in `:not(a, p, b)`."""
+    depth = 0
+    for part in selectors.split(","):
+        if not depth:
+            yield part
+        depth += sum(map(part.count, "([")) - sum(map(part.count, ")]"))
+
+
 def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
     parts = re.split("([{}])", _COMMENT.sub("", sheet))
     depth, selectors = 0, ""

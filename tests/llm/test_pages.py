@@ -69,6 +69,8 @@ def test_table_cells_are_aligned(source, lines):
         "<p data-shut>no<p role='a b'>no<p id=a role=a>yes<b>no",
         "<style>div p.x{display:block} .x{display:none}</style><p class=x>no</p><div><p class=x>yes",
         "<style>p:hover, p::after, i + p, p >, , [a~=b]{display:none}</style><p>yes",
+        "<style>:is(h1, p, h2):empty, [a='x, p, y'], b{display:none}</style><p>yes<b>no",
+        "<style>.x .x{display:none}</style><body class=x>yes<p class=x>no",
     ],
 )
 def test_only_visible_text_is_kept(source):
