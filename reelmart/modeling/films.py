@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.keys import uuid_of
 from reelmart.operators.joins import spread_join, tiled_join
+from reelmart.operators.sieve import Sieve
 from reelmart.schemas import role_key, role_schema
 
 PERFORMER_CATEGORIES = ("actor", "actress")
 
 
-def drop_copies(staged: DataFrame) -> DataFrame:
-    """One of each set of rows that are equal in every column. Rows that only share an id all stay."""
+def drop_copies(staged: DataFrame, *, sift: bool = False) -> DataFrame:
+    """One of each set of rows that are equal in every column. Rows that only share an id all stay.
+
+    With `sift`, the table is read three times, and only the rows that may have a copy are shuffled.
+    """
+    if sift:
+        candidates, single = Sieve.of_repeated(staged, F.struct("*")).split(staged)
+        return single.unionByName(drop_copies(candidates))
     # With dozens of separate grouping columns, the generated code is too long for the JVM to compile.
     return staged.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
-def role_table(people: DataFrame, credits: DataFrame, role: str, categories: Sequence[str] | None = None) -> DataFrame:
+def role_table(
+    people: DataFrame, credits: DataFrame, role: str, categories: Sequence[str] | None = None, *, sift: bool = False
+) -> DataFrame:
     """Each credit of a role with each `people` row of its person, under a key of its own.
 
     The grain is the credit, and nothing is deduplicated. Only the category that equals `role` counts, which leaves
@@ -26,6 +35,8 @@ def role_table(people: DataFrame, credits: DataFrame, role: str, categories: Seq
 
     The key is a digest of where the two rows stood in their tables. So copies get different keys without being
     shuffled together to be numbered, and a task that is run again hands out the same keys.
+
+    With `sift`, the credits are read once more, so that people who never had the role need not be shuffled.
     """
     place = F.monotonically_increasing_id()
     credited = credits.where(F.col("category").isin(*(categories or [role])) & F.col("name_id").isNotNull())
@@ -35,6 +46,7 @@ def role_table(people: DataFrame, credits: DataFrame, role: str, categories: Seq
         "name_id",
         spread_by=("title_id", "name"),
         count_in=(credited, people),
+        sift=sift,
     )
     key = uuid_of(F.concat_ws("/", F.lit(role), "credit_place", "person_place", "name_id", "title_id"))
     return pairs.withColumn(role_key(role), key).select(*role_schema(role).names)

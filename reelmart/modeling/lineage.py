@@ -18,17 +18,24 @@ from reelmart.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Recipe:
-    """A modeled table is `build` applied to the `staged` tables and then the `modeled` ones."""
+    """A modeled table is `build` applied to the `staged` tables and then the `modeled` ones.
+
+    If it `can_sift`, `build` has the option `sift`, which gives the same rows with more scans and a smaller shuffle.
+    """
 
     build: Callable[..., DataFrame]
     staged: tuple[str, ...] = ()
     modeled: tuple[str, ...] = ()
+    can_sift: bool = False
 
 
 RECIPES = {
-    "movies": Recipe(drop_copies, ("movies",)),
-    "ratings": Recipe(drop_copies, ("ratings",)),
-    **{f"{role}s": Recipe(partial(role_table, role=role), ("people", "title_principals")) for role in schemas.ROLES},
+    "movies": Recipe(drop_copies, ("movies",), can_sift=True),
+    "ratings": Recipe(drop_copies, ("ratings",), can_sift=True),
+    **{
+        f"{role}s": Recipe(partial(role_table, role=role), ("people", "title_principals"), can_sift=True)
+        for role in schemas.ROLES
+    },
     **{f"{role}_movie": Recipe(partial(bridge_table, role=role), ("title_principals",)) for role in schemas.ROLES},
     **{table: Recipe(cleaning.clean, modeled=(cleaning.source,)) for table, cleaning in CLEANINGS.items()},
     "countries": Recipe(country_dimension, ("gdp_long",)),
@@ -104,16 +111,20 @@ class Tables:
             return self.modeled(f"{role}s").selectExpr("name", "1L AS count")
         return role_name_counts(self.staged("people"), self.modeled(f"{role}_movie"))
 
-    def derive(self, table: str) -> DataFrame:
-        """A modeled table computed afresh from the tables it is made of."""
+    def derive(self, table: str, *, whole: bool = False) -> DataFrame:
+        """A modeled table computed afresh from the tables it is made of.
+
+        `whole` says that all its rows and columns will be read. Further scans then pay if they spare a wide shuffle.
+        """
         recipe = RECIPES[table]
         if table in _CLEANED_ROLES:
             return recipe.build(self.role_rows(_CLEANED_ROLES[table], _HAS_LIFE_YEARS))
-        return recipe.build(*map(self.staged, recipe.staged), *map(self.modeled, recipe.modeled))
+        options = {"sift": whole} if recipe.can_sift else {}
+        return recipe.build(*map(self.staged, recipe.staged), *map(self.modeled, recipe.modeled), **options)
 
     def store(self, table: str, warehouse: Warehouse, *, replace: bool = True) -> DataFrame:
         """Derive a modeled table and write it to a warehouse. Tables derived after it read the stored rows."""
-        self._written[table] = warehouse.modeled.write(table, self.derive(table), replace=replace)
+        self._written[table] = warehouse.modeled.write(table, self.derive(table, whole=True), replace=replace)
         return self._written[table]
 
     def _find(self, table: str) -> StoredTable | None:

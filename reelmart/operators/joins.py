@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.sieve import Sieve
 from reelmart.operators.sizes import is_broadcast
 
 # The session setting for the rows that make a key hot.
@@ -100,16 +101,21 @@ def tiled_join(
     *,
     spread_by: tuple[str, str],
     count_in: tuple[DataFrame, DataFrame] | None = None,
+    sift: bool = False,
 ) -> DataFrame:
     """The rows of the inner join on a key that may be hot on either side.
 
     Each side is dealt into its own pieces and repeated for the other's, so a key that is hot on both is cut into
     tiles. `spread_by` names a column of each side that tends to differ between the rows of one key, and `count_in` the
-    table to count each side's keys in, if not the side itself.
+    table to count each side's keys in, if not the side itself. With `sift`, one more pass over the left keys leaves
+    most right rows without a match out of the shuffle.
     """
     if is_broadcast(left) or is_broadcast(right):
         return left.join(right, key)
     left_keys, right_keys = count_in or (left, right)
+    if sift and left.schema[key].dataType == right.schema[key].dataType:
+        sieve = Sieve.of(left_keys, F.col(key))
+        right, right_keys = sieve.split(right)[0], sieve.split(right_keys)[0]
     across, down = HotKeys.of(left_keys, key, "_left_piece"), HotKeys.of(right_keys, key, "_right_piece")
     left_tiles = down.repeat(across.deal(left, spread_by[:1]))
     right_tiles = across.repeat(down.deal(right, spread_by[1:]))

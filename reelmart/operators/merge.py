@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """One row per key: the one that is greatest in the `version` columns, with null as the oldest.
 
-    This is an aggregate and not a window, so each task passes on only one row per key however many it reads.
+    This is an aggregate and not a window, so each task passes on only one row per key however many it reads. The
+    result stays partitioned by the key, so a join on it needs no further shuffle.
     """
-    newest = F.max_by(F.struct("*"), F.struct(*version)).alias("newest")
-    return rows.groupBy(key).agg(newest).select("newest.*")
+    others = F.struct(*(f"`{name}`" for name in rows.columns if name != key))
+    newest = F.max_by(others, F.struct(*version)).alias("newest")
+    return rows.groupBy(key).agg(newest).select(key, "newest.*").select(*(f"`{name}`" for name in rows.columns))

@@ -15,6 +15,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.operators.sieve import without_keys
 from reelmart.sources import folders
 
 # A struct column of the changes, whose fields name the key.
@@ -24,6 +25,8 @@ _BOOKKEEPING = (CHANGED_KEY, "_version", "_action", "_identity")
 _VERSION_NAME = re.compile(r"v([0-9]{9})_[0-9a-f]+")
 # A version counts as complete by its `_SUCCESS` file, which some clusters turn off.
 _MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Used unless the session names a codec. The tables are mostly text, which Spark's default codec packs loosely.
+_DEFAULT_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class StoredTable:
     def query(self) -> str:
         """SQL for the current rows of a table with changes."""
         columns = ", ".join(f"`{name}`" for name in self.schema().names)
-        key = ", ".join(self._schema_in(self.changes)[CHANGED_KEY].dataType.names)
+        key = ", ".join(self._key())
         return f"""
             SELECT {columns} FROM parquet.`{self.base}` LEFT ANTI JOIN parquet.`{self.changes}` USING ({key})
             UNION ALL SELECT {columns} FROM parquet.`{self.changes}`"""
@@ -64,9 +67,13 @@ class StoredTable:
         """The current rows, under `schema` if it is given. Its columns that the table lacks are null."""
         if not self.changes:
             return self.spark.read.schema(schema or self.schema()).parquet(self.base)
-        rows = self.spark.sql(self.query())
+        base, changes = map(self.spark.read.schema(self.schema()).parquet, (self.base, self.changes))
+        rows = without_keys(base, changes, self._key()).unionByName(changes)
         return rows.to(schema) if schema else rows
 
+    def _key(self) -> list[str]:
+        return self._schema_in(self.changes)[CHANGED_KEY].dataType.names
+
     def _schema_in(self, folder: str) -> StructType:
         return self.spark.read.parquet(folders.first_file(self.spark, folder, ".parquet")).schema
 
@@ -80,7 +87,8 @@ def write_version(rows: DataFrame, folder: str, **options: Any) -> str:
     """Write rows to a new subfolder that sorts after all others. Its suffix keeps simultaneous writers apart."""
     numbers = [int(_VERSION_NAME.match(name)[1]) for name in _version_names(rows.sparkSession, folder)]
     version = f"{folder}/v{max(numbers, default=0) + 1:09d}_{uuid.uuid4().hex[:8]}"
-    rows.write.options(**options, **_MARK_COMPLETION).parquet(version)
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+    rows.write.option("compression", codec).options(**options, **_MARK_COMPLETION).parquet(version)
     return version
 
 

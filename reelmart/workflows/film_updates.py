@@ -22,6 +22,8 @@ UPDATE_KEYS = {
     "title_principals": ["title_id", "ordering"],
 }
 
+# Several modeled tables are made from each of these, so their changes are applied once and not by every reader.
+_SHARED_TABLES = ("people", "title_principals")
 _STARTING_SIZES = "film_table_starting_sizes"
 
 
@@ -65,7 +67,7 @@ def refresh_films(
         lines = read_delivery(warehouse.spark, location, export_times)
         name, layout = f"{table}_updates", choose_layout(table, lines, layouts)
         updates = load_delivery(warehouse, name, lines, layout, keep=["version"], max_rejected=max_rejected)
-        merge_into(warehouse.staging, table, updates, UPDATE_KEYS[table])
+        merge_into(warehouse.staging, table, updates, UPDATE_KEYS[table], compact=table in _SHARED_TABLES)
 
     if unknown := set(deliveries) - set(UPDATE_KEYS):
         raise ValueError(f"unknown tables {sorted(unknown)}; deliveries can update {list(UPDATE_KEYS)}")

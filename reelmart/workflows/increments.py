@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from reelmart.modeling.cleaning import with_values
 from reelmart.operators.joins import keep_matching, spread_join
 from reelmart.operators.merge import newest_per_key
+from reelmart.operators.sieve import Sieve
+from reelmart.operators.sizes import is_broadcast
 from reelmart.sources.scratch import Scratch
 from reelmart.sources.versions import CHANGED_KEY, StoredTable
 from reelmart.sources.warehouse import Namespace
@@ -19,26 +21,32 @@ COMPACTION_SHARE = 0.25
 _HISTORY = "_version struct<exported_at: timestamp, file: string, position: bigint>, _action string"
 
 
-def merge_into(namespace: Namespace, table: str, updates: DataFrame, key: Sequence[str]) -> None:
+def merge_into(
+    namespace: Namespace, table: str, updates: DataFrame, key: Sequence[str], *, compact: bool = False
+) -> None:
     """Upsert rows that carry the `version` of their line: the newest of a key replaces all stored rows of that key.
 
     An update is ignored if its key has a null, or if the table holds a version of the key that is as new, so batches
-    may come in any order. Rows that no merge wrote are older than any update. Only the changed rows are written.
+    may come in any order. Rows that no merge wrote are older than any update. Only the changed rows are written,
+    unless they are many or `compact` asks for a full version, which spares each later reader applying them.
     """
     stored = namespace.stored(table)
     fields = StructType([*stored.schema(), updates.schema["version"]])
     keyed = with_values(updates.to(fields), tuple(key)).withColumn(CHANGED_KEY, F.struct(*key))
     with Scratch(stored.spark, "merge") as scratch:
-        offered = scratch.save(newest_per_key(keyed, CHANGED_KEY, ["version"]).withColumnRenamed("version", "_version"))
+        offered = scratch.save(keyed.select(CHANGED_KEY).distinct())
         base, changed = _layers(stored, key)
-        held = keep_matching(base.unionByName(changed), offered, CHANGED_KEY).groupBy(CHANGED_KEY).agg(
-            F.max("_version").alias("held"), F.expr("min(if(_action = 'inserted', _action, 'updated')) AS _action")
+        candidates, _ = _sift(base.unionByName(changed), offered)
+        held = keep_matching(candidates, offered, CHANGED_KEY).groupBy(CHANGED_KEY).agg(
+            F.max("_version").alias("_held"), F.expr("min(if(_action = 'inserted', _action, 'updated')) AS _next")
         )
-        newer = offered.join(held, CHANGED_KEY, "left").where("held IS NULL OR _version > held")
-        winners = newer.drop("held").fillna({"_action": "inserted"})
-        changes = newest_per_key(changed.unionByName(winners), CHANGED_KEY, ["_version"])
+        # Only earlier changes have an action, so they win over an update of the same version.
+        rivals = changed.unionByName(keyed.withColumnRenamed("version", "_version"), allowMissingColumns=True)
+        newest = newest_per_key(rivals, CHANGED_KEY, ["_version", "_action"]).join(held, CHANGED_KEY, "left")
+        winners = newest.where("_action IS NOT NULL OR _held IS NULL OR _version > _held")
+        changes = winners.withColumn("_action", F.expr("coalesce(_action, _next, 'inserted')")).drop("_held", "_next")
 
-        if offered.count() + changed.count() <= COMPACTION_SHARE * base.count():
+        if not compact and offered.count() + changed.count() <= COMPACTION_SHARE * base.count():
             namespace.write_changes(table, changes)
         else:
             namespace.write(table, _apply(base, scratch.save(changes)))
@@ -79,6 +87,13 @@ def _layers(stored: StoredTable, key: Sequence[str]) -> tuple[DataFrame, DataFra
     return base.withColumn(CHANGED_KEY, F.struct(*key)), changed.withColumn(CHANGED_KEY, F.struct(*key))
 
 
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to join with `keys`, and those that can be spared the join's shuffle because they have no match."""
+    return (rows, rows.limit(0)) if is_broadcast(keys) else Sieve.of(keys, F.col(CHANGED_KEY)).split(rows)
+
+
 def _apply(base: DataFrame, changes: DataFrame) -> DataFrame:
-    staying = spread_join(base, changes.select(CHANGED_KEY), CHANGED_KEY, "left_anti")
+    keys = changes.select(CHANGED_KEY)
+    candidates, untouched = _sift(base, keys)
+    staying = untouched.unionByName(spread_join(candidates, keys, CHANGED_KEY, "left_anti"))
     return staying.unionByName(changes).drop(CHANGED_KEY)
