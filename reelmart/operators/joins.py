@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.sieve import Sieve
-from reelmart.operators.sizes import is_broadcast
+from reelmart.operators.sizes import is_broadcast, sort_partitions
 
 # The session setting for the rows that make a key hot.
 ROWS_PER_PIECE = "spark.reelmart.skew.rowsPerPiece"
@@ -107,19 +107,27 @@ def tiled_join(
 
     Each side is dealt into its own pieces and repeated for the other's, so a key that is hot on both is cut into
     tiles. `spread_by` names a column of each side that tends to differ between the rows of one key, and `count_in` the
-    table to count each side's keys in, if not the side itself. With `sift`, one more pass over the left keys leaves
-    most right rows without a match out of the shuffle.
+    table to count each side's keys in, if not the side itself.
+
+    `sift` is for wide rows. One more pass over the left keys then leaves most right rows without a match out of the
+    shuffle, and the partitions grow in number with the two tables, so that what each task sorts does not.
     """
     if is_broadcast(left) or is_broadcast(right):
         return left.join(right, key)
     left_keys, right_keys = count_in or (left, right)
-    if sift and left.schema[key].dataType == right.schema[key].dataType:
+    sift = sift and left.schema[key].dataType == right.schema[key].dataType
+    if sift:
+        partitions = sort_partitions(left, right)
         sieve = Sieve.of(left_keys, F.col(key))
         right, right_keys = sieve.split(right)[0], sieve.split(right_keys)[0]
     across, down = HotKeys.of(left_keys, key, "_left_piece"), HotKeys.of(right_keys, key, "_right_piece")
     left_tiles = down.repeat(across.deal(left, spread_by[:1]))
     right_tiles = across.repeat(down.deal(right, spread_by[1:]))
-    return left_tiles.join(right_tiles, [key, across.piece, down.piece]).drop(across.piece, down.piece)
+    tile = [key, across.piece, down.piece]
+    if sift:
+        left_tiles = left_tiles.repartition(partitions, *tile)
+        right_tiles = right_tiles.repartition(partitions, *tile).hint("merge")
+    return left_tiles.join(right_tiles, tile).drop(across.piece, down.piece)
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

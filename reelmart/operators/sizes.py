@@ -1,9 +1,30 @@
 """What Spark knows about the size of a DataFrame without running it. PySpark has no public way to ask."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+# Compressed Parquet swells five to twenty times as rows in memory, so this much of it still fits one task's sort.
+_STORED_BYTES_PER_PARTITION = 16 * 2**20
+
 
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check would broadcast these rows as the right side of a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def sort_partitions(*frames: DataFrame) -> int:
+    """How many partitions it takes to sort the tables behind some frames in memory, and at least one per core.
+
+    A source whose size Spark does not know counts as the session's number of shuffle partitions.
+    """
+    spark, partitions = frames[0].sparkSession, 0.0
+    settings = spark._jsparkSession.sessionState().conf()
+    for rows in frames:
+        sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for number in range(sources.size()):
+            size = int(sources.apply(number).stats().sizeInBytes())
+            is_known = size < settings.defaultSizeInBytes()
+            partitions += size / _STORED_BYTES_PER_PARTITION if is_known else settings.numShufflePartitions()
+    return max(math.ceil(partitions), spark.sparkContext.defaultParallelism)

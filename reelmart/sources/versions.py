@@ -5,6 +5,9 @@
 
 A folder counts once it is complete, and the newest such folder at each level is the current one. Merges and appends
 keep some columns of their own in the files, which readers of the table do not see.
+
+Changes that follow from those of another table are a patch. It lists the replaced keys in rows of their own, since a
+key may be left without any row.
 """
 
 import re
@@ -13,6 +16,7 @@ from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.operators.sieve import without_keys
@@ -20,6 +24,8 @@ from reelmart.sources import folders
 
 # A struct column of the changes, whose fields name the key.
 CHANGED_KEY = "_key"
+# In a patch, whether a row only names a replaced key.
+_KEY_ONLY = "_key_only"
 _BOOKKEEPING = (CHANGED_KEY, "_version", "_action", "_identity")
 
 _VERSION_NAME = re.compile(r"v([0-9]{9})_[0-9a-f]+")
@@ -47,6 +53,25 @@ class StoredTable:
         """Write `changes` in place of the present ones."""
         return type(self)(self.spark, self.base, write_version(changes, f"{self.base}/_changes"))
 
+    def is_patched(self) -> bool:
+        """Whether the table has changes that are a patch, and not the work of merges."""
+        return bool(self.changes) and _KEY_ONLY in self._schema_in(self.changes).names
+
+    def changed(self) -> tuple[DataFrame, DataFrame]:
+        """Of a table with changes: the keys whose rows were replaced since the last full write, and their rows now."""
+        changes = self.spark.read.schema(f"{self.schema().toDDL()}, {_KEY_ONLY} boolean").parquet(self.changes)
+        keys = changes.where(f"{_KEY_ONLY} IS NOT FALSE").select(*self._key())
+        return keys, changes.where(f"{_KEY_ONLY} IS NOT TRUE").drop(_KEY_ONLY)
+
+    def note_origin(self, origin: Self) -> None:
+        """Record that the last full write was made from the present rows of another table."""
+        system, note = folders.file_system(self.spark, self._origin_note(origin))
+        system.createNewFile(note)
+
+    def stems_from(self, origin: Self) -> bool:
+        """Whether the last full write was made from a table that has had no full write since."""
+        return folders.exists(self.spark, self._origin_note(origin))
+
     def base_schema(self) -> StructType:
         """The columns of the last full write, bookkeeping included."""
         return self._schema_in(self.base)
@@ -59,18 +84,24 @@ class StoredTable:
         """SQL for the current rows of a table with changes."""
         columns = ", ".join(f"`{name}`" for name in self.schema().names)
         key = ", ".join(self._key())
+        keys = rows = f"parquet.`{self.changes}`"
+        if self.is_patched():
+            keys, rows = f"(SELECT {key} FROM {keys} WHERE {_KEY_ONLY})", f"{rows} WHERE NOT {_KEY_ONLY}"
         return f"""
-            SELECT {columns} FROM parquet.`{self.base}` LEFT ANTI JOIN parquet.`{self.changes}` USING ({key})
-            UNION ALL SELECT {columns} FROM parquet.`{self.changes}`"""
+            SELECT {columns} FROM parquet.`{self.base}` LEFT ANTI JOIN {keys} USING ({key})
+            UNION ALL SELECT {columns} FROM {rows}"""
 
     def rows(self, schema: StructType | None = None) -> DataFrame:
         """The current rows, under `schema` if it is given. Its columns that the table lacks are null."""
         if not self.changes:
             return self.spark.read.schema(schema or self.schema()).parquet(self.base)
-        base, changes = map(self.spark.read.schema(self.schema()).parquet, (self.base, self.changes))
-        rows = without_keys(base, changes, self._key()).unionByName(changes)
+        base, (keys, changes) = self.spark.read.schema(self.schema()).parquet(self.base), self.changed()
+        rows = without_keys(base, keys, keys.columns).unionByName(changes)
         return rows.to(schema) if schema else rows
 
+    def _origin_note(self, origin: Self) -> str:
+        return f"{self.base}/_from_{origin.base.rpartition('/')[2]}"
+
     def _key(self) -> list[str]:
         return self._schema_in(self.changes)[CHANGED_KEY].dataType.names
 
@@ -83,6 +114,13 @@ def visible(schema: StructType) -> StructType:
     return StructType([field for field in schema if field.name not in _BOOKKEEPING])
 
 
+def as_patch(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The changes that put `rows` in place of all rows of `keys`."""
+    patch = rows.withColumn(_KEY_ONLY, F.lit(False))
+    patch = patch.unionByName(keys.withColumn(_KEY_ONLY, F.lit(True)), allowMissingColumns=True)
+    return patch.withColumn(CHANGED_KEY, F.struct(*keys.columns))
+
+
 def write_version(rows: DataFrame, folder: str, **options: Any) -> str:
     """Write rows to a new subfolder that sorts after all others. Its suffix keeps simultaneous writers apart."""
     numbers = [int(_VERSION_NAME.match(name)[1]) for name in _version_names(rows.sparkSession, folder)]

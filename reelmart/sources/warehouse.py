@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.sources import folders
 from reelmart.sources.scratch import new_folder
-from reelmart.sources.versions import StoredTable, visible, write_version
+from reelmart.sources.versions import StoredTable, as_patch, visible, write_version
 
 LAYERS = ("staging", "quarantine", "modeled", "reporting")
 
@@ -89,14 +89,20 @@ class Namespace:
             if self.has(table) or self._spark.catalog.tableExists(self.qualified(table)):
                 raise TableExistsError(f"{self.qualified(table)} exists; pass replace=True to rebuild it")
 
-    def write(self, table: str, rows: DataFrame, *, replace: bool = True, **options: Any) -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, *, replace: bool = True, only_keys: DataFrame | None = None, **options: Any
+    ) -> DataFrame:
         """Store rows as a table, all at once or not at all, and return the stored rows.
 
-        `options` go to the Parquet writer.
+        With `only_keys`, the rows are just those of these keys, and all other keys have the rows of the last full
+        write. `options` go to the Parquet writer of a full write.
         """
         if not replace:
             self.require_absent([table])
         self._require_own(table)
+        if only_keys is not None:
+            self.write_changes(table, as_patch(only_keys, rows))
+            return self._spark.table(self.qualified(table))
         version = write_version(rows, self._table_folder(table), **options)
         self._register(table, version, visible(rows.schema))
         self._retire_own_versions(version)

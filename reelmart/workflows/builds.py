@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from reelmart.modeling.cleaning import CLEANINGS
 from reelmart.modeling.indicators import FACT_KEYS, fact_table
-from reelmart.modeling.lineage import Tables
+from reelmart.modeling.lineage import RECIPES, Tables
 from reelmart.operators.integrity import Key, check_links, profile_keys
 from reelmart.quality.keys import INDICATOR_KEYS, STAGED_KEYS, check_modeled_keys, indicator_links
-from reelmart.schemas import ROLES
+from reelmart.schemas import ROLES, STAGED
 from reelmart.sources.deliveries import INDICATOR_TABLES, indicator_file, is_archive, read_delivery
+from reelmart.sources.versions import StoredTable
 from reelmart.sources.warehouse import Warehouse, WarehouseError
-from reelmart.workflows.cleaning import run_cleaning
+from reelmart.workflows.cleaning import clean_changes, run_cleaning
 from reelmart.workflows.concurrency import run_together
 from reelmart.workflows.loading import load_deliveries
 
@@ -67,11 +68,29 @@ def build_films(
 
 def store_chain(warehouse: Warehouse, chain: Sequence[str], *, strict: bool = False, dump: bool = False) -> None:
     """Make modeled and cleaned tables anew from the warehouse's own, one after the other."""
+    origin = _sole_origin(warehouse, chain)
     for table in chain:
         if table in CLEANINGS:
             run_cleaning(warehouse, table, dump=dump, strict=strict)
         else:
             Tables(warehouse.spark, warehouse.folder).store(table, warehouse)
+        if origin:
+            warehouse.modeled.stored(table).note_origin(origin)
+
+
+def update_chain(warehouse: Warehouse, chain: Sequence[str]) -> None:
+    """Give a chain the rows that `store_chain` would, writing only those of changed films where that is enough.
+
+    It is enough if the chain was made film by film from one staged table, which has only gathered changes since.
+    """
+    origin, tables = _sole_origin(warehouse, chain), map(warehouse.modeled.stored, chain)
+    if not (origin and origin.changes and all(table and table.stems_from(origin) for table in tables)):
+        store_chain(warehouse, chain)
+        return
+    (first, *cleaned), (keys, rows) = chain, origin.changed()
+    warehouse.modeled.write(first, RECIPES[first].build(rows.to(STAGED[first]), sift=True), only_keys=keys)
+    for table in cleaned:
+        clean_changes(warehouse, table)
 
 
 def build_indicators(
@@ -134,6 +153,11 @@ def store_indicator_model(tables: Tables, warehouse: Warehouse, facts: Sequence[
     return countries
 
 
+def _sole_origin(warehouse: Warehouse, chain: Sequence[str]) -> StoredTable | None:
+    """The staged table whose rows of a film alone decide that film's rows in a whole chain, if there is one."""
+    return warehouse.staging.stored(chain[0]) if tuple(chain) in _MOVIE_CHAINS + _RATING_CHAINS else None
+
+
 def _report(warehouse: Warehouse, staged: Mapping[str, str], modeled: Mapping[str, str], counted: str) -> DataFrame:
     """Per stored table: its `layer`, `table_name`, `row_count`, and the distinct values of the column given for it."""
     layers = {"staging": (warehouse.staging, staged), "modeled": (warehouse.modeled, modeled)}

@@ -29,6 +29,19 @@ def run_cleaning(warehouse: Warehouse, table: str, *, dump: bool = True, strict:
     return _clean_into(warehouse, table, cleaning, source, dump)
 
 
+def clean_changes(warehouse: Warehouse, table: str) -> None:
+    """Carry the changes of its stored source over to a cleaned table that was made from the source's last full write.
+
+    The list of malformed money still covers all films.
+    """
+    cleaning = CLEANINGS[table]
+    source = warehouse.modeled.stored(cleaning.source)
+    keys, rows = source.changed()
+    warehouse.modeled.write(table, conform(cleaning.clean(rows), cleaning.schema), only_keys=keys)
+    if cleaning.parses_money:
+        _list_malformed_money(warehouse, table, with_values(source.rows(), cleaning.required))
+
+
 def try_cleaning(warehouse: Warehouse, table: str, source: DataFrame, rows: int = TRIAL_ROWS) -> DataFrame:
     """Like `run_cleaning`, but for any few rows of `source` and into `<table>_trial`. The real table is left alone."""
     cleaning = CLEANINGS[table]
@@ -44,5 +57,9 @@ def _clean_into(warehouse: Warehouse, target: str, cleaning: Cleaning, source: D
         folder = run_folder(f"{warehouse.folder}/dumps/{target}")
         writes += [partial(dump_rows, source, f"{folder}/input"), partial(dump_rows, cleaned, f"{folder}/output")]
     if cleaning.parses_money:
-        writes.append(partial(warehouse.quarantine.write, f"{target}_malformed_money", malformed_money(source)))
+        writes.append(partial(_list_malformed_money, warehouse, target, source))
     return run_together(warehouse.spark, writes)[0]
+
+
+def _list_malformed_money(warehouse: Warehouse, target: str, source: DataFrame) -> None:
+    warehouse.quarantine.write(f"{target}_malformed_money", malformed_money(source))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from reelmart.modeling.lineage import Tables
 from reelmart.operators.integrity import Key, profile_keys
+from reelmart.operators.rows import stack
 from reelmart.sources.csv_files import ExportTimes
 from reelmart.sources.deliveries import LAYOUTS, read_delivery
 from reelmart.sources.warehouse import Warehouse
-from reelmart.workflows.builds import FILM_CHAINS, MODELED_FILM_TABLES, store_chain
+from reelmart.workflows.builds import FILM_CHAINS, MODELED_FILM_TABLES, store_chain, update_chain
 from reelmart.workflows.concurrency import run_together
 from reelmart.workflows.increments import has_merges, merge_into, rows_with_history
 from reelmart.workflows.loading import choose_layout, load_delivery
@@ -35,7 +36,7 @@ def merge_film_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     key = UPDATE_KEYS["movies"]
     updates = load_delivery(warehouse, "movies_updates", lines, LAYOUTS["movies"], keep=["version"])
-    merge_into(warehouse.modeled, "movies", updates, key)
+    merge_into(warehouse.modeled, "movies", updates, key, sift=True)
     merged = rows_with_history(warehouse.modeled, "movies", key)
     return merged.selectExpr("* EXCEPT (_version, _action)", "coalesce(_action, 'kept') AS action")
 
@@ -56,7 +57,7 @@ def refresh_films(
     export_times: ExportTimes = None,
     max_rejected: int | None = None,
 ) -> DataFrame:
-    """Merge the delivery at each location into its staging table, then model and clean the film tables anew.
+    """Merge the delivery at each location into its staging table, then bring the 13 film tables up to date.
 
     The line with the latest export time wins per key, whenever it arrived. Invalid lines go to the quarantine table
     `<table>_updates`, and `layouts` is as for `choose_layout`. Returns each modeled table's rows before any merge and
@@ -67,15 +68,15 @@ def refresh_films(
         lines = read_delivery(warehouse.spark, location, export_times)
         name, layout = f"{table}_updates", choose_layout(table, lines, layouts)
         updates = load_delivery(warehouse, name, lines, layout, keep=["version"], max_rejected=max_rejected)
-        merge_into(warehouse.staging, table, updates, UPDATE_KEYS[table], compact=table in _SHARED_TABLES)
+        merge_into(warehouse.staging, table, updates, UPDATE_KEYS[table], compact=table in _SHARED_TABLES, sift=True)
 
     if unknown := set(deliveries) - set(UPDATE_KEYS):
         raise ValueError(f"unknown tables {sorted(unknown)}; deliveries can update {list(UPDATE_KEYS)}")
     if not any(has_merges(warehouse.staging, table) for table in UPDATE_KEYS):
-        before = _sizes(warehouse).selectExpr("table_name", "row_count AS rows_before")
-        warehouse.reporting.write(_STARTING_SIZES, before)
+        before = {name: warehouse.modeled.read(name).selectExpr("count(*) rows_before") for name in MODELED_FILM_TABLES}
+        warehouse.reporting.write(_STARTING_SIZES, stack(before, "table_name"))
     run_together(warehouse.spark, [partial(merge, *delivery) for delivery in deliveries.items()])
-    run_together(warehouse.spark, [partial(store_chain, warehouse, chain) for chain in FILM_CHAINS])
+    run_together(warehouse.spark, [partial(update_chain, warehouse, chain) for chain in FILM_CHAINS])
     now = _sizes(warehouse).selectExpr("table_name", "row_count AS rows_after", "distinct_values AS titles_after")
     return warehouse.reporting.read(_STARTING_SIZES).join(now, "table_name")
 

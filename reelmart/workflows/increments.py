@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from reelmart.modeling.cleaning import with_values
 from reelmart.operators.joins import keep_matching, spread_join
 from reelmart.operators.merge import newest_per_key
+from reelmart.operators.rows import union_all
 from reelmart.operators.sieve import Sieve
 from reelmart.operators.sizes import is_broadcast
 from reelmart.sources.scratch import Scratch
@@ -22,39 +23,49 @@ _HISTORY = "_version struct<exported_at: timestamp, file: string, position: bigi
 
 
 def merge_into(
-    namespace: Namespace, table: str, updates: DataFrame, key: Sequence[str], *, compact: bool = False
+    namespace: Namespace,
+    table: str,
+    updates: DataFrame,
+    key: Sequence[str],
+    *,
+    compact: bool = False,
+    sift: bool = False,
 ) -> None:
     """Upsert rows that carry the `version` of their line: the newest of a key replaces all stored rows of that key.
 
     An update is ignored if its key has a null, or if the table holds a version of the key that is as new, so batches
     may come in any order. Rows that no merge wrote are older than any update. Only the changed rows are written,
     unless they are many or `compact` asks for a full version, which spares each later reader applying them.
+
+    `sift` is for updates that are cheap to read again: only the rows of keys with several versions are then shuffled.
     """
     stored = namespace.stored(table)
     fields = StructType([*stored.schema(), updates.schema["version"]])
     keyed = with_values(updates.to(fields), tuple(key)).withColumn(CHANGED_KEY, F.struct(*key))
     with Scratch(stored.spark, "merge") as scratch:
-        offered = scratch.save(keyed.select(CHANGED_KEY).distinct())
         base, changed = _layers(stored, key)
-        candidates, _ = _sift(base.unionByName(changed), offered)
-        held = keep_matching(candidates, offered, CHANGED_KEY).groupBy(CHANGED_KEY).agg(
-            F.max("_version").alias("_held"), F.expr("min(if(_action = 'inserted', _action, 'updated')) AS _next")
-        )
-        # Only earlier changes have an action, so they win over an update of the same version.
+        keys = scratch.save(keyed.select(CHANGED_KEY))
+        offered = scratch.save(_offered_keys(keys, base.unionByName(changed), key))
         rivals = changed.unionByName(keyed.withColumnRenamed("version", "_version"), allowMissingColumns=True)
-        newest = newest_per_key(rivals, CHANGED_KEY, ["_version", "_action"]).join(held, CHANGED_KEY, "left")
-        winners = newest.where("_action IS NOT NULL OR _held IS NULL OR _version > _held")
-        changes = winners.withColumn("_action", F.expr("coalesce(_action, _next, 'inserted')")).drop("_held", "_next")
-
-        if not compact and offered.count() + changed.count() <= COMPACTION_SHARE * base.count():
-            namespace.write_changes(table, changes)
+        sift = sift and not is_broadcast(rivals)
+        unopposed, winners = _sifted_winners(rivals, offered) if sift else (rivals.limit(0), _winners(rivals, offered))
+
+        # A patch has no history to merge with, so it is folded into a full version.
+        if compact or stored.is_patched() or offered.count() + changed.count() > COMPACTION_SHARE * base.count():
+            winners = scratch.save(winners)
+            replaced = winners.select(CHANGED_KEY)
+            if sift:
+                parts = (replaced, changed, offered.where("NOT _contested"))
+                replaced = scratch.save(union_all(part.select(CHANGED_KEY) for part in parts))
+            namespace.write(table, _apply(base, unopposed.unionByName(winners), replaced))
         else:
-            namespace.write(table, _apply(base, scratch.save(changes)))
+            namespace.write_changes(table, unopposed.unionByName(winners))
 
 
 def rows_with_history(namespace: Namespace, table: str, key: Sequence[str]) -> DataFrame:
     """A table's rows, each with the `_version` and the `_action` (updated or inserted) of the merge that wrote it."""
-    return _apply(*_layers(namespace.stored(table), key))
+    base, changed = _layers(namespace.stored(table), key)
+    return _apply(base, changed, changed.select(CHANGED_KEY))
 
 
 def has_merges(namespace: Namespace, table: str) -> bool:
@@ -80,20 +91,68 @@ def append_unseen(namespace: Namespace, table: str, rows: DataFrame, identity: C
 
 
 def _layers(stored: StoredTable, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of the last full write and the changed rows, both with their history and key."""
-    reader = stored.spark.read.schema(f"{stored.schema().toDDL()}, {_HISTORY}")
-    base = reader.parquet(stored.base)
-    changed = reader.parquet(stored.changes) if stored.changes else base.limit(0)
+    """The rows as last written or patched and the rows merged in since, both with their history and key."""
+    schema = StructType.fromDDL(f"{stored.schema().toDDL()}, {_HISTORY}")
+    if stored.changes and not stored.is_patched():
+        base, changed = map(stored.spark.read.schema(schema).parquet, (stored.base, stored.changes))
+    else:
+        base = stored.rows(schema)
+        changed = base.limit(0)
     return base.withColumn(CHANGED_KEY, F.struct(*key)), changed.withColumn(CHANGED_KEY, F.struct(*key))
 
 
+def _offered_keys(keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each of the updates' `keys` once, with the newest version `_held` in the stored `rows` and its `_next` action.
+
+    A key without stored rows has neither. It is `_contested` if it has several updates, or one was merged before.
+    """
+    if is_broadcast(keys):
+        candidates = keep_matching(rows, keys, CHANGED_KEY)
+    else:
+        candidates, _ = _sift(rows, keys)
+    held = candidates.select(*key, "_version", "_action", F.expr("if(_action = 'inserted', _action, 'updated') _next"))
+    per_key = union_all([held, keys.select(f"{CHANGED_KEY}.*")]).groupBy(*key).agg(
+        F.max("_version").alias("_held"),
+        F.min("_next").alias("_next"),
+        F.expr("count_if(_next IS NULL) AS _offers"),
+        F.count("_action").alias("_merges"),
+    )
+    contested = F.expr("_offers + _merges > 1 AS _contested")
+    return per_key.where("_offers > 0").select(F.struct(*key).alias(CHANGED_KEY), "_held", "_next", contested)
+
+
+def _winners(rivals: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per key, the newest of the earlier changes and the updates with its action, unless a stored row is as new."""
+    held = offered.select(CHANGED_KEY, "_held", "_next")
+    # Only earlier changes have an action, so they win over an update of the same version.
+    newest = newest_per_key(rivals, CHANGED_KEY, ["_version", "_action"]).join(held, CHANGED_KEY, "left")
+    winners = newest.where("_action IS NOT NULL OR _held IS NULL OR _version > _held")
+    return winners.withColumn("_action", F.expr("coalesce(_action, _next, 'inserted')")).drop("_held", "_next")
+
+
+def _sifted_winners(rivals: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `_winners` in two parts: those that win unopposed without a shuffle, and the rest.
+
+    A contested key is in both sieves, and any other offered key in one. So a sieve that rules a row out tells its
+    action, and only the rows that pass both have to meet.
+    """
+    maybe_held = Sieve.of(offered.where("_contested OR _next IS NOT NULL"), F.col(CHANGED_KEY))
+    maybe_new = Sieve.of(offered.where("_contested OR _next IS NULL"), F.col(CHANGED_KEY))
+    others, inserted = maybe_held.split(rivals)
+    unclear, updated = maybe_new.split(others)
+    unopposed = union_all(
+        rows.withColumn("_action", F.coalesce("_action", F.lit(action)))
+        for action, rows in {"inserted": inserted, "updated": updated}.items()
+    )
+    return unopposed, _winners(unclear, maybe_new.split(maybe_held.split(offered)[0])[0])
+
+
 def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows to join with `keys`, and those that can be spared the join's shuffle because they have no match."""
     return (rows, rows.limit(0)) if is_broadcast(keys) else Sieve.of(keys, F.col(CHANGED_KEY)).split(rows)
 
 
-def _apply(base: DataFrame, changes: DataFrame) -> DataFrame:
-    keys = changes.select(CHANGED_KEY)
+def _apply(base: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:
     candidates, untouched = _sift(base, keys)
     staying = untouched.unionByName(spread_join(candidates, keys, CHANGED_KEY, "left_anti"))
     return staying.unionByName(changes).drop(CHANGED_KEY)

@@ -10,6 +10,7 @@ from reelmart.analytics import listings, views
 from reelmart.modeling.cleaning import CLEANINGS
 from reelmart.modeling.films import drop_copies
 from reelmart.modeling.lineage import Tables
+from reelmart.operators import sizes
 from reelmart.plans.registry import PLANS
 from reelmart.sources.deliveries import LAYOUTS, read_delivery, valid_rows
 from reelmart.sources.scratch import materialize
@@ -47,6 +48,21 @@ def test_hot_key_lists_are_the_only_forced_broadcasts_of_a_role_table(spark, awk
     assert "EqualTo(category,actor)" in plan
 
 
+def test_a_stored_role_table_is_sorted_in_more_partitions_as_its_sources_grow(spark, tmp_path, monkeypatch):
+    folder = write_data_folder(
+        tmp_path,
+        people=[{"name_id": str(number % 50), "name": str(number)} for number in range(60)],
+        title_principals=[{"title_id": str(n), "name_id": str(max(n - 30, 0)), "category": "actor"} for n in range(90)],
+    )
+    stored_bytes = sum((tmp_path / f"{table}.parquet").stat().st_size for table in ("people", "title_principals"))
+    wanted = 3 * max(spark.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr(sizes, "_STORED_BYTES_PER_PARTITION", stored_bytes / (wanted - 0.5))
+    with settings(spark, AT_SCALE):
+        actors = Tables(spark, folder).derive("actors", whole=True)
+        assert actors.rdd.getNumPartitions() == wanted
+        assert_same_rows(actors, Tables(spark, folder).derive("actors"))
+
+
 @pytest.mark.parametrize("name", ["actors_using_birth_name", "list_orphan_credits", "titles_above_avg_vote"])
 def test_losing_all_shuffle_output_halfway_changes_no_row(spark, awkward_data, name):
     context = spark.sparkContext

@@ -13,15 +13,19 @@ from reelmart.plans import builds, cleaning, modeling
 from reelmart.plans.sql import crosscheck_sql
 from reelmart.sources.deliveries import read_delivery
 from reelmart.sources.warehouse import Namespace
+from reelmart.workflows import increments
 from reelmart.workflows.film_updates import merge_film_delivery, refresh_films, start_film_warehouse
 from reelmart.workflows.increments import merge_into, rows_with_history
 from tests.support import (
+    AT_SCALE,
     Stopped,
     assert_same_rows,
     frame,
     reopened,
     run_sql,
+    settings,
     stop_at_write,
+    tuples,
     write_csv,
     write_data_folder,
 )
@@ -66,6 +70,29 @@ def test_a_small_batch_writes_only_its_rows_and_a_large_one_compacts(spark, ware
     assert_same_rows(layer.read("things").groupBy("text").count(), [("old", 50), ("large", 49), ("small", 1)])
 
 
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_sifted_merge_shuffles_only_the_rows_of_keys_with_several_versions(spark, warehouse, compact):
+    layer = warehouse.modeled
+    layer.write("things", spark.range(200).selectExpr("string(nullif(id % 100, 99)) AS id", "'old' AS text"))
+    first = [("1", 5, "a"), ("2", 5, "a"), ("2", 4, "b"), ("3", 5, "a"), ("m", 5, "a"), ("n", 5, "a"), ("n", 5, "a")]
+    second = [("1", 4, "late"), ("2", 5, "again"), ("4", 1, "c"), ("m", 6, "c"), ("o", 1, "c"), (None, 9, "c")]
+    for batch, contested in ((first, "22nn"), (second, "12m" if compact else "1122mm")):
+        shuffled, newest_per_key = [], increments.newest_per_key
+
+        def watch(rows, *arguments, seen=shuffled, choose=newest_per_key):
+            seen += [row.id for row in rows.collect()]
+            return choose(rows, *arguments)
+
+        with settings(spark, AT_SCALE), mock.patch.object(increments, "newest_per_key", watch):
+            merge_into(layer, "things", updates(spark, *batch), ["id"], compact=compact, sift=True)
+        assert "".join(sorted(shuffled)) == contested
+
+    updated = [(*row, "updated") for row in zip("1234", "aaac")]
+    inserted = [(*row, "inserted") for row in zip("mno", "cac")]
+    kept = 2 * [(name, "old", None) for name in ["0", *map(str, range(5, 99)), None]]
+    assert_same_rows(rows_with_history(layer, "things", ["id"]).drop("_version"), updated + inserted + kept)
+
+
 @pytest.mark.parametrize("order", [["a.csv", "b.csv"], ["b.csv", "a.csv", "b.csv"]])
 def test_film_deliveries_merge_alike_in_any_order(spark, awkward_data, warehouse, order):
     lines = read_delivery(spark, f"{awkward_data}/movies_csv.parquet")
@@ -136,6 +163,42 @@ def test_a_refresh_takes_a_delivery_with_other_columns(spark, warehouse, tmp_pat
     assert_same_rows(warehouse.quarantine.read("movies_updates").select("line_no", "reason"), [(3, "number")])
 
 
+def deliver_films(warehouse, path, *rows):
+    return refresh_films(warehouse, {"movies": write_csv(path, schemas.MOVIES.names, rows)})
+
+
+def test_a_refresh_writes_only_the_changed_films_until_another_job_rewrites_them(spark, warehouse, tmp_path):
+    films = [{"title_id": str(number), "title": "old", "country": "USA, UK", **EARNING} for number in range(20)]
+    films[5]["budget"] = "lots"
+    start_film_warehouse(Tables(spark, write_data_folder(tmp_path, movies=films + films[:4])), warehouse)
+    chain = ["movies", "movies_clean", "movies_geo"]
+    first_writes = list(map(warehouse.modeled.location, chain))
+
+    def assert_made_of(rows):
+        expected = Tables(spark, write_data_folder(tmp_path, movies=rows))
+        catalog, folder = reopened(warehouse).modeled, Tables(spark, warehouse.folder)
+        for table in chain:
+            wanted = tuples(expected.modeled(table))
+            assert_same_rows(catalog.read(table), wanted)
+            assert_same_rows(folder.modeled(table), wanted)
+
+    news = [{"title_id": "0"}, {"title_id": "1", "budget": "$9", **EARNING}, {"title_id": "new", **EARNING}]
+    deliver_films(warehouse, tmp_path / "2020-11-09.csv", *news[:2])
+    report = deliver_films(warehouse, tmp_path / "2020-11-02.csv", films[0], news[2])
+    assert list(map(warehouse.modeled.location, chain)) == first_writes
+    assert {("movies", 20, 21, 21), ("movies_geo", 20, 20, 20), ("actors", 0, 0, 0)} < set(tuples(report))
+    assert_made_of(news + films[2:])
+    assert_same_rows(warehouse.quarantine.read("movies_clean_malformed_money").select("title_id"), [("1",), ("5",)])
+
+    older = write_csv(tmp_path / "2020-10-01.csv", schemas.MOVIES.names, [{"title_id": "1", "title": "direct"}])
+    merged = merge_film_delivery(warehouse, read_delivery(spark, older))
+    counts = [("old", "kept", 18), (None, "kept", 2), ("direct", "updated", 1)]
+    assert_same_rows(merged.groupBy("title", "action").count(), counts)
+    deliver_films(warehouse, tmp_path / "2020-11-16.csv", films[0])
+    assert not set(map(warehouse.modeled.location, chain)) & set(first_writes)
+    assert_made_of([films[0], *news[1:], *films[2:]])
+
+
 def test_releases_of_any_name_and_layout_merge_by_export_time(spark, warehouse, tmp_path):
     releases = {
         "2021-03-01 wide.txt": "a,b,c,d,2019,Note,2020,2020,\nPeru,PER,GDP,G,,x,4,5,\nChad,TCD,GDP,G,1,,lots,,",
