@@ -26,7 +26,13 @@ def drop_copies(staged: DataFrame, *, sift: bool = False) -> DataFrame:
 
 
 def role_table(
-    people: DataFrame, credits: DataFrame, role: str, categories: Sequence[str] | None = None, *, sift: bool = False
+    people: DataFrame,
+    credits: DataFrame,
+    role: str,
+    categories: Sequence[str] | None = None,
+    *,
+    sift: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each credit of a role with each `people` row of its person, under a key of its own.
 
@@ -37,6 +43,7 @@ def role_table(
     shuffled together to be numbered, and a task that is run again hands out the same keys.
 
     With `sift`, the credits are read once more, so that people who never had the role need not be shuffled.
+    `partitions` is as for `tiled_join`.
     """
     place = F.monotonically_increasing_id()
     credited = credits.where(F.col("category").isin(*(categories or [role])) & F.col("name_id").isNotNull())
@@ -47,6 +54,7 @@ def role_table(
         spread_by=("title_id", "name"),
         count_in=(credited, people),
         sift=sift,
+        partitions=partitions,
     )
     key = uuid_of(F.concat_ws("/", F.lit(role), "credit_place", "person_place", "name_id", "title_id"))
     return pairs.withColumn(role_key(role), key).select(*role_schema(role).names)

@@ -102,6 +102,7 @@ def tiled_join(
     spread_by: tuple[str, str],
     count_in: tuple[DataFrame, DataFrame] | None = None,
     sift: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The rows of the inner join on a key that may be hot on either side.
 
@@ -110,14 +111,14 @@ def tiled_join(
     table to count each side's keys in, if not the side itself.
 
     `sift` is for wide rows. One more pass over the left keys then leaves most right rows without a match out of the
-    shuffle, and the partitions grow in number with the two tables, so that what each task sorts does not.
+    shuffle, and the `partitions`, unless given, grow in number with the two tables, so that each task's sort does not.
     """
     if is_broadcast(left) or is_broadcast(right):
         return left.join(right, key)
     left_keys, right_keys = count_in or (left, right)
     sift = sift and left.schema[key].dataType == right.schema[key].dataType
     if sift:
-        partitions = sort_partitions(left, right)
+        partitions = partitions or sort_partitions(left, right)
         sieve = Sieve.of(left_keys, F.col(key))
         right, right_keys = sieve.split(right)[0], sieve.split(right_keys)[0]
     across, down = HotKeys.of(left_keys, key, "_left_piece"), HotKeys.of(right_keys, key, "_right_piece")

@@ -2,7 +2,7 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import Self
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.sources.folders import absolute, file_system
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
 _steps_running: Counter[SparkSession] = Counter()
 _counting = Lock()
 
@@ -90,6 +91,18 @@ class Scratch:
         with _releasing_shuffle_files(self._spark):
             return materialize(rows, f"{self._folder}/{series}/{uuid.uuid4().hex}")
 
+    def save_split(self, rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+        """Materialize the rows with one of a few `values` in `column`. A filter on one then reads only its own rows."""
+        folder, conf = f"{self._folder}/splits/{uuid.uuid4().hex}", self._spark.conf
+        before = conf.get(_OPEN_FILES_PER_TASK)
+        # A task that reaches its limit of open files sorts its rows instead.
+        conf.set(_OPEN_FILES_PER_TASK, len(values) + 1)
+        try:
+            rows.where(rows[column].isin(*values)).write.partitionBy(column).parquet(folder)
+        finally:
+            conf.set(_OPEN_FILES_PER_TASK, before)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
     def finish(self, rows: DataFrame) -> DataFrame:
         """Like `save`, but for the job's result, which outlives the block."""
         with _releasing_shuffle_files(self._spark):

@@ -1,6 +1,6 @@
 """Building the film and the indicator half of the warehouse, from CSV deliveries to finished tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,11 @@ from reelmart.modeling.cleaning import CLEANINGS
 from reelmart.modeling.indicators import FACT_KEYS, fact_table
 from reelmart.modeling.lineage import RECIPES, Tables
 from reelmart.operators.integrity import Key, check_links, profile_keys
+from reelmart.operators.sizes import sort_partitions
 from reelmart.quality.keys import INDICATOR_KEYS, STAGED_KEYS, check_modeled_keys, indicator_links
 from reelmart.schemas import ROLES, STAGED
 from reelmart.sources.deliveries import INDICATOR_TABLES, indicator_file, is_archive, read_delivery
+from reelmart.sources.scratch import Scratch
 from reelmart.sources.versions import StoredTable
 from reelmart.sources.warehouse import Warehouse, WarehouseError
 from reelmart.workflows.cleaning import clean_changes, run_cleaning
@@ -24,6 +26,7 @@ _RATING_CHAINS = [("ratings",)]
 _PEOPLE_CHAINS = [chain for role in ROLES for chain in ((f"{role}s", f"{role}s_clean"), (f"{role}_movie",))]
 FILM_CHAINS = _MOVIE_CHAINS + _RATING_CHAINS + _PEOPLE_CHAINS
 MODELED_FILM_TABLES = [table for chain in FILM_CHAINS for table in chain]
+_MADE_FROM_CREDITS = [table for table in MODELED_FILM_TABLES if "title_principals" in RECIPES[table].staged]
 
 
 class IntegrityError(WarehouseError):
@@ -54,7 +57,7 @@ def build_films(
     def branch(chains: Sequence[Sequence[str]], **locations: str) -> None:
         deliveries = {table: read_delivery(spark, location) for table, location in locations.items()}
         load_deliveries(warehouse, deliveries, max_rejected, layouts)
-        run_together(spark, [partial(store_chain, warehouse, chain, strict=strict, dump=dump) for chain in chains])
+        run_chains(warehouse, chains, partial(store_chain, strict=strict, dump=dump))
 
     branches = [
         partial(branch, _MOVIE_CHAINS, movies=movies),
@@ -66,26 +69,51 @@ def build_films(
     return _report(warehouse, staged_ids, dict.fromkeys(MODELED_FILM_TABLES, "title_id"), "id_count")
 
 
-def store_chain(warehouse: Warehouse, chain: Sequence[str], *, strict: bool = False, dump: bool = False) -> None:
-    """Make modeled and cleaned tables anew from the warehouse's own, one after the other."""
+def run_chains(warehouse: Warehouse, chains: Sequence[Sequence[str]], step: Callable[..., None]) -> None:
+    """Run `store_chain` or `update_chain` on several chains side by side.
+
+    One scan splits the staged credits by role, so that each role and bridge table reads only its own.
+    """
+    spark, role_credits = warehouse.spark, None
+    with Scratch(spark, "credits") as scratch:
+        if any(table in _MADE_FROM_CREDITS for chain in chains for table in chain):
+            credits = Tables(spark, warehouse.folder).staged("title_principals")
+            role_credits = scratch.save_split(credits.drop("ordering", "job"), "category", ROLES)
+        run_together(spark, [partial(step, warehouse, chain, role_credits) for chain in chains])
+
+
+def store_chain(
+    warehouse: Warehouse,
+    chain: Sequence[str],
+    role_credits: DataFrame | None = None,
+    *,
+    strict: bool = False,
+    dump: bool = False,
+) -> None:
+    """Make modeled and cleaned tables anew from the warehouse's own, one after the other.
+
+    `role_credits`, if given, are read in place of all staged credits.
+    """
     origin = _sole_origin(warehouse, chain)
     for table in chain:
         if table in CLEANINGS:
             run_cleaning(warehouse, table, dump=dump, strict=strict)
+        elif table in _MADE_FROM_CREDITS and role_credits is not None:
+            _store_from_credits(warehouse, table, role_credits)
         else:
             Tables(warehouse.spark, warehouse.folder).store(table, warehouse)
         if origin:
             warehouse.modeled.stored(table).note_origin(origin)
 
 
-def update_chain(warehouse: Warehouse, chain: Sequence[str]) -> None:
+def update_chain(warehouse: Warehouse, chain: Sequence[str], role_credits: DataFrame | None = None) -> None:
     """Give a chain the rows that `store_chain` would, writing only those of changed films where that is enough.
 
     It is enough if the chain was made film by film from one staged table, which has only gathered changes since.
     """
     origin, tables = _sole_origin(warehouse, chain), map(warehouse.modeled.stored, chain)
     if not (origin and origin.changes and all(table and table.stems_from(origin) for table in tables)):
-        store_chain(warehouse, chain)
+        store_chain(warehouse, chain, role_credits)
         return
     (first, *cleaned), (keys, rows) = chain, origin.changed()
     warehouse.modeled.write(first, RECIPES[first].build(rows.to(STAGED[first]), sift=True), only_keys=keys)
@@ -153,6 +181,15 @@ def store_indicator_model(tables: Tables, warehouse: Warehouse, facts: Sequence[
     return countries
 
 
+def _store_from_credits(warehouse: Warehouse, table: str, role_credits: DataFrame) -> None:
+    """Make a role or bridge table anew. A join's partitions still follow the size of the whole staged tables."""
+    recipe, tables = RECIPES[table], Tables(warehouse.spark, warehouse.folder)
+    sources = {name: tables.staged(name) for name in recipe.staged}
+    options = {"sift": True, "partitions": sort_partitions(*sources.values())} if recipe.can_sift else {}
+    sources["title_principals"] = role_credits
+    warehouse.modeled.write(table, recipe.build(*sources.values(), **options))
+
+
 def _sole_origin(warehouse: Warehouse, chain: Sequence[str]) -> StoredTable | None:
     """The staged table whose rows of a film alone decide that film's rows in a whole chain, if there is one."""
     return warehouse.staging.stored(chain[0]) if tuple(chain) in _MOVIE_CHAINS + _RATING_CHAINS else None

@@ -11,7 +11,7 @@ from reelmart.operators.rows import stack
 from reelmart.sources.csv_files import ExportTimes
 from reelmart.sources.deliveries import LAYOUTS, read_delivery
 from reelmart.sources.warehouse import Warehouse
-from reelmart.workflows.builds import FILM_CHAINS, MODELED_FILM_TABLES, store_chain, update_chain
+from reelmart.workflows.builds import FILM_CHAINS, MODELED_FILM_TABLES, run_chains, store_chain, update_chain
 from reelmart.workflows.concurrency import run_together
 from reelmart.workflows.increments import has_merges, merge_into, rows_with_history
 from reelmart.workflows.loading import choose_layout, load_delivery
@@ -46,7 +46,7 @@ def start_film_warehouse(tables: Tables, warehouse: Warehouse) -> None:
     unstaged = [table for table in UPDATE_KEYS if not warehouse.staging.has(table)]
     run_together(warehouse.spark, [partial(warehouse.staging.write, table, tables.staged(table)) for table in unstaged])
     unmodeled = [[table for table in chain if not warehouse.modeled.has(table)] for chain in FILM_CHAINS]
-    run_together(warehouse.spark, [partial(store_chain, warehouse, chain) for chain in unmodeled])
+    run_chains(warehouse, unmodeled, store_chain)
 
 
 def refresh_films(
@@ -76,7 +76,7 @@ def refresh_films(
         before = {name: warehouse.modeled.read(name).selectExpr("count(*) rows_before") for name in MODELED_FILM_TABLES}
         warehouse.reporting.write(_STARTING_SIZES, stack(before, "table_name"))
     run_together(warehouse.spark, [partial(merge, *delivery) for delivery in deliveries.items()])
-    run_together(warehouse.spark, [partial(update_chain, warehouse, chain) for chain in FILM_CHAINS])
+    run_chains(warehouse, FILM_CHAINS, update_chain)
     now = _sizes(warehouse).selectExpr("table_name", "row_count AS rows_after", "distinct_values AS titles_after")
     return warehouse.reporting.read(_STARTING_SIZES).join(now, "table_name")
 

@@ -1,5 +1,6 @@
 """Merging later deliveries into stored tables. The stops and the damaged lines are made up for the tests."""
 
+import re
 from datetime import UTC, datetime
 from unittest import mock
 
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException
 from reelmart import schemas
 from reelmart.analytics.views import INCOME_VS_BUDGET
 from reelmart.modeling.lineage import Tables
+from reelmart.operators import sizes
 from reelmart.plans import builds, cleaning, modeling
 from reelmart.plans.sql import crosscheck_sql
 from reelmart.sources.deliveries import read_delivery
@@ -21,6 +23,7 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     frame,
+    local_path,
     reopened,
     run_sql,
     settings,
@@ -163,6 +166,37 @@ def test_a_refresh_takes_a_delivery_with_other_columns(spark, warehouse, tmp_pat
     assert_same_rows(warehouse.quarantine.read("movies_updates").select("line_no", "reason"), [(3, "number")])
 
 
+def test_role_and_bridge_tables_read_only_the_credits_of_their_role(spark, warehouse, tmp_path, monkeypatch):
+    people = [{"name_id": name_id, "name": name} for name_id in ("p", "q", None) for name in ("Ada", "Ada", None)]
+    credits = [
+        {"title_id": title_id, "name_id": name_id, "category": category, "characters": title_id}
+        for title_id in ("t", "t", "", None)
+        for name_id in ("p", "unknown", None)
+        for category in (*schemas.ROLES, "actress", "Actor", "writer ", "", None)
+    ]
+    given = Tables(spark, write_data_folder(tmp_path, people=people, title_principals=credits))
+    write, plans, files = Namespace.write, {}, {}
+
+    def watch(namespace, table, rows, **options):
+        plans[table], files[table] = rows._jdf.queryExecution().executedPlan().toString(), rows.inputFiles()
+        return write(namespace, table, rows, **options)
+
+    monkeypatch.setattr(sizes, "_STORED_BYTES_PER_PARTITION", 200)
+    with settings(spark, AT_SCALE), mock.patch.object(Namespace, "write", watch):
+        start_film_warehouse(given, warehouse)
+
+    partitions = sizes.sort_partitions(*map(Tables(spark, warehouse.folder).staged, ["people", "title_principals"]))
+    for role in schemas.ROLES:
+        key = schemas.role_key(role)
+        for table in (f"{role}s", f"{role}_movie"):
+            assert_same_rows(warehouse.modeled.read(table).drop(key), given.modeled(table).drop(key))
+            assert re.search(rf"PartitionFilters: \[[^]]*= {role}\)", plans[table])
+            assert not any("/title_principals/" in file for file in files[table])
+        assert warehouse.modeled.read(f"{role}s").select(key).distinct().count() == 12
+        assert f", {partitions}), REPARTITION_BY_NUM" in plans[f"{role}s"]
+    assert not any(local_path(file).exists() for file in files["actor_movie"])
+
+
 def deliver_films(warehouse, path, *rows):
     return refresh_films(warehouse, {"movies": write_csv(path, schemas.MOVIES.names, rows)})
 
