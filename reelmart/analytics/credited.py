link_listed_names: match credits and namesakes in one shuffle by name

Symptom: Linking the names of 0.08 GB of tables shuffled 273 MB.
Evidence: Every listed name was shuffled twice: by film, role and name to meet its credits (56 MB, and 46 MB of credits), then by name to meet its namesakes (71 MB).
Fix: spread_join can group its left side within the join's own shuffle, so listed and credited names are stacked and moved once. Hot names are counted in both and spread film by film, and hot titles lose their copies first.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 508 -> 557 s, shuffle 2.84 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.73 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 386 -> 411 MB; at 6 GB of input CPU 2279 -> 2232 s, shuffle 17.82 -> 11.19 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 4.37 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 621 -> 470 MB; with hot keys, at 1 GB of input CPU 568 -> 551 s, shuffle 2.76 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.72 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 436 -> 377 MB.

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelmart.analytics.profit import DOLLAR
 from reelmart.functions.lists import split_list
 from reelmart.modeling.cleaning import LIST_SEPARATOR, film_money, main_country, with_values
-from reelmart.modeling.films import PERFORMER_CATEGORIES
+from reelmart.modeling.films import PERFORMER_CATEGORIES, role_name_counts
 from reelmart.modeling.indicators import with_yearly_figures, yearly_mean
-from reelmart.operators.joins import spread_join, tiled_join
+from reelmart.operators.joins import STANDS_FOR, Grouping, drop_hot_copies, spread_join, tiled_join
+from reelmart.operators.rows import union_all
 
 # Per role: the film's own list of names, and the list of a profile.
 _LISTED = {"director": "director", "writer": "writer", "actor": "actors"}
@@ -26,14 +27,19 @@ def link_listed_names(movies: DataFrame, people: DataFrame, credits: DataFrame)
     names = F.explode(split_list(F.col("names"), LIST_SEPARATOR)).alias("name")
     listed = lists.unpivot("title_id", None, "role", "names").select("title_id", "role", names).where("name != ''")
 
-    named = with_values(people, ("name_id", "name")).select("name_id", "name").distinct()
+    people = with_values(people, ("name_id", "name")).where("name != ''").select("name_id", "name")
+    named = people.distinct()
     namesakes = named.groupBy("name").agg(F.count("*").alias("namesakes"), F.min("name_id").alias("by_name"))
-    roles = _role_credits(credits).drop("ordering").distinct()
-    pairs = tiled_join(roles, named, "name_id", spread_by=("title_id", "name"), count_in=(credits, people))
-    credited = pairs.groupBy(*entry).agg(F.count("*").alias("credited"), F.min("name_id").alias("by_credit"))
+    roles = _role_credits(credits).drop("ordering")
+    pairs = tiled_join(roles.distinct(), named, "name_id", spread_by=("title_id", "name"), count_in=(roles, people))
 
-    counted = spread_join(listed.distinct().join(credited, entry, "left"), namesakes, "name", "left", count_in=listed)
-    return counted.fillna(0, ["namesakes", "credited"]).selectExpr(
+    # Listed names, which have no `name_id` yet, meet their credits and their namesakes in one shuffle by name.
+    mentions = union_all([drop_hot_copies(listed, "title_id", count_in=movies), pairs])
+    tallies = ["bool_or(name_id IS NULL) AS is_listed", "count(name_id) AS credited", "min(name_id) AS by_credit"]
+    per_entry = Grouping([F.expr(tally) for tally in tallies], by=("title_id", "role"))
+    sizes = listed.selectExpr("name", f"1L AS {STANDS_FOR}").union(role_name_counts(people, roles))
+    counted = spread_join(mentions, namesakes, "name", "left", count_in=sizes, group_left=per_entry)
+    return counted.where("is_listed").fillna(0, ["namesakes"]).selectExpr(
         *entry,
         "CASE WHEN credited = 1 THEN by_credit WHEN namesakes = 1 THEN by_name END AS name_id",
         """CASE WHEN credited = 1 THEN 'by_credit' WHEN namesakes = 1 THEN 'by_name'

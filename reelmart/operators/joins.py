@@ -65,33 +65,69 @@ class HotKeys:
         The piece follows from a row's `spread_by` columns (all by default) and from the partition it is in. That
         parts even exact copies and, unlike a random salt, comes out the same when a lost task runs again.
         """
-        pieces = F.when(F.col(self.key).isNull(), _most_pieces(rows)).otherwise(F.col("_pieces"))
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), pieces)
-        return self._with_piece(rows, F.zeroifnull(piece))
+        return self._deal_by(rows, F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)))
+
+    def deal_groups(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Like `deal`, but the rows of a key that agree in the columns `by` all get the same piece."""
+        return self._deal_by(rows, F.xxhash64(self.key, *by))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of a hot key once for each of its pieces, so that every piece finds them."""
         return self._with_piece(rows, F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
 
+    def _deal_by(self, rows: DataFrame, digest: Column) -> DataFrame:
+        pieces = F.when(F.col(self.key).isNull(), _most_pieces(rows)).otherwise(F.col("_pieces"))
+        return self._with_piece(rows, F.zeroifnull(F.pmod(digest, pieces)))
+
     def _with_piece(self, rows: DataFrame, piece: Column) -> DataFrame:
         counted = rows.join(F.broadcast(self.table), F.col(self.key) == F.col("_hot_key"), "left")
         return counted.select("*", piece.alias(self.piece)).drop("_hot_key", "_pieces")
 
 
+@dataclass(frozen=True)
+class Grouping:
+    """The aggregates `values` of one side of a join, per join key and the further columns `by`.
+
+    They are computed in the join's own shuffle, which saves one. No rows are combined before it, so this is for
+    groups that are small, or whose rows must all meet anyway.
+    """
+
+    values: Sequence[Column]
+    by: Sequence[str] = ()
+
+    def of(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """One row per group."""
+        return rows.groupBy(*keys, *self.by).agg(*self.values)
+
+    def for_join(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """One row per group, partitioned as a join on `keys` needs it."""
+        return self.of(rows.repartition(*keys), *keys)
+
+
 def spread_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", *, count_in: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    count_in: DataFrame | None = None,
+    group_left: Grouping | None = None,
 ) -> DataFrame:
     """The rows of `left.join(right, key, how)`, for a `left` with hot keys and a `right` with few rows per key.
 
     Finding the hot keys takes a pass over the key column of `left`, or of `count_in` if the table that `left` derives
     from is cheaper to read. If Spark will broadcast `right`, `left` is not shuffled and needs no salt.
+
+    With `group_left`, the groups of `left` are joined instead of its rows, and a hot key is spread group by group.
     """
     if how not in _LEFT_JOINS:
         raise ValueError(f"cannot spread a {how!r} join; use one of {_LEFT_JOINS}")
     if is_broadcast(right):
-        return left.join(right, key, how)
+        return (group_left.of(left, key) if group_left else left).join(right, key, how)
     hot = HotKeys.of(left if count_in is None else count_in, key)
-    return hot.deal(left).join(hot.repeat(right), [key, hot.piece], how).drop(hot.piece)
+    on = [key, hot.piece]
+    left = group_left.for_join(hot.deal_groups(left, group_left.by), *on) if group_left else hot.deal(left)
+    return left.join(hot.repeat(right), on, how).drop(hot.piece)
 
 
 def tiled_join(
@@ -131,6 +167,16 @@ def tiled_join(
     return left_tiles.join(right_tiles, tile).drop(across.piece, down.piece)
 
 
+def drop_hot_copies(rows: DataFrame, key: str, *, count_in: DataFrame | None = None) -> DataFrame:
+    """The rows without the exact copies among those of a hot key, so that no row repeats more often than fits a piece.
+
+    The rows of other keys are not shuffled, and keep their copies. `count_in` is as for `spread_join`.
+    """
+    hot = F.broadcast(HotKeys.of(rows if count_in is None else count_in, key).table)
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    return rows.join(hot, is_hot, "left_anti").unionByName(rows.join(hot, is_hot, "left_semi").distinct())
+
+
 def keep_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return spread_join(rows, others.select(key).distinct(), key, "left_semi")

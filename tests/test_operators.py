@@ -45,6 +45,22 @@ def test_a_spread_join_shares_a_hot_key_between_tasks(spark, hot):
         assert largest_share(joins.spread_join(left, right, "key", "left")) < 0.25
 
 
+def test_a_spread_join_shares_the_groups_of_a_hot_key_between_tasks_and_keeps_them_whole(spark):
+    left = spark.range(0, 64_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id % 100) key", "id % 5000 x")
+    right, size = spark.range(50).toDF("key"), F.count("*").alias("size")
+    with settings(spark, {**AT_SCALE, **EVERY_PARTITION, joins.ROWS_PER_PIECE: "1000"}):
+        joined = joins.spread_join(left, right, "key", "left", group_left=joins.Grouping([size], by=["x"]))
+        assert_same_rows(joined, left.groupBy("key", "x").agg(size).join(right, "key", "left"))
+        assert largest_share(joined) < 0.35
+
+
+def test_only_hot_keys_lose_their_copies(spark):
+    few = [("hot", 2), ("cold", 1), ("cold", 1)]
+    rows = frame(spark, "key string, x int", [("hot", 1), (None, None)] * 9 + few)
+    with settings(spark, AT_SCALE):
+        assert_same_rows(joins.drop_hot_copies(rows, "key"), [("hot", 1), (None, None), *few])
+
+
 def test_a_tiled_join_gives_every_pair_once(spark):
     keys = ["both"] * 12 + [None] * 5 + ["plain"]
     left = frame(spark, "x int, key string", enumerate(keys + ["left"] * 15 + ["right"])).repartition(3)
