@@ -1,6 +1,6 @@
 """Following films through the credits to the people behind them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.profit import DOLLAR
@@ -68,8 +68,10 @@ def film_profiles(
     )
     economy = yearly_mean(gdp_long, "gdp").join(yearly_mean(population_long, "population"), ["country", "year"], "full")
     votes = ratings.groupBy("title_id").agg(F.avg("mean_vote").alias("mean_vote"))
-    per_title = votes.join(_billed_names(people, credits), "title_id", "full")
-    profiles = spread_join(with_yearly_figures(films, economy, "left"), per_title, "title_id", "left", count_in=films)
+    details = union_all([votes, _billed_names(people, credits)])
+    per_title = Grouping([F.max("mean_vote").alias("mean_vote"), *_name_lists()])
+    placed = with_yearly_figures(films, economy, "left")
+    profiles = spread_join(placed, details, "title_id", "left", count_in=films, group_right=per_title)
     lists = [f"coalesce({name}, array()) AS {name}" for name in _PROFILED.values()]
     return profiles.selectExpr(*films.columns, "mean_vote", "gdp", "population", *lists)
 
@@ -82,12 +84,16 @@ def _role_credits(credits: DataFrame) -> DataFrame:
 
 
 def _billed_names(people: DataFrame, credits: DataFrame) -> DataFrame:
-    """Per title and role: the least name of each person, by their first billing and then their id."""
+    """Per title, role and person: their first billing and their least name."""
     billed = _role_credits(credits).groupBy("title_id", "role", "name_id").agg(F.min("ordering").alias("ordering"))
     least_names = with_values(people, ("name",)).groupBy("name_id").agg(F.min("name").alias("name"))
+    return spread_join(billed, least_names, "name_id", count_in=credits)
+
+
+def _name_lists() -> list[Column]:
+    """Per role, the aggregate that lists a title's `_billed_names` by their billing and then their id."""
     entry = F.struct(F.col("ordering").isNull(), "ordering", "name_id", "name")
-    lists = [
+    return [
         F.sort_array(F.collect_list(F.when(F.col("role") == role, entry)))["name"].alias(name)
         for role, name in _PROFILED.items()
     ]
-    return spread_join(billed, least_names, "name_id", count_in=credits).groupBy("title_id").agg(*lists)

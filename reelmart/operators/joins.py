@@ -112,6 +112,7 @@ def spread_join(
     *,
     count_in: DataFrame | None = None,
     group_left: Grouping | None = None,
+    group_right: Grouping | None = None,
 ) -> DataFrame:
     """The rows of `left.join(right, key, how)`, for a `left` with hot keys and a `right` with few rows per key.
 
@@ -119,15 +120,17 @@ def spread_join(
     from is cheaper to read. If Spark will broadcast `right`, `left` is not shuffled and needs no salt.
 
     With `group_left`, the groups of `left` are joined instead of its rows, and a hot key is spread group by group.
+    With `group_right`, the groups of `right` are joined, and each piece of a hot key forms them for itself.
     """
     if how not in _LEFT_JOINS:
         raise ValueError(f"cannot spread a {how!r} join; use one of {_LEFT_JOINS}")
-    if is_broadcast(right):
-        return (group_left.of(left, key) if group_left else left).join(right, key, how)
+    if is_broadcast(lookup := group_right.of(right, key) if group_right else right):
+        return (group_left.of(left, key) if group_left else left).join(lookup, key, how)
     hot = HotKeys.of(left if count_in is None else count_in, key)
     on = [key, hot.piece]
     left = group_left.for_join(hot.deal_groups(left, group_left.by), *on) if group_left else hot.deal(left)
-    return left.join(hot.repeat(right), on, how).drop(hot.piece)
+    right = group_right.for_join(hot.repeat(right), *on) if group_right else hot.repeat(right)
+    return left.join(right, on, how).drop(hot.piece)
 
 
 def tiled_join(

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from reelmart.plans import checks
+from reelmart.analytics.credited import film_profiles
+from reelmart.modeling.lineage import Tables
+from reelmart.plans import builds, checks
 from reelmart.plans.sql import crosscheck_sql
 from tests.support import AT_SCALE, assert_same_rows, run_sql, settings, tuples, write_data_folder
 
@@ -63,3 +65,26 @@ def test_listed_names_meet_credits_and_namesakes_in_one_shuffle(spark, catalogue
     assert keys.count("name, _piece") == 2
     # Only the names of hot titles are shuffled before that, to drop their copies.
     assert keys.count("title_id, role, name") == 1
+
+
+def profiles_of(tables):
+    staged = map(tables.staged, ["people", "title_principals", "gdp_long", "population_long"])
+    return film_profiles(tables.modeled("movies"), tables.modeled("ratings"), *staged)
+
+
+@pytest.mark.parametrize("changes", [{"spark.sql.autoBroadcastJoinThreshold": "1g"}, AT_SCALE])
+def test_profiles_are_right_with_nulls_copies_and_repeated_ids(spark, catalogue, changes):
+    with settings(spark, changes):
+        profiles = builds.build_film_profiles(spark, catalogue)
+    credited = [("t", 7.5, ["Ada"], [""], ["Ada", "Cy", "Ada"])] * 6
+    uncredited = [(title_id, vote, [], [], []) for title_id, vote in [("u", 4.0), (None, None), ("bare", None)]]
+    columns = ["title_id", "mean_vote", "directors", "writers", "performers"]
+    assert_same_rows(profiles.select(*columns), credited + uncredited)
+
+
+def test_votes_and_names_are_gathered_in_the_shuffle_that_takes_them_to_their_film(spark, catalogue):
+    with settings(spark, AT_SCALE):
+        keys = shuffle_keys(profiles_of(Tables(spark, catalogue)))
+    assert keys.count("title_id, _piece") == 2
+    # One averages the votes, and each side of the join shows the count of hot titles.
+    assert keys.count("title_id") == 3
