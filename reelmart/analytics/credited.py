@@ -10,6 +10,7 @@ from reelmart.modeling.films import PERFORMER_CATEGORIES, role_name_counts
 from reelmart.modeling.indicators import with_yearly_figures, yearly_mean
 from reelmart.operators.joins import STANDS_FOR, Grouping, drop_hot_copies, spread_join, tiled_join
 from reelmart.operators.rows import union_all
+from reelmart.sources.scratch import materialize
 
 # Per role: the film's own list of names, and the list of a profile.
 _LISTED = {"director": "director", "writer": "writer", "actor": "actors"}
@@ -66,6 +67,8 @@ def film_profiles(
         income.alias("worldwide_income"),
         (income - budget).alias("profit"),
     )
+    # Each count of hot keys reads the films too, and would fetch the whole rows of deduplicated `movies` again.
+    films = materialize(films)
     economy = yearly_mean(gdp_long, "gdp").join(yearly_mean(population_long, "population"), ["country", "year"], "full")
     votes = ratings.groupBy("title_id").agg(F.avg("mean_vote").alias("mean_vote"))
     details = union_all([votes, _billed_names(people, credits)])

@@ -88,3 +88,9 @@ def test_votes_and_names_are_gathered_in_the_shuffle_that_takes_them_to_their_fi
     assert keys.count("title_id, _piece") == 2
     # One averages the votes, and each side of the join shows the count of hot titles.
     assert keys.count("title_id") == 3
+
+
+def test_counting_hot_keys_does_not_fetch_whole_film_rows_again(spark, catalogue):
+    with settings(spark, AT_SCALE):
+        plan = profiles_of(Tables(spark, catalogue))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*description#", plan)) <= 1
