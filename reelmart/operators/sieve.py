@@ -44,11 +44,15 @@ class Sieve:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that cannot. Rows of equal keys are never parted."""
+        flagged = self.flag(rows, "_passes")
+        return flagged.where("_passes").drop("_passes"), flagged.where("NOT _passes").drop("_passes")
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column `name` that says whether they may have one of the keys."""
         hashed = rows.withColumn("_hash", F.xxhash64(self.key))
         looked_up = hashed.join(F.broadcast(self.table), F.expr(f"{_BLOCK} = _block"), "left")
         is_set = F.expr(f"(~coalesce(_words[{_WORD}], 0L) & ({_BITS})) = 0")
-        own_columns = ("_hash", "_block", "_words")
-        return looked_up.where(is_set).drop(*own_columns), looked_up.where(~is_set).drop(*own_columns)
+        return looked_up.withColumn(name, is_set).drop("_hash", "_block", "_words")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.modeling.cleaning import with_values
-from reelmart.operators.joins import keep_matching, spread_join
+from reelmart.operators.joins import STANDS_FOR, keep_matching, spread_join
 from reelmart.operators.merge import newest_per_key
 from reelmart.operators.rows import union_all
 from reelmart.operators.sieve import Sieve
@@ -45,7 +45,8 @@ def merge_into(
     with Scratch(stored.spark, "merge") as scratch:
         base, changed = _layers(stored, key)
         keys = scratch.save(keyed.select(CHANGED_KEY))
-        offered = scratch.save(_offered_keys(keys, base.unionByName(changed), key))
+        counted = scratch.save(_offered_keys(keys, base.unionByName(changed), key))
+        offered = counted.where("_offers > 0")
         rivals = changed.unionByName(keyed.withColumnRenamed("version", "_version"), allowMissingColumns=True)
         sift = sift and not is_broadcast(rivals)
         unopposed, winners = _sifted_winners(rivals, offered) if sift else (rivals.limit(0), _winners(rivals, offered))
@@ -57,7 +58,9 @@ def merge_into(
             if sift:
                 parts = (replaced, changed, offered.where("NOT _contested"))
                 replaced = scratch.save(union_all(part.select(CHANGED_KEY) for part in parts))
-            namespace.write(table, _apply(base, unopposed.unionByName(winners), replaced))
+            # The counts cover all rows that the join will shuffle only if they come from a sieve of every replaced key.
+            repeated = None if stored.changes or is_broadcast(keys) else counted.where(f"{STANDS_FOR} > 1")
+            namespace.write(table, _apply(base, unopposed.unionByName(winners), replaced, count_in=repeated))
         else:
             namespace.write_changes(table, unopposed.unionByName(winners))
 
@@ -105,6 +108,7 @@ def _offered_keys(keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
     """Each of the updates' `keys` once, with the newest version `_held` in the stored `rows` and its `_next` action.
 
     A key without stored rows has neither. It is `_contested` if it has several updates, or one was merged before.
+    Each key also counts its stored rows. Other repeated keys that pass the sieve are listed too, with no `_offers`.
     """
     if is_broadcast(keys):
         candidates = keep_matching(rows, keys, CHANGED_KEY)
@@ -116,9 +120,11 @@ def _offered_keys(keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
         F.min("_next").alias("_next"),
         F.expr("count_if(_next IS NULL) AS _offers"),
         F.count("_action").alias("_merges"),
+        F.count("_next").alias(STANDS_FOR),
     )
     contested = F.expr("_offers + _merges > 1 AS _contested")
-    return per_key.where("_offers > 0").select(F.struct(*key).alias(CHANGED_KEY), "_held", "_next", contested)
+    listed = per_key.where(f"_offers > 0 OR {STANDS_FOR} > 1")
+    return listed.select(F.struct(*key).alias(CHANGED_KEY), "_held", "_next", contested, "_offers", STANDS_FOR)
 
 
 def _winners(rivals: DataFrame, offered: DataFrame) -> DataFrame:
@@ -138,13 +144,11 @@ def _sifted_winners(rivals: DataFrame, offered: DataFrame) -> tuple[DataFrame, D
     """
     maybe_held = Sieve.of(offered.where("_contested OR _next IS NOT NULL"), F.col(CHANGED_KEY))
     maybe_new = Sieve.of(offered.where("_contested OR _next IS NULL"), F.col(CHANGED_KEY))
-    others, inserted = maybe_held.split(rivals)
-    unclear, updated = maybe_new.split(others)
-    unopposed = union_all(
-        rows.withColumn("_action", F.coalesce("_action", F.lit(action)))
-        for action, rows in {"inserted": inserted, "updated": updated}.items()
-    )
-    return unopposed, _winners(unclear, maybe_new.split(maybe_held.split(offered)[0])[0])
+    flagged = maybe_new.flag(maybe_held.flag(rivals, "_maybe_held"), "_maybe_new")
+    action = F.expr("coalesce(_action, if(_maybe_held, 'updated', 'inserted'))")
+    unopposed = flagged.where("NOT (_maybe_held AND _maybe_new)").withColumn("_action", action)
+    unclear, unclear_keys = (maybe_new.split(maybe_held.split(rows)[0])[0] for rows in (rivals, offered))
+    return unopposed.drop("_maybe_held", "_maybe_new"), _winners(unclear, unclear_keys)
 
 
 def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +156,7 @@ def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (rows, rows.limit(0)) if is_broadcast(keys) else Sieve.of(keys, F.col(CHANGED_KEY)).split(rows)
 
 
-def _apply(base: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:
+def _apply(base: DataFrame, changes: DataFrame, keys: DataFrame, *, count_in: DataFrame | None = None) -> DataFrame:
     candidates, untouched = _sift(base, keys)
-    staying = untouched.unionByName(spread_join(candidates, keys, CHANGED_KEY, "left_anti"))
+    staying = untouched.unionByName(spread_join(candidates, keys, CHANGED_KEY, "left_anti", count_in=count_in))
     return staying.unionByName(changes).drop(CHANGED_KEY)

@@ -11,6 +11,7 @@ from reelmart import schemas
 from reelmart.analytics.views import INCOME_VS_BUDGET
 from reelmart.modeling.lineage import Tables
 from reelmart.operators import sizes
+from reelmart.operators.joins import HotKeys
 from reelmart.plans import builds, cleaning, modeling
 from reelmart.plans.sql import crosscheck_sql
 from reelmart.sources.deliveries import read_delivery
@@ -96,6 +97,32 @@ def test_a_sifted_merge_shuffles_only_the_rows_of_keys_with_several_versions(spa
     assert_same_rows(rows_with_history(layer, "things", ["id"]).drop("_version"), updated + inserted + kept)
 
 
+def test_a_compacting_merge_knows_the_hot_keys_without_scanning_the_table_again(spark, warehouse):
+    layer, kept = warehouse.modeled, [(None, "old")] * 5 + [("other", "old")] * 5
+    layer.write("things", frame(spark, "id string, text string", [("hot", "old")] * 9 + kept))
+    batch = warehouse.staging.write("news", updates(spark, ("hot", 1, "new"), ("fresh", 1, None), (None, 1, "new")))
+    write, spread_join, scanned, hot = Namespace.write, increments.spread_join, [], []
+
+    def watch_write(namespace, table, rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scanned.extend(re.findall(r"FileScan parquet .*?/(things|news)/", plan))
+        return write(namespace, table, rows)
+
+    def watch_join(left, right, key, how, count_in=None):
+        hot.extend(tuples(HotKeys.of(left if count_in is None else count_in, key).table))
+        return spread_join(left, right, key, how, count_in=count_in)
+
+    with (
+        settings(spark, {**AT_SCALE, "spark.sql.maxMetadataStringLength": "9999"}),
+        mock.patch.object(Namespace, "write", watch_write),
+        mock.patch.object(increments, "spread_join", watch_join),
+    ):
+        merge_into(layer, "things", batch, ["id"], compact=True, sift=True)
+    assert_same_rows(layer.read("things"), [("hot", "new"), ("fresh", None), *kept])
+    assert hot == [({"id": "hot"}, 3)]
+    assert sorted(scanned) == ["news", "things", "things"]
+
+
 @pytest.mark.parametrize("order", [["a.csv", "b.csv"], ["b.csv", "a.csv", "b.csv"]])
 def test_film_deliveries_merge_alike_in_any_order(spark, awkward_data, warehouse, order):
     lines = read_delivery(spark, f"{awkward_data}/movies_csv.parquet")
